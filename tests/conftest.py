@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import build_tables, write_table
+from wordgrove.sources.model_store import load_catalog
+from wordgrove.sources.tables import read_table
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,3 +32,51 @@ def spark(tmp_path_factory):
 def data_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_rows():
+    """The rows of each awkward table, as tuples."""
+    return build_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_rows, tmp_path_factory):
+    """A folder with the awkward tables."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_rows.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(spark, awkward_rows, tmp_path_factory):
+    """A folder with saved models, in which all other tables are empty."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, rows in awkward_rows.items():
+        write_table(folder / f"{name}.parquet", name, rows if name.startswith("saved_") else [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def catalog(spark, awkward):
+    return load_catalog(spark, awkward)
+
+
+@pytest.fixture(scope="session")
+def ratings(spark, awkward):
+    return read_table(spark, awkward, "book_ratings")
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change settings of the session until the test ends."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

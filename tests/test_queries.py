@@ -6,8 +6,15 @@ import inspect
 import pytest
 
 from tests.comparing import assert_matches_sql
+from wordgrove.errors import EmptyVocabularyError
 
 MODULES = ("preparation", "vocabulary", "metrics", "prediction", "evaluation", "trees", "streams")
+NEED_A_VOCABULARY = {
+    "prepare_corpus",
+    "vocabulary_without_stop_words",
+    "document_vocabulary",
+    "feature_model_round_trip",
+}
 
 
 def stated_queries():
@@ -19,7 +26,21 @@ def stated_queries():
                 yield pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
 
 
-@pytest.mark.parametrize("query, sql", list(stated_queries()))
+pytestmark = pytest.mark.parametrize("query, sql", list(stated_queries()))
+
+
 def test_on_the_sample_tables(spark, data_dir, query, sql):
-    folder = data_dir / "sf0.01"
-    assert_matches_sql(query(spark, str(folder)), folder, sql)
+    folder = str(data_dir / "sf0.01")
+    assert_matches_sql(query(spark, folder), folder, sql)
+
+
+def test_on_awkward_tables(spark, awkward, query, sql):
+    assert_matches_sql(query(spark, awkward), awkward, sql)
+
+
+def test_on_empty_tables(spark, empty, query, sql):
+    if query.__name__ in NEED_A_VOCABULARY:
+        with pytest.raises(EmptyVocabularyError, match="min_df"):
+            query(spark, empty)
+    else:
+        assert_matches_sql(query(spark, empty), empty, sql)

@@ -36,7 +36,7 @@ def poisson(mean: Column, *keys: Column) -> Column:
     """
     first, second = uniform(*keys), uniform(*keys, F.lit(1))
     table = literal_array(_poisson_distributions(), "array<double>")
-    exact = F.size(F.filter(F.get(table, mean.cast("int")), lambda below: below < first))
+    exact = F.size(F.filter(F.get(table, mean.try_cast("int")), lambda below: below < first))
     normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
     approximate = F.floor(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6 + 0.5)
     return F.when(mean <= _EXACT_POISSON_MEANS, exact).otherwise(F.greatest(approximate, F.lit(0)))

@@ -51,6 +51,17 @@ class ModelCatalog:
         tables = zip(*[(each.models, each.nodes, each.terms) for each in catalogs])
         return cls(*[reduce(DataFrame.unionByName, parts) for parts in tables])
 
+    def renumbered(self, factor: int, offset: int) -> ModelCatalog:
+        """The same catalog with each model and vocabulary id as ``id * factor + offset``."""
+
+        def renumber(table: DataFrame) -> DataFrame:
+            ids = [name for name in ("model_id", "vocab_id") if name in table.columns]
+            return table.withColumns({name: F.col(name) * factor + offset for name in ids})
+
+        if (factor, offset) == (1, 0):
+            return self
+        return ModelCatalog(renumber(self.models), renumber(self.nodes), renumber(self.terms))
+
     @cached_property
     def history(self) -> list[ModelInfo]:
         """All models, in the order in which each replaced its kind's earlier one."""
@@ -84,7 +95,8 @@ class ModelCatalog:
         """
         terms = self.terms.withColumnRenamed("term_index", "feature_index")
         negative, positive = F.get("impurity_stats", 0), F.get("impurity_stats", 1)
-        vote = F.when(F.col("model_kind") == FOREST, F.try_divide(positive, negative + positive))
+        share = F.coalesce(F.try_divide(positive, negative + positive), F.lit(0.5))
+        vote = F.when(F.col("model_kind") == FOREST, share)
         return (
             plain_nodes(self.nodes)
             .join(self.trees(), TREE_KEY)

@@ -25,6 +25,7 @@ class TrainingSet:
     examples: DataFrame
     n_examples: int
     n_rows: int
+    n_positive: int
 
     @classmethod
     def with_features(cls, tally: DataFrame, features: FeatureModel) -> TrainingSet:
@@ -34,10 +35,10 @@ class TrainingSet:
             vectors.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive")),
             "examples",
         )
-        n_examples, n_rows = examples.agg(F.count("*"), F.sum("n_rows")).first()
-        if not n_rows:
+        sizes = examples.agg(F.count("*"), F.sum("n_rows"), F.sum("n_positive")).first()
+        if not sizes[0]:
             raise NothingToLearnError("there are no clean rows to train on")
-        return cls(features, examples, n_examples, n_rows)
+        return cls(features, examples, *sizes)
 
     @classmethod
     def with_own_vocabulary(

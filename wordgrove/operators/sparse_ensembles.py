@@ -55,8 +55,10 @@ def grow_forest(training: TrainingSet, settings: ForestSettings) -> DataFrame:
             TreeGrower(spark, rule, settings.max_depth, may_use) as grower,
         ):
             draws = drawn.replace(_bootstrap(training, trees, settings.seed))
-            samples = draws.select("marks", F.inline("draws")).where("weight > 0")
-            nodes, _ = grower.grow(samples.withColumn("squares", F.col("total")), len(trees))
+            samples = draws.select("marks", F.inline("draws")).withColumns(
+                _class_sums(F.col("no") + F.col("yes"), F.col("yes"))
+            )
+            nodes, _ = grower.grow(samples.where("weight > 0"), len(trees))
         groups.append(nodes)
 
     sums = F.col("sums")
@@ -91,9 +93,8 @@ def presence_tree(
     good terms the smallest wins, and a subtree that predicts only one class becomes a leaf.
     """
     training = _in_term_order(tally, vocabulary)
-    positives = F.col("n_positive").cast("double")
     samples = _marked(training, presence_only=True).withColumns(
-        {"weight": F.col("n_rows").cast("double"), "total": positives, "squares": positives}
+        _class_sums(F.col("n_rows"), F.col("n_positive"))
     )
     with TreeGrower(tally.sparkSession, _class_rule(settings.impurity), settings.max_depth) as grower:
         nodes, _ = grower.grow(samples)
@@ -148,7 +149,7 @@ def _marked(training: TrainingSet, presence_only: bool = False) -> DataFrame:
 
 
 def _bootstrap(training: TrainingSet, trees: Sequence[int], seed: int) -> DataFrame:
-    """Each example's ``draws``: how many of its rows, and positive rows, each tree gets."""
+    """Each example's ``draws``: how many of its negative and positive rows each tree gets."""
     identity, n_positive = F.col("identity"), F.col("n_positive")
 
     def draw(tree_no: Column) -> Column:
@@ -156,22 +157,17 @@ def _bootstrap(training: TrainingSet, trees: Sequence[int], seed: int) -> DataFr
         positive = poisson(n_positive, identity, tree_no, F.lit("positive"))
         return F.struct(tree_no.alias("tree_no"), negative.alias("no"), positive.alias("yes"))
 
-    def as_sample(drawn: Column) -> Column:
-        # One example is never left out, so that even a tiny corpus leaves no tree without rows.
-        weight = drawn["no"] + drawn["yes"]
-        stands_in = (weight == 0) & (identity == F.col("first_identity"))
-        return F.struct(
-            drawn["tree_no"].alias("tree_no"),
-            F.when(stands_in, F.col("n_rows")).otherwise(weight).cast("double").alias("weight"),
-            F.when(stands_in, n_positive).otherwise(drawn["yes"]).cast("double").alias("total"),
-        )
-
-    examples = training.examples.withColumn("marks", marks(F.col("features"))).withColumn(
-        "identity", F.xxhash64(F.lit(seed), "marks")
+    return (
+        training.examples.withColumn("marks", marks(F.col("features")))
+        .withColumn("identity", F.xxhash64(F.lit(seed), "marks"))
+        .select("marks", F.transform(literal_array(trees, "int"), draw).alias("draws"))
     )
-    rarest = examples.agg(F.min(F.struct("n_rows", "identity"))["identity"]).scalar()
-    draws = F.transform(F.transform(literal_array(trees, "int"), draw), as_sample)
-    return examples.withColumn("first_identity", rarest).select("marks", draws.alias("draws"))
+
+
+def _class_sums(n_rows: Column, n_positive: Column) -> dict[str, Column]:
+    """The sums of a sample whose targets are the labels 0 and 1."""
+    total = n_positive.cast("double")
+    return {"weight": n_rows.cast("double"), "total": total, "squares": total}
 
 
 def _boost(examples: DataFrame, rule: SplitRule, settings: BoostingSettings) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import time
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml.classification import (
@@ -39,19 +40,19 @@ MAX_MLLIB_CELLS = 100_000_000
 _ROW_OVERHEAD = 50
 _CELLS_PER_PARTITION = 2_000_000
 _MAX_PARTITIONS = 8
+# A bootstrap of n rows is empty with chance exp(-n), which from here on is negligible.
+_ROWS_FOR_SURE_DRAW = 60
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True, eq=False)
 class Classifier:
     """A fitted ensemble together with the feature model that it was trained on."""
 
-    def __init__(
-        self, kind: str, tree_weights: list[float], nodes: DataFrame, features: FeatureModel
-    ) -> None:
-        self.kind = kind
-        self.tree_weights = tree_weights
-        self.nodes = nodes
-        self.features = features
+    kind: str
+    tree_weights: list[float]
+    nodes: DataFrame
+    features: FeatureModel
 
     @classmethod
     def from_mllib(
@@ -117,10 +118,27 @@ def fit_classifier(
     """Fit the ensemble that the settings describe on all rows of the training set."""
     if engine not in ENGINES:
         raise InvalidSettingError(f"engine must be one of {ENGINES}, got {engine!r}")
-    if engine == "mllib" or engine == "auto" and _mllib_cells(training, settings) <= MAX_MLLIB_CELLS:
-        return _fit_with_mllib(training, settings)
-    grow = sparse_ensembles.grow_forest if settings.kind == FOREST else sparse_ensembles.grow_boosted
-    return Classifier(settings.kind, settings.tree_weights, grow(training, settings), training.features)
+    if engine == "auto":
+        engine = "mllib" if _mllib_cells(training, settings) <= MAX_MLLIB_CELLS else "sparse"
+    if engine == "mllib":
+        nodes = _fit_with_mllib(training, settings).nodes
+    elif settings.kind == FOREST:
+        nodes = sparse_ensembles.grow_forest(training, settings)
+    else:
+        nodes = sparse_ensembles.grow_boosted(training, settings)
+    if settings.kind == FOREST and training.n_rows < _ROWS_FOR_SURE_DRAW:
+        nodes = _fill_empty_trees(nodes, training, settings.num_trees)
+    return Classifier(settings.kind, settings.tree_weights, nodes, training.features)
+
+
+def _fill_empty_trees(nodes: DataFrame, training: TrainingSet, n_trees: int) -> DataFrame:
+    """A tree whose bootstrap drew no row at all becomes one leaf over the whole training set."""
+    counts = [float(training.n_rows - training.n_positive), float(training.n_positive)]
+    leaf = (0, float(counts[1] > counts[0]), 0.0, counts, training.n_rows, -1.0, -1, -1, -1, [])
+    leaves = [(0, tree_no, *leaf) for tree_no in range(n_trees)]
+    spare = literal_table(nodes.sparkSession, SCHEMAS["saved_nodes"], leaves).drop("model_id")
+    grown = nodes.where("raw_count > 0")
+    return grown.unionByName(spare.join(grown, "tree_no", "left_anti"))
 
 
 def _mllib_cells(training: TrainingSet, settings: ModelSettings) -> int:

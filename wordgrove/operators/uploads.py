@@ -34,14 +34,26 @@ def split_records(uploads: DataFrame) -> DataFrame:
     """
     others = [name for name in uploads.columns if name != "csv_text"]
     files = uploads.select(*others, F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("all"))
-    header = F.coalesce(_split_fields(F.get("all", 0)), F.array())
+    header = F.coalesce(split_fields(F.get("all", 0)), F.array())
     records = F.transform(
         F.slice("all", 2, F.size("all")),
-        lambda record: F.struct(record.alias("record"), _split_fields(record).alias("fields")),
+        lambda record: F.struct(record.alias("record"), split_fields(record).alias("fields")),
     )
     return files.withColumn("header", header).select(*others, "header", F.inline_outer(records))
 
 
+def split_fields(record: Column) -> Column:
+    """A record's fields, without their quoting."""
+
+    def unquoted(text: Column) -> Column:
+        inner = F.substring(text, 2, F.length(text) - 2)
+        is_quoted = text.startswith('"') & text.endswith('"')
+        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
+
+    pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    return F.when(record.contains('"'), F.transform(pieces, unquoted)).otherwise(F.split(record, ","))
+
+
 def field(name: str) -> Column:
     """A record's field under that header name; null if it is empty or there is no such column."""
     position = F.array_position("header", name).cast("int") - 1
@@ -123,16 +135,6 @@ def infer_schemas(records: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(record: Column) -> Column:
-    def unquoted(text: Column) -> Column:
-        inner = F.substring(text, 2, F.length(text) - 2)
-        is_quoted = text.startswith('"') & text.endswith('"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
-
-    pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
-    return F.when(record.contains('"'), F.transform(pieces, unquoted)).otherwise(F.split(record, ","))
-
-
 def _mask(*types: str) -> int:
     return sum(1 << _TYPES.index(name) for name in types)
 

@@ -41,6 +41,7 @@ class CorpusSettings:
 class PreparedCorpus:
     """What :func:`prepare_corpus` wrote, read back from its files."""
 
+    folder: str
     vocabulary: DataFrame
     schema: DataFrame
     test_sample: DataFrame
@@ -93,7 +94,7 @@ def write_corpus(
     tables, test_sample = run_together(
         spark, [write_feature_model, lambda: _through_csv(test, f"{folder}/test_sample", index)]
     )
-    return PreparedCorpus(**tables, test_sample=test_sample)
+    return PreparedCorpus(folder, **tables, test_sample=test_sample)
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
@@ -116,9 +117,9 @@ def export_csv(rows: DataFrame, output: str, index_col: str | None = None) -> Da
         return _through_csv(rows, folder, index_col)
 
 
-def import_uploads(files: DataFrame, output: str) -> dict[str, DataFrame]:
+def import_uploads(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Save the records of uploaded CSV files as typed ``ratings``, and the ``malformed`` aside."""
-    records = uploads.split_records(files).where(F.col("record").isNotNull())
+    records = records.where(F.col("record").isNotNull())
     ratings = records.where(uploads.is_well_formed()).select("file_id", *uploads.typed_ratings())
     malformed = records.where(~uploads.is_well_formed()).select("file_id", "record")
     return publish_tables(output, {"ratings": ratings, "malformed": malformed})

@@ -43,14 +43,14 @@ def evaluate_model(
     return publish_tables(output, tables)
 
 
-def evaluate_uploads(files: DataFrame, catalog: ModelCatalog, output: str) -> dict[str, DataFrame]:
-    """Evaluate both current models on each uploaded CSV file.
+def evaluate_uploads(records: DataFrame, catalog: ModelCatalog, output: str) -> dict[str, DataFrame]:
+    """Evaluate both current models on each uploaded CSV file, given their split records.
 
     Saves and returns the ``metrics`` per file and kind, and the ``rejected`` records. A file that
     lacks the title or label column gets the ``status`` ``missing_column`` and harms no other.
     """
     scorer = Scorer.current(catalog)
-    records = uploads.label_records(uploads.split_records(files))
+    records = uploads.label_records(records)
     status = F.when(uploads.has_labelled_header(), "ok").otherwise("missing_column")
     # Tallying by title also spreads a large file over tasks before it is scored.
     tally = tally_texts(records.withColumn("status", status), by=["file_id", "status"])

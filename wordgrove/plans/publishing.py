@@ -1,13 +1,27 @@
-"""Jobs that turn printed model rules into documents and tables."""
+"""Jobs that turn saved models and printed model rules into documents and tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wordgrove.operators import trees
+from wordgrove.operators.catalog import ModelCatalog
 from wordgrove.operators.dumps import damaged_dumps, dump_documents, dump_nodes
 from wordgrove.sources.releases import new_release, publish_tables, write_tables
 
 
+def publish_catalog(catalog: ModelCatalog, output: str) -> dict[str, DataFrame]:
+    """Save every view of the catalog's trees, and the words that each model relies on."""
+    tables = {
+        "nodes": trees.node_table(catalog),
+        "rules": trees.leaf_rules(catalog),
+        "documents": trees.tree_documents(catalog.nodes),
+        "index": trees.tree_index(catalog),
+        "importance": trees.term_importance(catalog),
+    }
+    return publish_tables(output, tables)
+
+
 def publish_documents(dumps: DataFrame, output: str) -> dict[str, DataFrame]:
     """Save a JSON document per tree, an ``index`` of the trees, and the ids of ``damaged`` dumps.
 

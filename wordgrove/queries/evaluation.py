@@ -8,7 +8,12 @@ from wordgrove.operators import curves, diagnostics
 from wordgrove.operators.cleaning import TEST_ROWS, Layout, blank_unclean
 from wordgrove.operators.scoring import Scorer
 from wordgrove.plans import evaluation
-from wordgrove.queries.inputs import current_models, tally_of_test_rows, usable_test_rows
+from wordgrove.queries.inputs import (
+    current_models,
+    tally_of_test_rows,
+    upload_records,
+    usable_test_rows,
+)
 from wordgrove.settings import BOOSTED, FOREST
 from wordgrove.sources.model_store import load_catalog
 from wordgrove.sources.scratch import scratch_path
@@ -28,8 +33,8 @@ def evaluate_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evaluate_rating_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both current models' metrics on each uploaded CSV file."""
-    files, catalog = read_table(spark, sf_dir, "rating_files"), load_catalog(spark, sf_dir)
-    return evaluation.evaluate_uploads(files, catalog, scratch_path(spark, "evaluation"))["metrics"]
+    records, output = upload_records(spark, sf_dir), scratch_path(spark, "evaluation")
+    return evaluation.evaluate_uploads(records, load_catalog(spark, sf_dir), output)["metrics"]
 
 
 def sampled_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordgrove.operators.catalog import newest_vocabulary
 from wordgrove.operators.cleaning import TEST_ROWS, clean, tally_texts
 from wordgrove.operators.scoring import Scorer
+from wordgrove.operators.uploads import split_records
 from wordgrove.sources.model_store import load_catalog
 from wordgrove.sources.tables import read_table
 
@@ -29,6 +30,11 @@ def tally_of_test_rows(spark: SparkSession, folder: str) -> DataFrame:
     return tally_texts(usable_test_rows(spark, folder), TEST_ROWS)
 
 
+def upload_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the uploaded CSV files, split into fields."""
+    return split_records(read_table(spark, folder, "rating_files"))
+
+
 def saved_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The newest saved vocabulary."""
     return newest_vocabulary(read_table(spark, folder, "saved_terms"))

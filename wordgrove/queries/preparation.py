@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordgrove.operators import cleaning, forms, sampling, uploads
 from wordgrove.plans import corpus
-from wordgrove.queries.inputs import indexed_clean_ratings, usable_test_rows
+from wordgrove.queries.inputs import indexed_clean_ratings, upload_records, usable_test_rows
 from wordgrove.sources.scratch import scratch_path
 from wordgrove.sources.tables import read_table
 
@@ -61,13 +61,13 @@ def export_ratings_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_rating_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The well-formed records of all uploaded CSV files, as one typed table."""
-    files = read_table(spark, sf_dir, "rating_files")
-    return corpus.import_uploads(files, scratch_path(spark, "uploads"))["ratings"]
+    records = upload_records(spark, sf_dir)
+    return corpus.import_uploads(records, scratch_path(spark, "uploads"))["ratings"]
 
 
 def infer_file_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The column names and inferred types of every uploaded CSV file."""
-    return uploads.infer_schemas(uploads.split_records(read_table(spark, sf_dir, "rating_files")))
+    return uploads.infer_schemas(upload_records(spark, sf_dir))
 
 
 def validate_train_requests(spark: SparkSession, sf_dir: str) -> DataFrame:

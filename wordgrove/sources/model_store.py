@@ -6,6 +6,8 @@ what a saved model's feature positions mean.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,14 @@ def load_catalog(spark: SparkSession, location: str) -> ModelCatalog:
     return ModelCatalog(*[read_table(spark, folder, name) for name in CATALOG_TABLES])
 
 
+def load_catalogs(spark: SparkSession, locations: Sequence[str]) -> ModelCatalog:
+    """The models of several locations. Of ``n``, the ``k``-th maps its ids to ``id * n + k``."""
+    catalogs = [load_catalog(spark, location) for location in locations]
+    return ModelCatalog.combine(
+        [catalog.renumbered(len(catalogs), offset) for offset, catalog in enumerate(catalogs)]
+    )
+
+
 def write_features(features: FeatureModel, folder: str, text_col: str) -> None:
     """Write a feature model into a new folder, as stock MLlib stages under ``features``."""
     features.to_stages(text_col).save(f"{folder}/features")
