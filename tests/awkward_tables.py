@@ -97,24 +97,35 @@ def build_tables() -> dict[str, list[tuple]]:
     def labelled():
         text = title()
         lower = (text or "").lower()
-        liked = 0.5 + 0.2 * lower.count("garden") - 0.25 * ("tax" in lower) - 0.2 * ("manual" in lower)
+        liked = 0.5 + 0.2 * lower.count("garden") - 0.25 * ("tax" in lower) - 0.2 * (
+            "manual" in lower
+        )
         rating, label = str(chance.randint(0, 10)), str(int(chance.random() < liked))
-        return text, *[chance.choice(ODD_NUMBERS) if chance.random() < 0.1 else v for v in (rating, label)]
+        return text, *[
+            chance.choice(ODD_NUMBERS) if chance.random() < 0.1 else v for v in (rating, label)
+        ]
 
     rows = [labelled() for _ in range(1500)] + [(text, "5", "1") for text in ODD_TITLES]
-    rows += [("Owl", number, "1") for number in ODD_NUMBERS] + [("Owl", "1", n) for n in ODD_NUMBERS]
+    rows += [("Owl", number, "1") for number in ODD_NUMBERS] + [
+        ("Owl", "1", n) for n in ODD_NUMBERS
+    ]
     ratings = [
         (i, None if i % 97 == 5 else i, text, None if i % 89 == 7 else "Bo", rating, label)
         for i, (text, rating, label) in enumerate(rows)
     ]
     tests = [(i % 4, None if i % 11 == 0 else i // 8, *labelled()) for i in range(300)]
-    tests += [(-1, None, text, "x", "0") for text in ODD_TITLES[:6]] * 2 + [(9, 0, "Owl", None, "1")]
+    tests += [(-1, None, text, "x", "0") for text in ODD_TITLES[:6]] * 2
+    tests += [(9, 0, "Owl", None, "1")]
     requests = [(i, at(i / 4), chance.choice(["rf", "gbt"]), title()) for i in range(300)]
     return {
         "book_ratings": ratings,
         "test_rows": tests,
         "rating_files": [(i, f"f{i}.csv", at(0), text) for i, text in enumerate(CSV_FILES)]
-        + [(50, "f3.csv", at(0), CSV_FILES[4]), (51, "f4.csv", at(1), ""), (52, "f5.csv", at(-1), "")],
+        + [
+            (50, "f3.csv", at(0), CSV_FILES[4]),
+            (51, "f4.csv", at(1), ""),
+            (52, "f5.csv", at(-1), ""),
+        ],
         "title_requests": requests + chance.choices(requests, k=40),
         "train_requests": _forms(),
         "label_pairs": _label_pairs(chance),
@@ -130,7 +141,10 @@ def _forms() -> list[tuple]:
     counts = [None, "", "0", " 3 ", "+2", "002", "2.0", "1e1", "2147483648", "ten"]
     forms = [("rf", n, "x", "2", "Gini", "x") for n in ["2147483647", *counts]]
     forms += [("gbt", "x", n, "2", "x", ".5") for n in counts]
-    forms += [("rf", "2", None, d, i, None) for d, i in product(["-1", "30", "31", "0"], [" gini", "ENTROPY"])]
+    forms += [
+        ("rf", "2", None, d, i, None)
+        for d, i in product(["-1", "30", "31", "0"], [" gini", "ENTROPY"])
+    ]
     forms += [("gbt", None, "2", "1", None, step) for step in ODD_NUMBERS]
     rows = [(i, at(i // 2), *form) for i, form in enumerate(forms)]
     return rows + rows[:5]
@@ -144,7 +158,9 @@ def _label_pairs(chance) -> list[tuple]:
 
 def _dumps() -> list[tuple]:
     """A dump cut off at every character, with both kinds of line ending."""
-    texts = [whole[:n] for whole in (DUMP, DUMP.replace("\n", "\r\n")) for n in range(len(whole) + 1)]
+    texts = [
+        whole[:n] for whole in (DUMP, DUMP.replace("\n", "\r\n")) for n in range(len(whole) + 1)
+    ]
     rows = [(i, "gbt", text) for i, text in enumerate([None, *texts])]
     return rows + rows[-3:]
 
@@ -187,7 +203,9 @@ def _tree(chance, kind, n_terms, splits_at, numbers, path) -> list[tuple]:
         positive = chance.randint(0, 4)
         prediction, statistics = float(positive > 2), [4.0 - positive, float(positive)]
     else:
-        prediction = chance.choice([-1.5, -0.5, -1e-9, 0.0, 0.0078125, -0.0078125, 0.5, 1234.5 / 1e3])
+        prediction = chance.choice(
+            [-1.5, -0.5, -1e-9, 0.0, 0.0078125, -0.0078125, 0.5, 1234.5 / 1e3]
+        )
         statistics = [4.0, 4 * prediction, 9.0]
     own = (node_no, prediction, 0.1, statistics, chance.randint(1, 99))
     if not splits_at(path):

@@ -58,7 +58,8 @@ def test_models_from_two_locations_evaluate_a_folder(spark, workspace, tmp_path)
 def test_other_column_names_and_a_catalog_table(spark, ratings, tmp_path):
     ratings.toDF("id", "a", "review", "b", "stars", "liked").createOrReplaceTempView("reviews")
     columns = "--text-col review --label-col liked --index-col id --numeric-cols stars"
-    run(f"tune reviews {tmp_path} --format table {columns} --kind rf --num-trees 2 3 --max-depth 1 2")
+    grid = "--kind rf --num-trees 2 3 --max-depth 1 2"
+    run(f"tune reviews {tmp_path} --format table {columns} {grid}")
     assert read_published(spark, str(tmp_path), "grid").count() == 4
 
 
@@ -66,7 +67,8 @@ def test_other_column_names_and_a_catalog_table(spark, ratings, tmp_path):
     "line",
     [
         "predict {tables}/documents.parquet {out} --text-col text --kind rf --models {tables}",
-        "train-requests {tables}/book_ratings.parquet {out} --features {tables} --forms {tables}/train_requests.parquet",
+        "train-requests {tables}/book_ratings.parquet {out} --features {tables}"
+        " --forms {tables}/train_requests.parquet",
         "merge-answers {tables}/title_requests.parquet {out} --load first --models {tables}",
         "audit {tables}/book_ratings.parquet {out}",
         "import-uploads {tables}/rating_files.parquet {out} --table",
@@ -78,7 +80,8 @@ def test_other_column_names_and_a_catalog_table(spark, ratings, tmp_path):
         "stream-metrics {tables}/test_rows.parquet {out} --models {tables}",
         "stream-terms {tables}/book_ratings.parquet {out} --min-df 5",
         "stream-uploads {tables}/rating_files.parquet {out}",
-        "serve {tables}/title_requests.parquet {out} --models {tables} --forms {tables}/train_requests.parquet --ratings {tables}/book_ratings.parquet",
+        "serve {tables}/title_requests.parquet {out} --models {tables}"
+        " --forms {tables}/train_requests.parquet --ratings {tables}/book_ratings.parquet",
     ],
     ids=lambda line: line.split()[0],
 )
@@ -89,5 +92,6 @@ def test_a_command_saves_and_shows_rows(awkward, tmp_path, capsys, line):
 
 
 def test_bad_settings_end_the_command_before_any_input_is_read(spark, tmp_path, capsys):
-    assert main(f"train nowhere {tmp_path} --features nowhere --kind rf --max-depth 31".split()) == 1
+    line = f"train nowhere {tmp_path} --features nowhere --kind rf --max-depth 31"
+    assert main(line.split()) == 1
     assert "max_depth" in capsys.readouterr().err

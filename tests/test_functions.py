@@ -43,7 +43,9 @@ def test_numbers_are_ascii_decimals_only(check):
 
 
 def test_fixed_decimals(check):
-    expected = {0.0078125: "0.007813", -0.0078125: "-0.007813", -1e-9: "0.000000", 1e7: "10000000.000000"}
+    expected = {
+        0.0078125: "0.007813", -0.0078125: "-0.007813", -1e-9: "0.000000", 1e7: "10000000.000000"
+    }
     check(lambda value: numbers.fixed_decimals(value, 6), "double", expected)
 
 
@@ -56,7 +58,7 @@ def test_the_logistic_loss_does_not_overflow(check):
     check(scores.logistic_loss, "double", {0.0: math.log(2), -1000.0: 2000.0, 1000.0: 0.0})
 
 
-@pytest.mark.parametrize("mean", [0, 1, 5, 32, 33, 10**10])
+@pytest.mark.parametrize("mean", [0, 1, 5, 7, 8, 32, 33, 10**10])
 def test_poisson_draws_have_the_right_mean_and_variance(spark, mean):
     n = 40_000
     draws = spark.range(n).select(hashing.poisson(F.lit(mean), F.col("id")).alias("x"))

@@ -38,7 +38,9 @@ def test_training_replaces_the_model_only_when_it_finishes(spark, ratings, tmp_p
 def test_the_saved_rules_are_a_whole_dump_of_the_saved_model(spark, ratings, tmp_path):
     training.train_classifier(ratings, FEATURES, BoostingSettings(12, 2), str(tmp_path))
     files = sorted((tmp_path / current_release(spark, str(tmp_path)) / "rules").glob("part-*"))
-    dump = literal_table(spark, SCHEMAS["model_dumps"], [(1, "gbt", "".join(f.read_text() for f in files))])
+    dump = literal_table(
+        spark, SCHEMAS["model_dumps"], [(1, "gbt", "".join(f.read_text() for f in files))]
+    )
     columns = ["tree_no", "node_no", "prediction"]
     leaves = load_catalog(spark, str(tmp_path)).nodes.where("left_child < 0")
     assert_rows(dump_nodes(dump).select(columns).dropna(), leaves.select(columns))
@@ -90,7 +92,9 @@ def test_tuning_saves_the_model_that_it_calls_best(spark, ratings, tmp_path):
 
 
 def test_empty_titles_in_the_exported_sample_are_tested(ratings, tmp_path):
-    rows = ratings.withColumn("book_title", F.when(F.col("row_id") % 5 == 0, "").otherwise(F.col("book_title")))
+    rows = ratings.withColumn(
+        "book_title", F.when(F.col("row_id") % 5 == 0, "").otherwise(F.col("book_title"))
+    )
     experiment = Experiment(rows)
     tested = experiment.prepare_train_test([ForestSettings(2, 1)], str(tmp_path)).first()
     assert tested.n_test == experiment.score_holdout(ForestSettings(2, 1)).count()
@@ -98,11 +102,14 @@ def test_empty_titles_in_the_exported_sample_are_tested(ratings, tmp_path):
 
 def test_an_evaluation_saves_its_matrix_and_report(spark, awkward, catalog, tmp_path):
     rows, names = read_table(spark, awkward, "test_rows"), ClassNames("no", "yes")
-    overall = evaluation.evaluate_model(rows, catalog, "gbt", str(tmp_path), names=names)["metrics"].first()
+    tables = evaluation.evaluate_model(rows, catalog, "gbt", str(tmp_path), names=names)
+    overall = tables["metrics"].first()
     cells = [(*classes, overall[cell]) for cell, classes in metrics.CELLS.items()]
     assert_rows(read_published(spark, str(tmp_path), "confusion_matrix"), cells)
     positive = read_published(spark, str(tmp_path), "report").where("line = 'yes'")
-    assert_rows(positive, [("yes", overall.precision, overall.recall, overall.f1, overall.tp + overall.fn)])
+    assert_rows(
+        positive, [("yes", overall.precision, overall.recall, overall.f1, overall.tp + overall.fn)]
+    )
 
 
 def test_a_worked_classification_report(spark):
@@ -119,16 +126,24 @@ def test_a_worked_classification_report(spark):
 
 def test_publishing_sets_damaged_dumps_aside_and_replaces_earlier_output(spark, tmp_path):
     def publish(*dumps):
-        publishing.publish_documents(literal_table(spark, SCHEMAS["model_dumps"], dumps), str(tmp_path))
+        publishing.publish_documents(
+            literal_table(spark, SCHEMAS["model_dumps"], dumps), str(tmp_path)
+        )
 
     publish((9, "rf", DUMP))
     # The damaged dumps are made up for the test.
-    publish((1, "rf", DUMP), (2, "rf", None), (3, "rf", ""), (4, "rf", DUMP[:-1]), (4, "rf", DUMP[:-1]))
-    index, damaged, documents = (read_published(spark, str(tmp_path), n) for n in ("index", "damaged", "documents"))
+    publish(
+        (1, "rf", DUMP), (2, "rf", None), (3, "rf", ""), (4, "rf", DUMP[:-1]), (4, "rf", DUMP[:-1])
+    )
+    index, damaged, documents = (
+        read_published(spark, str(tmp_path), n) for n in ("index", "damaged", "documents")
+    )
     assert_rows(index, [(1, 0, 1.0, 2, 7), (1, 1, 0.1, 0, 1), (1, 2, 1e-4, 1, 3)])
     assert_rows(damaged, [(2, "missing"), (3, "empty"), (4, "cut_off")])
     leaves = [
         {"name": value, "type": side, "is_prediction": True, "children": []}
         for value, side in [(0.0, "left"), (1.0, "right")]
     ]
-    assert json.loads(sorted_rows(documents)[-1][-1]) == [{"name": "feature_1 <= 0.5", "type": "root", "children": leaves}]
+    assert json.loads(sorted_rows(documents)[-1][-1]) == [
+        {"name": "feature_1 <= 0.5", "type": "root", "children": leaves}
+    ]

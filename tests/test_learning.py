@@ -55,7 +55,8 @@ def test_the_rules_of_train_boosted_give_its_accuracy(spark, folder, rows):
 
     accuracy = brute_force.mean(predict(title) == label for _, title, label in rows)
     assert [tree.tree_weight for tree in trees] == [1.0] + [0.1] * 19
-    assert {(t.n_rows, t.n_features, t.accuracy) for t in trees} == {(len(rows), len(terms), accuracy)}
+    for tree in trees:
+        assert (tree.n_rows, tree.n_features, tree.accuracy) == (len(rows), len(terms), accuracy)
     assert accuracy >= 0.65
 
 
@@ -74,7 +75,9 @@ def test_prepare_train_test(spark, folder, rows, held_out):
     assert (forest.n_train, forest.n_features) == (len(rows), n_features(rows))
 
 
-@pytest.mark.parametrize("query, min_area", [(training.holdout_forest, 0.65), (training.holdout_boosted, 0.71)])
+@pytest.mark.parametrize(
+    "query, min_area", [(training.holdout_forest, 0.65), (training.holdout_boosted, 0.71)]
+)
 def test_holdout(spark, folder, held_out, query, min_area):
     scored = query(spark, folder).collect()
     assert_rows([row[:2] for row in scored], [(row_id, label) for row_id, _, label in held_out])
@@ -82,7 +85,9 @@ def test_holdout(spark, folder, held_out, query, min_area):
     assert brute_force.roc_area([(row.probability, row.should_read) for row in scored]) >= min_area
 
 
-@pytest.mark.parametrize("query, min_best", [(training.tune_forest, 0.62), (training.tune_boosted, 0.64)])
+@pytest.mark.parametrize(
+    "query, min_best", [(training.tune_forest, 0.62), (training.tune_boosted, 0.64)]
+)
 def test_tuning(spark, folder, held_out, query, min_best):
     results = sorted(query(spark, folder).collect(), key=lambda row: (-row.accuracy, row[:3]))
     assert len({result[:3] for result in results}) == 8
@@ -93,7 +98,9 @@ def test_tuning(spark, folder, held_out, query, min_best):
 
 def test_cross_validation_tests_each_row_once(spark, folder, rows):
     results = training.cross_validate_models(spark, folder).collect()
-    assert_rows([r[:2] for r in results], [(kind, fold) for kind in ("rf", "gbt") for fold in range(3)])
+    assert_rows(
+        [r[:2] for r in results], [(kind, fold) for kind in ("rf", "gbt") for fold in range(3)]
+    )
     for result in results:
         tested = {row for row in rows if brute_force.key_hash(row[0]) % 3 == result.fold}
         assert_tested_on(result, tested, 0.62)
@@ -103,12 +110,27 @@ def test_cross_validation_tests_each_row_once(spark, folder, rows):
 def test_compare_stop_word_models(spark, folder, rows, held_out):
     kept, removed = training.compare_stop_word_models(spark, folder).orderBy("stop_mode").collect()
     terms = set(brute_force.frequent_terms(title for _, title, _ in set(rows) - set(held_out)))
-    stop_words = {word.lower() for word, in sorted_rows(pq.read_table(f"{folder}/stop_words.parquet"))}
+    stop_words = {
+        word.lower() for word, in sorted_rows(pq.read_table(f"{folder}/stop_words.parquet"))
+    }
     assert (kept.n_features, removed.n_features) == (len(terms), len(terms - stop_words))
     assert_tested_on(kept, held_out, 0.61)
     assert_tested_on(removed, held_out, 0.61)
 
 
+def test_compare_holdout_keys(spark, folder, rows, held_out):
+    by_row, by_title = training.compare_holdout_keys(spark, folder).orderBy("held_out_by").collect()
+    assert_tested_on(by_row, held_out, 0.6)
+    assert_tested_on(by_title, [row for row in rows if brute_force.is_held_out(row[1])], 0.55)
+
+
+def test_compare_training_engines(spark, folder, held_out):
+    results = training.compare_training_engines(spark, folder).collect()
+    assert len({(result.engine, result.model_kind) for result in results}) == 4
+    for result in results:
+        assert_tested_on(result, held_out, 0.62)
+
+
 def test_saving_and_loading_changes_no_answer(spark, folder, rows):
     requests = set(sorted_rows(pq.read_table(f"{folder}/title_requests.parquet")))
     answers = training.train_save_predict(spark, folder).collect()
@@ -116,7 +138,9 @@ def test_saving_and_loading_changes_no_answer(spark, folder, rows):
     assert all(answer.fitted_probability == answer.loaded_probability for answer in answers)
     by_id = {answer.request_id: answer.loaded_probability for answer in answers}
     for kind in ("rf", "gbt"):
-        scores = {title: by_id[request_id] for request_id, _, asked, title in requests if asked == kind}
+        scores = {
+            title: by_id[request_id] for request_id, _, asked, title in requests if asked == kind
+        }
         assert scores.pop(None, None) is None
         assert brute_force.roc_area([(scores[t], y) for _, t, y in rows if t in scores]) >= 0.65
 
@@ -132,4 +156,6 @@ def test_repeatable_models_equal_brute_force(spark, folder, rows):
     terms = brute_force.frequent_terms(title for _, title, _ in rows)
     counted = [(brute_force.word_counts(title), label) for _, title, label in rows]
     assert_rows(training.fit_single_tree(spark, folder), brute_force.gini_tree(counted, terms))
-    assert_rows(training.fit_boosted_stumps(spark, folder), brute_force.boosted_stumps(counted, terms))
+    assert_rows(
+        training.fit_boosted_stumps(spark, folder), brute_force.boosted_stumps(counted, terms)
+    )

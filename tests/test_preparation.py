@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, sorted_rows
 from wordgrove.errors import EmptyVocabularyError, InvalidSettingError
 from wordgrove.operators import sampling, sketches, words
-from wordgrove.operators.cleaning import Layout, clean, tally_texts, with_outcome
+from wordgrove.operators.cleaning import Layout, clean, with_outcome
 from wordgrove.operators.features import fit_features
 from wordgrove.operators.uploads import split_records
 from wordgrove.plans import corpus
@@ -27,7 +27,13 @@ def test_cleaning_typed_columns_with_odd_names(spark):
     rows = literal_table(
         spark,
         "`a.title` int, `is ``good``` double, score double",
-        [(1984, 1.0, 3.0), (7, 0.0, math.inf), (1, math.nan, 1.0), (2, 1.0, math.nan), (3, 2.0, 1.0)],
+        [
+            (1984, 1.0, 3.0),
+            (7, 0.0, math.inf),
+            (1, math.nan, 1.0),
+            (2, 1.0, math.nan),
+            (3, 2.0, 1.0),
+        ],
     )
     cleaned = clean(rows, layout)
     assert_rows(cleaned, [("1984", 1, 3.0), ("7", 0, math.inf)])
@@ -46,11 +52,15 @@ def test_the_audit_saves_exactly_the_dropped_rows(spark, ratings, tmp_path):
     dropped = read_published(spark, str(tmp_path), "dropped")
     kept = clean(ratings, keep_index=True)
     assert_rows(dropped.select("row_id").union(kept.select("row_id")), ratings.select("row_id"))
-    assert_rows(dropped.groupBy("outcome").count(), report.where("outcome NOT LIKE 'kept%'").drop("share"))
+    assert_rows(
+        dropped.groupBy("outcome").count(), report.where("outcome NOT LIKE 'kept%'").drop("share")
+    )
 
 
 def test_malformed_records_are_set_aside(spark, tmp_path):
-    files = literal_table(spark, "file_id bigint, csv_text string", [(4, "a,Book-Title\n1,Owl\n1,2,3\nx")])
+    files = literal_table(
+        spark, "file_id bigint, csv_text string", [(4, "a,Book-Title\n1,Owl\n1,2,3\nx")]
+    )
     tables = corpus.import_uploads(split_records(files), str(tmp_path))
     assert_rows(tables["ratings"], [(4, None, "Owl", None, None)])
     assert_rows(tables["malformed"], [(4, "1,2,3"), (4, "x")])
@@ -61,7 +71,9 @@ def test_a_sample_has_about_the_asked_share_and_repeats(spark, key):
     rows = spark.range(20_000, numPartitions=4)
     drawn = sorted_rows(sampling.sample(rows, key))
     assert len(drawn) == len(set(drawn)) == pytest.approx(6_000, abs=5 * math.sqrt(0.21 * 20_000))
-    assert drawn == sorted_rows(sampling.sample(rows, key)) != sorted_rows(sampling.sample(rows, key, seed=1))
+    assert drawn == sorted_rows(sampling.sample(rows, key)) != sorted_rows(
+        sampling.sample(rows, key, seed=1)
+    )
 
 
 def test_a_split_is_complete_even_with_null_keys_and_ignores_partitioning(ratings):
@@ -74,7 +86,9 @@ def test_a_split_is_complete_even_with_null_keys_and_ignores_partitioning(rating
 @pytest.mark.parametrize("n_partitions", [1, 4])
 def test_ties_at_the_size_limit_go_by_term(spark, n_partitions):
     tally = literal_table(
-        spark, "text string, n_rows bigint, n_positive bigint", [("d c b a", 2, 0), ("z z z", 1, 0), ("", 7, 0)]
+        spark, "text string, n_rows bigint, n_positive bigint", [
+            ("d c b a", 2, 0), ("z z z", 1, 0), ("", 7, 0)
+        ]
     ).repartition(n_partitions)
     assert fit_features(tally, VocabularySettings(1, 3)).terms == ("z", "a", "b")
     assert fit_features(tally, VocabularySettings(0.2, 3)).terms == ("a", "b", "c")
@@ -88,14 +102,16 @@ def test_word_lists_too_long_to_inline_are_joined(spark, awkward, monkeypatch, n
 
 
 def test_a_prepared_corpus_is_usable_by_plain_mllib(spark, awkward, ratings, tmp_path):
-    prepared = corpus.prepare_corpus(ratings, str(tmp_path), read_table(spark, awkward, "stop_words"))
+    prepared = corpus.prepare_corpus(
+        ratings, str(tmp_path), read_table(spark, awkward, "stop_words")
+    )
     titles = ratings.select("book_title").dropna().distinct().where("book_title NOT LIKE '%İ%'")
     # MLlib's tokenizer lower-cases in the locale of the JVM, which is Turkish in these tests.
     titles = titles.select(F.translate("book_title", "I", "i").alias("book_title"))
     by_mllib = PipelineModel.load(f"{prepared.folder}/features").transform(titles)
     by_library = load_features(spark, str(tmp_path)).transform(titles, "book_title")
     assert sorted(by_mllib.collect()) == sorted(by_library.collect())
-    assert [row.name for row in prepared.schema.orderBy("position").collect()] == ratings.columns[1:]
+    assert_rows(prepared.schema.select("position", "name"), enumerate(ratings.columns[1:]))
 
 
 def test_the_exported_sample_reads_back_intact(ratings, tmp_path):
@@ -106,21 +122,27 @@ def test_the_exported_sample_reads_back_intact(ratings, tmp_path):
 
 def test_a_rerun_replaces_the_corpus_unless_it_fails(spark, ratings, tmp_path):
     def prepare(**changes):
-        prepared = corpus.prepare_corpus(ratings, str(tmp_path), settings=corpus.CorpusSettings(**changes))
+        prepared = corpus.prepare_corpus(
+            ratings, str(tmp_path), settings=corpus.CorpusSettings(**changes)
+        )
         return prepared.vocabulary.where("term = 'garden'").first().df
 
     on_all_rows = prepare()
     with pytest.raises(EmptyVocabularyError):
         prepare(vocabulary=VocabularySettings(min_df=10**6))
     assert "the" in load_features(spark, str(tmp_path)).terms
-    assert prepare(hold_out=True, exclude_stop_words=True) == pytest.approx(0.7 * on_all_rows, rel=0.1)
+    assert prepare(hold_out=True, exclude_stop_words=True) == pytest.approx(
+        0.7 * on_all_rows, rel=0.1
+    )
     assert "the" not in load_features(spark, str(tmp_path)).terms
 
 
 def test_frequent_terms_stay_within_their_error_when_the_sketch_overflows(spark):
     share, number = 0.01, F.col("id")
     common = F.floor(1000 / (number % 1000 + 1))
-    rows = spark.range(30_000, numPartitions=3).select(F.format_string("w%d rare%d", common, number).alias("t"))
+    rows = spark.range(30_000, numPartitions=3).select(
+        F.format_string("w%d rare%d", common, number).alias("t")
+    )
     exact = dict(rows.select(F.explode(F.split("t", " "))).groupBy("col").count().collect())
     found = sketches.frequent_terms(rows, "t", share).collect()
     assert {row.n_tokens for row in found} == {60_000}
@@ -133,7 +155,9 @@ def test_frequent_terms_stay_within_their_error_when_the_sketch_overflows(spark)
 def test_frequent_terms_of_a_small_corpus_are_exact(spark, awkward, awkward_rows, empty):
     titles = [title for _, title, _ in brute_force.clean_ratings(awkward_rows["book_ratings"])]
     counts = brute_force.word_counts(" ".join(titles))
-    expected = [(term, n, counts.total()) for term, n in counts.items() if n >= 0.00075 * counts.total()]
+    expected = [
+        (term, n, counts.total()) for term, n in counts.items() if n >= 0.00075 * counts.total()
+    ]
     assert_rows(vocabulary.approx_frequent_terms(spark, awkward), expected)
     assert vocabulary.approx_frequent_terms(spark, empty).isEmpty()
 

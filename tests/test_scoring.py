@@ -35,7 +35,9 @@ def lower_case_rows(ratings):
 @pytest.fixture(scope="module", params=["rf", "gbt"])
 def mllib_model(request, lower_case_rows, tmp_path_factory):
     """A model that plain MLlib fitted and saved, with a token rule of its own."""
-    estimator = RandomForestClassifier(maxDepth=8) if request.param == "rf" else GBTClassifier(maxIter=4)
+    estimator = RandomForestClassifier(maxDepth=8) if request.param == "rf" else GBTClassifier(
+        maxIter=4
+    )
     stages = [
         RegexTokenizer(inputCol="book_title", outputCol="words", pattern=r"[\s_]"),
         CountVectorizer(inputCol="words", outputCol="features"),
@@ -54,20 +56,30 @@ def test_an_imported_model_scores_as_in_mllib(spark, mllib_model, lower_case_row
     model_store.save_catalog(classifier.as_catalog(), str(tmp_path))
     saved = model_store.load_catalog(spark, str(tmp_path))
     scored = prediction.classify_table(lower_case_rows, "book_title", saved, [kind])
-    expected = model.transform(lower_case_rows).select("row_id", vector_to_array("probability")[1], "prediction")
+    expected = model.transform(lower_case_rows).select(
+        "row_id", vector_to_array("probability")[1], "prediction"
+    )
     assert_rows(scored.select("row_id", "probability", "prediction"), expected)
 
 
 def test_importance_and_printed_rules_agree_with_mllib(spark, mllib_model):
     _, model, path = mllib_model
     features, ensemble = model_store.load_features(spark, str(path / "features")), model.stages[-1]
-    saved = model_store.load_mllib_classifier(spark, str(path / "classifier"), features).as_catalog()
+    saved = model_store.load_mllib_classifier(
+        spark, str(path / "classifier"), features
+    ).as_catalog()
     importances = zip(features.terms, ensemble.featureImportances.toArray().tolist())
-    assert_rows(trees.term_importance(saved).select("term", "importance"), [p for p in importances if p[1]])
+    assert_rows(
+        trees.term_importance(saved).select("term", "importance"), [p for p in importances if p[1]]
+    )
 
-    printed = literal_table(spark, "dump_id bigint, dump_text string", [(1, ensemble.toDebugString)])
+    printed = literal_table(
+        spark, "dump_id bigint, dump_text string", [(1, ensemble.toDebugString)]
+    )
     parsed = dump_nodes(printed).drop("dump_id")
-    nodes = trees.node_table(saved).withColumn("prediction", F.when(F.col("is_leaf"), F.col("prediction")))
+    nodes = trees.node_table(saved).withColumn(
+        "prediction", F.when(F.col("is_leaf"), F.col("prediction"))
+    )
     assert_rows(parsed, nodes.select(parsed.columns))
 
 
@@ -88,7 +100,9 @@ def test_deep_trees_by_joins(spark, awkward, monkeypatch):
 @pytest.mark.parametrize("method", [Scorer.score, Scorer.with_leaves, Scorer.with_running_scores])
 def test_joins_and_broadcast_agree(catalog, ratings, monkeypatch, set_conf, method):
     shallow = [model for model in catalog.history if model.model_id in (1, 3, 5)]
-    rows = ratings.select("row_id", "book_title", F.nullif(F.col("row_id") % 7, F.lit(0)).alias("model_id"))
+    rows = ratings.select(
+        "row_id", "book_title", F.nullif(F.col("row_id") % 7, F.lit(0)).alias("model_id")
+    )
     expected = method(Scorer(shallow, catalog.described_nodes()), rows, "book_title")
     monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -106,13 +120,17 @@ def test_joins_and_broadcast_agree(catalog, ratings, monkeypatch, set_conf, meth
         ("terms", "vocab_id = 3", "vocabulary"),
     ],
 )
-def test_incomplete_models_fail_clearly(catalog, monkeypatch, max_broadcast_nodes, table, kept, message):
+def test_incomplete_models_fail_clearly(
+    catalog, monkeypatch, max_broadcast_nodes, table, kept, message
+):
     monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", max_broadcast_nodes)
     with pytest.raises(MissingModelError, match=message):
         Scorer.current(replace(catalog, **{table: getattr(catalog, table).where(kept)}))
 
 
-@pytest.mark.parametrize("load", [model_store.load_catalog, model_store.load_features, model_store.load_mllib_classifier])
+@pytest.mark.parametrize(
+    "load", [model_store.load_catalog, model_store.load_features, model_store.load_mllib_classifier]
+)
 def test_an_empty_location_fails_clearly(spark, tmp_path, load):
     with pytest.raises(MissingModelError, match=tmp_path.name):
         load(spark, str(tmp_path))
@@ -134,9 +152,13 @@ def test_the_model_in_force_is_found_in_a_long_history(spark):
     assert_rows(spark.range(-2, 5020).select("id", chosen), expected)
 
 
-def test_overlapping_repeated_and_interrupted_loads_equal_one_load(spark, awkward, catalog, tmp_path, monkeypatch):
+def test_overlapping_repeated_and_interrupted_loads_equal_one_load(
+    spark, awkward, catalog, tmp_path, monkeypatch
+):
     requests, location = read_table(spark, awkward, "title_requests"), str(tmp_path)
-    late, early = requests.where(F.col("requested_at") > at(20)), requests.where(F.col("requested_at") < at(40))
+    late, early = requests.where(F.col("requested_at") > at(20)), requests.where(
+        F.col("requested_at") < at(40)
+    )
     answer_table.merge_requests(late, "late", catalog, location)
     before = answer_table.read_answers(spark, location).toArrow()
 
@@ -147,4 +169,6 @@ def test_overlapping_repeated_and_interrupted_loads_equal_one_load(spark, awkwar
 
     for name in ("early", "early", "early, under another name"):
         answer_table.merge_requests(early, name, catalog, location)
-    assert_matches_sql(answer_table.read_answers(spark, location), awkward, prediction_sql.UPSERT_TITLE_ANSWERS)
+    assert_matches_sql(
+        answer_table.read_answers(spark, location), awkward, prediction_sql.UPSERT_TITLE_ANSWERS
+    )

@@ -32,12 +32,16 @@ def parsed_by_python(text):
 def test_any_text_survives_a_csv_export(spark, tmp_path_factory, texts):
     rows = [(no, *pair) for no, pair in enumerate(texts)]
     output = tmp_path_factory.mktemp("export")
-    read_back = export_csv(literal_table(spark, "id int, a string, b string", rows), str(output), "id")
+    read_back = export_csv(
+        literal_table(spark, "id int, a string, b string", rows), str(output), "id"
+    )
     assert_rows(read_back, [(no, a or None, b or None) for no, a, b in rows])
 
     files = [parsed_by_python(path.read_bytes().decode()) for path in output.rglob("*.csv")]
     assert {tuple(records[0]) for records in files} == {("", "a", "b")}
-    assert_rows([r for records in files for r in records[1:]], [(str(no), a, b) for no, a, b in rows])
+    assert_rows(
+        [r for records in files for r in records[1:]], [(str(no), a, b) for no, a, b in rows]
+    )
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -50,11 +54,15 @@ def test_uploads_are_split_as_pythons_csv_module_wrote_them(spark, records):
 
 
 @pytest.mark.parametrize("max_whole_bytes", [0, 100, 2**20])
-def test_a_folder_gives_the_records_of_its_files(spark, tmp_path, monkeypatch, set_conf, max_whole_bytes):
+def test_a_folder_gives_the_records_of_its_files(
+    spark, tmp_path, monkeypatch, set_conf, max_whole_bytes
+):
     texts = [*CSV_FILES[1:-1], '\n\r\n"a\nb",c\n' + '"x\n\n""y""\n",1\n' * 40]
     for no, text in enumerate(texts):
         (tmp_path / f"{no}.csv").write_bytes(text.encode())
-    expected = split_records(literal_table(spark, "file_id int, csv_text string", list(enumerate(texts))))
+    expected = split_records(
+        literal_table(spark, "file_id int, csv_text string", list(enumerate(texts)))
+    )
 
     monkeypatch.setattr(upload_folders, "MAX_WHOLE_FILE_BYTES", max_whole_bytes)
     set_conf("spark.sql.files.maxPartitionBytes", "97")
@@ -64,7 +72,9 @@ def test_a_folder_gives_the_records_of_its_files(spark, tmp_path, monkeypatch, s
 
 
 def test_csv_types_are_text_declared_or_inferred(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b',Book-Title,Should-Read\r\n0,"Say ""hi"",\nBo",1.0\r\n1,0042,0\r\n')
+    (tmp_path / "a.csv").write_bytes(
+        b',Book-Title,Should-Read\r\n0,"Say ""hi"",\nBo",1.0\r\n1,0042,0\r\n'
+    )
     as_text = read_csv(spark, str(tmp_path))
     assert_rows(as_text, [("0", 'Say "hi",\nBo', "1.0"), ("1", "0042", "0")])
     assert_rows(
@@ -118,7 +128,7 @@ def test_scratch_tables_go_to_the_checkpoint_folder_and_roll_over(spark):
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidSettingError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
 def test_fetching_checks_the_size(spark):

@@ -83,10 +83,11 @@ def shuffled_parts(rows, n_parts):
     return [rows[part::n_parts] for part in range(n_parts)]
 
 
-@pytest.mark.parametrize("table, start, read, sql", MERGING_JOBS.values(), ids=MERGING_JOBS)
+@pytest.mark.parametrize("job", MERGING_JOBS)
 def test_stops_around_a_commit_lose_and_double_nothing(
-    spark, awkward, awkward_rows, catalog, tmp_path, monkeypatch, stop_at_commit, table, start, read, sql
+    spark, awkward, awkward_rows, catalog, tmp_path, monkeypatch, stop_at_commit, job
 ):
+    table, start, read, sql = MERGING_JOBS[job]
     monkeypatch.setattr(merged_tables, "FOLD_AFTER", 2)
     inbox, location = Inbox(spark, tmp_path, table), str(tmp_path / "out")
     parts = shuffled_parts(awkward_rows[table], 5)
@@ -111,12 +112,17 @@ def test_a_repeated_batch_appends_no_answer_twice(spark, awkward, awkward_rows,
             # As if the job had stopped after writing the batch but before recording that.
             for name in ("1", ".1.crc"):
                 (location / "checkpoint" / "commits" / name).unlink()
-    assert_matches_sql(answers.read_answers(spark, str(location)), awkward, streams_sql.STREAM_PREDICT)
+    assert_matches_sql(
+        answers.read_answers(spark, str(location)), awkward, streams_sql.STREAM_PREDICT
+    )
 
 
 def test_a_new_upload_replaces_the_records_of_the_old(spark, tmp_path):
     inbox, location = Inbox(spark, tmp_path, "rating_files"), str(tmp_path / "out")
-    inbox.deliver((1, "a.csv", at(1), HEADER + "\n0,Old,1,1\nbroken"), (2, "b.csv", at(1), HEADER + "\n0,Other,1,0"))
+    inbox.deliver(
+        (1, "a.csv", at(1), HEADER + "\n0,Old,1,1\nbroken"),
+        (2, "b.csv", at(1), HEADER + "\n0,Other,1,0"),
+    )
     inbox.deliver((3, "a.csv", at(2), HEADER + "\n0,New,1,1\n1,Unsure,1,2"))
     inbox.deliver((4, "a.csv", at(0), HEADER + "\n0,Late,1,1"))
     ingest.start_ingesting(inbox.stream(), location).awaitTermination()
@@ -128,7 +134,9 @@ def test_a_new_upload_replaces_the_records_of_the_old(spark, tmp_path):
 def test_the_service_swaps_models_while_running_and_across_restarts(
     spark, catalog, ratings, tmp_path, stop_at_commit
 ):
-    forms, requests = Inbox(spark, tmp_path, "train_requests"), Inbox(spark, tmp_path, "title_requests")
+    forms, requests = Inbox(spark, tmp_path, "train_requests"), Inbox(
+        spark, tmp_path, "title_requests"
+    )
     location = str(tmp_path / "service")
 
     def retrain():
@@ -138,7 +146,9 @@ def test_the_service_swaps_models_while_running_and_across_restarts(
     retrain()
     serving = service.start_serving(requests.stream(), location, every="200 milliseconds")
     try:
-        requests.deliver((1, at(100), "rf", "Garden"), (2, at(0), "gbt", "Tax"), (3, at(100), "gbt", None))
+        requests.deliver(
+            (1, at(100), "rf", "Garden"), (2, at(0), "gbt", "Tax"), (3, at(100), "gbt", None)
+        )
         serving.processAllAvailable()
 
         forms.deliver((10, at(101), "rf", "3", None, "2", "gini", None), (11, at(102), "rf", "0"))
@@ -179,7 +189,9 @@ def test_the_service_answers_each_logged_request_once(spark, awkward, awkward_ro
     assert not served.where("form_id IS NOT NULL").isEmpty()
 
 
-def test_models_too_large_to_broadcast_are_served_by_micro_batch(spark, catalog, tmp_path, monkeypatch):
+def test_models_too_large_to_broadcast_are_served_by_micro_batch(
+    spark, catalog, tmp_path, monkeypatch
+):
     monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
     requests, location = Inbox(spark, tmp_path, "title_requests"), str(tmp_path / "out")
     requests.deliver((1, at(20), "gbt", "Garden"))

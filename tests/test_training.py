@@ -29,7 +29,7 @@ def tally_of(spark, *rows):
 
 def probabilities(classifier, tally):
     scorer = Scorer.every_model(classifier.as_catalog())
-    return scorer.score(scorer.for_each_model(tally), "text").select("text", "probability")
+    return scorer.score_each(tally, "text").select("text", "probability")
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +77,9 @@ def test_ties_go_to_the_smallest_term_and_not_the_most_frequent(spark):
 
 def test_a_tree_whose_leaves_agree_collapses_to_its_root(spark):
     tally = tally_of(spark, ("owl", 10, 9), ("tax", 10, 6))
-    assert_rows(sparse_ensembles.presence_tree(tally, vocabulary=EVERY_TERM), [("", None, 20, 15, 1)])
+    assert_rows(
+        sparse_ensembles.presence_tree(tally, vocabulary=EVERY_TERM), [("", None, 20, 15, 1)]
+    )
 
 
 def test_a_stump_splits_even_without_gain_but_needs_two_sides(spark):
@@ -96,9 +98,13 @@ def test_each_boosted_leaf_is_the_mean_target_of_its_rows(training_set, rows, en
         parsed = brute_force.parse_rules(tree.rules)
         assert tree.depth == brute_force.depth_of(parsed) == 3
         assert tree.tree_weight == (0.3 if tree.tree_no else 1.0)
-        leaves = [brute_force.reach(parsed, counts, training_set.features.terms) for counts, _ in rows]
+        leaves = [
+            brute_force.reach(parsed, counts, training_set.features.terms) for counts, _ in rows
+        ]
         targets = defaultdict(list)
-        for leaf, target in zip(leaves, brute_force.boosting_targets([y for _, y in rows], margins, tree.tree_no)):
+        for leaf, target in zip(
+            leaves, brute_force.boosting_targets([y for _, y in rows], margins, tree.tree_no)
+        ):
             targets[leaf].append(target)
         for (_, value), own in targets.items():
             assert value == pytest.approx(brute_force.mean(own), abs=1e-9)
@@ -117,7 +123,9 @@ def test_a_worked_boosting_example(spark, engine):
     tally = tally_of(spark, *[(title, 1, int(title in liked)) for title in liked + others])
     examples = TrainingSet.with_own_vocabulary(tally, VocabularySettings(min_df=2))
     assert examples.features.terms == ("garden", "the", "night", "tax", "manual", "owl", "train")
-    scored = dict(sorted_rows(probabilities(fit_classifier(examples, BoostingSettings(2, 1), engine), tally)))
+    scored = dict(
+        sorted_rows(probabilities(fit_classifier(examples, BoostingSettings(2, 1), engine), tally))
+    )
     expected = [0.784429] * 4 + [0.086662, 0.129168, 0.699498, 0.129168]
     assert [scored[title] for title in liked + others] == pytest.approx(expected, abs=1e-6)
 
@@ -128,14 +136,18 @@ def test_a_forest_bootstraps_rows_and_varies_its_trees(training_set, engine, imp
     nodes = {(node.tree_no, node.node_no): node for node in classifier.nodes.collect()}
     roots = [nodes[tree_no, 0] for tree_no in range(12)]
     # One title holds a third of the rows: drawing it as a whole would miss this bound by far.
-    assert all(abs(r.raw_count - training_set.n_rows) < 5 * math.sqrt(training_set.n_rows) for r in roots)
+    assert all(
+        abs(r.raw_count - training_set.n_rows) < 5 * math.sqrt(training_set.n_rows) for r in roots
+    )
     assert len({root.raw_count for root in roots}) > 6
     assert len({root.feature_index for root in roots}) > 2
     for node in nodes.values():
         if node.left_child >= 0:
             children = [nodes[node.tree_no, no] for no in (node.left_child, node.right_child)]
             assert node.left_child == node.node_no + 1
-            assert node.impurity_stats == [sum(c.impurity_stats[y] for c in children) for y in (0, 1)]
+            assert node.impurity_stats == [
+                sum(c.impurity_stats[y] for c in children) for y in (0, 1)
+            ]
             after = sum(child.impurity * child.raw_count for child in children) / node.raw_count
             assert node.gain == pytest.approx(node.impurity - after)
 
@@ -150,12 +162,14 @@ def test_a_forest_depends_on_its_seed_and_not_on_partitioning(training_set, engi
 
 
 @pytest.mark.parametrize("settings", [ForestSettings(3, 3), BoostingSettings(3, 2)], ids=str)
-def test_levels_too_large_to_broadcast_give_the_same_trees(training_set, settings, monkeypatch):
+def test_levels_too_wide_to_inline_give_the_same_trees(training_set, settings, monkeypatch):
     expected = fit_classifier(training_set, settings, "sparse").nodes.drop("impurity_stats")
-    monkeypatch.setattr(tree_growth, "MAX_BROADCAST_LEVEL", 1)
-    monkeypatch.setattr(tree_growth, "JOINS_BETWEEN_CHECKPOINTS", 1)
+    monkeypatch.setattr(tree_growth, "MAX_INLINE_SLOTS", 1)
+    monkeypatch.setattr(tree_growth, "LEVELS_PER_CHECKPOINT", 1)
     monkeypatch.setattr(sparse_ensembles, "TREES_PER_PASS", 2)
-    assert_rows(fit_classifier(training_set, settings, "sparse").nodes.drop("impurity_stats"), expected)
+    assert_rows(
+        fit_classifier(training_set, settings, "sparse").nodes.drop("impurity_stats"), expected
+    )
 
 
 @pytest.mark.parametrize("engine", ENGINES)
@@ -170,14 +184,19 @@ def test_depth_zero_gives_single_leaves(training_set, settings, engine):
 def test_a_forest_learns_from_a_single_row(spark, engine, label):
     tally = tally_of(spark, ("owl", 1, label))
     examples = TrainingSet.with_features(tally, FeatureModel(("owl", "tax")))
-    ((_, probability),) = sorted_rows(probabilities(fit_classifier(examples, ForestSettings(), engine), tally))
+    ((_, probability),) = sorted_rows(
+        probabilities(fit_classifier(examples, ForestSettings(), engine), tally)
+    )
     assert probability == label
 
 
 def test_wide_or_long_training_sets_leave_mllib(training_set, monkeypatch):
     settings = ForestSettings(2, 1)
     monkeypatch.setattr(training, "MAX_MLLIB_CELLS", 1000)
-    assert_rows(fit_classifier(training_set, settings).nodes, fit_classifier(training_set, settings, "sparse").nodes)
+    assert_rows(
+        fit_classifier(training_set, settings).nodes,
+        fit_classifier(training_set, settings, "sparse").nodes,
+    )
 
 
 def test_training_fails_clearly_without_terms_or_rows(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from wordgrove.cli import batch, streams
 from wordgrove.errors import WordgroveError
+from wordgrove.session import session_builder
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -24,9 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one sub-command and return the exit status. ``spark-submit`` chooses the cluster."""
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName("wordgrove").config("spark.ui.enabled", "false").getOrCreate()
-    )
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         options.run(spark, options)
     except WordgroveError as error:

@@ -24,6 +24,7 @@ from wordgrove.cli.options import (
 )
 from wordgrove.functions.scores import ClassNames
 from wordgrove.operators.cleaning import TEST_ROWS
+from wordgrove.operators.sampling import split
 from wordgrove.operators.training import ENGINES
 from wordgrove.operators.uploads import split_records
 from wordgrove.plans import answer_table, corpus, evaluation, prediction, publishing, training
@@ -42,7 +43,9 @@ from wordgrove.sources.releases import publish_tables
 from wordgrove.sources.upload_folders import read_upload_records
 
 _SEED = option("--seed", "the seed of all random choices", type=int, default=SEED)
-_TEST_FRACTION = option("--test-fraction", "the share of test rows", type=float, default=TEST_FRACTION)
+_TEST_FRACTION = option(
+    "--test-fraction", "the share of test rows", type=float, default=TEST_FRACTION
+)
 _KIND = option("--kind", "random forest or boosted trees", choices=KINDS, required=True)
 _FEATURES = option("--features", "the saved feature model or vocabulary", required=True)
 _ENGINE = option("--engine", "what grows the trees", choices=ENGINES, default="auto")
@@ -109,22 +112,39 @@ def prepare(spark: SparkSession, options: Namespace) -> None:
     print(f"test sample: {prepared.folder}/test_sample")
 
 
-@command(LABELLED, OUTPUT, _FEATURES, _model_options(nargs=1))
+@command(
+    LABELLED,
+    OUTPUT,
+    _FEATURES,
+    _model_options(nargs=1),
+    _TEST_FRACTION,
+    option("--hold-out", "do not train on the sample of prepare --hold-out", action="store_true"),
+)
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train a classifier, and save it with its vocabulary and its rules."""
     (settings,) = _grid(options)
     rows, layout = read_labelled(spark, options)
+    if options.hold_out:
+        rows, _ = split(rows, layout.split_key(rows), options.test_fraction, options.seed)
     features = model_store.load_features(spark, options.features)
-    trees = training.train_classifier(rows, features, settings, options.output, layout, options.engine)
+    trees = training.train_classifier(
+        rows, features, settings, options.output, layout, options.engine
+    )
     trees.drop("rules").orderBy("tree_no").show()
 
 
-@command(LABELLED, OUTPUT, _FEATURES, _ENGINE, option("--forms", "the training forms", required=True))
+@command(
+    LABELLED, OUTPUT, _FEATURES, _ENGINE, option("--forms", "the training forms", required=True)
+)
 def train_requests(spark: SparkSession, options: Namespace) -> None:
     """Train the model that each kind's latest valid form asks for."""
     rows, layout = read_labelled(spark, options)
-    forms, features = spark.read.parquet(options.forms), model_store.load_features(spark, options.features)
-    training.run_train_requests(forms, rows, features, options.output, layout, options.engine).show()
+    forms = spark.read.parquet(options.forms)
+    features = model_store.load_features(spark, options.features)
+    models = training.run_train_requests(
+        forms, rows, features, options.output, layout, options.engine
+    )
+    models.show()
 
 
 @command(LABELLED, OUTPUT, VOCABULARY, _TEST_FRACTION, _model_options(nargs="+"))
@@ -153,7 +173,9 @@ def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Report a saved model's metrics, confusion matrix and per-class rates on labelled rows."""
     rows, layout = read_labelled(spark, options, TEST_ROWS)
     catalog, names = read_models(spark, options), ClassNames(*options.class_names)
-    tables = evaluation.evaluate_model(rows, catalog, options.kind, options.output, layout, options.by, names)
+    tables = evaluation.evaluate_model(
+        rows, catalog, options.kind, options.output, layout, options.by, names
+    )
     for table in tables.values():
         table.show()
 

@@ -57,7 +57,9 @@ FORMAT = [
     *option("--format", "csv, table for a catalog table, or a Spark source", default="parquet"),
     *option("--schema", "the CSV columns as DDL; without it they are read as text"),
     *option("--infer-types", "infer the CSV column types", action="store_true"),
-    *option("--single-line", "no CSV field has a line feed, so files can be split", action="store_true"),
+    *option(
+        "--single-line", "no CSV field has a line feed, so files can be split", action="store_true"
+    ),
 ]
 LABELLED = [
     *option("input", "the labelled rows"),
@@ -68,8 +70,18 @@ LABELLED = [
     *option("--numeric-cols", "columns that must be numbers, if not the rating", nargs="*"),
 ]
 VOCABULARY = [
-    *option("--min-df", "rows that a term needs; below 1, their share", type=float, default=VocabularySettings.min_df),
-    *option("--max-terms", "the size limit of the vocabulary", type=int, default=VocabularySettings.max_terms),
+    *option(
+        "--min-df",
+        "rows that a term needs; below 1, their share",
+        type=float,
+        default=VocabularySettings.min_df,
+    ),
+    *option(
+        "--max-terms",
+        "the size limit of the vocabulary",
+        type=int,
+        default=VocabularySettings.max_terms,
+    ),
     *option("--separator", "the pattern between tokens", default=VocabularySettings.separator),
 ]
 
@@ -91,10 +103,12 @@ def read_labelled(
     rows = read_input(spark, options)
     if RATINGS_CSV.text in rows.columns:
         usual = RATINGS_CSV if usual.numeric else replace(RATINGS_CSV, numeric=())
+    if RATINGS_CSV.index in rows.columns:
+        usual = replace(usual, index=RATINGS_CSV.index)
     return rows, Layout(
         text=options.text_col or usual.text,
         label=options.label_col or usual.label,
-        index=options.index_col or (RATINGS_CSV.index if RATINGS_CSV.index in rows.columns else usual.index),
+        index=options.index_col or usual.index,
         numeric=usual.numeric if options.numeric_cols is None else tuple(options.numeric_cols),
     )
 

@@ -6,14 +6,22 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordgrove.cli.options import MODELS, OUTPUT, VOCABULARY, command, option, read_models, vocabulary_settings
+from wordgrove.cli.options import (
+    MODELS,
+    OUTPUT,
+    VOCABULARY,
+    command,
+    option,
+    read_models,
+    vocabulary_settings,
+)
 from wordgrove.sources.tables import SCHEMAS, stream_files
 from wordgrove.streaming import answers, hourly, ingest, running_metrics, service, term_counts
 
 _STREAM = [
     *option("input", "the folder in which Parquet files arrive"),
     *OUTPUT,
-    *option("--every", 'keep running at an interval such as "1 minute", instead of catching up once'),
+    *option("--every", 'keep running at an interval such as "1 minute"; else catch up once'),
     *option("--files-per-batch", "the most files in one micro-batch", type=int),
 ]
 
@@ -34,7 +42,8 @@ def stream_answers(spark: SparkSession, options: Namespace) -> None:
 def stream_hourly(spark: SparkSession, options: Namespace) -> None:
     """Count each kind's answers per hour as title requests arrive."""
     requests, catalog = _stream(spark, options, "title_requests"), read_models(spark, options)
-    hourly.start_counting_answers(requests, catalog, options.output, options.every).awaitTermination()
+    query = hourly.start_counting_answers(requests, catalog, options.output, options.every)
+    query.awaitTermination()
     hourly.read_hours(spark, options.output).orderBy("hour_start", ascending=False).show()
 
 
@@ -42,7 +51,8 @@ def stream_hourly(spark: SparkSession, options: Namespace) -> None:
 def stream_metrics(spark: SparkSession, options: Namespace) -> None:
     """Keep the saved models' metrics per test file as labelled rows arrive."""
     rows, catalog = _stream(spark, options, "test_rows"), read_models(spark, options)
-    running_metrics.start_evaluating(rows, catalog, options.output, options.every).awaitTermination()
+    query = running_metrics.start_evaluating(rows, catalog, options.output, options.every)
+    query.awaitTermination()
     running_metrics.read_metrics(spark, options.output).show()
 
 

@@ -7,6 +7,8 @@ is run again after an executor is lost may draw differently. These draws never c
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wordgrove.functions.literals import literal_array
 
-_EXACT_POISSON_MEANS = 32
+_TABLED_POISSON_MEANS = 7
+_POISSON_QUANTILES = 256
 
 
 def key_hash(key: Column, seed: int) -> Column:
@@ -31,15 +34,16 @@ def uniform(*keys: Column) -> Column:
 def poisson(mean: Column, *keys: Column) -> Column:
     """A Poisson draw for a whole-number mean: how often a bootstrap picks ``mean`` equal rows.
 
-    Small means invert the distribution function. Larger ones use the normal approximation with
-    a correction for skew (Cornish and Fisher, 1938).
+    Small means pick from a table of quantiles. Larger ones use the normal approximation with a
+    correction for skew (Cornish and Fisher, 1938).
     """
     first, second = uniform(*keys), uniform(*keys, F.lit(1))
-    table = literal_array(_poisson_distributions(), "array<double>")
-    exact = F.size(F.filter(F.get(table, mean.try_cast("int")), lambda below: below < first))
+    place = mean * _POISSON_QUANTILES + F.floor(first * _POISSON_QUANTILES)
+    tabled = F.get(literal_array(_poisson_quantiles(), "bigint"), place.try_cast("int"))
     normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    approximate = F.floor(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6 + 0.5)
-    return F.when(mean <= _EXACT_POISSON_MEANS, exact).otherwise(F.greatest(approximate, F.lit(0)))
+    # mean + sqrt(mean) * z + (z * z - 1) / 6 to the nearest whole number, with z written once.
+    skewed = F.floor(F.pow(normal + 3 * F.sqrt(mean), 2) / 6 - mean / 2 + 1 / 3)
+    return F.when(mean <= _TABLED_POISSON_MEANS, tabled).otherwise(F.greatest(skewed, F.lit(0)))
 
 
 def in_random_subset(item: Column, population: int, size: int, *keys: Column) -> Column:
@@ -55,14 +59,8 @@ def in_random_subset(item: Column, population: int, size: int, *keys: Column) ->
     return (item * stride + offset) % population < size
 
 
-def _poisson_distributions() -> list[list[float]]:
-    """``P(X <= k)`` for each small mean, far enough out that the rest is below 1e-12."""
-    return [
-        list(
-            accumulate(
-                math.exp(-mean) * (mean**k / math.factorial(k))
-                for k in range(int(mean + 8 * math.sqrt(mean)) + 7)
-            )
-        )
-        for mean in range(_EXACT_POISSON_MEANS + 1)
-    ]
+def _poisson_quantiles() -> Iterator[int]:
+    for mean in range(_TABLED_POISSON_MEANS + 1):
+        at_most = list(accumulate(mean**k / math.factorial(k) / math.exp(mean) for k in range(40)))
+        for step in range(_POISSON_QUANTILES):
+            yield bisect_left(at_most, (step + 0.5) / _POISSON_QUANTILES)

@@ -37,6 +37,11 @@ def without_words(words: Column, unwanted: Collection[str]) -> Column:
     return F.filter(words, lambda word: ~word.isin(sorted(unwanted)))
 
 
+def occurrences(words: Column, term: Column) -> Column:
+    """How often the term is among the words."""
+    return F.array_size(words) - F.array_size(F.array_remove(words, term))
+
+
 def spaced(words: Column) -> Column:
     """The words joined by single spaces; null stays null."""
     return F.array_join(words, " ")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_COUNT_BITS = 32
+
 
 def term_counts(features: Column) -> Column:
     """A sparse vector's entries as ``array<struct<term_index, term_count>>``, by index."""
@@ -19,3 +21,27 @@ def printed_counts(features: Column) -> Column:
         term_counts(features), lambda e: F.concat_ws(":", e["term_index"], e["term_count"])
     )
     return F.array_join(entries, " ")
+
+
+def marks(features: Column) -> Column:
+    """The tests that a count vector passes, as one number for each occurrence of a term.
+
+    The mark for term ``t`` and number ``k`` says "``t`` occurs more than ``k`` times". Marks
+    order by term index, then by that number.
+    """
+
+    def of_term(entry: Column) -> Column:
+        first = F.shiftleft(entry["term_index"].cast("bigint"), _COUNT_BITS)
+        return F.sequence(first, first + entry["term_count"] - 1)
+
+    return F.flatten(F.transform(term_counts(features), of_term))
+
+
+def mark_feature(mark: Column) -> Column:
+    """The index of the term that a mark tests."""
+    return F.shiftright(mark, _COUNT_BITS).cast("int")
+
+
+def mark_threshold(mark: Column) -> Column:
+    """The count above which a vector has the mark."""
+    return mark % (1 << _COUNT_BITS) + 0.5

@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames or models. None of them knows a path or a session."""
+"""Operators from DataFrames to DataFrames or models. They read no input and save no output."""

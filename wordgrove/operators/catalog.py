@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordgrove.errors import MissingModelError
 from wordgrove.functions.literals import literal_array
 from wordgrove.functions.text import NON_WORD
+from wordgrove.operators.features import FeatureModel
 from wordgrove.settings import FOREST
 from wordgrove.sources.small_tables import fetch_small
 
@@ -72,7 +73,8 @@ class ModelCatalog:
             F.unix_micros("saved_at").alias("saved_at"),
             F.coalesce("separator", F.lit(NON_WORD)).alias("separator"),
         )
-        models = [ModelInfo(**row) for row in fetch_small(summary, MAX_MODELS, "models").to_pylist()]
+        fetched = fetch_small(summary, MAX_MODELS, "models")
+        models = [ModelInfo(**row) for row in fetched.to_pylist()]
         return sorted(models, key=lambda model: (model.saved_at, model.model_id))
 
     def current(self, kind: str) -> ModelInfo:
@@ -82,6 +84,12 @@ class ModelCatalog:
                 return model
         raise MissingModelError(f"there is no saved model of kind {kind!r}")
 
+    def newest_features(self) -> FeatureModel:
+        """The newest vocabulary, under the token rule of the models that use it."""
+        rule = self.models.where(_has_newest_vocabulary(self.terms)).select("separator").first()
+        separator = rule.separator if rule and rule.separator else NON_WORD
+        return FeatureModel.from_tables(newest_vocabulary(self.terms), separator=separator)
+
     def trees(self) -> DataFrame:
         """One row per tree, with its ``model_kind``, ``vocab_id`` and ``tree_weight``."""
         weights = F.posexplode("tree_weights").alias("tree_no", "tree_weight")
@@ -120,8 +128,7 @@ def plain_nodes(nodes: DataFrame) -> DataFrame:
 
 def newest_vocabulary(terms: DataFrame) -> DataFrame:
     """``term_index`` and ``term`` of the saved vocabulary with the greatest id."""
-    newest = terms.agg(F.max("vocab_id")).scalar()
-    return terms.where(F.col("vocab_id") == newest).select("term_index", "term")
+    return terms.where(_has_newest_vocabulary(terms)).select("term_index", "term")
 
 
 def model_in_force(history: Sequence[ModelInfo], kind: Column, instant: Column) -> Column:
@@ -139,6 +146,10 @@ def model_in_force(history: Sequence[ModelInfo], kind: Column, instant: Column)
     return chosen
 
 
+def _has_newest_vocabulary(terms: DataFrame) -> Column:
+    return F.col("vocab_id") == terms.agg(F.max("vocab_id")).scalar()
+
+
 def _count_at_most(ascending: Sequence[int], value: Column) -> Column:
     values = literal_array(ascending, "bigint")
     steps = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]

@@ -33,6 +33,14 @@ class Layout:
     index: str | None = "row_id"
     numeric: tuple[str, ...] = ("book_rating",)
 
+    def index_of(self, rows: DataFrame) -> str | None:
+        """The name of the index column, if these rows have it."""
+        return self.index if self.index in rows.columns else None
+
+    def split_key(self, rows: DataFrame) -> str:
+        """What decides a row's side in a hold-out split: its index, or else its text."""
+        return self.index_of(rows) or self.text
+
 
 RATINGS = Layout()
 TEST_ROWS = Layout(index="row_no", numeric=())
@@ -70,7 +78,8 @@ def blank_unclean(rows: DataFrame, layout: Layout, keep: Sequence[str]) -> DataF
     Unlike a filter, this lets a group without any clean row still appear in a report.
     """
     label = F.when(is_clean(rows, layout), to_label(named(layout.label)))
-    labelled = rows.select(*map(named, keep), named(layout.text).alias("text"), label.alias("label"))
+    text = named(layout.text).alias("text")
+    labelled = rows.select(*map(named, keep), text, label.alias("label"))
     return labelled.withColumn("text", F.when(F.col("label").isNotNull(), F.col("text")))
 
 
@@ -97,14 +106,12 @@ def with_outcome(rows: DataFrame, layout: Layout = RATINGS) -> DataFrame:
 
 def count_outcomes(rows: DataFrame) -> DataFrame:
     """One row for every possible ``outcome``, with its ``n_rows`` and ``share`` of all rows."""
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("outcome") == name, F.col("count")))).alias(name)
+
     counts = rows.groupBy("outcome").count()
-    totals = counts.agg(
-        F.sum("count").alias("all_rows"),
-        *[
-            F.coalesce(F.sum(F.when(F.col("outcome") == name, F.col("count"))), F.lit(0)).alias(name)
-            for name in OUTCOMES
-        ],
-    )
+    totals = counts.agg(F.sum("count").alias("all_rows"), *map(total, OUTCOMES))
     return totals.unpivot("all_rows", list(OUTCOMES), "outcome", "n_rows").select(
         "outcome", "n_rows", F.try_divide("n_rows", "all_rows").alias("share")
     )

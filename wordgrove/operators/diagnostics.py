@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from wordgrove.functions.literals import literal_array
 from wordgrove.functions.names import named
 from wordgrove.functions.scores import predicted_class
+from wordgrove.functions.text import occurrences
 from wordgrove.operators import metrics
 from wordgrove.operators.catalog import NODE_KEY, ModelCatalog, newest_vocabulary, plain_nodes
 from wordgrove.operators.cleaning import Layout, never_empty
-from wordgrove.operators.routing import occurrences
+from wordgrove.operators.routing import MAX_BROADCAST_NODES
 from wordgrove.operators.sampling import first_rows
 from wordgrove.operators.scoring import Scorer
 from wordgrove.operators.trees import path_steps
 from wordgrove.settings import BOOSTED, FOREST
 from wordgrove.sources.scratch import materialize
+from wordgrove.sources.small_tables import broadcast_if_small
 
 KIND_PREFIXES = {FOREST: "forest_", BOOSTED: "boosted_"}
 
@@ -32,7 +34,7 @@ _QUANTILE_ACCURACY = 1000
 
 def outcomes_per_model(tally: DataFrame, scorer: Scorer) -> DataFrame:
     """The outcome counts of each of the scorer's models, by ``model_id`` and ``model_kind``."""
-    scored = scorer.score(scorer.for_each_model(never_empty(tally)), "text")
+    scored = scorer.score_each(never_empty(tally), "text")
     return metrics.tallied_outcome_counts(scored, ["model_id", "model_kind"])
 
 
@@ -44,7 +46,7 @@ def rank_models(tally: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def compare_kinds(rows: DataFrame, scorer: Scorer, by: Sequence[str]) -> DataFrame:
-    """Per group of ``text`` and ``label`` rows: which of forest and boosted trees get them right."""
+    """Per group of ``text`` and ``label`` rows: which of the two kinds get them right."""
     scored = scorer.score_side_by_side(rows, "text", KIND_PREFIXES)
     forest = F.col("forest_prediction") == F.col("label")
     boosted = F.col("boosted_prediction") == F.col("label")
@@ -68,8 +70,9 @@ def sweep_thresholds(
     tally: DataFrame, scorer: Scorer, percents: Sequence[int] = range(5, 100, 5)
 ) -> DataFrame:
     """Each kind's metrics if it predicted 1 only above each ``threshold_percent``."""
-    scored = scorer.score(scorer.for_each_model(never_empty(tally)), "text")
-    decided = scored.withColumn("threshold_percent", F.explode(literal_array(percents, "int"))).withColumn(
+    scored = scorer.score_each(never_empty(tally), "text")
+    swept = scored.withColumn("threshold_percent", F.explode(literal_array(percents, "int")))
+    decided = swept.withColumn(
         "prediction", predicted_class(F.col("probability"), F.col("threshold_percent") / 100)
     )
     counts = metrics.tallied_outcome_counts(decided, ["model_kind", "threshold_percent"])
@@ -86,7 +89,7 @@ def costliest_texts(tally: DataFrame, scorer: Scorer, count: int = 100) -> DataF
     n_wrong = F.when(F.col("prediction") == 1, n_negative).otherwise(F.col("n_positive"))
     worst_first = Window.partitionBy("model_kind").orderBy(F.desc("n_wrong"), "text")
     return (
-        scorer.score(scorer.for_each_model(tally), "text")
+        scorer.score_each(tally, "text")
         .withColumn("n_wrong", n_wrong)
         .withColumn("place", F.row_number().over(worst_first))
         .where((F.col("place") <= count) & (F.col("n_wrong") > 0))
@@ -103,7 +106,7 @@ def score_quantiles(
     """Approximate percentiles of each kind's ``probability`` within each true class."""
     shares = [percentile / 100 for percentile in percentiles]
     spread = (
-        scorer.score(scorer.for_each_model(clean_rows), layout.text)
+        scorer.score_each(clean_rows, layout.text)
         .groupBy("model_kind", named(layout.label))
         .agg(
             F.count("*").alias("n"),
@@ -141,12 +144,11 @@ def steering_terms(rows: DataFrame, key: str, text_col: str, catalog: ModelCatal
     """
     scorer = Scorer.current(catalog)
     steps = path_steps(_nodes_of(scorer, catalog.described_nodes()), "term")
-    # Written out, so that Spark sees its true size when it decides whether to broadcast it.
     turns = materialize(steps.where("goes_right").select(*NODE_KEY, "term").distinct(), "turns")
     return (
         scorer.with_leaves(scorer.for_asked_kind(rows), text_col)
         .select(key, "model_id", "words", F.posexplode_outer("leaves").alias("tree_no", "node_no"))
-        .join(turns, NODE_KEY)
+        .join(broadcast_if_small(turns, MAX_BROADCAST_NODES), NODE_KEY)
         .groupBy(key, "term", occurrences(F.col("words"), F.col("term")).alias("term_count"))
         .agg(F.count("*").cast("int").alias("n_trees"))
     )
@@ -168,7 +170,7 @@ def stale_models(tally: DataFrame, catalog: ModelCatalog) -> DataFrame:
 
     as_trained = Scorer.every_model(catalog)
     misread = Scorer(catalog.history, nodes.withColumn("term", F.col("new_term")))
-    scored = as_trained.score(as_trained.for_each_model(never_empty(tally)), "text")
+    scored = as_trained.score_each(never_empty(tally), "text")
     scored = misread.score(scored.withColumnRenamed("prediction", "intended"), "text")
     flipped = F.when(F.col("prediction") != F.col("intended"), F.col("n_rows")).otherwise(0)
     flips = scored.groupBy("model_id").agg(

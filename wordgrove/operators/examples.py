@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordgrove.errors import NothingToLearnError
+from wordgrove.functions.vectors import marks
 from wordgrove.operators.features import FeatureModel, fit_features
 from wordgrove.settings import VocabularySettings
 from wordgrove.sources.scratch import materialize
@@ -15,7 +16,7 @@ from wordgrove.sources.scratch import materialize
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """A written table of ``features``, ``n_rows`` and ``n_positive``, for any number of fits.
+    """A written table of ``features``, their ``marks``, ``n_rows`` and ``n_positive``.
 
     Texts that differ only in unknown words share a vector, so there are far fewer examples than
     rows. No information that a tree could use is lost.
@@ -30,11 +31,12 @@ class TrainingSet:
     @classmethod
     def with_features(cls, tally: DataFrame, features: FeatureModel) -> TrainingSet:
         """Vectorize a tally of texts with an existing feature model."""
-        vectors = features.transform(tally, "text").groupBy("features")
-        examples = materialize(
-            vectors.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive")),
-            "examples",
+        vectors = (
+            features.transform(tally, "text")
+            .groupBy("features")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
         )
+        examples = materialize(vectors.withColumn("marks", marks(F.col("features"))), "examples")
         sizes = examples.agg(F.count("*"), F.sum("n_rows"), F.sum("n_positive")).first()
         if not sizes[0]:
             raise NothingToLearnError("there are no clean rows to train on")

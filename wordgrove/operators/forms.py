@@ -75,7 +75,8 @@ def latest_orders(validated: DataFrame) -> list[TrainingOrder]:
         "impurity",
         "step_size",
     )
-    latest = validated.where(F.col("problem").isNull()).groupBy("model_kind").agg(F.max(form).alias("form"))
+    valid = validated.where(F.col("problem").isNull())
+    latest = valid.groupBy("model_kind").agg(F.max(form).alias("form"))
     orders = []
     for row in fetch_small(latest.select("model_kind", "form.*"), len(KINDS), "kinds").to_pylist():
         if row["model_kind"] == FOREST:

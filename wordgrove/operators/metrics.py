@@ -60,13 +60,13 @@ def binary_metrics(counts: DataFrame) -> DataFrame:
 
 def confusion_matrix(counts: DataFrame, label_col: str = "label") -> DataFrame:
     """Four rows per group: the true class, the ``prediction`` and their count ``n``."""
-    cells = [
-        F.struct(
-            F.lit(true).alias(label_col), F.lit(predicted).alias("prediction"), F.col(cell).alias("n")
-        )
-        for cell, (true, predicted) in CELLS.items()
-    ]
-    return counts.select(*_keys(counts), F.inline(F.array(*cells)))
+
+    def row(cell: str) -> Column:
+        true, predicted = map(F.lit, CELLS[cell])
+        n = F.col(cell).alias("n")
+        return F.struct(true.alias(label_col), predicted.alias("prediction"), n)
+
+    return counts.select(*_keys(counts), F.inline(F.array(*map(row, CELLS))))
 
 
 def classification_report(counts: DataFrame, names: ClassNames = READING_ADVICE) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordgrove.errors import MissingModelError
 from wordgrove.functions.literals import look_up
+from wordgrove.functions.text import occurrences
 from wordgrove.operators import tree_walk
 from wordgrove.operators.catalog import NODE_KEY
 from wordgrove.sources.scratch import materialize
@@ -21,6 +22,9 @@ from wordgrove.sources.small_tables import fetch_if_small, fetch_small
 # A packed node takes about 50 bytes in every Python worker.
 MAX_BROADCAST_NODES = 2_000_000
 
+# The number of trees for each model id.
+TreeCounts = Mapping[int, int]
+
 
 class Readout(NamedTuple):
     """What to report about the leaves that a row reaches, in the forms that both routers need."""
@@ -53,18 +57,14 @@ LEAVES = Readout(
 )
 
 
-def occurrences(words: Column, term: Column) -> Column:
-    """How often the term is among the words."""
-    return F.size(words) - F.size(F.array_remove(words, term))
-
-
 class BroadcastRouter:
     """Routes rows where they lie: no shuffle and so no skew, and it works on streams."""
 
-    def __init__(self, spark: SparkSession, nodes: pa.Table, tree_counts: Mapping[int, int]) -> None:
-        packed = {}
+    def __init__(self, spark: SparkSession, nodes: pa.Table, tree_counts: TreeCounts) -> None:
+        nodes = nodes.sort_by([(name, "ascending") for name in NODE_KEY])
+        ids, packed = nodes["model_id"].to_numpy(), {}
         for model_id, n_trees in tree_counts.items():
-            own = nodes.filter(pc.field("model_id") == model_id)
+            own = nodes[ids.searchsorted(model_id) : ids.searchsorted(model_id, "right")]
             splits = own.filter(pc.field("left_child") >= 0)
             _require_whole(model_id, n_trees, len(own), len(splits), splits["term"].null_count)
             packed[model_id] = tree_walk.pack(own)
@@ -81,13 +81,15 @@ class BroadcastRouter:
         def walk_trees(words: pa.Array, model_ids: pa.Array) -> pa.Array:
             return walk_batch(models.value, from_batch, arrow_type, words, model_ids)
 
-        return rows.withColumns({name: walk_trees(*inputs) for name, inputs in outputs.items()})
+        return rows.withColumns(
+            {name: walk_trees(words, ids.cast("bigint")) for name, (words, ids) in outputs.items()}
+        )
 
 
 class JoinRouter:
     """Routes distinct token lists by one join per tree level; the trees stay a table."""
 
-    def __init__(self, nodes: DataFrame, tree_counts: Mapping[int, int]) -> None:
+    def __init__(self, nodes: DataFrame, tree_counts: TreeCounts) -> None:
         self._nodes = materialize(nodes, "nodes")
         self._tree_counts = tree_counts
         is_split = F.col("left_child") >= 0
@@ -136,7 +138,7 @@ class JoinRouter:
         )
 
 
-def choose_router(nodes: DataFrame, tree_counts: Mapping[int, int]) -> BroadcastRouter | JoinRouter:
+def choose_router(nodes: DataFrame, tree_counts: TreeCounts) -> BroadcastRouter | JoinRouter:
     """The router for some models, given their described nodes and their numbers of trees."""
     nodes = nodes.where(F.col("model_id").isin(list(tree_counts))).select(
         *NODE_KEY, "left_child", "right_child", "term", "threshold", "vote"
@@ -147,7 +149,9 @@ def choose_router(nodes: DataFrame, tree_counts: Mapping[int, int]) -> Broadcast
     return BroadcastRouter(nodes.sparkSession, fetched, tree_counts)
 
 
-def _require_whole(model_id: int, n_trees: int, n_nodes: int, n_splits: int, n_unnamed: int) -> None:
+def _require_whole(
+    model_id: int, n_trees: int, n_nodes: int, n_splits: int, n_unnamed: int
+) -> None:
     if not n_trees or n_nodes != 2 * n_splits + n_trees:
         raise MissingModelError(f"model {model_id} lacks some or all of its nodes")
     if n_unnamed:

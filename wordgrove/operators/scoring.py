@@ -66,18 +66,34 @@ class Scorer:
 
     def score(self, rows: DataFrame, text_col: str) -> DataFrame:
         """Add the ``raw`` score, the ``probability`` of class 1 and the ``prediction``."""
-        return self._score(rows, text_col, {"": F.col("model_id")})
+        model_id = F.col("model_id")
+        return self._score(rows, {"": (self._words(text_col, model_id), model_id)})
+
+    def score_each(self, rows: DataFrame, text_col: str) -> DataFrame:
+        """:meth:`score` every row with every model, tokenizing it only once where they agree."""
+        separators = {model.separator for model in self.models}
+        if len(separators) != 1:
+            return self.score(self.for_each_model(rows), text_col)
+        tokenized = rows.withColumn("_tokens", tokens(named(text_col), separators.pop()))
+        repeated = self.for_each_model(tokenized)
+        return self._score(repeated, {"": (F.col("_tokens"), F.col("model_id"))}).drop("_tokens")
 
     def score_side_by_side(
         self, rows: DataFrame, text_col: str, prefixes: Mapping[str, str]
     ) -> DataFrame:
         """Add the columns of :meth:`score` once per kind, under that kind's prefix."""
-        ids = {prefixes[model.kind]: F.lit(model.model_id) for model in self.models}
-        return self._score(rows, text_col, ids)
+        inputs = {
+            prefixes[model.kind]: (tokens(named(text_col), model.separator), F.lit(model.model_id))
+            for model in self.models
+        }
+        return self._score(rows, inputs)
 
-    def answer(self, rows: DataFrame, text_col: str, names: ClassNames = READING_ADVICE) -> DataFrame:
+    def answer(
+        self, rows: DataFrame, text_col: str, names: ClassNames = READING_ADVICE
+    ) -> DataFrame:
         """Add the columns of :meth:`score` and ``answer``, the name of the predicted class."""
-        return self.score(rows, text_col).withColumn("answer", class_name(F.col("prediction"), names))
+        scored = self.score(rows, text_col)
+        return scored.withColumn("answer", class_name(F.col("prediction"), names))
 
     def with_leaves(self, rows: DataFrame, text_col: str) -> DataFrame:
         """Add ``words`` and ``leaves``, the ``node_no`` at which they end in each tree."""
@@ -90,15 +106,13 @@ class Scorer:
         inputs = (self._words(text_col, F.col("model_id")), F.col("model_id"))
         return self._router.route(rows, routing.RUNNING_SCORES, {"running_scores": inputs})
 
-    def _score(self, rows: DataFrame, text_col: str, ids: Mapping[str, Column]) -> DataFrame:
-        outputs = {
-            f"{prefix}raw": (self._words(text_col, model_id), model_id.cast("bigint"))
-            for prefix, model_id in ids.items()
-        }
+    def _score(self, rows: DataFrame, inputs: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+        """Score each pair of words and model id, and name its columns with its prefix."""
+        outputs = {f"{prefix}raw": pair for prefix, pair in inputs.items()}
         rows = self._router.route(rows, routing.RAW_SCORE, outputs)
         forest_sizes = {each.model_id: each.n_trees for each in self.models if each.kind == FOREST}
         added = {}
-        for prefix, model_id in ids.items():
+        for prefix, (_, model_id) in inputs.items():
             raw = F.col(f"{prefix}raw")
             mean_vote = raw / look_up(model_id, forest_sizes, "int")
             probability = F.coalesce(mean_vote, boosted_probability(raw))

@@ -7,9 +7,7 @@ data, so a model is the same on any cluster and after any task retry.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,73 +16,56 @@ from wordgrove.errors import NothingToLearnError
 from wordgrove.functions.hashing import in_random_subset, poisson
 from wordgrove.functions.impurity import IMPURITIES
 from wordgrove.functions.literals import literal_array
+from wordgrove.functions.vectors import mark_feature, mark_threshold
 from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.features import fit_features
-from wordgrove.operators.tree_growth import (
-    SplitRule,
-    TreeGrower,
-    mark_feature,
-    mark_threshold,
-    marks,
-    mean_target,
-)
-from wordgrove.settings import MAX_DEPTH, BoostingSettings, ForestSettings, VocabularySettings
-from wordgrove.sources.scratch import RollingTable, materialize
+from wordgrove.operators.tree_growth import SplitRule, TreeGrower
+from wordgrove.settings import BoostingSettings, ForestSettings, VocabularySettings
+from wordgrove.sources.scratch import materialize
 
 # So many trees of a forest share their passes over the examples.
 TREES_PER_PASS = 50
-# The nodes of boosted trees are written out after so many trees, which keeps plans short.
-_TREES_PER_PLAN = 25
 
 _LEAST_SQUARES = SplitRule(lambda mean: -mean * mean, relative_tolerance=1e-9)
 
 
 def grow_forest(training: TrainingSet, settings: ForestSettings) -> DataFrame:
     """The forest's nodes, in the layout of ``saved_nodes`` but without a model id."""
-    spark, n_features = training.examples.sparkSession, len(training.features.terms)
+    n_features = len(training.features.terms)
     subset_size = math.ceil(math.sqrt(n_features))
 
-    def may_use(tree_no: Column, node: Column, feature: Column) -> Column:
-        return in_random_subset(feature, n_features, subset_size, F.lit(settings.seed), tree_no, node)
-
-    rule, groups = _class_rule(settings.impurity), []
-    for first in range(0, settings.num_trees, TREES_PER_PASS):
-        trees = range(first, min(first + TREES_PER_PASS, settings.num_trees))
-        with (
-            RollingTable(spark, "bootstrap") as drawn,
-            TreeGrower(spark, rule, settings.max_depth, may_use) as grower,
-        ):
-            draws = drawn.replace(_bootstrap(training, trees, settings.seed))
-            samples = draws.select("marks", F.inline("draws")).withColumns(
-                _class_sums(F.col("no") + F.col("yes"), F.col("yes"))
-            )
-            nodes, _ = grower.grow(samples.where("weight > 0"), len(trees))
-        groups.append(nodes)
-
-    sums = F.col("sums")
+    def may_use(mark: Column, *node: Column) -> Column:
+        feature = mark_feature(mark)
+        return in_random_subset(feature, n_features, subset_size, F.lit(settings.seed), *node)
+
+    rule = replace(_class_rule(settings.impurity), may_use=may_use)
+    with TreeGrower(training.examples.sparkSession, rule, settings.max_depth) as grower:
+        for first in range(0, settings.num_trees, TREES_PER_PASS):
+            n_trees = min(TREES_PER_PASS, settings.num_trees - first)
+            grower.grow(_bootstrap(training, first, n_trees, settings.seed), n_trees)
     return _stored_nodes(
-        reduce(DataFrame.unionByName, groups),
-        prediction=(mean_target(sums) > 0.5).cast("double"),
-        impurity=rule.impurity(mean_target(sums)),
-        statistics=F.array(sums["weight"] - sums["total"], sums["total"]),
+        grower.nodes(),
+        prediction=(_mean() > 0.5).cast("double"),
+        impurity=rule.impurity(_mean()),
+        statistics=F.array(F.col("weight") - F.col("total"), "total"),
     )
 
 
 def grow_boosted(training: TrainingSet, settings: BoostingSettings) -> DataFrame:
     """The boosted trees' nodes, in the layout of ``saved_nodes`` but without a model id."""
-    sums = F.col("sums")
-    mean = mean_target(sums)
+    variance = F.col("squares") / F.col("weight") - F.pow(_mean(), 2)
     return _stored_nodes(
-        _boost(_marked(training), _LEAST_SQUARES, settings),
-        prediction=mean,
-        impurity=F.greatest(sums["squares"] / sums["weight"] - mean * mean, F.lit(0.0)),
-        statistics=F.array(sums["weight"], sums["total"], sums["squares"]),
+        _boost(training, _LEAST_SQUARES, settings),
+        prediction=_mean(),
+        impurity=F.greatest(variance, F.lit(0.0)),
+        statistics=F.array("weight", "total", "squares"),
     )
 
 
 def presence_tree(
     tally: DataFrame,
-    settings: ForestSettings = ForestSettings(num_trees=1),
+    max_depth: int = 5,
+    impurity: str = "gini",
     vocabulary: VocabularySettings = VocabularySettings(),
 ) -> DataFrame:
     """One tree on word presence, from all rows and all terms, as a readable table.
@@ -92,18 +73,18 @@ def presence_tree(
     A node's ``path`` spells its steps from the root, ``R`` for "holds the term". Among equally
     good terms the smallest wins, and a subtree that predicts only one class becomes a leaf.
     """
+    settings = ForestSettings(1, max_depth, impurity)
     training = _in_term_order(tally, vocabulary)
-    samples = _marked(training, presence_only=True).withColumns(
-        _class_sums(F.col("n_rows"), F.col("n_positive"))
-    )
-    with TreeGrower(tally.sparkSession, _class_rule(settings.impurity), settings.max_depth) as grower:
-        nodes, _ = grower.grow(samples)
-    readable = nodes.select(
-        F.translate(F.substring(F.bin("node"), 2, MAX_DEPTH), "01", "LR").alias("path"),
+    rule = replace(_class_rule(settings.impurity), may_use=_tests_presence)
+    sums = _class_sums(F.col("n_rows"), F.col("n_positive"))
+    with TreeGrower(tally.sparkSession, rule, settings.max_depth) as grower:
+        grower.grow(training.examples.withColumns({"slot": _only_root(), **sums}))
+    readable = grower.nodes().select(
+        "path",
         _term_of_split(training).alias("term"),
-        F.col("sums.weight").cast("bigint").alias("n_rows"),
-        F.col("sums.total").cast("bigint").alias("n_positive"),
-        (mean_target(F.col("sums")) > 0.5).cast("int").alias("prediction"),
+        F.col("weight").cast("bigint").alias("n_rows"),
+        F.col("total").cast("bigint").alias("n_positive"),
+        (_mean() > 0.5).cast("int").alias("prediction"),
     )
     return _collapse_unanimous(readable)
 
@@ -117,51 +98,33 @@ def presence_stumps(
     """Boosted one-split trees on word presence: each one's term and the value of either side."""
     settings = BoostingSettings(n_stumps, 1, step_size)
     training = _in_term_order(tally, vocabulary)
-    always_splits = replace(_LEAST_SQUARES, min_gain=-math.inf)
-    nodes = _boost(_marked(training, presence_only=True), always_splits, settings)
+    rule = replace(_LEAST_SQUARES, min_gain=-math.inf, may_use=_tests_presence)
+    nodes = _boost(training, rule, settings)
     if nodes.where("mark IS NOT NULL").isEmpty():
         raise NothingToLearnError("no term splits the rows: every candidate is in all of them")
 
-    def value_of(node: int) -> Column:
-        return F.max(F.when(F.col("node") == node, mean_target(F.col("sums"))))
-
     weight = F.get(literal_array(settings.tree_weights, "double"), F.col("tree_no"))
     return nodes.groupBy("tree_no", weight.alias("tree_weight")).agg(
         F.max(_term_of_split(training)).alias("term"),
-        value_of(2).alias("left_value"),
-        value_of(3).alias("right_value"),
+        F.max(F.when(F.col("path") == "L", _mean())).alias("left_value"),
+        F.max(F.when(F.col("path") == "R", _mean())).alias("right_value"),
     )
 
 
-def _class_rule(impurity: str) -> SplitRule:
-    return SplitRule(IMPURITIES[impurity], tolerance=1e-12)
+def _mean() -> Column:
+    return F.col("total") / F.col("weight")
 
 
-def _marked(training: TrainingSet, presence_only: bool = False) -> DataFrame:
-    """The examples with marks in place of vectors, as the samples of a single tree."""
-    examples = training.examples.select(
-        F.lit(0).alias("tree_no"),
-        marks(F.col("features"), presence_only).alias("marks"),
-        "n_rows",
-        "n_positive",
-    )
-    return materialize(examples, "marked-examples")
+def _only_root() -> Column:
+    return F.lit(0).cast("bigint")
 
 
-def _bootstrap(training: TrainingSet, trees: Sequence[int], seed: int) -> DataFrame:
-    """Each example's ``draws``: how many of its negative and positive rows each tree gets."""
-    identity, n_positive = F.col("identity"), F.col("n_positive")
+def _tests_presence(mark: Column, *_: Column) -> Column:
+    return mark_threshold(mark) < 1
 
-    def draw(tree_no: Column) -> Column:
-        negative = poisson(F.col("n_rows") - n_positive, identity, tree_no, F.lit("negative"))
-        positive = poisson(n_positive, identity, tree_no, F.lit("positive"))
-        return F.struct(tree_no.alias("tree_no"), negative.alias("no"), positive.alias("yes"))
 
-    return (
-        training.examples.withColumn("marks", marks(F.col("features")))
-        .withColumn("identity", F.xxhash64(F.lit(seed), "marks"))
-        .select("marks", F.transform(literal_array(trees, "int"), draw).alias("draws"))
-    )
+def _class_rule(impurity: str) -> SplitRule:
+    return SplitRule(IMPURITIES[impurity], tolerance=1e-12)
 
 
 def _class_sums(n_rows: Column, n_positive: Column) -> dict[str, Column]:
@@ -170,13 +133,33 @@ def _class_sums(n_rows: Column, n_positive: Column) -> dict[str, Column]:
     return {"weight": n_rows.cast("double"), "total": total, "squares": total}
 
 
-def _boost(examples: DataFrame, rule: SplitRule, settings: BoostingSettings) -> DataFrame:
+def _bootstrap(training: TrainingSet, first_tree: int, n_trees: int, seed: int) -> DataFrame:
+    """Each example once per tree, with the rows drawn from it. Each pass repeats the draws."""
+    n_positive = F.col("n_positive")
+    draw = [F.col("identity"), F.col("slot") + first_tree]
+    drawn = {
+        "negatives": poisson(F.col("n_rows") - n_positive, *draw, F.lit(0)),
+        "positives": poisson(n_positive, *draw, F.lit(1)),
+    }
+    samples = (
+        training.examples.withColumn("identity", F.xxhash64(F.lit(seed), "marks"))
+        .withColumn("slot", F.explode(literal_array(range(n_trees), "bigint")))
+        .withColumns(drawn)
+        .withColumns(_class_sums(F.col("negatives") + F.col("positives"), F.col("positives")))
+    )
+    # A filter would be pushed down and draw a second time; a sample without a slot is ignored.
+    slot = F.when(F.col("weight") > 0, F.col("slot")).alias("slot")
+    return samples.select("marks", slot, "weight", "total", "squares")
+
+
+def _boost(training: TrainingSet, rule: SplitRule, settings: BoostingSettings) -> DataFrame:
     """Fit one tree after another to the negative gradient of the logistic loss."""
     margin, n_positive = F.col("margin"), F.col("n_positive")
     n_negative = F.col("n_rows") - n_positive
 
     def targets(positive: Column, negative: Column) -> dict[str, Column]:
         return {
+            "slot": _only_root(),
             "weight": F.col("n_rows").cast("double"),
             "total": n_positive * positive + n_negative * negative,
             "squares": n_positive * F.pow(positive, 2) + n_negative * F.pow(negative, 2),
@@ -184,45 +167,43 @@ def _boost(examples: DataFrame, rule: SplitRule, settings: BoostingSettings) ->
 
     signs = targets(F.lit(1.0), F.lit(-1.0))
     gradients = targets(4 / (1 + F.exp(2 * margin)), -4 / (1 + F.exp(-2 * margin)))
-    samples, trees = examples.withColumn("margin", F.lit(0.0)), []
-    with TreeGrower(examples.sparkSession, rule, settings.max_depth) as grower:
+    samples = training.examples.select("marks", "n_rows", "n_positive", F.lit(0.0).alias("margin"))
+    with TreeGrower(samples.sparkSession, rule, settings.max_depth) as grower:
         for tree_no, weight in enumerate(settings.tree_weights):
-            nodes, samples = grower.grow(samples.withColumns(gradients if tree_no else signs))
+            samples = grower.grow(samples.withColumns(gradients if tree_no else signs))
             samples = samples.withColumn("margin", margin + weight * F.col("value"))
-            trees.append(nodes.withColumn("tree_no", F.lit(tree_no)))
-            if len(trees) > _TREES_PER_PLAN:
-                trees = [materialize(reduce(DataFrame.unionByName, trees), "boosted-nodes")]
-    return reduce(DataFrame.unionByName, trees)
+    return grower.nodes()
 
 
 def _stored_nodes(
     nodes: DataFrame, prediction: Column, impurity: Column, statistics: Column
 ) -> DataFrame:
-    """Renumber heap nodes in pre-order, which is the order of their binary digits as text."""
-    in_pre_order = Window.partitionBy("tree_no").orderBy(F.bin("node"))
-    numbered = materialize(nodes.withColumn("node_no", F.row_number().over(in_pre_order) - 1), "nodes")
-    right_children = numbered.where("node % 2 = 1").select(
-        "tree_no", F.shiftright("node", 1).alias("node"), F.col("node_no").alias("right_child")
+    """Number each tree's nodes in pre-order, which is the order of their paths as text."""
+    in_pre_order = Window.partitionBy("tree_no").orderBy("path")
+    numbered = nodes.withColumn("node_no", F.row_number().over(in_pre_order) - 1)
+    children = numbered.select("tree_no", "path", "node_no").toDF("tree_no", "right", "right_no")
+    linked = numbered.withColumn("right", F.concat("path", F.lit("R"))).join(
+        children, ["tree_no", "right"], "left"
     )
     mark = F.col("mark")
-    is_split = mark.isNotNull()
-    return numbered.join(right_children, ["tree_no", "node"], "left").select(
+    stored = linked.select(
         "tree_no",
         "node_no",
         prediction.alias("prediction"),
         impurity.alias("impurity"),
         statistics.alias("impurity_stats"),
-        F.col("sums.weight").cast("bigint").alias("raw_count"),
-        F.when(is_split, F.col("gain")).otherwise(-1.0).alias("gain"),
-        F.when(is_split, F.col("node_no") + 1).otherwise(-1).alias("left_child"),
-        F.when(is_split, F.col("right_child")).otherwise(-1).alias("right_child"),
-        F.when(is_split, mark_feature(mark)).otherwise(-1).alias("feature_index"),
+        F.col("weight").cast("bigint").alias("raw_count"),
+        F.coalesce("gain", F.lit(-1.0)).alias("gain"),
+        F.when(mark.isNotNull(), F.col("node_no") + 1).otherwise(-1).alias("left_child"),
+        F.coalesce("right_no", F.lit(-1)).alias("right_child"),
+        F.coalesce(mark_feature(mark), F.lit(-1)).alias("feature_index"),
         F.array_compact(F.array(mark_threshold(mark))).alias("thresholds"),
     )
+    return materialize(stored, "nodes")
 
 
 def _in_term_order(tally: DataFrame, vocabulary: VocabularySettings) -> TrainingSet:
-    """A training set whose features are sorted by term, so the smallest mark is the smallest term."""
+    """A training set with features sorted by term, so the smallest mark is the smallest term."""
     tally = materialize(tally, "tally")
     features = fit_features(tally, vocabulary)
     return TrainingSet.with_features(tally, replace(features, terms=tuple(sorted(features.terms))))
@@ -233,23 +214,22 @@ def _term_of_split(training: TrainingSet) -> Column:
 
 
 def _collapse_unanimous(nodes: DataFrame) -> DataFrame:
-    """Turn each subtree whose leaves all predict one class into a leaf."""
+    """Keep a split, and its children, only if the leaves below it predict both classes."""
     path = F.col("path")
-    lengths = F.sequence(F.lit(0), F.length(path))
+    above = F.transform(F.sequence(F.lit(0), F.length(path)), lambda n: F.left(path, n))
     disputed = (
         nodes.where("term IS NULL")
-        .withColumn("above", F.explode(F.transform(lengths, lambda n: F.left(path, n))))
-        .groupBy("above")
+        .select(F.explode(above).alias("path"), "prediction")
+        .groupBy("path")
         .agg((F.min("prediction") < F.max("prediction")).alias("is_disputed"))
         .where("is_disputed")
     )
-    parent_path = F.left(path, F.length(path) - 1)
-    kept = nodes.join(disputed, parent_path == F.col("above"), "left").where(
-        (path == "") | F.col("is_disputed")
-    )
+    children = F.array(F.concat(path, F.lit("L")), F.concat(path, F.lit("R")))
+    below_disputed = disputed.select(F.explode(children).alias("path"), F.lit(True).alias("stays"))
     return (
-        kept.select(nodes.columns)
-        .join(disputed.withColumnRenamed("above", "path"), "path", "left")
+        nodes.join(below_disputed, "path", "left")
+        .where((path == "") | F.col("stays"))
+        .join(disputed, "path", "left")
         .withColumn("term", F.when(F.col("is_disputed"), F.col("term")))
-        .drop("is_disputed")
+        .select(nodes.columns)
     )

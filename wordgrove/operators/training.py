@@ -38,7 +38,7 @@ ENGINES = ("auto", "mllib", "sparse")
 MAX_MLLIB_CELLS = 100_000_000
 # What MLlib spends on a row besides its bins, counted in cells.
 _ROW_OVERHEAD = 50
-_CELLS_PER_PARTITION = 2_000_000
+_CELLS_PER_PARTITION = 4_000_000
 _MAX_PARTITIONS = 8
 # A bootstrap of n rows is empty with chance exp(-n), which from here on is negligible.
 _ROWS_FOR_SURE_DRAW = 60
@@ -103,8 +103,9 @@ class Classifier:
         """
         spark = self.nodes.sparkSession
         saved_at = time.time_ns() // 1000 if saved_at is None else saved_at
-        model = (model_id, self.kind, model_id, saved_at, self.tree_weights, self.features.separator)
-        terms = [(model_id, index, term) for index, term in enumerate(self.features.terms)]
+        vocab_id, separator = model_id, self.features.separator
+        model = (model_id, self.kind, vocab_id, saved_at, self.tree_weights, separator)
+        terms = [(vocab_id, index, term) for index, term in enumerate(self.features.terms)]
         return ModelCatalog(
             models=literal_table(spark, SCHEMAS["saved_models"], [model]),
             nodes=self.nodes.select(F.lit(model_id).cast("bigint").alias("model_id"), "*"),
@@ -167,5 +168,9 @@ def _fit_with_mllib(training: TrainingSet, settings: ModelSettings) -> Classifie
     wanted = math.ceil(_mllib_cells(training, settings) / _CELLS_PER_PARTITION)
     position = F.xxhash64("features", "label", "n")
     laid_out = rows.repartition(min(max(wanted, 2), _MAX_PARTITIONS), position)
-    model = estimator.fit(laid_out.sortWithinPartitions(position))
+    laid_out = laid_out.sortWithinPartitions(position).persist()
+    try:
+        model = estimator.fit(laid_out)
+    finally:
+        laid_out.unpersist()
     return Classifier.from_mllib(rows.sparkSession, model, training.features)

@@ -1,12 +1,12 @@
 """Grow decision trees on sparse word counts, with one aggregation per tree level.
 
-An example is the set of tests that it passes, its *marks*. The mark for term ``t`` and number
-``k`` says "``t`` occurs more than ``k`` times", so an example has one mark per known token.
-Grouping the examples of a node by mark gives the right-hand side of every possible split, and
-the left-hand side follows by subtraction. The work is proportional to the number of tokens and
-does not depend on the width of the vocabulary.
+An example is the set of tests that it passes; see :func:`wordgrove.functions.vectors.marks`.
+Grouping a node's examples by mark gives the right-hand side of every possible split, and the
+left-hand side follows by subtraction. The work is proportional to the number of tokens and does
+not depend on the width of the vocabulary.
 
-Nodes are numbered as in a heap: the root is 1, and the children of ``n`` are ``2n`` and ``2n+1``.
+Within a level a node is known by its *slot*. The roots have the slots 0, 1, 2, ..., and the
+children of slot ``s`` have ``2s`` and ``2s + 1``.
 """
 
 from __future__ import annotations
@@ -15,82 +15,56 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordgrove.functions.vectors import term_counts
+from wordgrove.functions.literals import literal_array
 from wordgrove.sources.scratch import RollingTable, materialize
 
-# A level has one row per node. Up to this many it is fetched and broadcast, else written out.
-MAX_BROADCAST_LEVEL = 100_000
-# The examples are written out with their nodes after so many joins, which bounds the lineage.
-JOINS_BETWEEN_CHECKPOINTS = 5
+# A level with up to so many slots is fetched and inlined in the plan; a wider one is joined.
+MAX_INLINE_SLOTS = 16_384
+# Samples are written out after so many levels, which bounds the plan and the lineage.
+LEVELS_PER_CHECKPOINT = 5
 
-_NODE = ["tree_no", "node"]
 _SUMS = ("weight", "total", "squares")
-_COUNT_BITS = 32
-# Every example has this mark, so its sums are those of the whole node.
-_EVERY_EXAMPLE = -1
+# What a sample needs to know about its node: the split's mark and the mean target of each side.
+_TURN = "struct<mark: bigint, left: double, right: double>"
+# Every sample is given this mark, so its sums are those of the whole node.
+_EVERY_SAMPLE = -1
 
 
-def marks(features: Column, presence_only: bool = False) -> Column:
-    """A count vector's marks. They order by term index, then by number."""
-
-    def of_term(entry: Column) -> Column:
-        first = F.shiftleft(entry["term_index"].cast("bigint"), _COUNT_BITS)
-        return F.sequence(first, first if presence_only else first + entry["term_count"] - 1)
-
-    return F.flatten(F.transform(term_counts(features), of_term))
-
-
-def mark_feature(mark: Column) -> Column:
-    """The index of the term that a mark tests."""
-    return F.shiftright(mark, _COUNT_BITS).cast("int")
-
-
-def mark_threshold(mark: Column) -> Column:
-    """The count above which an example has the mark."""
-    return mark % (1 << _COUNT_BITS) + 0.5
-
-
-def mean_target(sums: Column) -> Column:
-    """The mean target of the examples that were summed."""
-    return sums["total"] / sums["weight"]
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SplitRule:
     """How a node picks its split.
 
     ``impurity`` maps a group's mean target to what is to be lowered. Splits within the two
     tolerances of the best tie, and the smallest mark wins, so the tree does not depend on the
     order in which rows were summed. A node splits only for a gain above ``min_gain``.
+    ``may_use(mark, tree_no, node)`` can restrict the splits that a node considers.
     """
 
     impurity: Callable[[Column], Column]
     tolerance: float = 0.0
     relative_tolerance: float = 0.0
     min_gain: float = 1e-12
+    may_use: Callable[[Column, Column, Column], Column] | None = None
 
 
 class TreeGrower:
-    """Grows trees level by level. Use it in a ``with`` block, which owns its checkpoint.
+    """Grows trees level by level. Use it in a ``with`` block, which owns its checkpoint."""
 
-    ``may_use(tree_no, node, feature_index)`` can restrict the terms that a node considers.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        rule: SplitRule,
-        max_depth: int,
-        may_use: Callable[[Column, Column, Column], Column] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, rule: SplitRule, max_depth: int) -> None:
+        self._spark = spark
+        self._may_use = rule.may_use
         self._max_depth = max_depth
+        self._choose_splits = _split_chooser(rule)
+        self._descend = _descender()
         self._checkpoint = RollingTable(spark, "growing")
-        self._joins = 0
-        self._choose_splits = _split_chooser(rule, max_depth > 0, may_use)
-        self._descent = _descent()
+        self._levels_since_checkpoint = 0
+        self._n_trees = 0
+        self._fetched: list[pa.Table] = []
+        self._written: list[DataFrame] = []
 
     def __enter__(self) -> TreeGrower:
         return self
@@ -98,104 +72,144 @@ class TreeGrower:
     def __exit__(self, *_: object) -> None:
         self._checkpoint.close()
 
-    def grow(self, samples: DataFrame, n_trees: int = 1) -> tuple[DataFrame, DataFrame]:
-        """Grow one tree per ``tree_no``, all in the same passes.
+    def grow(self, samples: DataFrame, n_trees: int = 1) -> DataFrame:
+        """Grow the next trees, all in the same passes, and give each sample its leaf's ``value``.
 
-        A sample has ``marks``, its ``weight`` in rows, and the ``total`` and ``squares`` of their
-        targets. Returns the nodes (``tree_no``, ``node``, ``sums``, and at splits ``mark`` and
-        ``gain``) and the samples with their leaf's ``value``; the latter can be read until the
-        next call has begun to consume them.
+        A sample has ``marks``, the ``slot`` of its tree's root, its ``weight`` in rows, and the
+        ``total`` and ``squares`` of those rows' targets.
+        """
+        samples = samples.withColumn("value", F.lit(0.0))
+        for depth in range(max(self._max_depth, 1)):
+            if self._levels_since_checkpoint >= LEVELS_PER_CHECKPOINT:
+                samples, self._levels_since_checkpoint = self._checkpoint.replace(samples), 0
+            level = self._choose_splits(samples, self._is_candidate(depth))
+            attach = self._inline if n_trees << depth <= MAX_INLINE_SLOTS else self._join
+            samples, has_splits = attach(samples, level, depth)
+            samples = self._descend(samples)
+            self._levels_since_checkpoint += 1
+            if not has_splits:
+                break
+        self._n_trees += n_trees
+        return samples
+
+    def nodes(self) -> DataFrame:
+        """All nodes so far: ``tree_no``, ``path``, the three sums, and ``mark`` and ``gain``.
+
+        A path spells the steps from the root as ``L`` and ``R``. Leaves have no mark.
         """
-        samples = samples.withColumns({"node": F.lit(1).cast("bigint"), "value": F.lit(0.0)})
-        levels, n_open = [], n_trees
-        while n_open and len(levels) < max(self._max_depth, 1):
-            if self._joins >= JOINS_BETWEEN_CHECKPOINTS:
-                samples, self._joins = self._checkpoint.replace(samples), 0
-            in_open_nodes = samples.where(f"node >= {1 << len(levels)}")
-            level, splits, n_splits = _settle(self._choose_splits(in_open_nodes), n_open)
-            samples = (
-                samples.join(splits, _NODE, "left")
-                .withColumns(self._descent)
-                .drop("sums", "mark", "gain", "right")
+        self._write_fetched()
+        depth, slot, split = F.col("depth"), F.col("slot"), F.col("split")
+
+        def child(side: int, sums: list[Column]) -> Column:
+            return F.when(
+                split.isNotNull() & (depth == self._max_depth - 1),
+                _node(depth + 1, 2 * slot + side, sums, F.lit(None), F.lit(None)),
             )
-            levels.append(level)
-            n_open = 2 * n_splits
-            self._joins += 1
-        return _all_nodes(levels), samples
-
-
-def _split_chooser(
-    rule: SplitRule, may_split: bool, may_use: Callable[[Column, Column, Column], Column] | None
-) -> Callable[[DataFrame], DataFrame]:
-    """A function from samples to one row per node, with its ``sums`` and its best split."""
-    mark, whole, right = F.col("mark"), F.col("sums"), F.col("right")
-    left, is_whole = _minus(whole, right), mark == _EVERY_EXAMPLE
-    is_candidate = F.lit(may_split)
-    if may_use:
-        is_candidate &= may_use(F.col("tree_no"), F.col("node"), mark_feature(mark))
-    is_wanted = is_whole | is_candidate
-    every_mark = F.explode(F.concat("marks", F.array(F.lit(_EVERY_EXAMPLE)))).alias("mark")
-    summed = F.struct(*[F.sum(name).alias(name) for name in _SUMS]).alias("right")
-
-    # A node's window has one row per candidate split, however many examples the node holds.
-    node = Window.partitionBy(*_NODE)
-    node_sums = F.max(F.when(is_whole, right)).over(node)
-    weighted = [side["weight"] * rule.impurity(mean_target(side)) for side in (left, right)]
-    after = F.when(left["weight"] > 0, (weighted[0] + weighted[1]) / whole["weight"])
-    least = F.min(after).over(node)
-
-    before, best = rule.impurity(mean_target(whole)), F.col("least")
-    ties = after <= best + rule.tolerance + rule.relative_tolerance * F.abs(best)
-    split = F.struct(mark, (before - after).alias("gain"), right)
-    winner = F.min(F.when(ties & (before - best > rule.min_gain), split)).alias("split")
-
-    def choose(samples: DataFrame) -> DataFrame:
+
+        # The leaves below the last level have no pass of their own; their parents know their sums.
+        family = F.array(
+            _node(depth, slot, [F.col(name) for name in _SUMS], split["mark"], split["gain"]),
+            child(0, [F.col(name) - split[name] for name in _SUMS]),
+            child(1, [split[name] for name in _SUMS]),
+        )
+        nodes = reduce(DataFrame.unionByName, self._written).select("first_tree", F.inline(family))
+        steps = F.right(F.lpad(F.bin(slot), 64, "0"), depth)
+        return nodes.where(slot.isNotNull()).select(
+            (F.col("first_tree") + F.expr("shiftright(slot, depth)")).cast("int").alias("tree_no"),
+            F.translate(steps, "01", "LR").alias("path"),
+            *_SUMS,
+            "mark",
+            "gain",
+        )
+
+    def _is_candidate(self, depth: int) -> Column:
+        if not self._may_use or not self._max_depth:
+            return F.lit(self._max_depth > 0)
+        slot, width = F.col("slot"), 1 << depth
+        tree_no = F.shiftright(slot, depth) + self._n_trees
+        return self._may_use(F.col("mark"), tree_no, width + slot % width)
+
+    def _inline(self, samples: DataFrame, level: DataFrame, depth: int) -> tuple[DataFrame, bool]:
+        fetched = level.toArrow()
+        for name, value in {"first_tree": self._n_trees, "depth": depth}.items():
+            fetched = fetched.append_column(name, pa.array([value] * len(fetched), "int32"))
+        self._fetched.append(fetched)
+        if sum(map(len, self._fetched)) > MAX_INLINE_SLOTS:
+            self._write_fetched()
+
+        turns = dict(zip(fetched["slot"].to_pylist(), fetched["turn"].to_pylist()))
+        by_slot = literal_array(map(turns.get, range(max(turns, default=0) + 1)), _TURN)
+        turn = F.get(by_slot, F.col("slot").cast("int"))
+        return samples.withColumn("turn", turn), fetched["split"].null_count < len(fetched)
+
+    def _join(self, samples: DataFrame, level: DataFrame, depth: int) -> tuple[DataFrame, bool]:
+        placed = level.withColumns({"first_tree": F.lit(self._n_trees), "depth": F.lit(depth)})
+        written = materialize(placed, "level")
+        self._written.append(written)
+        has_splits = not written.where("split IS NOT NULL").isEmpty()
+        return samples.join(written.select("slot", "turn"), "slot", "left"), has_splits
+
+    def _write_fetched(self) -> None:
+        if self._fetched:
+            levels = pa.concat_tables(self._fetched, promote_options="default").combine_chunks()
+            one_file = self._spark.createDataFrame(levels).coalesce(1)
+            self._written.append(materialize(one_file, "levels"))
+            self._fetched = []
+
+
+def _split_chooser(rule: SplitRule) -> Callable[[DataFrame, Column], DataFrame]:
+    """A function from samples to one row per node: its sums, its best ``split`` and its ``turn``.
+
+    Boosting calls it for every level of every tree, so the expressions are built only once.
+    """
+    mark, slot, split = F.col("mark"), F.col("slot"), F.col("split")
+    weight, total, is_whole = F.col("weight"), F.col("total"), mark == _EVERY_SAMPLE
+    every_mark = F.when(slot.isNotNull(), F.concat("marks", F.array(F.lit(_EVERY_SAMPLE))))
+    exploded = [slot, *map(F.col, _SUMS), F.explode(every_mark).alias("mark")]
+    sums_with_mark = [F.sum(name).alias(f"right_{name}") for name in _SUMS]
+
+    # A node's window has one row per candidate split, however many samples the node holds.
+    node = Window.partitionBy(slot)
+    node_sums = {name: F.max(F.when(is_whole, F.col(f"right_{name}"))).over(node) for name in _SUMS}
+    right_weight, right_total = F.col("right_weight"), F.col("right_total")
+    left_weight, left_total = weight - right_weight, total - right_total
+    left = left_weight * rule.impurity(left_total / left_weight)
+    right = right_weight * rule.impurity(right_total / right_weight)
+    impurity_after = F.when(left_weight > 0, (left + right) / weight)
+    judged = {"after": impurity_after, "least": F.min(impurity_after).over(node)}
+
+    before, after, least = rule.impurity(total / weight), F.col("after"), F.col("least")
+    ties = after <= least + rule.tolerance + rule.relative_tolerance * F.abs(least)
+    right_sums = [F.col(f"right_{name}").alias(name) for name in _SUMS]
+    candidate = F.struct(mark, (before - after).alias("gain"), *right_sums)
+    winner = F.min(F.when(ties & (before - least > rule.min_gain), candidate)).alias("split")
+    left_mean = F.coalesce((total - split["total"]) / (weight - split["weight"]), total / weight)
+    turn = F.struct(split["mark"], left_mean, split["total"] / split["weight"]).cast(_TURN)
+
+    def choose(samples: DataFrame, is_candidate: Column) -> DataFrame:
         return (
-            samples.select("*", every_mark)
-            .where(is_wanted)
-            .groupBy(*_NODE, "mark")
-            .agg(summed)
-            .withColumn("sums", node_sums)
-            .withColumn("least", least)
-            .groupBy(*_NODE, "sums")
+            samples.select(exploded)
+            .where(is_whole | is_candidate)
+            .groupBy(slot, mark)
+            .agg(*sums_with_mark)
+            .withColumns(node_sums)
+            .withColumns(judged)
+            .groupBy(slot, *_SUMS)
             .agg(winner)
-            .select(*_NODE, "sums", "split.*")
+            .withColumn("turn", turn)
         )
 
     return choose
 
 
-def _descent() -> dict[str, Column]:
-    """A sample's next ``node`` and ``value``, once it is joined to its node's row, if any."""
-    goes_right, whole, right = F.array_contains("marks", F.col("mark")), F.col("sums"), F.col("right")
-    reached = F.when(goes_right, right).when(~goes_right, _minus(whole, right)).otherwise(whole)
-    return {
-        "node": F.coalesce(2 * F.col("node") + goes_right.cast("int"), "node"),
-        "value": F.coalesce(mean_target(reached), "value"),
-    }
-
-
-def _settle(level: DataFrame, n_nodes: int) -> tuple[DataFrame, DataFrame, int]:
-    """Compute a level once. Returns it, its form for joining, and its number of splits."""
-    if n_nodes > MAX_BROADCAST_LEVEL:
-        written = materialize(level, "level")
-        return written, written, written.where("mark IS NOT NULL").count()
-    fetched = level.toArrow()
-    local = level.sparkSession.createDataFrame(fetched)
-    return local, F.broadcast(local), fetched.num_rows - fetched["mark"].null_count
-
-
-def _all_nodes(levels: list[DataFrame]) -> DataFrame:
-    """The rows of all levels, and the children of the last, whose sums their parents know."""
-    whole, right = F.col("sums"), F.col("right")
-    children = F.array(
-        F.struct((2 * F.col("node")).alias("node"), _minus(whole, right).alias("sums")),
-        F.struct((2 * F.col("node") + 1).alias("node"), right.alias("sums")),
-    )
-    last_leaves = levels[-1].where("mark IS NOT NULL").select("tree_no", F.inline(children))
-    upper = reduce(DataFrame.unionByName, levels).drop("right")
-    return upper.unionByName(last_leaves, allowMissingColumns=True)
-
-
-def _minus(whole: Column, part: Column) -> Column:
-    return F.struct(*[(whole[name] - part[name]).alias(name) for name in _SUMS])
+def _descender() -> Callable[[DataFrame], DataFrame]:
+    """A function that moves samples with a ``turn`` one level down. At a leaf the slot ends."""
+    goes_right = F.array_contains("marks", F.col("turn.mark"))
+    value = F.when(goes_right, F.col("turn.right")).otherwise(F.coalesce("turn.left", "value"))
+    moved = {"slot": 2 * F.col("slot") + goes_right.cast("int"), "value": value}
+    return lambda samples: samples.withColumns(moved).drop("turn")
+
+
+def _node(depth: Column, slot: Column, sums: list[Column], mark: Column, gain: Column) -> Column:
+    names = ("depth", "slot", *_SUMS, "mark", "gain")
+    return F.struct(*[v.alias(name) for name, v in zip(names, (depth, slot, *sums, mark, gain))])

@@ -19,8 +19,7 @@ _WALKS_PER_CHUNK = 1 << 15
 
 
 def pack(nodes: pa.Table) -> dict:
-    """One model's nodes as flat arrays, in which children are positions and terms are codes."""
-    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    """One model's sorted nodes as flat arrays, with children as positions and terms as codes."""
     node_no = nodes["node_no"].to_numpy()
     tree = nodes["tree_no"].to_numpy().astype(np.int64) << 32
     children = np.column_stack([nodes["left_child"].to_numpy(), nodes["right_child"].to_numpy()])
@@ -82,8 +81,8 @@ def _reach(model: dict, words: pa.Array) -> np.ndarray:
     walking = np.flatnonzero(model["is_split"][reached])
     while len(walking):
         node = reached[walking]
-        goes_right = counts[row_start[walking] + model["term_code"][node]] > model["threshold"][node]
-        reached[walking] = node = model["children"][2 * node + goes_right]
+        count = counts[row_start[walking] + model["term_code"][node]]
+        reached[walking] = node = model["children"][2 * node + (count > model["threshold"][node])]
         walking = walking[model["is_split"][node]]
     return reached.reshape(n_rows, n_trees)
 

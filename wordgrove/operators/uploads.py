@@ -18,6 +18,8 @@ TITLE = RATINGS_CSV.text
 LABEL = RATINGS_CSV.label
 (RATING,) = RATINGS_CSV.numeric
 
+RECORDS_PER_CHUNK = 2_000
+
 # A record runs to the first line ending outside quotes, and a field to the first such comma.
 # The quantifiers are possessive, which keeps matching linear and off the stack for any length.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
@@ -30,16 +32,23 @@ _TYPES = ("int", "bigint", "double", "boolean")
 def split_records(uploads: DataFrame) -> DataFrame:
     """One row per ``record``, with its ``fields``, its file's ``header`` and other columns.
 
-    A file without records keeps one row, whose ``record`` and ``fields`` are null.
+    A file without records keeps one row, whose ``record`` and ``fields`` are null. Records are
+    dealt to tasks in chunks before their fields are parsed, so a huge file holds up no task.
     """
     others = [name for name in uploads.columns if name != "csv_text"]
-    files = uploads.select(*others, F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("all"))
-    header = F.coalesce(split_fields(F.get("all", 0)), F.array())
+    lines = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("lines")
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("lines", start, RECORDS_PER_CHUNK))
     records = F.transform(
-        F.slice("all", 2, F.size("all")),
-        lambda record: F.struct(record.alias("record"), split_fields(record).alias("fields")),
+        "chunk", lambda line: F.struct(line.alias("record"), split_fields(line).alias("fields"))
+    )
+    return (
+        uploads.select(*others, lines)
+        .withColumn("header", F.coalesce(split_fields(F.get("lines", 0)), F.array()))
+        .select(*others, "header", F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .repartition(*others, "chunk_no")
+        .select(*others, "header", F.inline_outer(records))
     )
-    return files.withColumn("header", header).select(*others, "header", F.inline_outer(records))
 
 
 def split_fields(record: Column) -> Column:
@@ -51,7 +60,8 @@ def split_fields(record: Column) -> Column:
         return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
     pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
-    return F.when(record.contains('"'), F.transform(pieces, unquoted)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(pieces, unquoted)).otherwise(F.split(record, ","))
 
 
 def field(name: str) -> Column:
@@ -65,11 +75,6 @@ def is_well_formed() -> Column:
     return F.col("fields").isNotNull() & (F.size("fields") == F.size("header"))
 
 
-def has_labelled_header() -> Column:
-    """Whether the file names both a title and a label column."""
-    return F.array_contains("header", TITLE) & F.array_contains("header", LABEL)
-
-
 def typed_ratings() -> list[Column]:
     """A record's index, title, rating and label. A bad number is null; a title is always text."""
     return [
@@ -81,13 +86,15 @@ def typed_ratings() -> list[Column]:
 
 
 def label_records(records: DataFrame) -> DataFrame:
-    """Add ``book_title``, ``should_read`` and ``verdict``: ``'kept'``, or why it is unusable.
+    """Judge split records for training or testing.
 
-    Title and label are null unless the record is kept. A row without a record has no verdict.
+    A record's ``verdict`` is ``'kept'``, or says why it is unusable. A kept one has ``book_title``
+    and ``should_read``; only the others retain their ``record`` text. ``status`` is the file's.
     """
+    is_labelled = F.array_contains("header", TITLE) & F.array_contains("header", LABEL)
     gaps = F.zip_with("header", "fields", lambda name, value: (name != INDEX) & (value == ""))
     verdict = (
-        F.when(~has_labelled_header(), "missing_column")
+        F.when(~is_labelled, "missing_column")
         .when(~is_well_formed(), "malformed")
         .when(F.array_contains(gaps, True), "incomplete")
         .when(F.col("should_read").isNull(), "bad_label")
@@ -100,13 +107,21 @@ def label_records(records: DataFrame) -> DataFrame:
         .withColumn("verdict", F.when(F.col("record").isNotNull(), verdict))
         .withColumns(
             {
+                "status": F.when(is_labelled, "ok").otherwise("missing_column"),
                 "book_title": F.when(is_kept, field(TITLE)),
                 "should_read": F.when(is_kept, F.col("should_read")),
+                "record": F.when(~is_kept, F.col("record")),
             }
         )
+        .drop("header", "fields")
     )
 
 
+def rejected_records(labelled: DataFrame) -> DataFrame:
+    """The records that :func:`label_records` did not keep, with their file and the reason."""
+    return labelled.where(F.col("verdict") != "kept").select("file_id", "record", "verdict")
+
+
 def infer_schemas(records: DataFrame) -> DataFrame:
     """Per file and header column: its name, the narrowest type that fits, and its null count.
 

@@ -103,9 +103,9 @@ def split_impurity(
     n, positive = F.col("corpus.n"), F.col("corpus.positive")
     n_with, positive_with = F.col("df"), F.col("df_positive")
     share_without = ratio_or_zero(positive - positive_with, n - n_with)
-    measures = []
+    measures = [n_with.alias("n_rows"), positive_with.alias("n_positive")]
     for name, impurity in IMPURITIES.items():
         after = n_with * impurity(positive_with / n_with) + (n - n_with) * impurity(share_without)
         measures.append(impurity(positive / n).alias(f"{name}_before"))
         measures.append((after / n).alias(f"{name}_after"))
-    return terms.select("term", n_with.alias("n_rows"), positive_with.alias("n_positive"), *measures)
+    return terms.select("term", *measures)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wordgrove.functions.names import named
 from wordgrove.functions.text import NON_WORD, lower_case, tokens, without_words
+from wordgrove.settings import MAX_TERMS
 from wordgrove.sources.scratch import materialize
-from wordgrove.sources.small_tables import fetch_if_small
+from wordgrove.sources.small_tables import broadcast_if_small, fetch_if_small
 
 # A word list up to this length becomes a hash set inside the plan; a longer one is joined.
 MAX_INLINE_WORDS = 20_000
@@ -44,7 +45,7 @@ def count_known_terms(rows: DataFrame, keys: Sequence[str], vocabulary: DataFram
         rows.select(*keys, F.sort_array(words).alias("words"))
         .withColumn("run_ends", F.array_compact(F.transform(words, end_of_run)))
         .select(*keys, F.inline(F.transform(ends, run)))
-        .join(vocabulary.select("term", "term_index"), "term")
+        .join(broadcast_if_small(vocabulary.select("term", "term_index"), MAX_TERMS), "term")
         .select(*keys, "term_index", "term_count")
     )
 

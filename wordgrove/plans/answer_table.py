@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordgrove.operators.catalog import ModelCatalog
 from wordgrove.plans.prediction import answer_as_of
 from wordgrove.sources.merged_tables import MergedTables, Tables
-from wordgrove.sources.scratch import RollingTable
+from wordgrove.sources.scratch import temporary
 
 _KEY = ["model_kind", "book_title"]
 _SCHEMAS = {
@@ -20,7 +20,9 @@ _SCHEMAS = {
 }
 
 
-def merge_requests(requests: DataFrame, load_name: str, catalog: ModelCatalog, location: str) -> None:
+def merge_requests(
+    requests: DataFrame, load_name: str, catalog: ModelCatalog, location: str
+) -> None:
     """Insert the load's new titles and update the known ones.
 
     A request counts once, even if a later load delivers it again. A load whose name is known is
@@ -35,18 +37,19 @@ def merge_requests(requests: DataFrame, load_name: str, catalog: ModelCatalog, l
     # A copy has the time of its original, so older parts of the ledger need not be read.
     earliest = titled.agg(F.min("requested_at")).scalar()
     counted = stored.read()["counted"].where(F.col("requested_at") >= earliest)
-    with RollingTable(spark, "new-requests") as scratch:
-        new = scratch.replace(
-            titled.dropDuplicates(["request_id"]).join(counted, "request_id", "left_anti")
-        )
+    unseen = titled.dropDuplicates(["request_id"]).join(counted, "request_id", "left_anti")
+    with temporary(unseen, "new-requests") as new:
         titles = new.groupBy(*_KEY).agg(
             F.count("*").alias("n_requests"),
             F.min("requested_at").alias("first_at"),
             F.max("requested_at").alias("last_at"),
         )
-        answers = answer_as_of(titles, catalog, "last_at").select(*titles.columns, "model_id", "answer")
-        ledger = new.select("request_id", "requested_at")
-        stored.merge({"answers": answers, "counted": ledger}, load_name)
+        answered = answer_as_of(titles, catalog, "last_at")
+        changes = {
+            "answers": answered.select(*titles.columns, "model_id", "answer"),
+            "counted": new.select("request_id", "requested_at"),
+        }
+        stored.merge(changes, load_name)
 
 
 def read_answers(spark: SparkSession, location: str) -> DataFrame:

@@ -18,6 +18,7 @@ from wordgrove.settings import SEED, TEST_FRACTION, VocabularySettings
 from wordgrove.sources.csv_files import read_csv, write_csv
 from wordgrove.sources.model_store import write_features
 from wordgrove.sources.releases import new_release, publish_tables, write_tables
+from wordgrove.sources.scratch import temporary
 from wordgrove.sources.small_tables import literal_table
 from wordgrove.sources.tables import describe_schema
 
@@ -74,10 +75,10 @@ def write_corpus(
     spark = ratings.sparkSession
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
     rows = cleaning.clean(ratings, layout, keep_index=True)
-    index = layout.index if layout.index in rows.columns else None
+    index = layout.index_of(rows)
     if settings.hold_out:
         fitted_on, test = sampling.split(
-            rows, index or layout.text, settings.test_fraction, settings.seed
+            rows, layout.split_key(rows), settings.test_fraction, settings.seed
         )
     else:
         fitted_on, test = rows, sampling.sample(rows, index, settings.test_fraction, settings.seed)
@@ -119,10 +120,14 @@ def export_csv(rows: DataFrame, output: str, index_col: str | None = None) -> Da
 
 def import_uploads(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Save the records of uploaded CSV files as typed ``ratings``, and the ``malformed`` aside."""
-    records = records.where(F.col("record").isNotNull())
-    ratings = records.where(uploads.is_well_formed()).select("file_id", *uploads.typed_ratings())
-    malformed = records.where(~uploads.is_well_formed()).select("file_id", "record")
-    return publish_tables(output, {"ratings": ratings, "malformed": malformed})
+    rating = F.when(uploads.is_well_formed(), F.struct(*uploads.typed_ratings())).alias("rating")
+    malformed = F.when(~uploads.is_well_formed(), F.col("record")).alias("record")
+    with temporary(records.select("file_id", rating, malformed), "records") as parsed:
+        tables = {
+            "ratings": parsed.where("rating IS NOT NULL").select("file_id", "rating.*"),
+            "malformed": parsed.where("record IS NOT NULL").select("file_id", "record"),
+        }
+        return publish_tables(output, tables)
 
 
 def _through_csv(rows: DataFrame, path: str, index_col: str | None) -> DataFrame:

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from wordgrove.functions.scores import READING_ADVICE, ClassNames
 from wordgrove.operators import metrics, sampling, uploads
 from wordgrove.operators.catalog import ModelCatalog
-from wordgrove.operators.cleaning import RATINGS, TEST_ROWS, Layout, blank_unclean, clean, tally_texts
+from wordgrove.operators.cleaning import (
+    RATINGS,
+    TEST_ROWS,
+    Layout,
+    blank_unclean,
+    clean,
+    tally_texts,
+)
 from wordgrove.operators.diagnostics import outcomes_per_model
 from wordgrove.operators.scoring import Scorer
 from wordgrove.settings import SEED, TEST_FRACTION
 from wordgrove.sources.releases import publish_tables
-from wordgrove.sources.scratch import materialize
+from wordgrove.sources.scratch import temporary
 
 
 def evaluate_model(
@@ -32,33 +39,34 @@ def evaluate_model(
     Saves and returns ``metrics``, ``confusion_matrix`` and ``report``, all from one scoring pass.
     A group without a clean row is reported with zero counts.
     """
-    scorer = Scorer.current(catalog, [kind])
-    scored = scorer.score(scorer.for_each_model(blank_unclean(rows, layout, by)), "text")
-    counts = materialize(metrics.outcome_counts(scored, "label", by=by), "outcomes")
-    tables = {
-        "metrics": metrics.binary_metrics(counts),
-        "confusion_matrix": metrics.confusion_matrix(counts, layout.label),
-        "report": metrics.classification_report(counts, names),
-    }
-    return publish_tables(output, tables)
+    scored = Scorer.current(catalog, [kind]).score_each(blank_unclean(rows, layout, by), "text")
+    with temporary(metrics.outcome_counts(scored, "label", by=by), "outcomes") as counts:
+        tables = {
+            "metrics": metrics.binary_metrics(counts),
+            "confusion_matrix": metrics.confusion_matrix(counts, layout.label),
+            "report": metrics.classification_report(counts, names),
+        }
+        return publish_tables(output, tables)
 
 
-def evaluate_uploads(records: DataFrame, catalog: ModelCatalog, output: str) -> dict[str, DataFrame]:
+def evaluate_uploads(
+    records: DataFrame, catalog: ModelCatalog, output: str
+) -> dict[str, DataFrame]:
     """Evaluate both current models on each uploaded CSV file, given their split records.
 
     Saves and returns the ``metrics`` per file and kind, and the ``rejected`` records. A file that
     lacks the title or label column gets the ``status`` ``missing_column`` and harms no other.
     """
     scorer = Scorer.current(catalog)
-    records = uploads.label_records(records)
-    status = F.when(uploads.has_labelled_header(), "ok").otherwise("missing_column")
-    # Tallying by title also spreads a large file over tasks before it is scored.
-    tally = tally_texts(records.withColumn("status", status), by=["file_id", "status"])
-    scored = scorer.score(scorer.for_each_model(tally), "text")
-    counts = metrics.tallied_outcome_counts(scored, ["file_id", "model_kind", "status"])
-    rejected = records.where(F.col("verdict") != "kept").select("file_id", "record", "verdict")
-    tables = {"metrics": metrics.binary_metrics(counts).drop(*metrics.CELLS), "rejected": rejected}
-    return publish_tables(output, tables)
+    with temporary(uploads.label_records(records), "records") as labelled:
+        scored = scorer.score_each(labelled, "book_title")
+        keys = ["file_id", "model_kind", "status"]
+        counts = metrics.outcome_counts(scored, "should_read", by=keys)
+        tables = {
+            "metrics": metrics.binary_metrics(counts).drop(*metrics.CELLS),
+            "rejected": uploads.rejected_records(labelled),
+        }
+        return publish_tables(output, tables)
 
 
 def evaluate_sample(
@@ -70,8 +78,7 @@ def evaluate_sample(
 ) -> DataFrame:
     """Estimate both current models' metrics from one sample of the clean ratings."""
     rows = clean(ratings, layout, keep_index=True)
-    key = layout.index if layout.index in rows.columns else None
-    drawn = tally_texts(sampling.sample(rows, key, fraction, seed), layout)
+    drawn = tally_texts(sampling.sample(rows, layout.index_of(rows), fraction, seed), layout)
     results = metrics.binary_metrics(outcomes_per_model(drawn, Scorer.current(catalog)))
     return results.select(
         "model_kind",

@@ -23,7 +23,8 @@ def classify_table(
 ) -> DataFrame:
     """Answer every row once per kind, with that kind's current model."""
     scorer = Scorer.current(catalog, kinds)
-    return scorer.answer(scorer.for_each_model(rows.drop("model_id", "model_kind")), text_col, names)
+    asked = scorer.for_each_model(rows.drop("model_id", "model_kind"))
+    return scorer.answer(asked, text_col, names)
 
 
 def classify_titles(

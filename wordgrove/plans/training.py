@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wordgrove.operators import forms
@@ -19,7 +19,7 @@ from wordgrove.operators.trees import printed_trees
 from wordgrove.parallel import run_together
 from wordgrove.settings import ModelSettings
 from wordgrove.sources.model_store import write_catalog
-from wordgrove.sources.releases import new_release, publish_tables, write_tables
+from wordgrove.sources.releases import new_release, publish_tables
 from wordgrove.sources.scratch import materialize
 from wordgrove.sources.small_tables import literal_table
 
@@ -86,32 +86,37 @@ def run_train_requests(
 
 def _save_with_rules(classifier: Classifier, tally: DataFrame, output: str) -> DataFrame:
     """The model takes force only once it has been read back, printed and scored."""
-    spark, n_features = tally.sparkSession, len(classifier.features.terms)
+    spark = tally.sparkSession
     with new_release(spark, output) as folder:
         saved = write_catalog(classifier.as_catalog(), folder)
-        fit = binary_metrics(outcomes_per_model(tally, Scorer.every_model(saved)))
-        trees = printed_trees(saved).withColumn("fit", fit.select(F.struct("n", "accuracy")).scalar())
-        report = trees.select(
-            "tree_no",
-            "tree_weight",
-            F.col("fit.n").alias("n_rows"),
-            F.lit(n_features).alias("n_features"),
-            "depth",
-            "rules",
-            "fit.accuracy",
-            "tree_text",
-        )
-        report = write_tables(folder, {"trees": report})["trees"]
-        heading = (
-            f"{classifier.kind}: numTrees={len(classifier.tree_weights)}, numClasses=2, "
-            f"numFeatures={n_features}"
-        )
-        _write_dump(heading, report, f"{folder}/rules")
-    return report.drop("tree_text")
-
-
-def _write_dump(heading: str, trees: DataFrame, path: str) -> None:
-    """Text files that, read in name order, are a dump for :mod:`wordgrove.operators.dumps`."""
+        jobs = [
+            partial(_measure_fit, saved, tally),
+            partial(_write_rules, classifier, saved, f"{folder}/rules"),
+        ]
+        fit, trees = run_together(spark, jobs)
+    return trees.select(
+        "tree_no",
+        "tree_weight",
+        F.lit(fit.n).cast("bigint").alias("n_rows"),
+        F.lit(len(classifier.features.terms)).alias("n_features"),
+        "depth",
+        "rules",
+        F.lit(fit.accuracy).alias("accuracy"),
+    )
+
+
+def _measure_fit(saved: ModelCatalog, tally: DataFrame) -> Row:
+    return binary_metrics(outcomes_per_model(tally, Scorer.every_model(saved))).first()
+
+
+def _write_rules(classifier: Classifier, saved: ModelCatalog, path: str) -> DataFrame:
+    """Print the trees into text files that, in name order, are one whole dump of the model."""
+    trees = materialize(printed_trees(saved), "rules")
+    heading = (
+        f"{classifier.kind}: numTrees={len(classifier.tree_weights)}, numClasses=2, "
+        f"numFeatures={len(classifier.features.terms)}"
+    )
     first = literal_table(trees.sparkSession, "tree_no int, tree_text string", [(-1, heading)])
     pieces = first.unionByName(trees.select(first.columns)).orderBy("tree_no")
     pieces.select(F.rtrim("tree_text", F.lit("\n"))).write.text(path)
+    return trees

@@ -96,7 +96,8 @@ usable AS (
 CURRENT_MODELS = """
 current_models AS (
     SELECT model_id, model_kind FROM saved_models
-    QUALIFY row_number() OVER (PARTITION BY model_kind ORDER BY saved_at DESC, model_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY model_kind ORDER BY saved_at DESC, model_id DESC) = 1)"""
 
 NEWEST_TERMS = """
 newest_terms AS (

@@ -10,7 +10,8 @@ from wordgrove.streaming import answers, hourly, ingest, running_metrics, servic
 
 def stream_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One answer for every delivery of a request."""
-    requests, location = stream_table(spark, sf_dir, "title_requests"), scratch_path(spark, "answers")
+    requests = stream_table(spark, sf_dir, "title_requests")
+    location = scratch_path(spark, "answers")
     answers.start_answering(requests, load_catalog(spark, sf_dir), location).awaitTermination()
     return answers.read_answers(spark, location)
 

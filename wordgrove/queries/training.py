@@ -78,9 +78,22 @@ def cross_validate_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_stop_word_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether boosted trees do better on held-out ratings with stop words or without."""
-    settings = BoostingSettings(max_iter=10, max_depth=3)
-    stop_words = read_table(spark, sf_dir, "stop_words")
-    return _on_ratings(spark, sf_dir).compare_stop_words(settings, stop_words)
+    models = [BoostingSettings(max_iter=10, max_depth=3)]
+    modes = {"kept": {}, "removed": {"excluded": read_table(spark, sf_dir, "stop_words")}}
+    return _on_ratings(spark, sf_dir).compare(models, "stop_mode", modes).drop("model_kind")
+
+
+def compare_holdout_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A forest's accuracy on held-out rows, whose titles it has mostly seen, and on new titles."""
+    keys = {"row": {"split_key": "row_id"}, "title": {"split_key": "book_title"}}
+    return _on_ratings(spark, sf_dir).compare([ForestSettings()], "held_out_by", keys)
+
+
+def compare_training_engines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the sparse engine does as well as the default, which on a small corpus is MLlib."""
+    models = [ForestSettings(num_trees=10), BoostingSettings(max_iter=4, max_depth=3)]
+    engines = {name: {"engine": name} for name in ("auto", "sparse")}
+    return _on_ratings(spark, sf_dir).compare(models, "engine", engines)
 
 
 def classify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def _spaced(items: str) -> str:
 
 def _impurities(positive: str, rows: str) -> tuple[str, str]:
     p = f"coalesce(({positive}) / nullif({rows}, 0), 0)"
-    entropy = f"CASE WHEN {p} IN (0, 1) THEN 0 ELSE -{p} * log2({p}) - (1 - {p}) * log2(1 - {p}) END"
-    return f"(2 * {p} * (1 - {p}))", f"({entropy})"
+    entropy = f"-{p} * log2({p}) - (1 - {p}) * log2(1 - {p})"
+    return f"(2 * {p} * (1 - {p}))", f"(CASE WHEN {p} IN (0, 1) THEN 0 ELSE {entropy} END)"
 
 
 _STOP_LIST = "(SELECT coalesce(list(lower(word)), []) AS stop_list FROM stop_words)"

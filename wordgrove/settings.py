@@ -56,6 +56,11 @@ class ForestSettings:
         if self.impurity not in IMPURITIES:
             raise InvalidSettingError(f"impurity must be gini or entropy, got {self.impurity!r}")
 
+    @property
+    def n_trees(self) -> int:
+        """The number of trees, under a name that both kinds share."""
+        return self.num_trees
+
     @property
     def tree_weights(self) -> list[float]:
         """All trees count the same."""
@@ -83,6 +88,11 @@ class BoostingSettings:
         if not 0 < self.step_size <= 1:
             raise InvalidSettingError(f"step_size must be in (0, 1], got {self.step_size!r}")
 
+    @property
+    def n_trees(self) -> int:
+        """The number of trees, under a name that both kinds share."""
+        return self.max_iter
+
     @property
     def tree_weights(self) -> list[float]:
         """The first tree counts in full, and each correction by the step size."""

@@ -51,7 +51,8 @@ class MergedTables:
         self._commit = latest_commit(spark, location)
 
     def read(self) -> Tables:
-        """The tables as of opening, or of the last merge through this object."""
+        """The tables as they are now. Later merges do not change what is returned."""
+        self._commit = latest_commit(self._spark, self.location, self._commit)
         return self._read(self._folders())
 
     def has_applied(self, source: str, position: int = 0) -> bool:

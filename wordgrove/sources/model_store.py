@@ -32,8 +32,8 @@ def catalog_tables(catalog: ModelCatalog) -> dict[str, DataFrame]:
 
 def write_catalog(catalog: ModelCatalog, folder: str) -> ModelCatalog:
     """Write a catalog into a new folder, and return it as read from there."""
-    write_tables(folder, {f"{name}.parquet": rows for name, rows in catalog_tables(catalog).items()})
-    return load_catalog(catalog.models.sparkSession, folder)
+    tables = {f"{name}.parquet": rows for name, rows in catalog_tables(catalog).items()}
+    return ModelCatalog(*write_tables(folder, tables).values())
 
 
 def save_catalog(catalog: ModelCatalog, location: str) -> None:
@@ -45,9 +45,9 @@ def save_catalog(catalog: ModelCatalog, location: str) -> None:
 def load_catalog(spark: SparkSession, location: str) -> ModelCatalog:
     """The models that a job saved at a location, or those in a plain folder of the three tables."""
     folder = current_release(spark, location)
-    for name in CATALOG_TABLES:
-        if not filesystem.exists(spark, table_path(folder, name)):
-            raise MissingModelError(f"there is no table {name} at {location}")
+    absent = _absent_tables(spark, folder)
+    if absent:
+        raise MissingModelError(f"there is no table {' or '.join(absent)} at {location}")
     return ModelCatalog(*[read_table(spark, folder, name) for name in CATALOG_TABLES])
 
 
@@ -64,7 +64,9 @@ def write_features(features: FeatureModel, folder: str, text_col: str) -> None:
     features.to_stages(text_col).save(f"{folder}/features")
 
 
-def save_features(spark: SparkSession, features: FeatureModel, location: str, text_col: str) -> None:
+def save_features(
+    spark: SparkSession, features: FeatureModel, location: str, text_col: str
+) -> None:
     """Replace the feature model saved at a location."""
     with new_release(spark, location) as folder:
         write_features(features, folder, text_col)
@@ -80,7 +82,10 @@ def load_features(spark: SparkSession, location: str) -> FeatureModel:
     for stages in (f"{folder}/features", folder):
         if filesystem.exists(spark, f"{stages}/stages"):
             return FeatureModel.from_stages(PipelineModel.load(stages))
-    if not filesystem.exists(spark, table_path(folder, "saved_terms")):
+    absent = _absent_tables(spark, folder)
+    if not absent:
+        return load_catalog(spark, folder).newest_features()
+    if "saved_terms" in absent:
         raise MissingModelError(f"there is no feature model or vocabulary at {location}")
     return FeatureModel.from_tables(newest_vocabulary(read_table(spark, folder, "saved_terms")))
 
@@ -105,3 +110,8 @@ def load_mllib_classifier(
     if features is None:
         raise MissingModelError(f"the model at {path} was saved without its feature model")
     return Classifier.from_mllib(spark, model, features)
+
+
+def _absent_tables(spark: SparkSession, folder: str) -> list[str]:
+    paths = {name: table_path(folder, name) for name in CATALOG_TABLES}
+    return [name for name, path in paths.items() if not filesystem.exists(spark, path)]

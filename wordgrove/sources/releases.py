@@ -28,24 +28,22 @@ from wordgrove.sources import filesystem
 Commit = dict[str, Any]
 
 
-def latest_commit(spark: SparkSession, location: str) -> Commit | None:
-    """The content of the commit in force, with its ``number``; ``None`` before the first."""
+def latest_commit(spark: SparkSession, location: str, known: Commit | None = None) -> Commit | None:
+    """The commit in force, or ``None`` before the first. A ``known`` one saves the listing."""
+    if known and not filesystem.exists(spark, _commit_path(location, known["number"] + 1)):
+        return known
     names = filesystem.list_names(spark, f"{location}/commits")
-    latest = max((name for name in names if name.endswith(".json")), default=None)
-    if latest is None:
+    numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    if not numbers:
         return None
-    return json.loads(filesystem.read_text(spark, f"{location}/commits/{latest}"))
+    return json.loads(filesystem.read_text(spark, _commit_path(location, max(numbers))))
 
 
 def add_commit(spark: SparkSession, location: str, after: Commit | None, **content: Any) -> Commit:
     """Put a commit in force. Fails if another job has committed since ``after``."""
     commit = {"number": after["number"] + 1 if after else 0, **content}
-    filesystem.create_text(
-        spark,
-        f"{location}/commits/{commit['number']:010d}.json",
-        json.dumps(commit),
-        draft=f"{location}/commits/{uuid.uuid4().hex}.draft",
-    )
+    path = _commit_path(location, commit["number"])
+    filesystem.create_text(spark, path, json.dumps(commit), f"{path}.{uuid.uuid4().hex}.draft")
     return commit
 
 
@@ -91,5 +89,9 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     }
 
 
+def _commit_path(location: str, number: int) -> str:
+    return f"{location}/commits/{number:010d}.json"
+
+
 def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession

@@ -1,48 +1,33 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts lineage and outlives any executor, so a job that loses one repeats only the
-work since the last such table.
+work since the last such table. A process keeps its tables in a folder of its own, and removes
+that folder when it ends.
 """
 
 from __future__ import annotations
 
 import atexit
-import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from wordgrove.errors import InvalidSettingError
 from wordgrove.sources import filesystem
 
+_RUN_FOLDER = f"wordgrove-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 _choosing_folder = threading.Lock()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names, which MLlib's checkpoints use too.
-
-    Only a local session may leave it unset; it then gets a temporary folder until it exits.
-    """
-    context = spark.sparkContext
-    with _choosing_folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise InvalidSettingError(
-                    "set spark.checkpoint.dir to a folder that all executors can reach"
-                )
-            folder = tempfile.mkdtemp(prefix="wordgrove-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, which all executors reach until this process ends."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -50,6 +35,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
 
 
+@contextmanager
+def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that is removed when the block ends."""
+    with RollingTable(rows.sparkSession, purpose) as table:
+        yield table.replace(rows)
+
+
 class RollingTable:
     """The state of a loop: each :meth:`replace` writes a new table and removes the one before."""
 
@@ -82,3 +74,30 @@ class RollingTable:
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """This process's own folder inside the one that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave the setting out, and then uses the machine's temporary folder.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared and not context.master.startswith("local"):
+            raise InvalidSettingError(
+                "set spark.checkpoint.dir to a folder that all executors reach"
+            )
+        folder = f"{(shared or 'file:' + tempfile.gettempdir()).rstrip('/')}/{_RUN_FOLDER}"
+        if not context.getCheckpointDir():
+            # MLlib cuts the lineage of boosting only if the context has a checkpoint folder.
+            context.setCheckpointDir(folder)
+        if folder not in _run_folders:
+            _run_folders.add(folder)
+            atexit.register(_remove_at_exit, spark, folder)
+    return folder
+
+
+def _remove_at_exit(spark: SparkSession, run_folder: str) -> None:
+    with suppress(Py4JError, ConnectionError):
+        filesystem.remove_own(spark, run_folder)

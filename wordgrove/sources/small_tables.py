@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,11 @@ def fetch_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return fetched
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Mark one side of a join for broadcasting if it has at most ``max_rows`` short rows."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
     """A table of the given rows. It goes through Arrow, so Spark knows its size when planning."""
     struct = StructType.fromDDL(schema)

@@ -42,9 +42,11 @@ def read_upload_records(spark: SparkSession, folder: str) -> DataFrame:
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Group lines into numbered records. A line ends one if the quotes up to there are even."""
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    earlier_blocks = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    earlier_blocks = in_file.rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumn("odd_so_far", F.sum("n_quotes").over(in_block) % 2 == 1)
 
+    quotes_before = F.zeroifnull(F.sum("n_quotes").over(earlier_blocks))
     n_ends = F.when(F.col("starts_in_quotes"), F.col("n_odd")).otherwise(F.col("n_even"))
     blocks = (
         lines.groupBy("file_id", "block")
@@ -53,7 +55,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
             F.count_if("odd_so_far").alias("n_odd"),
             F.count_if(~F.col("odd_so_far")).alias("n_even"),
         )
-        .withColumn("starts_in_quotes", F.zeroifnull(F.sum("n_quotes").over(earlier_blocks)) % 2 == 1)
+        .withColumn("starts_in_quotes", quotes_before % 2 == 1)
         .withColumn("records_before", F.zeroifnull(F.sum(n_ends).over(earlier_blocks)))
         .select("file_id", "block", "starts_in_quotes", "records_before")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordgrove.operators.uploads import label_records, split_records
+from wordgrove.operators.uploads import label_records, rejected_records, split_records
 from wordgrove.sources.merged_tables import MergedTables, Tables
+from wordgrove.sources.scratch import RollingTable
 from wordgrove.streaming.sinks import start_merging
 
 _SCHEMAS = {
@@ -26,7 +27,12 @@ _SCHEMAS = {
 def start_ingesting(uploads: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Parse each upload and merge its records, which replace those of the upload it supersedes."""
     stored = MergedTables(uploads.sparkSession, location, _SCHEMAS, _keep_standing)
-    return start_merging(uploads, _parse_batch, stored, every)
+    parsed = RollingTable(uploads.sparkSession, "records")
+
+    def parse_batch(batch: DataFrame) -> Tables:
+        return _sort_out(parsed.replace(label_records(split_records(batch))))
+
+    return start_merging(uploads, parse_batch, stored, every)
 
 
 def read_ingested(spark: SparkSession, location: str) -> Tables:
@@ -34,8 +40,7 @@ def read_ingested(spark: SparkSession, location: str) -> Tables:
     return MergedTables(spark, location, _SCHEMAS, _keep_standing).read()
 
 
-def _parse_batch(uploads: DataFrame) -> Tables:
-    records = label_records(split_records(uploads))
+def _sort_out(records: DataFrame) -> Tables:
     is_kept = F.col("verdict") == "kept"
     files = records.groupBy("file_name", "uploaded_at", "file_id").agg(
         F.count_if(is_kept).alias("n_kept"),
@@ -45,7 +50,7 @@ def _parse_batch(uploads: DataFrame) -> Tables:
     return {
         "files": files,
         "labelled": records.where(is_kept).select("file_id", "book_title", "should_read"),
-        "rejected": records.where(~is_kept).select("file_id", "record", "verdict"),
+        "rejected": rejected_records(records),
     }
 
 

@@ -20,7 +20,7 @@ def start_evaluating(
     scorer = Scorer.current(catalog)
 
     def count_batch(batch: DataFrame) -> dict[str, DataFrame]:
-        scored = scorer.score(scorer.for_each_model(batch), TEST_ROWS.text)
+        scored = scorer.score_each(batch, TEST_ROWS.text)
         counts = metrics.outcome_counts(scored, TEST_ROWS.label, by=["test_id", "model_kind"])
         return {"outcomes": counts}
 

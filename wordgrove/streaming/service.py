@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordgrove.operators import forms
-from wordgrove.operators.catalog import ModelCatalog, model_in_force, newest_vocabulary
+from wordgrove.operators.catalog import ModelCatalog, model_in_force
 from wordgrove.operators.cleaning import clean, tally_texts
 from wordgrove.operators.examples import TrainingSet
-from wordgrove.operators.features import FeatureModel
+from wordgrove.operators.forms import TrainingOrder
 from wordgrove.operators.scoring import Scorer
 from wordgrove.operators.training import fit_classifier
 from wordgrove.parallel import run_together
@@ -63,7 +63,9 @@ def start_retraining(
         validated, tables = forms.validate_forms(batch), registry.read()
         changes = {"rejected_forms": forms.rejected_forms(validated)}
         orders = _unfulfilled(forms.latest_orders(validated), tables["fulfilled_forms"])
-        return changes | _train(orders, load_ratings(), _catalog(tables)) if orders else changes
+        if orders:
+            changes |= _train(orders, load_ratings(), _catalog(tables))
+        return changes
 
     return start_merging(requests, retrain, registry, every)
 
@@ -74,11 +76,12 @@ def start_serving(requests: DataFrame, location: str, every: str | None = None)
     Every micro-batch sees the registry afresh. A request older than all models gets the oldest.
     """
     spark = requests.sparkSession
+    registry = _registry(spark, location)
     scorer: Scorer | None = None
 
     def answer_batch(batch: DataFrame) -> Tables:
         nonlocal scorer
-        catalog = _catalog(_registry(spark, location).read())
+        catalog = _catalog(registry.read())
         asked = batch.withColumn("model_id", _serving_model(catalog))
         ids = asked.select("model_id").dropna().distinct()
         needed = set(fetch_small(ids, len(catalog.history), "models")["model_id"].to_pylist())
@@ -107,7 +110,9 @@ def read_served(spark: SparkSession, location: str) -> DataFrame:
     """Each request's first answer, and the ``form_id`` behind its model if it was retrained."""
     origins = read_registry(spark, location)["fulfilled_forms"].select("model_id", "form_id")
     answers = _answers(spark, location).read()["answers"].join(origins, "model_id", "left")
-    return answers.select("request_id", "model_kind", "model_id", "form_id", "probability", "answer")
+    return answers.select(
+        "request_id", "model_kind", "model_id", "form_id", "probability", "answer"
+    )
 
 
 def _registry(spark: SparkSession, location: str) -> MergedTables:
@@ -139,26 +144,29 @@ def _serving_model(catalog: ModelCatalog) -> Column:
     )
 
 
-def _unfulfilled(orders: list[forms.TrainingOrder], fulfilled: DataFrame) -> list[forms.TrainingOrder]:
+def _unfulfilled(orders: list[TrainingOrder], fulfilled: DataFrame) -> list[TrainingOrder]:
     """The orders that are newer than the last one fulfilled for their kind."""
     form = F.array(F.unix_micros("submitted_at"), "form_id")
     latest = fulfilled.groupBy("model_kind").agg(F.max(form).alias("form"))
-    done = {row["model_kind"]: row["form"] for row in fetch_small(latest, len(KINDS), "kinds").to_pylist()}
+    fetched = fetch_small(latest, len(KINDS), "kinds").to_pydict()
+    done = dict(zip(fetched["model_kind"], fetched["form"]))
     return [
-        order for order in orders if [order.submitted_at, order.form_id] > done.get(order.settings.kind, [])
+        order
+        for order in orders
+        if [order.submitted_at, order.form_id] > done.get(order.settings.kind, [])
     ]
 
 
-def _train(orders: list[forms.TrainingOrder], ratings: DataFrame, catalog: ModelCatalog) -> Tables:
+def _train(orders: list[TrainingOrder], ratings: DataFrame, catalog: ModelCatalog) -> Tables:
     spark = ratings.sparkSession
-    features = FeatureModel.from_tables(newest_vocabulary(catalog.terms))
-    training = TrainingSet.with_features(tally_texts(clean(ratings)), features)
+    training = TrainingSet.with_features(tally_texts(clean(ratings)), catalog.newest_features())
     fits = [partial(fit_classifier, training, order.settings) for order in orders]
+    classifiers = run_together(spark, fits)
 
     used_ids = catalog.models.select("model_id").union(catalog.terms.select("vocab_id"))
     first_id = used_ids.agg(F.max("model_id")).first()[0] + 1
     models, fulfilled = [], []
-    for model_id, (order, classifier) in enumerate(zip(orders, run_together(spark, fits)), first_id):
+    for model_id, (order, classifier) in enumerate(zip(orders, classifiers), first_id):
         models.append(classifier.as_catalog(model_id, order.submitted_at))
         fulfilled.append((order.form_id, order.submitted_at, classifier.kind, model_id))
     return {
