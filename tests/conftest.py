@@ -2,9 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward_tables import build_tables, write_table
+from wordgrove.session import session_builder
 from wordgrove.sources.model_store import load_catalog
 from wordgrove.sources.tables import read_table
 
@@ -13,9 +13,9 @@ from wordgrove.sources.tables import read_table
 def spark(tmp_path_factory):
     """A local session in a time zone and locale that expose any reliance on either."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR")

@@ -1,5 +1,8 @@
 """The training queries count the right rows, and their models learn something."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +16,19 @@ def folder(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    """Starts the training queries side by side, and gives each one's result by its name."""
+    pool = ThreadPoolExecutor(3)
+    started = {
+        name: pool.submit(query, spark, folder)
+        for name, query in inspect.getmembers(training, inspect.isfunction)
+        if query.__module__ == training.__name__ and not name.startswith("_")
+    }
+    yield lambda name: started[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def rows(folder):
     return brute_force.clean_ratings(sorted_rows(pq.read_table(f"{folder}/book_ratings.parquet")))
@@ -33,8 +49,8 @@ def assert_tested_on(result, rows, min_accuracy):
     assert result.accuracy == (result.tp + result.tn) / len(rows) >= min_accuracy
 
 
-def test_train_forest(spark, folder, rows):
-    trees = training.train_forest(spark, folder).orderBy("tree_no").collect()
+def test_train_forest(result_of, rows):
+    trees = result_of("train_forest").orderBy("tree_no").collect()
     assert [(tree.tree_no, tree.tree_weight) for tree in trees] == [(no, 1.0) for no in range(20)]
     assert len({tree.rules for tree in trees}) > 10
     for tree in trees:
@@ -43,10 +59,10 @@ def test_train_forest(spark, folder, rows):
     assert trees[0].accuracy >= 0.58
 
 
-def test_the_rules_of_train_boosted_give_its_accuracy(spark, folder, rows):
+def test_the_rules_of_train_boosted_give_its_accuracy(result_of, folder, rows):
     saved = sorted_rows(pq.read_table(f"{folder}/saved_terms.parquet"))
     terms = [term for vocab_id, _, term in saved if vocab_id == saved[-1][0]]
-    trees = training.train_boosted(spark, folder).orderBy("tree_no").collect()
+    trees = result_of("train_boosted").orderBy("tree_no").collect()
     parsed = [(tree.tree_weight, brute_force.parse_rules(tree.rules)) for tree in trees]
 
     def predict(title):
@@ -60,44 +76,44 @@ def test_the_rules_of_train_boosted_give_its_accuracy(spark, folder, rows):
     assert accuracy >= 0.65
 
 
-def test_run_train_requests(spark, folder, rows):
-    models = training.run_train_requests(spark, folder).collect()
+def test_run_train_requests(result_of, rows):
+    models = result_of("run_train_requests").collect()
     assert sorted(model.model_kind for model in models) == ["gbt", "rf"]
     for model in models:
         assert model.depth <= model.max_depth and model.n_rows == len(rows)
         assert model.accuracy >= 0.57
 
 
-def test_prepare_train_test(spark, folder, rows, held_out):
-    boosted, forest = training.prepare_train_test(spark, folder).orderBy("model_kind").collect()
+def test_prepare_train_test(result_of, rows, held_out):
+    boosted, forest = result_of("prepare_train_test").orderBy("model_kind").collect()
     assert_tested_on(boosted, held_out, 0.64)
     assert_tested_on(forest, held_out, 0.58)
     assert (forest.n_train, forest.n_features) == (len(rows), n_features(rows))
 
 
 @pytest.mark.parametrize(
-    "query, min_area", [(training.holdout_forest, 0.65), (training.holdout_boosted, 0.71)]
+    "query, min_area", [("holdout_forest", 0.65), ("holdout_boosted", 0.71)]
 )
-def test_holdout(spark, folder, held_out, query, min_area):
-    scored = query(spark, folder).collect()
+def test_holdout(result_of, held_out, query, min_area):
+    scored = result_of(query).collect()
     assert_rows([row[:2] for row in scored], [(row_id, label) for row_id, _, label in held_out])
     assert all(row.prediction == (row.probability > 0.5) for row in scored)
     assert brute_force.roc_area([(row.probability, row.should_read) for row in scored]) >= min_area
 
 
 @pytest.mark.parametrize(
-    "query, min_best", [(training.tune_forest, 0.62), (training.tune_boosted, 0.64)]
+    "query, min_best", [("tune_forest", 0.62), ("tune_boosted", 0.64)]
 )
-def test_tuning(spark, folder, held_out, query, min_best):
-    results = sorted(query(spark, folder).collect(), key=lambda row: (-row.accuracy, row[:3]))
+def test_tuning(result_of, held_out, query, min_best):
+    results = sorted(result_of(query).collect(), key=lambda row: (-row.accuracy, row[:3]))
     assert len({result[:3] for result in results}) == 8
     assert [result.is_best for result in results] == [True] + [False] * 7
     for result in results:
         assert_tested_on(result, held_out, min_best if result.is_best else 0.5)
 
 
-def test_cross_validation_tests_each_row_once(spark, folder, rows):
-    results = training.cross_validate_models(spark, folder).collect()
+def test_cross_validation_tests_each_row_once(result_of, rows):
+    results = result_of("cross_validate_models").collect()
     assert_rows(
         [r[:2] for r in results], [(kind, fold) for kind in ("rf", "gbt") for fold in range(3)]
     )
@@ -107,8 +123,8 @@ def test_cross_validation_tests_each_row_once(spark, folder, rows):
         assert result.n_features == n_features(set(rows) - tested)
 
 
-def test_compare_stop_word_models(spark, folder, rows, held_out):
-    kept, removed = training.compare_stop_word_models(spark, folder).orderBy("stop_mode").collect()
+def test_compare_stop_word_models(result_of, folder, rows, held_out):
+    kept, removed = result_of("compare_stop_word_models").orderBy("stop_mode").collect()
     terms = set(brute_force.frequent_terms(title for _, title, _ in set(rows) - set(held_out)))
     stop_words = {
         word.lower() for word, in sorted_rows(pq.read_table(f"{folder}/stop_words.parquet"))
@@ -118,22 +134,22 @@ def test_compare_stop_word_models(spark, folder, rows, held_out):
     assert_tested_on(removed, held_out, 0.61)
 
 
-def test_compare_holdout_keys(spark, folder, rows, held_out):
-    by_row, by_title = training.compare_holdout_keys(spark, folder).orderBy("held_out_by").collect()
+def test_compare_holdout_keys(result_of, rows, held_out):
+    by_row, by_title = result_of("compare_holdout_keys").orderBy("held_out_by").collect()
     assert_tested_on(by_row, held_out, 0.6)
     assert_tested_on(by_title, [row for row in rows if brute_force.is_held_out(row[1])], 0.55)
 
 
-def test_compare_training_engines(spark, folder, held_out):
-    results = training.compare_training_engines(spark, folder).collect()
+def test_compare_training_engines(result_of, held_out):
+    results = result_of("compare_training_engines").collect()
     assert len({(result.engine, result.model_kind) for result in results}) == 4
     for result in results:
         assert_tested_on(result, held_out, 0.62)
 
 
-def test_saving_and_loading_changes_no_answer(spark, folder, rows):
+def test_saving_and_loading_changes_no_answer(result_of, folder, rows):
     requests = set(sorted_rows(pq.read_table(f"{folder}/title_requests.parquet")))
-    answers = training.train_save_predict(spark, folder).collect()
+    answers = result_of("train_save_predict").collect()
     assert len(answers) == len(requests)
     assert all(answer.fitted_probability == answer.loaded_probability for answer in answers)
     by_id = {answer.request_id: answer.loaded_probability for answer in answers}
@@ -152,10 +168,10 @@ def test_classify_documents(spark, data_dir):
     assert 2 * hits / sum(row.toxic + row.prediction for row in scored) >= 0.45
 
 
-def test_repeatable_models_equal_brute_force(spark, folder, rows):
+def test_repeatable_models_equal_brute_force(result_of, rows):
     terms = brute_force.frequent_terms(title for _, title, _ in rows)
     counted = [(brute_force.word_counts(title), label) for _, title, label in rows]
-    assert_rows(training.fit_single_tree(spark, folder), brute_force.gini_tree(counted, terms))
+    assert_rows(result_of("fit_single_tree"), brute_force.gini_tree(counted, terms))
     assert_rows(
-        training.fit_boosted_stumps(spark, folder), brute_force.boosted_stumps(counted, terms)
+        result_of("fit_boosted_stumps"), brute_force.boosted_stumps(counted, terms)
     )

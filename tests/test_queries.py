@@ -2,11 +2,13 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from wordgrove.errors import EmptyVocabularyError
+from wordgrove.queries import metrics, metrics_sql
 
 MODULES = ("preparation", "vocabulary", "metrics", "prediction", "evaluation", "trees", "streams")
 NEED_A_VOCABULARY = {
@@ -18,29 +20,54 @@ NEED_A_VOCABULARY = {
 
 
 def stated_queries():
-    for name in MODULES:
-        queries = importlib.import_module(f"wordgrove.queries.{name}")
-        statements = importlib.import_module(f"wordgrove.queries.{name}_sql")
-        for query_name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, query_name.upper()):
-                yield pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
+    for module in MODULES:
+        queries = importlib.import_module(f"wordgrove.queries.{module}")
+        statements = importlib.import_module(f"wordgrove.queries.{module}_sql")
+        for name, query in inspect.getmembers(queries, inspect.isfunction):
+            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
+                yield name, (query, getattr(statements, name.upper()))
 
 
-pytestmark = pytest.mark.parametrize("query, sql", list(stated_queries()))
+STATED = dict(stated_queries())
 
 
-def test_on_the_sample_tables(spark, data_dir, query, sql):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(query(spark, folder), folder, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward, empty):
+    """Starts the selected comparisons side by side, since one alone leaves most cores idle."""
+    folders = {"sample": str(data_dir / "sf0.01"), "awkward": awkward, "empty": empty}
 
+    def compare(name, tables):
+        query, sql = STATED[name]
+        assert_matches_sql(query(spark, folders[tables]), folders[tables], sql)
 
-def test_on_awkward_tables(spark, awkward, query, sql):
-    assert_matches_sql(query(spark, awkward), awkward, sql)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty, query, sql):
-    if query.__name__ in NEED_A_VOCABULARY:
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_matches_its_sql(comparisons, name, tables):
+    if tables == "empty" and name in NEED_A_VOCABULARY:
         with pytest.raises(EmptyVocabularyError, match="min_df"):
-            query(spark, empty)
+            comparisons[name, tables].result()
     else:
-        assert_matches_sql(query(spark, empty), empty, sql)
+        comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.withColumn("f1", rows.f1 * 1.000001),
+        lambda rows: rows.withColumn("n", rows.n.cast("int")),
+        lambda rows: rows.where("run_id < 6"),
+        lambda rows: rows.fillna(0),
+    ],
+    ids=["value", "type", "row", "null"],
+)
+def test_the_comparison_notices_a_wrong_result(spark, awkward, spoil):
+    spoiled = spoil(metrics.binary_metrics(spark, awkward))
+    with pytest.raises(AssertionError):
+        assert_matches_sql(spoiled, awkward, metrics_sql.BINARY_METRICS)

@@ -62,8 +62,12 @@ def run_train_requests(
     """
     spark = requests.sparkSession
     validated = forms.validate_forms(requests)
-    publish_tables(f"{output}/rejected", {"forms": forms.rejected_forms(validated)})
-    orders = forms.latest_orders(validated)
+    rejected = {"forms": forms.rejected_forms(validated)}
+    jobs = [
+        partial(forms.latest_orders, validated),
+        partial(publish_tables, f"{output}/rejected", rejected),
+    ]
+    orders, _ = run_together(spark, jobs)
     if not orders:
         return literal_table(spark, _ORDER_REPORT)
 
