@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from wordgrove.errors import NothingToLearnError
 from wordgrove.functions.vectors import marks
 from wordgrove.operators.features import FeatureModel, fit_features
 from wordgrove.settings import VocabularySettings
-from wordgrove.sources.scratch import materialize
+from wordgrove.sources.scratch import RollingTable, materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -19,7 +20,8 @@ class TrainingSet:
     """A written table of ``features``, their ``marks``, ``n_rows`` and ``n_positive``.
 
     Texts that differ only in unknown words share a vector, so there are far fewer examples than
-    rows. No information that a tree could use is lost.
+    rows. No information that a tree could use is lost. A long-running process calls ``discard``
+    after its last fit, which removes the table.
     """
 
     features: FeatureModel
@@ -27,6 +29,7 @@ class TrainingSet:
     n_examples: int
     n_rows: int
     n_positive: int
+    discard: Callable[[], None]
 
     @classmethod
     def with_features(cls, tally: DataFrame, features: FeatureModel) -> TrainingSet:
@@ -36,11 +39,12 @@ class TrainingSet:
             .groupBy("features")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
         )
-        examples = materialize(vectors.withColumn("marks", marks(F.col("features"))), "examples")
+        table = RollingTable(tally.sparkSession, "examples")
+        examples = table.replace(vectors.withColumn("marks", marks(F.col("features"))))
         sizes = examples.agg(F.count("*"), F.sum("n_rows"), F.sum("n_positive")).first()
         if not sizes[0]:
             raise NothingToLearnError("there are no clean rows to train on")
-        return cls(features, examples, *sizes)
+        return cls(features, examples, *sizes, discard=table.close)
 
     @classmethod
     def with_own_vocabulary(

@@ -39,7 +39,7 @@ MAX_MLLIB_CELLS = 100_000_000
 # What MLlib spends on a row besides its bins, counted in cells.
 _ROW_OVERHEAD = 50
 _CELLS_PER_PARTITION = 4_000_000
-_MAX_PARTITIONS = 8
+_COPIES_PER_CHUNK = 10_000
 # A bootstrap of n rows is empty with chance exp(-n), which from here on is negligible.
 _ROWS_FOR_SURE_DRAW = 60
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -150,12 +150,13 @@ def _mllib_cells(training: TrainingSet, settings: ModelSettings) -> int:
 
 
 def _fit_with_mllib(training: TrainingSet, settings: ModelSettings) -> Classifier:
+    n_partitions = max(2, math.ceil(_mllib_cells(training, settings) / _CELLS_PER_PARTITION))
     rows_per_class = F.array(F.col("n_rows") - F.col("n_positive"), "n_positive")
     rows = training.examples.select("features", F.posexplode(rows_per_class).alias("label", "n"))
     rows = rows.where("n > 0").withMetadata("label", _TWO_CLASSES)
     if settings.kind == FOREST:
         # The bootstrap must draw each row on its own; a weighted row would be in or out whole.
-        rows = rows.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+        rows = _numbered_copies(rows, n_partitions)
         estimator = RandomForestClassifier(numTrees=settings.num_trees, impurity=settings.impurity)
     else:
         estimator = GBTClassifier(
@@ -165,12 +166,21 @@ def _fit_with_mllib(training: TrainingSet, settings: ModelSettings) -> Classifie
 
     # MLlib draws by position within a partition. A layout that depends on the rows alone gives
     # the same draws on any cluster, and again when a lost partition is computed anew.
-    wanted = math.ceil(_mllib_cells(training, settings) / _CELLS_PER_PARTITION)
     position = F.xxhash64("features", "label", "n")
-    laid_out = rows.repartition(min(max(wanted, 2), _MAX_PARTITIONS), position)
-    laid_out = laid_out.sortWithinPartitions(position).persist()
+    laid_out = rows.repartition(n_partitions, position).sortWithinPartitions(position).persist()
     try:
         model = estimator.fit(laid_out)
     finally:
         laid_out.unpersist()
     return Classifier.from_mllib(rows.sparkSession, model, training.features)
+
+
+def _numbered_copies(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Each row ``n`` times, with ``n`` counting from 1. Many tasks share a popular row."""
+    first, n = F.col("first"), F.col("n")
+    return (
+        rows.withColumn("first", F.explode(F.sequence(F.lit(1), n, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(n_partitions, "features", "first")
+        .withColumn("n", F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, n))))
+        .drop("first")
+    )

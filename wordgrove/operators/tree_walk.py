@@ -1,7 +1,7 @@
 """Walk one Arrow batch of token lists down the trees of a broadcast ensemble.
 
-This is the only Python that runs inside tasks. It is pickled by value, so executors need NumPy
-and Arrow but not this package.
+This module runs inside tasks. It is pickled by value, so executors need NumPy and Arrow but not
+this package.
 """
 
 import sys

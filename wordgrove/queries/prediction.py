@@ -10,7 +10,7 @@ from wordgrove.queries.inputs import current_models
 from wordgrove.settings import BOOSTED, FOREST
 from wordgrove.sources.model_store import load_catalog
 from wordgrove.sources.scratch import scratch_path
-from wordgrove.sources.tables import read_table
+from wordgrove.sources.tables import read_spread, read_table
 
 
 def predict_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def predict_with_model_in_force(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw score, probability and prediction of both current models for every rating."""
-    titles = read_table(spark, sf_dir, "book_ratings").select("row_id", "book_title")
+    titles = read_spread(spark, sf_dir, "book_ratings").select("row_id", "book_title")
     scorer = current_models(spark, sf_dir)
     scored = scorer.score_side_by_side(titles, "book_title", diagnostics.KIND_PREFIXES)
     return scored.drop("book_title")

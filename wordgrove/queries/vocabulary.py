@@ -17,7 +17,7 @@ from wordgrove.queries.inputs import (
 from wordgrove.settings import VocabularySettings
 from wordgrove.sources.model_store import load_features, save_features
 from wordgrove.sources.scratch import scratch_path
-from wordgrove.sources.tables import read_table
+from wordgrove.sources.tables import read_spread, read_table
 
 PREVIEW_ROWS = 20
 
@@ -59,8 +59,8 @@ def vocabulary_without_stop_words(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def document_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vocabulary of long documents, which fills the size limit."""
-    documents = read_table(spark, sf_dir, "documents").where(F.col("text").isNotNull())
-    # Long texts seldom repeat, so each counts for itself and no text is shuffled.
+    documents = read_spread(spark, sf_dir, "documents").where(F.col("text").isNotNull())
+    # Long texts seldom repeat, so each counts for itself instead of being grouped with its copies.
     tally = documents.select("text", F.lit(1).alias("n_rows"), F.lit(0).alias("n_positive"))
     return vocabulary.fit_vocabulary(tally, VocabularySettings(min_df=5))
 
@@ -82,7 +82,7 @@ def vocabulary_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rating's counts of the saved vocabulary's terms, one row per count above zero."""
-    rows = words.tokenize(read_table(spark, sf_dir, "book_ratings"), "book_title")
+    rows = words.tokenize(read_spread(spark, sf_dir, "book_ratings"), "book_title")
     return words.count_known_terms(rows, ["row_id"], saved_vocabulary(spark, sf_dir))
 
 

@@ -9,19 +9,25 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.exists(target)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is one file, and not a folder or a pattern."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.isFile(target)
 
 
+def size_in_bytes(spark: SparkSession, file: str) -> int:
+    """The length of one file."""
+    system, target = locate(spark, file)
+    return system.getFileStatus(target).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
-    system, target = _locate(spark, folder)
+    system, target = locate(spark, folder)
     if not system.exists(target):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(target)]
@@ -29,15 +35,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     with closing(system.open(target)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def create_text(spark: SparkSession, path: str, text: str, draft: str) -> None:
     """Create a small file that is either whole or absent, by way of the path ``draft``."""
-    system, target = _locate(spark, path)
-    _, pending = _locate(spark, draft)
+    system, target = locate(spark, path)
+    _, pending = locate(spark, draft)
     with closing(system.create(pending, False)) as stream:
         stream.write(bytearray(text.encode()))
     system.mkdirs(target.getParent())
@@ -45,12 +51,7 @@ def create_text(spark: SparkSession, path: str, text: str, draft: str) -> None:
         raise FileExistsError(f"could not create {path}; is another job writing there?")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the running job has named and written itself."""
-    system, target = _locate(spark, path)
-    system.delete(target, True)
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

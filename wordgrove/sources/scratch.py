@@ -67,7 +67,7 @@ class RollingTable:
     def close(self) -> None:
         """Remove the table written last."""
         if self._path:
-            filesystem.remove_own(self._spark, self._path)
+            _remove_own(self._spark, self._path)
             self._path = None
 
 
@@ -100,4 +100,11 @@ def _run_folder(spark: SparkSession) -> str:
 
 def _remove_at_exit(spark: SparkSession, run_folder: str) -> None:
     with suppress(Py4JError, ConnectionError):
-        filesystem.remove_own(spark, run_folder)
+        _remove_own(spark, run_folder)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """The library's only deletion, and only under the random name that this process chose."""
+    if _RUN_FOLDER in path.split("/"):
+        system, target = filesystem.locate(spark, path)
+        system.delete(target, True)

@@ -40,6 +40,9 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+MIN_SPREAD_BYTES = 2**20
+MAX_SPREAD_BYTES = 128 * 2**20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table: one Parquet file, or a folder of them."""
@@ -51,6 +54,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table for costly work on each row.
+
+    One Parquet file of modest size is often a single row group and so a single task; its rows are
+    dealt to all cores. Any other table is read as it lies, without a shuffle.
+    """
+    rows, path = read_table(spark, folder, name), table_path(folder, name)
+    size = filesystem.size_in_bytes(spark, path) if filesystem.is_file(spark, path) else 0
+    if MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

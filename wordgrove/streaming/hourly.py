@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +43,8 @@ def start_counting_answers(
         return {"hours": counts}
 
     stored = _open(requests.sparkSession, location)
-    return start_merging(requests.dropDuplicates(["request_id"]), count_hours, stored, every)
+    unique = _thin_out_copies(requests).dropDuplicates(["request_id"])
+    return start_merging(unique, count_hours, stored, every)
 
 
 def read_hours(spark: SparkSession, location: str) -> DataFrame:
@@ -47,5 +52,19 @@ def read_hours(spark: SparkSession, location: str) -> DataFrame:
     return _open(spark, location).read()["hours"]
 
 
+def _thin_out_copies(requests: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch of a task.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of one
+    request would otherwise travel to the same task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["request_id"].unique(), batch["request_id"]))
+
+    return requests.mapInArrow(first_of_each, requests.schema)
+
+
 def _open(spark: SparkSession, location: str) -> MergedTables:
     return summed_table(spark, location, "hours", _KEYS, _COUNTS)

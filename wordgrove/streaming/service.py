@@ -162,6 +162,7 @@ def _train(orders: list[TrainingOrder], ratings: DataFrame, catalog: ModelCatalo
     training = TrainingSet.with_features(tally_texts(clean(ratings)), catalog.newest_features())
     fits = [partial(fit_classifier, training, order.settings) for order in orders]
     classifiers = run_together(spark, fits)
+    training.discard()
 
     used_ids = catalog.models.select("model_id").union(catalog.terms.select("vocab_id"))
     first_id = used_ids.agg(F.max("model_id")).first()[0] + 1
