@@ -3,13 +3,15 @@
 from dataclasses import replace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import at
+from tests.awkward_tables import WORDS, at
 from tests.comparing import assert_matches_sql, assert_rows
 from wordgrove.errors import InvalidSettingError, MissingModelError
 from wordgrove.functions.text import lower_case
@@ -91,6 +93,19 @@ def test_a_bare_mllib_model_needs_its_own_features(spark, mllib_model):
         model_store.load_mllib_classifier(spark, path, FeatureModel(("owl",)))
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(WORDS) | st.text(max_size=2)).map("".join), min_size=100))
+def test_workers_split_texts_as_spark_does(spark, catalog, titles):
+    rows = literal_table(spark, "no int, title string", list(enumerate([None, *titles])))
+    spelled_out = [model._replace(separator="[^a-z0-9_]") for model in catalog.history]
+    split_by_spark = Scorer(spelled_out, catalog.described_nodes()).score_each(rows, "title")
+    assert_rows(Scorer.every_model(catalog).score_each(rows, "title"), split_by_spark)
+
+
+def test_a_batch_of_null_texts_gets_null_answers(catalog):
+    assert_rows(prediction.classify_titles([None], catalog).select("answer"), [(None,), (None,)])
+
+
 def test_deep_trees_by_joins(spark, awkward, monkeypatch):
     monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
     result = queries.predict_with_model_in_force(spark, awkward)

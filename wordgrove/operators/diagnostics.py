@@ -147,6 +147,7 @@ def steering_terms(rows: DataFrame, key: str, text_col: str, catalog: ModelCatal
     turns = materialize(steps.where("goes_right").select(*NODE_KEY, "term").distinct(), "turns")
     return (
         scorer.with_leaves(scorer.for_asked_kind(rows), text_col)
+        .withColumn("words", scorer.words(text_col))
         .select(key, "model_id", "words", F.posexplode_outer("leaves").alias("tree_no", "node_no"))
         .join(broadcast_if_small(turns, MAX_BROADCAST_NODES), NODE_KEY)
         .groupBy(key, "term", occurrences(F.col("words"), F.col("term")).alias("term_count"))

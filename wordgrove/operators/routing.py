@@ -1,4 +1,4 @@
-"""Send token lists down saved trees: by broadcast if the trees are small, else by joins."""
+"""Send texts down saved trees: by broadcast if the trees are small, else by joins."""
 
 from __future__ import annotations
 
@@ -26,6 +26,18 @@ MAX_BROADCAST_NODES = 2_000_000
 TreeCounts = Mapping[int, int]
 
 
+class Question(NamedTuple):
+    """The columns that say what to send down which model.
+
+    ``lower_text`` may be given if ``words`` are its tokens under the default rule. One string
+    reaches a Python worker much faster than a list of them, and repeats are easy to spot there.
+    """
+
+    model_id: Column
+    words: Column
+    lower_text: Column | None = None
+
+
 class Readout(NamedTuple):
     """What to report about the leaves that a row reaches, in the forms that both routers need."""
 
@@ -70,20 +82,20 @@ class BroadcastRouter:
             packed[model_id] = tree_walk.pack(own)
         self._models = spark.sparkContext.broadcast(packed)
 
-    def route(
-        self, rows: DataFrame, readout: Readout, outputs: Mapping[str, tuple[Column, Column]]
-    ) -> DataFrame:
-        """Add a column for each output, which names the words and the model id to use."""
+    def route(self, rows: DataFrame, readout: Readout, asked: Mapping[str, Question]) -> DataFrame:
+        """Add the answer to each question as a column of that name."""
         models, from_batch, arrow_type = self._models, readout.from_batch, readout.arrow_type
         walk_batch = tree_walk.walk_batch
 
         @F.arrow_udf(readout.spark_type)
-        def walk_trees(words: pa.Array, model_ids: pa.Array) -> pa.Array:
-            return walk_batch(models.value, from_batch, arrow_type, words, model_ids)
+        def walk_trees(texts: pa.Array, model_ids: pa.Array) -> pa.Array:
+            return walk_batch(models.value, from_batch, arrow_type, texts, model_ids)
 
-        return rows.withColumns(
-            {name: walk_trees(words, ids.cast("bigint")) for name, (words, ids) in outputs.items()}
-        )
+        def answer(question: Question) -> Column:
+            texts = question.words if question.lower_text is None else question.lower_text
+            return walk_trees(texts, question.model_id.cast("bigint"))
+
+        return rows.withColumns({name: answer(question) for name, question in asked.items()})
 
 
 class JoinRouter:
@@ -101,13 +113,11 @@ class JoinRouter:
         for model_id, n_trees in tree_counts.items():
             _require_whole(model_id, n_trees, *found.get(model_id, (0, 0, 0)))
 
-    def route(
-        self, rows: DataFrame, readout: Readout, outputs: Mapping[str, tuple[Column, Column]]
-    ) -> DataFrame:
-        """Add a column for each output, which names the words and the model id to use."""
+    def route(self, rows: DataFrame, readout: Readout, asked: Mapping[str, Question]) -> DataFrame:
+        """Add the answer to each question as a column of that name."""
         key = ["_words", "_model_id"]
-        for name, inputs in outputs.items():
-            rows = rows.withColumns(dict(zip(key, inputs)))
+        for name, question in asked.items():
+            rows = rows.withColumns({"_words": question.words, "_model_id": question.model_id})
             reached = self._reach(rows.select(key).dropna().distinct().toDF("words", "model_id"))
             results = reached.select("words", "model_id", readout.from_leaves(F.col("leaves")))
             # Joined as a written table, so that adaptive execution can split a popular text.

@@ -16,7 +16,7 @@ from wordgrove.functions.scores import (
     class_name,
     predicted_class,
 )
-from wordgrove.functions.text import NON_WORD, tokens
+from wordgrove.functions.text import NON_WORD, lower_case, tokens
 from wordgrove.operators import routing
 from wordgrove.operators.catalog import ModelCatalog, ModelInfo
 from wordgrove.settings import FOREST, KINDS
@@ -66,27 +66,21 @@ class Scorer:
 
     def score(self, rows: DataFrame, text_col: str) -> DataFrame:
         """Add the ``raw`` score, the ``probability`` of class 1 and the ``prediction``."""
-        model_id = F.col("model_id")
-        return self._score(rows, {"": (self._words(text_col, model_id), model_id)})
+        return self._score(rows, {"": self._question(text_col, F.col("model_id"))})
 
     def score_each(self, rows: DataFrame, text_col: str) -> DataFrame:
-        """:meth:`score` every row with every model, tokenizing it only once where they agree."""
-        separators = {model.separator for model in self.models}
-        if len(separators) != 1:
-            return self.score(self.for_each_model(rows), text_col)
-        tokenized = rows.withColumn("_tokens", tokens(named(text_col), separators.pop()))
-        repeated = self.for_each_model(tokenized)
-        return self._score(repeated, {"": (F.col("_tokens"), F.col("model_id"))}).drop("_tokens")
+        """:meth:`score` every row with every model."""
+        return self.score(self.for_each_model(rows), text_col)
 
     def score_side_by_side(
         self, rows: DataFrame, text_col: str, prefixes: Mapping[str, str]
     ) -> DataFrame:
         """Add the columns of :meth:`score` once per kind, under that kind's prefix."""
-        inputs = {
-            prefixes[model.kind]: (tokens(named(text_col), model.separator), F.lit(model.model_id))
+        asked = {
+            prefixes[model.kind]: self._question(text_col, F.lit(model.model_id))
             for model in self.models
         }
-        return self._score(rows, inputs)
+        return self._score(rows, asked)
 
     def answer(
         self, rows: DataFrame, text_col: str, names: ClassNames = READING_ADVICE
@@ -96,25 +90,28 @@ class Scorer:
         return scored.withColumn("answer", class_name(F.col("prediction"), names))
 
     def with_leaves(self, rows: DataFrame, text_col: str) -> DataFrame:
-        """Add ``words`` and ``leaves``, the ``node_no`` at which they end in each tree."""
-        rows = rows.withColumn("words", self._words(text_col, F.col("model_id")))
-        inputs = (F.col("words"), F.col("model_id"))
-        return self._router.route(rows, routing.LEAVES, {"leaves": inputs})
+        """Add ``leaves``, the ``node_no`` at which the text ends in each tree."""
+        asked = {"leaves": self._question(text_col, F.col("model_id"))}
+        return self._router.route(rows, routing.LEAVES, asked)
 
     def with_running_scores(self, rows: DataFrame, text_col: str) -> DataFrame:
         """Add ``running_scores``, the raw score after each tree."""
-        inputs = (self._words(text_col, F.col("model_id")), F.col("model_id"))
-        return self._router.route(rows, routing.RUNNING_SCORES, {"running_scores": inputs})
+        asked = {"running_scores": self._question(text_col, F.col("model_id"))}
+        return self._router.route(rows, routing.RUNNING_SCORES, asked)
 
-    def _score(self, rows: DataFrame, inputs: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-        """Score each pair of words and model id, and name its columns with its prefix."""
-        outputs = {f"{prefix}raw": pair for prefix, pair in inputs.items()}
-        rows = self._router.route(rows, routing.RAW_SCORE, outputs)
+    def words(self, text_col: str) -> Column:
+        """The text's tokens under the rule that the row's model was trained with."""
+        return self._question(text_col, F.col("model_id")).words
+
+    def _score(self, rows: DataFrame, asked: Mapping[str, routing.Question]) -> DataFrame:
+        """Score each question, and start the names of its columns with its prefix."""
+        raw_scores = {f"{prefix}raw": question for prefix, question in asked.items()}
+        rows = self._router.route(rows, routing.RAW_SCORE, raw_scores)
         forest_sizes = {each.model_id: each.n_trees for each in self.models if each.kind == FOREST}
         added = {}
-        for prefix, (_, model_id) in inputs.items():
+        for prefix, question in asked.items():
             raw = F.col(f"{prefix}raw")
-            mean_vote = raw / look_up(model_id, forest_sizes, "int")
+            mean_vote = raw / look_up(question.model_id, forest_sizes, "int")
             probability = F.coalesce(mean_vote, boosted_probability(raw))
             added[f"{prefix}raw"] = raw
             added[f"{prefix}probability"] = probability
@@ -122,10 +119,10 @@ class Scorer:
         kept = [named(name) for name in rows.columns if name not in added]
         return rows.select(*kept, *[column.alias(name) for name, column in added.items()])
 
-    def _words(self, text_col: str, model_id: Column) -> Column:
-        """The text's tokens under the rule that the row's model was trained with."""
-        words = tokens(named(text_col))
-        for separator in sorted({model.separator for model in self.models} - {NON_WORD}):
+    def _question(self, text_col: str, model_id: Column) -> routing.Question:
+        text = named(text_col)
+        words, own_rules = tokens(text), {model.separator for model in self.models} - {NON_WORD}
+        for separator in sorted(own_rules):
             ids = [model.model_id for model in self.models if model.separator == separator]
-            words = F.when(model_id.isin(ids), tokens(named(text_col), separator)).otherwise(words)
-        return words
+            words = F.when(model_id.isin(ids), tokens(text, separator)).otherwise(words)
+        return routing.Question(model_id, words, None if own_rules else lower_case(text))

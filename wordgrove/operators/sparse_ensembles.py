@@ -21,10 +21,12 @@ from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.features import fit_features
 from wordgrove.operators.tree_growth import SplitRule, TreeGrower
 from wordgrove.settings import BoostingSettings, ForestSettings, VocabularySettings
-from wordgrove.sources.scratch import materialize
+from wordgrove.sources.scratch import RollingTable, materialize
 
 # So many trees of a forest share their passes over the examples.
 TREES_PER_PASS = 50
+# Boosting writes its margins out after so many tree levels, which bounds plan and lineage.
+LEVELS_PER_CHECKPOINT = 5
 
 _LEAST_SQUARES = SplitRule(lambda mean: -mean * mean, relative_tolerance=1e-9)
 
@@ -167,11 +169,18 @@ def _boost(training: TrainingSet, rule: SplitRule, settings: BoostingSettings) -
 
     signs = targets(F.lit(1.0), F.lit(-1.0))
     gradients = targets(4 / (1 + F.exp(2 * margin)), -4 / (1 + F.exp(-2 * margin)))
-    samples = training.examples.select("marks", "n_rows", "n_positive", F.lit(0.0).alias("margin"))
-    with TreeGrower(samples.sparkSession, rule, settings.max_depth) as grower:
+    spark, kept = training.examples.sparkSession, ["marks", "n_rows", "n_positive"]
+    examples = training.examples.select(*kept, F.lit(0.0).alias("margin"))
+    trees_per_checkpoint = math.ceil(LEVELS_PER_CHECKPOINT / max(settings.max_depth, 1))
+    with (
+        RollingTable(spark, "margins") as checkpoint,
+        TreeGrower(spark, rule, settings.max_depth) as grower,
+    ):
         for tree_no, weight in enumerate(settings.tree_weights):
-            samples = grower.grow(samples.withColumns(gradients if tree_no else signs))
-            samples = samples.withColumn("margin", margin + weight * F.col("value"))
+            if tree_no and tree_no % trees_per_checkpoint == 0:
+                examples = checkpoint.replace(examples)
+            in_leaves = grower.grow(examples.withColumns(gradients if tree_no else signs))
+            examples = in_leaves.select(*kept, (margin + weight * F.col("value")).alias("margin"))
     return grower.nodes()
 
 

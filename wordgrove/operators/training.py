@@ -109,7 +109,7 @@ class Classifier:
         return ModelCatalog(
             models=literal_table(spark, SCHEMAS["saved_models"], [model]),
             nodes=self.nodes.select(F.lit(model_id).cast("bigint").alias("model_id"), "*"),
-            terms=literal_table(spark, SCHEMAS["saved_terms"], terms),
+            terms=literal_table(spark, SCHEMAS["saved_terms"], terms).coalesce(1),
         )
 
 

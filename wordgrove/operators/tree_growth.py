@@ -23,9 +23,7 @@ from wordgrove.functions.literals import literal_array
 from wordgrove.sources.scratch import RollingTable, materialize
 
 # A level with up to so many slots is fetched and inlined in the plan; a wider one is joined.
-MAX_INLINE_SLOTS = 16_384
-# Samples are written out after so many levels, which bounds the plan and the lineage.
-LEVELS_PER_CHECKPOINT = 5
+MAX_INLINE_SLOTS = 4_096
 
 _SUMS = ("weight", "total", "squares")
 # What a sample needs to know about its node: the split's mark and the mean target of each side.
@@ -61,7 +59,6 @@ class TreeGrower:
         self._choose_splits = _split_chooser(rule)
         self._descend = _descender()
         self._checkpoint = RollingTable(spark, "growing")
-        self._levels_since_checkpoint = 0
         self._n_trees = 0
         self._fetched: list[pa.Table] = []
         self._written: list[DataFrame] = []
@@ -78,15 +75,16 @@ class TreeGrower:
         A sample has ``marks``, the ``slot`` of its tree's root, its ``weight`` in rows, and the
         ``total`` and ``squares`` of those rows' targets.
         """
-        samples = samples.withColumn("value", F.lit(0.0))
+        samples, was_joined = samples.withColumn("value", F.lit(0.0)), False
         for depth in range(max(self._max_depth, 1)):
-            if self._levels_since_checkpoint >= LEVELS_PER_CHECKPOINT:
-                samples, self._levels_since_checkpoint = self._checkpoint.replace(samples), 0
+            # Inlined levels are cheap to repeat in every pass, but a join is done only once.
+            if was_joined:
+                samples = self._checkpoint.replace(samples)
             level = self._choose_splits(samples, self._is_candidate(depth))
-            attach = self._inline if n_trees << depth <= MAX_INLINE_SLOTS else self._join
-            samples, has_splits = attach(samples, level, depth)
+            was_joined = n_trees << depth > MAX_INLINE_SLOTS
+            attach_turns = self._join if was_joined else self._inline
+            samples, has_splits = attach_turns(samples, level, depth)
             samples = self._descend(samples)
-            self._levels_since_checkpoint += 1
             if not has_splits:
                 break
         self._n_trees += n_trees

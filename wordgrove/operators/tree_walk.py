@@ -1,10 +1,12 @@
-"""Walk one Arrow batch of token lists down the trees of a broadcast ensemble.
+"""Walk one Arrow batch of texts down the trees of a broadcast ensemble.
 
 This module runs inside tasks. It is pickled by value, so executors need NumPy and Arrow but not
 this package.
 """
 
+import re
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _COUNTS_PER_CHUNK = 1 << 21
 _WALKS_PER_CHUNK = 1 << 15
 
+# The default token rule on UTF-8 bytes, among which those of non-ASCII letters all separate.
+_NON_WORD_TO_SPACE = re.sub(rb"\W", b" ", bytes(range(256)))
+
 
 def pack(nodes: pa.Table) -> dict:
     """One model's sorted nodes as flat arrays, with children as positions and terms as codes."""
@@ -25,7 +30,8 @@ def pack(nodes: pa.Table) -> dict:
     children = np.column_stack([nodes["left_child"].to_numpy(), nodes["right_child"].to_numpy()])
     terms = nodes["term"].combine_chunks().dictionary_encode()
     return {
-        "terms": terms.dictionary,
+        # Splitting can leave empty pieces, which are not tokens and so must match no term.
+        "terms": pc.if_else(pc.equal(terms.dictionary, ""), None, terms.dictionary),
         "term_code": terms.indices.fill_null(0).to_numpy().astype(np.intp),
         "threshold": nodes["threshold"].to_numpy(),
         "children": np.searchsorted(tree + node_no, (tree[:, None] + children).ravel()),
@@ -51,23 +57,41 @@ def leaves(model: dict, reached: np.ndarray) -> pa.Array:
     return _row_lists(model["node_no"][reached])
 
 
-def walk_batch(models: dict, read_out, result_type, words: pa.Array, model_ids: pa.Array):
-    """Apply ``read_out`` to each row's leaves in its own model; null without words or a model."""
+def walk_batch(
+    models: dict, read_out: Callable, result_type: pa.DataType, texts: pa.Array, model_ids: pa.Array
+) -> pa.Array:
+    """Apply ``read_out`` to each row's leaves in its own model; null without a text or a model.
+
+    ``texts`` holds token lists, or lower-cased strings that are split by the default rule. Equal
+    strings are walked only once.
+    """
     pieces = [pa.array([], result_type)]
-    place, n_done = np.full(len(words), -1), 0
+    place, n_done = np.full(len(texts), -1), 0
     for model_id in models.keys() & model_ids.unique().to_pylist():
         model = models[model_id]
-        rows = pc.indices_nonzero(pc.and_(pc.equal(model_ids, model_id), words.is_valid()))
-        place[rows.to_numpy()] = n_done + np.arange(len(rows))
-        n_done += len(rows)
+        rows = pc.indices_nonzero(pc.and_(pc.equal(model_ids, model_id), texts.is_valid()))
+        words, place_of_row = _distinct_words(texts.take(rows))
+        place[rows.to_numpy()] = n_done + place_of_row
+        n_done += len(words)
         size = 1 + min(
             _COUNTS_PER_CHUNK // (len(model["terms"]) + 1), _WALKS_PER_CHUNK // len(model["roots"])
         )
-        for start in range(0, len(rows), size):
-            pieces.append(read_out(model, _reach(model, words.take(rows[start : start + size]))))
+        for start in range(0, len(words), size):
+            pieces.append(read_out(model, _reach(model, words[start : start + size])))
     return pa.concat_arrays(pieces).take(pa.array(place, mask=place < 0))
 
 
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The token lists to walk, and which of them belongs to each row."""
+    if pa.types.is_list(texts.type):
+        return texts, np.arange(len(texts))
+    encoded = texts.dictionary_encode()
+    _, offsets, content = encoded.dictionary.buffers()
+    spaced = pa.py_buffer(content.to_pybytes().translate(_NON_WORD_TO_SPACE))
+    distinct = pa.Array.from_buffers(texts.type, len(encoded.dictionary), [None, offsets, spaced])
+    return pc.ascii_split_whitespace(distinct), encoded.indices.to_numpy()
+
+
 def _reach(model: dict, words: pa.Array) -> np.ndarray:
     """The position of the leaf that each row reaches in each tree, found level by level."""
     n_rows, n_trees, n_terms = len(words), len(model["roots"]), len(model["terms"])
