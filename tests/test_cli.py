@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from wordgrove.cli import main
+from wordgrove.operators.cleaning import clean
+from wordgrove.operators.sampling import split
 from wordgrove.sources.model_store import load_catalog
 from wordgrove.sources.releases import current_release, read_published
 
@@ -42,6 +44,13 @@ def test_evaluate_on_the_exported_sample(spark, workspace, tmp_path, kind):
     assert read_published(spark, str(tmp_path), "metrics").first().accuracy > 0.6
 
 
+def test_holding_out_trains_on_the_rows_outside_the_sample(spark, awkward, ratings, tmp_path):
+    table = f"{awkward}/book_ratings.parquet"
+    run(f"train {table} {tmp_path} --features {awkward} --kind gbt --max-iter 1 --hold-out")
+    root = load_catalog(spark, str(tmp_path)).nodes.where("node_no = 0").first()
+    assert root.raw_count == split(clean(ratings, keep_index=True), "row_id")[0].count()
+
+
 def test_ask(workspace, capsys):
     run(f"ask --models {workspace}/gbt --kind gbt", "A Garden", "Tax Manual")
     garden, tax = capsys.readouterr().out.splitlines()[3:5]
@@ -78,7 +87,8 @@ def test_other_column_names_and_a_catalog_table(spark, ratings, tmp_path):
         "stream-answers {tables}/title_requests.parquet {out} --models {tables}",
         "stream-hourly {tables}/title_requests.parquet {out} --models {tables}",
         "stream-metrics {tables}/test_rows.parquet {out} --models {tables}",
-        "stream-terms {tables}/book_ratings.parquet {out} --min-df 5",
+        "stream-terms {tables}/book_ratings.parquet {out} --min-df 5 --features {out}/refit",
+        "query threshold_sweep {tables} {out}",
         "stream-uploads {tables}/rating_files.parquet {out}",
         "serve {tables}/title_requests.parquet {out} --models {tables}"
         " --forms {tables}/train_requests.parquet --ratings {tables}/book_ratings.parquet",

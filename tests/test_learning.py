@@ -1,6 +1,5 @@
 """The training queries count the right rows, and their models learn something."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -9,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_rows, sorted_rows
 from wordgrove.queries import training
+from wordgrove.queries.index import queries_in
 
 
 @pytest.fixture(scope="module")
@@ -20,11 +20,8 @@ def folder(data_dir):
 def result_of(spark, folder):
     """Starts the training queries side by side, and gives each one's result by its name."""
     pool = ThreadPoolExecutor(3)
-    started = {
-        name: pool.submit(query, spark, folder)
-        for name, query in inspect.getmembers(training, inspect.isfunction)
-        if query.__module__ == training.__name__ and not name.startswith("_")
-    }
+    queries = queries_in(training)
+    started = {name: pool.submit(query, spark, folder) for name, query in queries.items()}
     yield lambda name: started[name].result()
     pool.shutdown(cancel_futures=True)
 

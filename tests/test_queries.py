@@ -1,16 +1,15 @@
 """Every query that has a statement in DuckDB's SQL gives the same result as that statement."""
 
 import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 from wordgrove.errors import EmptyVocabularyError
-from wordgrove.queries import metrics, metrics_sql
+from wordgrove.queries import metrics, metrics_sql, training
+from wordgrove.queries.index import MODULES, queries_in
 
-MODULES = ("preparation", "vocabulary", "metrics", "prediction", "evaluation", "trees", "streams")
 NEED_A_VOCABULARY = {
     "prepare_corpus",
     "vocabulary_without_stop_words",
@@ -21,11 +20,11 @@ NEED_A_VOCABULARY = {
 
 def stated_queries():
     for module in MODULES:
-        queries = importlib.import_module(f"wordgrove.queries.{module}")
-        statements = importlib.import_module(f"wordgrove.queries.{module}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                yield name, (query, getattr(statements, name.upper()))
+        if module is not training:
+            statements = importlib.import_module(f"{module.__name__}_sql")
+            for name, query in queries_in(module).items():
+                if hasattr(statements, name.upper()):
+                    yield name, (query, getattr(statements, name.upper()))
 
 
 STATED = dict(stated_queries())

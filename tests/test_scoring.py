@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import WORDS, at
 from tests.comparing import assert_matches_sql, assert_rows
+from wordgrove.cli import main
 from wordgrove.errors import InvalidSettingError, MissingModelError
 from wordgrove.functions.text import lower_case
 from wordgrove.operators import routing, trees
@@ -54,8 +55,7 @@ def mllib_model(request, lower_case_rows, tmp_path_factory):
 
 def test_an_imported_model_scores_as_in_mllib(spark, mllib_model, lower_case_rows, tmp_path):
     kind, model, path = mllib_model
-    classifier = model_store.load_mllib_classifier(spark, str(path / "whole"))
-    model_store.save_catalog(classifier.as_catalog(), str(tmp_path))
+    assert main(["import-mllib", str(path / "whole"), str(tmp_path)]) == 0
     saved = model_store.load_catalog(spark, str(tmp_path))
     scored = prediction.classify_table(lower_case_rows, "book_title", saved, [kind])
     expected = model.transform(lower_case_rows).select(
@@ -107,7 +107,7 @@ def test_a_batch_of_null_texts_gets_null_answers(catalog):
 
 
 def test_deep_trees_by_joins(spark, awkward, monkeypatch):
-    monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 12)
     result = queries.predict_with_model_in_force(spark, awkward)
     assert_matches_sql(result, awkward, prediction_sql.PREDICT_WITH_MODEL_IN_FORCE)
 

@@ -29,6 +29,7 @@ from wordgrove.operators.training import ENGINES
 from wordgrove.operators.uploads import split_records
 from wordgrove.plans import answer_table, corpus, evaluation, prediction, publishing, training
 from wordgrove.plans.experiments import Experiment
+from wordgrove.queries.index import MODULES, queries_in
 from wordgrove.settings import (
     FOREST,
     KINDS,
@@ -270,6 +271,17 @@ def import_mllib(spark: SparkSession, options: Namespace) -> None:
     model_store.save_catalog(classifier.as_catalog(), options.output)
 
 
+@command(
+    option("name", "one of %(choices)s", choices=queries_in(*MODULES), metavar="name"),
+    option("tables", "the folder of the service's tables"),
+    OUTPUT,
+)
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run one of the standing queries and save its result."""
+    result = queries_in(*MODULES)[options.name](spark, options.tables)
+    publish_tables(options.output, {"result": result})["result"].show()
+
+
 COMMANDS = (
     prepare,
     train,
@@ -286,4 +298,5 @@ COMMANDS = (
     inspect,
     publish_dumps,
     import_mllib,
+    query,
 )

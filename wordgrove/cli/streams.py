@@ -15,6 +15,9 @@ from wordgrove.cli.options import (
     read_models,
     vocabulary_settings,
 )
+from wordgrove.operators.cleaning import RATINGS
+from wordgrove.operators.features import FeatureModel
+from wordgrove.sources.model_store import save_features
 from wordgrove.sources.tables import SCHEMAS, stream_files
 from wordgrove.streaming import answers, hourly, ingest, running_metrics, service, term_counts
 
@@ -56,14 +59,18 @@ def stream_metrics(spark: SparkSession, options: Namespace) -> None:
     running_metrics.read_metrics(spark, options.output).show()
 
 
-@command(_STREAM, VOCABULARY)
+@command(_STREAM, VOCABULARY, option("--features", "where to save the refitted feature model"))
 def stream_terms(spark: SparkSession, options: Namespace) -> None:
     """Keep term counts as ratings arrive."""
     ratings, settings = _stream(spark, options, "book_ratings"), vocabulary_settings(options)
     term_counts.start_counting_terms(
         ratings, options.output, separator=settings.separator, every=options.every
     ).awaitTermination()
-    term_counts.read_vocabulary(spark, options.output, settings).show()
+    vocabulary = term_counts.read_vocabulary(spark, options.output, settings)
+    vocabulary.show()
+    if options.features:
+        features = FeatureModel.from_tables(vocabulary, separator=settings.separator)
+        save_features(spark, features, options.features, RATINGS.text)
 
 
 @command(_STREAM)

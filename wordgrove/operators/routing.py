@@ -17,7 +17,7 @@ from wordgrove.functions.text import occurrences
 from wordgrove.operators import tree_walk
 from wordgrove.operators.catalog import NODE_KEY
 from wordgrove.sources.scratch import materialize
-from wordgrove.sources.small_tables import fetch_if_small, fetch_small
+from wordgrove.sources.small_tables import broadcast_if_small, fetch_if_small, fetch_small
 
 # A packed node takes about 50 bytes in every Python worker.
 MAX_BROADCAST_NODES = 2_000_000
@@ -134,7 +134,7 @@ class JoinRouter:
         child = F.when(goes_right, F.col("right_child")).otherwise(F.col("left_child"))
         arrived = []
         while not arrived or not walking.isEmpty():
-            step = walking.join(self._nodes, NODE_KEY).withColumn("child", child)
+            step = walking.join(self._visited_by(walking), NODE_KEY).withColumn("child", child)
             step = materialize(step.select("words", *NODE_KEY, "vote", "child"), "walk")
             arrived.append(step.where(F.col("child") < 0))
             walking = step.where(F.col("child") >= 0).select(
@@ -147,6 +147,11 @@ class JoinRouter:
             .agg(leaves.alias("leaves"))
         )
 
+    def _visited_by(self, walking: DataFrame) -> DataFrame:
+        """The nodes of one step. Few nodes hold most texts, so they are broadcast if possible."""
+        visited = self._nodes.join(walking.select(NODE_KEY).distinct(), NODE_KEY, "left_semi")
+        return broadcast_if_small(materialize(visited, "visited"), MAX_BROADCAST_NODES)
+
 
 def choose_router(nodes: DataFrame, tree_counts: TreeCounts) -> BroadcastRouter | JoinRouter:
     """The router for some models, given their described nodes and their numbers of trees."""
