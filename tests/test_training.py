@@ -192,7 +192,7 @@ def test_a_forest_learns_from_a_single_row(spark, engine, label):
 
 def test_wide_or_long_training_sets_leave_mllib(training_set, monkeypatch):
     settings = ForestSettings(2, 1)
-    monkeypatch.setattr(training, "MAX_MLLIB_CELLS", 1000)
+    monkeypatch.setitem(training.MAX_MLLIB_CELLS, settings.kind, 1000)
     assert_rows(
         fit_classifier(training_set, settings).nodes,
         fit_classifier(training_set, settings, "sparse").nodes,

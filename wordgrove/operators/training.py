@@ -35,10 +35,13 @@ from wordgrove.sources.tables import SCHEMAS
 Engine = Literal["auto", "mllib", "sparse"]
 ENGINES = ("auto", "mllib", "sparse")
 
-MAX_MLLIB_CELLS = 100_000_000
+# Boosting takes many short passes, each of which MLlib starts faster, so it stays there longer.
+MAX_MLLIB_CELLS = {FOREST: 100_000_000, BOOSTED: 500_000_000}
 # What MLlib spends on a row besides its bins, counted in cells.
 _ROW_OVERHEAD = 50
-_CELLS_PER_PARTITION = 4_000_000
+# Partitions are small until there are a few of them, and then grow up to the larger size.
+_FEW_PARTITIONS = 8
+_SMALL_PARTITION_CELLS, _LARGE_PARTITION_CELLS = 4_000_000, 32_000_000
 _COPIES_PER_CHUNK = 10_000
 # A bootstrap of n rows is empty with chance exp(-n), which from here on is negligible.
 _ROWS_FOR_SURE_DRAW = 60
@@ -120,7 +123,8 @@ def fit_classifier(
     if engine not in ENGINES:
         raise InvalidSettingError(f"engine must be one of {ENGINES}, got {engine!r}")
     if engine == "auto":
-        engine = "mllib" if _mllib_cells(training, settings) <= MAX_MLLIB_CELLS else "sparse"
+        fits_mllib = _mllib_cells(training, settings) <= MAX_MLLIB_CELLS[settings.kind]
+        engine = "mllib" if fits_mllib else "sparse"
     if engine == "mllib":
         nodes = _fit_with_mllib(training, settings).nodes
     elif settings.kind == FOREST:
@@ -149,8 +153,13 @@ def _mllib_cells(training: TrainingSet, settings: ModelSettings) -> int:
     return n_inputs * (len(training.features.terms) + _ROW_OVERHEAD)
 
 
+def _partition_count(n_cells: int) -> int:
+    few = min(math.ceil(n_cells / _SMALL_PARTITION_CELLS), _FEW_PARTITIONS)
+    return max(2, few, math.ceil(n_cells / _LARGE_PARTITION_CELLS))
+
+
 def _fit_with_mllib(training: TrainingSet, settings: ModelSettings) -> Classifier:
-    n_partitions = max(2, math.ceil(_mllib_cells(training, settings) / _CELLS_PER_PARTITION))
+    n_partitions = _partition_count(_mllib_cells(training, settings))
     rows_per_class = F.array(F.col("n_rows") - F.col("n_positive"), "n_positive")
     rows = training.examples.select("features", F.posexplode(rows_per_class).alias("label", "n"))
     rows = rows.where("n > 0").withMetadata("label", _TWO_CLASSES)
