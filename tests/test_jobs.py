@@ -1,6 +1,7 @@
 """What the batch jobs leave behind besides their result."""
 
 import json
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from wordgrove.functions.scores import ClassNames
 from wordgrove.operators import metrics, sampling
 from wordgrove.operators.dumps import dump_nodes
 from wordgrove.operators.features import FeatureModel
+from wordgrove.operators.uploads import split_records
 from wordgrove.plans import evaluation, publishing, training
 from wordgrove.plans.experiments import Experiment
+from wordgrove.queries.evaluation import approx_score_quantiles
+from wordgrove.queries.inputs import current_models, usable_test_rows
 from wordgrove.settings import BoostingSettings, ForestSettings
 from wordgrove.sources.model_store import load_catalog
 from wordgrove.sources.releases import current_release, read_published
@@ -28,7 +32,7 @@ def test_training_replaces_the_model_only_when_it_finishes(spark, ratings, tmp_p
 
     training.train_classifier(ratings, FEATURES, ForestSettings(2, 1), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(training, "printed_trees", lambda catalog: 1 / 0)
+        patch.setattr(training, "printed_trees", lambda *tables: 1 / 0)
         training.train_classifier(ratings, FEATURES, ForestSettings(3, 1), str(tmp_path))
     assert saved() == [("rf", 2)]
     training.train_classifier(ratings, FEATURES, BoostingSettings(4, 1), str(tmp_path))
@@ -147,3 +151,29 @@ def test_publishing_sets_damaged_dumps_aside_and_replaces_earlier_output(spark,
     assert json.loads(sorted_rows(documents)[-1][-1]) == [
         {"name": "feature_1 <= 0.5", "type": "root", "children": leaves}
     ]
+
+
+def test_score_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    scored = current_models(spark, folder).score_each(usable_test_rows(spark, folder), "book_title")
+    groups = scored.groupBy("model_kind", "should_read").agg(F.collect_list("probability"))
+    exact = {(kind, label): sorted(scores) for kind, label, scores in groups.collect()}
+    reported = approx_score_quantiles(spark, folder).collect()
+    assert len(reported) == 5 * len(exact) == 20
+    for kind, label, percentile, n, probability in reported:
+        scores = exact[kind, label]
+        below, at_most = bisect_left(scores, probability), bisect_right(scores, probability)
+        assert n == len(scores) and below < at_most
+        assert below <= (percentile + 1) * n / 100 and at_most >= (percentile - 1) * n / 100
+
+
+def test_unusable_records_of_uploads_are_set_aside(spark, catalog, tmp_path):
+    texts = [(1, "Book-Title,Should-Read\nOwl,1\nOwl\n,1\nOwl,2"), (2, "a,b\n1,2"), (3, "")]
+    records = split_records(literal_table(spark, "file_id bigint, csv_text string", texts))
+    tables = evaluation.evaluate_uploads(records, catalog, str(tmp_path))
+    rejected = [(1, "Owl", "malformed"), (1, ",1", "incomplete"), (1, "Owl,2", "bad_label")]
+    assert_rows(tables["rejected"], [*rejected, (2, "1,2", "missing_column")])
+    assert_rows(
+        tables["metrics"].select("file_id", "status", "n"),
+        [(1, "ok", 1), (2, "missing_column", 0), (3, "missing_column", 0)] * 2,
+    )

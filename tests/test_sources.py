@@ -3,7 +3,9 @@
 import csv
 import io
 import os
+import tempfile
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -15,10 +17,9 @@ from tests.comparing import assert_rows
 from wordgrove.errors import InvalidSettingError, TooLargeError
 from wordgrove.operators.uploads import split_records
 from wordgrove.plans.corpus import export_csv
-from wordgrove.sources import merged_tables, releases, scratch, upload_folders
+from wordgrove.sources import merged_tables, releases, scratch, tables, upload_folders
 from wordgrove.sources.csv_files import read_csv
 from wordgrove.sources.small_tables import fetch_if_small, fetch_small, literal_table
-from wordgrove.sources.tables import describe_schema
 
 CSV_TEXT = st.text(alphabet='ab ,"\\\t\n\r#é日\0', max_size=8)
 
@@ -78,7 +79,7 @@ def test_csv_types_are_text_declared_or_inferred(spark, tmp_path):
     as_text = read_csv(spark, str(tmp_path))
     assert_rows(as_text, [("0", 'Say "hi",\nBo', "1.0"), ("1", "0042", "0")])
     assert_rows(
-        describe_schema(read_csv(spark, str(tmp_path), infer_types=True)).drop("nullable"),
+        tables.describe_schema(read_csv(spark, str(tmp_path), infer_types=True)).drop("nullable"),
         [(0, "_c0", "int"), (1, "Book-Title", "string"), (2, "Should-Read", "double")],
     )
     declared = read_csv(spark, str(tmp_path), "id bigint, title string, label double")
@@ -131,6 +132,27 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
+def test_only_a_local_session_falls_back_to_the_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    with patch("atexit.register"):
+        path = scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "test")
+    assert path.startswith(f"file:{tempfile.gettempdir()}/") and path.startswith(*chosen)
+
+
+def test_only_a_single_modest_file_is_spread_over_the_cores(spark, awkward, monkeypatch):
+    def n_tasks():
+        return tables.read_spread(spark, awkward, "book_ratings").rdd.getNumPartitions()
+
+    assert n_tasks() == 1
+    monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 1)
+    assert n_tasks() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "MAX_SPREAD_BYTES", 2)
+    assert n_tasks() == 1
+
+
 def test_fetching_checks_the_size(spark):
     assert fetch_if_small(spark.range(3), 3).num_rows == 3
     assert fetch_if_small(spark.range(4), 3) is None

@@ -94,7 +94,8 @@ def test_a_stump_splits_even_without_gain_but_needs_two_sides(spark):
 def test_each_boosted_leaf_is_the_mean_target_of_its_rows(training_set, rows, engine):
     classifier = fit_classifier(training_set, BoostingSettings(4, 3, 0.3), engine)
     margins = [0.0] * len(rows)
-    for tree in printed_trees(classifier.as_catalog()).orderBy("tree_no").collect():
+    saved = classifier.as_catalog()
+    for tree in printed_trees(saved.models, saved.nodes).orderBy("tree_no").collect():
         parsed = brute_force.parse_rules(tree.rules)
         assert tree.depth == brute_force.depth_of(parsed) == 3
         assert tree.tree_weight == (0.3 if tree.tree_no else 1.0)

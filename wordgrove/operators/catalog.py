@@ -90,11 +90,6 @@ class ModelCatalog:
         separator = rule.separator if rule and rule.separator else NON_WORD
         return FeatureModel.from_tables(newest_vocabulary(self.terms), separator=separator)
 
-    def trees(self) -> DataFrame:
-        """One row per tree, with its ``model_kind``, ``vocab_id`` and ``tree_weight``."""
-        weights = F.posexplode("tree_weights").alias("tree_no", "tree_weight")
-        return self.models.select("model_id", "model_kind", "vocab_id", weights)
-
     def described_nodes(self) -> DataFrame:
         """:func:`plain_nodes` with the columns of their tree, their ``term`` and their ``vote``.
 
@@ -107,12 +102,18 @@ class ModelCatalog:
         vote = F.when(F.col("model_kind") == FOREST, share)
         return (
             plain_nodes(self.nodes)
-            .join(self.trees(), TREE_KEY)
+            .join(trees_of(self.models), TREE_KEY)
             .join(terms, ["vocab_id", "feature_index"], "left")
             .withColumn("vote", vote.otherwise(F.col("tree_weight") * F.col("prediction")))
         )
 
 
+def trees_of(models: DataFrame) -> DataFrame:
+    """One row per tree of the stored models, with ``model_kind``, ``vocab_id`` and weight."""
+    weights = F.posexplode("tree_weights").alias("tree_no", "tree_weight")
+    return models.select("model_id", "model_kind", "vocab_id", weights)
+
+
 def plain_nodes(nodes: DataFrame) -> DataFrame:
     """Stored nodes with ``is_leaf`` and ``threshold``, and nulls for what a leaf does not have."""
     is_split = F.col("left_child") >= 0

@@ -16,7 +16,7 @@ from wordgrove.functions.literals import look_up
 from wordgrove.functions.text import occurrences
 from wordgrove.operators import tree_walk
 from wordgrove.operators.catalog import NODE_KEY
-from wordgrove.sources.scratch import materialize
+from wordgrove.sources.scratch import RollingTable, materialize
 from wordgrove.sources.small_tables import broadcast_if_small, fetch_if_small, fetch_small
 
 # A packed node takes about 50 bytes in every Python worker.
@@ -126,20 +126,23 @@ class JoinRouter:
         return rows
 
     def _reach(self, asked: DataFrame) -> DataFrame:
-        n_trees = look_up(F.col("model_id"), self._tree_counts, "int")
-        walking = asked.withColumns(
-            {"tree_no": F.explode(F.sequence(F.lit(0), n_trees - 1)), "node_no": F.lit(0)}
-        )
+        """The ``leaves`` for each pair of ``words`` and ``model_id``, in tree order."""
+        spark = asked.sparkSession
         goes_right = occurrences(F.col("words"), F.col("term")) > F.col("threshold")
         child = F.when(goes_right, F.col("right_child")).otherwise(F.col("left_child"))
-        arrived = []
-        while not arrived or not walking.isEmpty():
-            step = walking.join(self._visited_by(walking), NODE_KEY).withColumn("child", child)
-            step = materialize(step.select("words", *NODE_KEY, "vote", "child"), "walk")
-            arrived.append(step.where(F.col("child") < 0))
-            walking = step.where(F.col("child") >= 0).select(
-                "words", "model_id", "tree_no", F.col("child").alias("node_no")
-            )
+        walking, arrived = self._at_roots(asked), []
+        with RollingTable(spark, "walk") as steps, RollingTable(spark, "visited") as visits:
+            while not arrived or not walking.isEmpty():
+                # A few nodes hold most texts, so those in use are broadcast where they fit.
+                places = walking.select(NODE_KEY).distinct()
+                in_use = self._nodes.join(places, NODE_KEY, "left_semi")
+                nodes = broadcast_if_small(visits.replace(in_use), MAX_BROADCAST_NODES)
+                moved = walking.join(nodes, NODE_KEY).withColumn("child", child)
+                step = steps.replace(moved.select("words", *NODE_KEY, "vote", "child"))
+                arrived.append(materialize(step.where("child < 0"), "leaves"))
+                walking = step.where("child >= 0").select(
+                    "words", "model_id", "tree_no", F.col("child").alias("node_no")
+                )
         leaves = F.sort_array(F.collect_list(F.struct("tree_no", "node_no", "vote")))
         return (
             reduce(DataFrame.unionByName, arrived)
@@ -147,10 +150,11 @@ class JoinRouter:
             .agg(leaves.alias("leaves"))
         )
 
-    def _visited_by(self, walking: DataFrame) -> DataFrame:
-        """The nodes of one step. Few nodes hold most texts, so they are broadcast if possible."""
-        visited = self._nodes.join(walking.select(NODE_KEY).distinct(), NODE_KEY, "left_semi")
-        return broadcast_if_small(materialize(visited, "visited"), MAX_BROADCAST_NODES)
+    def _at_roots(self, asked: DataFrame) -> DataFrame:
+        """One row per tree. That multiplies the rows, so they are dealt out anew."""
+        n_trees = look_up(F.col("model_id"), self._tree_counts, "int")
+        trees = {"tree_no": F.explode(F.sequence(F.lit(0), n_trees - 1)), "node_no": F.lit(0)}
+        return asked.withColumns(trees).repartition("words", "tree_no")
 
 
 def choose_router(nodes: DataFrame, tree_counts: TreeCounts) -> BroadcastRouter | JoinRouter:

@@ -34,7 +34,7 @@ _LEAST_SQUARES = SplitRule(lambda mean: -mean * mean, relative_tolerance=1e-9)
 def grow_forest(training: TrainingSet, settings: ForestSettings) -> DataFrame:
     """The forest's nodes, in the layout of ``saved_nodes`` but without a model id."""
     n_features = len(training.features.terms)
-    subset_size = math.ceil(math.sqrt(n_features))
+    subset_size = math.ceil(math.sqrt(n_features)) if settings.num_trees > 1 else n_features
 
     def may_use(mark: Column, *node: Column) -> Column:
         feature = mark_feature(mark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordgrove.functions.numbers import fixed_decimals
 from wordgrove.functions.tree_text import rule_lines, tree_document
-from wordgrove.operators.catalog import NODE_KEY, TREE_KEY, ModelCatalog, plain_nodes
+from wordgrove.operators.catalog import NODE_KEY, TREE_KEY, ModelCatalog, plain_nodes, trees_of
 from wordgrove.settings import FOREST
 
 PRINTED_DECIMALS = 6
@@ -116,7 +116,7 @@ def tree_documents(nodes: DataFrame) -> DataFrame:
     return trees.select(*TREE_KEY, tree_document(F.col("nodes")).alias("document"))
 
 
-def printed_trees(catalog: ModelCatalog, decimals: int | None = None) -> DataFrame:
+def printed_trees(models: DataFrame, nodes: DataFrame, decimals: int | None = None) -> DataFrame:
     """Each tree's If/Else ``rules``, and ``tree_text``: the same under a line naming the tree.
 
     Without ``decimals`` numbers are printed in full, so that parsing the text gives them back.
@@ -124,8 +124,8 @@ def printed_trees(catalog: ModelCatalog, decimals: int | None = None) -> DataFra
     weight = _printed(F.col("tree_weight"), decimals)
     heading = F.format_string("  Tree %d (weight %s):\n", "tree_no", weight)
     return (
-        _gather_trees(catalog.nodes, decimals)
-        .join(catalog.trees(), TREE_KEY)
+        _gather_trees(nodes, decimals)
+        .join(trees_of(models), TREE_KEY)
         .withColumn("rules", rule_lines(F.col("nodes")))
         .select(
             *TREE_KEY,

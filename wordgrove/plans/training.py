@@ -115,7 +115,7 @@ def _measure_fit(saved: ModelCatalog, tally: DataFrame) -> Row:
 
 def _write_rules(classifier: Classifier, saved: ModelCatalog, path: str) -> DataFrame:
     """Print the trees into text files that, in name order, are one whole dump of the model."""
-    trees = materialize(printed_trees(saved), "rules")
+    trees = materialize(printed_trees(saved.models, saved.nodes), "rules")
     heading = (
         f"{classifier.kind}: numTrees={len(classifier.tree_weights)}, numClasses=2, "
         f"numFeatures={len(classifier.features.terms)}"

@@ -31,7 +31,9 @@ def tree_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def print_model_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved tree as indented If/Else text, with numbers to six decimals."""
-    printed = trees.printed_trees(load_catalog(spark, sf_dir), trees.PRINTED_DECIMALS)
+    models = read_table(spark, sf_dir, "saved_models")
+    nodes = read_table(spark, sf_dir, "saved_nodes")
+    printed = trees.printed_trees(models, nodes, trees.PRINTED_DECIMALS)
     return printed.select("model_id", "tree_no", "tree_text")
 
 

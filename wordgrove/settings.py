@@ -41,7 +41,10 @@ class VocabularySettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest: a bootstrap sample per tree and a square-root feature subset per node."""
+    """A random forest: a bootstrap sample per tree and a square-root feature subset per node.
+
+    As in MLlib, a forest of one tree considers all features.
+    """
 
     kind: ClassVar[str] = FOREST
 
