@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_rows
 from wordgrove.operators import routing, uploads
 from wordgrove.operators.scoring import Scorer
 from wordgrove.queries import evaluation, metrics, prediction, preparation, vocabulary
@@ -67,13 +68,15 @@ def test_one_huge_upload_is_parsed_by_many_tasks(spark, monkeypatch, set_conf):
     assert len({task for _, task in records}) == 8
 
 
-def test_the_join_route_splits_a_popular_title(spark, catalog, monkeypatch, set_conf):
+@pytest.mark.parametrize("popular", ["Night Garden", None])
+def test_the_join_route_spreads_a_popular_title(spark, catalog, monkeypatch, set_conf, popular):
+    title = F.when(F.col("id") % 10 > 0, popular).otherwise(F.col("id").cast("string"))
+    rows = spark.range(20_000, numPartitions=8).withColumn("title", title)
+    expected = Scorer(catalog.history[:1], catalog.described_nodes()).score_each(rows, "title")
+
     monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
-    title = F.when(F.col("id") % 10 > 0, "Night Garden").otherwise(F.col("id").cast("string"))
-    rows = spark.range(20_000, numPartitions=8).withColumn("title", title)
+    set_conf("spark.sql.adaptive.enabled", "false")
     scored = Scorer(catalog.history[:1], catalog.described_nodes()).score_each(rows, "title")
-    assert len(scored.collect()) == 20_000
-    assert "skew=true" in plan_of(scored)
+    assert_rows(scored, expected)
+    assert max(scored.rdd.glom().map(len).collect()) <= 20_000 / 8

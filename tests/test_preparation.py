@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, sorted_rows
 from wordgrove.errors import EmptyVocabularyError, InvalidSettingError
-from wordgrove.operators import sampling, sketches, words
+from wordgrove.operators import joins, sampling, sketches, words
 from wordgrove.operators.cleaning import Layout, clean, with_outcome
 from wordgrove.operators.features import fit_features
 from wordgrove.operators.uploads import split_records
@@ -97,6 +97,7 @@ def test_ties_at_the_size_limit_go_by_term(spark, n_partitions):
 @pytest.mark.parametrize("name", ["remove_stop_words", "vocabulary_coverage"])
 def test_word_lists_too_long_to_inline_are_joined(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(words, "MAX_INLINE_WORDS", 1)
+    monkeypatch.setattr(joins, "POPULAR_KEYS", 3)
     result = getattr(vocabulary, name)(spark, awkward)
     assert_matches_sql(result, awkward, getattr(vocabulary_sql, name.upper()))
 

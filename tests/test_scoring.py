@@ -16,7 +16,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from wordgrove.cli import main
 from wordgrove.errors import InvalidSettingError, MissingModelError
 from wordgrove.functions.text import lower_case
-from wordgrove.operators import routing, trees
+from wordgrove.operators import joins, routing, trees
 from wordgrove.operators.catalog import ModelInfo, model_in_force
 from wordgrove.operators.cleaning import clean
 from wordgrove.operators.dumps import dump_nodes
@@ -26,6 +26,7 @@ from wordgrove.plans import answer_table, prediction
 from wordgrove.queries import prediction as queries
 from wordgrove.queries import prediction_sql
 from wordgrove.sources import merged_tables, model_store
+from wordgrove.sources.mllib_models import load_mllib_classifier, to_mllib
 from wordgrove.sources.small_tables import literal_table
 from wordgrove.sources.tables import read_table
 
@@ -64,12 +65,28 @@ def test_an_imported_model_scores_as_in_mllib(spark, mllib_model, lower_case_row
     assert_rows(scored.select("row_id", "probability", "prediction"), expected)
 
 
+@pytest.mark.parametrize("kind", ["rf", "gbt"])
+def test_an_exported_model_scores_the_same_in_mllib(spark, data_dir, tmp_path, kind):
+    folder, path = str(data_dir / "sf0.001"), str(tmp_path / "model")
+    assert main(["export-mllib", path, "--models", folder, "--kind", kind]) == 0
+    ratings = read_table(spark, folder, "book_ratings").dropna()
+    rows = ratings.select("row_id", lower_case(F.col("book_title")).alias("book_title"))
+    saved = model_store.load_catalog(spark, folder)
+    expected = prediction.classify_table(rows, "book_title", saved, [kind])
+    exported = PipelineModel.load(path)
+    scored = exported.transform(rows).select("row_id", vector_to_array("probability")[1])
+    assert_rows(scored, expected.select("row_id", "probability"))
+    assert exported.stages[-1].getNumTrees == saved.current(kind).n_trees
+
+
+def test_an_exported_forest_knows_its_size(catalog):
+    assert "numTrees=4," in to_mllib(catalog, "rf", "book_title").stages[-1].toDebugString
+
+
 def test_importance_and_printed_rules_agree_with_mllib(spark, mllib_model):
     _, model, path = mllib_model
     features, ensemble = model_store.load_features(spark, str(path / "features")), model.stages[-1]
-    saved = model_store.load_mllib_classifier(
-        spark, str(path / "classifier"), features
-    ).as_catalog()
+    saved = load_mllib_classifier(spark, str(path / "classifier"), features).as_catalog()
     importances = zip(features.terms, ensemble.featureImportances.toArray().tolist())
     assert_rows(
         trees.term_importance(saved).select("term", "importance"), [p for p in importances if p[1]]
@@ -88,9 +105,9 @@ def test_importance_and_printed_rules_agree_with_mllib(spark, mllib_model):
 def test_a_bare_mllib_model_needs_its_own_features(spark, mllib_model):
     path = str(mllib_model[2] / "classifier")
     with pytest.raises(MissingModelError, match="feature model"):
-        model_store.load_mllib_classifier(spark, path)
+        load_mllib_classifier(spark, path)
     with pytest.raises(InvalidSettingError, match="features"):
-        model_store.load_mllib_classifier(spark, path, FeatureModel(("owl",)))
+        load_mllib_classifier(spark, path, FeatureModel(("owl",)))
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -120,6 +137,7 @@ def test_joins_and_broadcast_agree(catalog, ratings, monkeypatch, set_conf, meth
     )
     expected = method(Scorer(shallow, catalog.described_nodes()), rows, "book_title")
     monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(joins, "POPULAR_KEYS", 3)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     by_joins = Scorer(shallow, catalog.described_nodes())
     assert not by_joins.works_on_streams
@@ -144,7 +162,7 @@ def test_incomplete_models_fail_clearly(
 
 
 @pytest.mark.parametrize(
-    "load", [model_store.load_catalog, model_store.load_features, model_store.load_mllib_classifier]
+    "load", [model_store.load_catalog, model_store.load_features, load_mllib_classifier]
 )
 def test_an_empty_location_fails_clearly(spark, tmp_path, load):
     with pytest.raises(MissingModelError, match=tmp_path.name):

@@ -17,7 +17,7 @@ from tests.comparing import assert_rows
 from wordgrove.errors import InvalidSettingError, TooLargeError
 from wordgrove.operators.uploads import split_records
 from wordgrove.plans.corpus import export_csv
-from wordgrove.sources import merged_tables, releases, scratch, tables, upload_folders
+from wordgrove.sources import csv_files, merged_tables, releases, scratch, tables, upload_folders
 from wordgrove.sources.csv_files import read_csv
 from wordgrove.sources.small_tables import fetch_if_small, fetch_small, literal_table
 
@@ -72,7 +72,9 @@ def test_a_folder_gives_the_records_of_its_files(
     assert_rows(records.withColumn("file_id", file_no), expected)
 
 
-def test_csv_types_are_text_declared_or_inferred(spark, tmp_path):
+@pytest.mark.parametrize("max_unsplit_bytes", [0, csv_files.MAX_UNSPLIT_BYTES])
+def test_csv_types_are_text_declared_or_inferred(spark, tmp_path, monkeypatch, max_unsplit_bytes):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", max_unsplit_bytes)
     (tmp_path / "a.csv").write_bytes(
         b',Book-Title,Should-Read\r\n0,"Say ""hi"",\nBo",1.0\r\n1,0042,0\r\n'
     )
@@ -86,6 +88,13 @@ def test_csv_types_are_text_declared_or_inferred(spark, tmp_path):
     assert_rows(declared.drop("title"), [(0, 1.0), (1, 0.0)])
 
 
+def test_a_csv_file_read_in_blocks_gives_the_same_rows(ratings, tmp_path, monkeypatch, set_conf):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(upload_folders, "MAX_WHOLE_FILE_BYTES", 0)
+    set_conf("spark.sql.files.maxPartitionBytes", "20000")
+    assert_rows(export_csv(ratings, str(tmp_path), "row_id"), ratings.replace("", None))
+
+
 def test_a_release_replaces_the_one_before_only_when_it_is_complete(spark, tmp_path):
     location = str(tmp_path)
     releases.publish_tables(location, {"numbers": spark.range(1)})

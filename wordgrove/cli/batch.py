@@ -39,7 +39,7 @@ from wordgrove.settings import (
     ForestSettings,
     ModelSettings,
 )
-from wordgrove.sources import model_store
+from wordgrove.sources import mllib_models, model_store
 from wordgrove.sources.releases import publish_tables
 from wordgrove.sources.upload_folders import read_upload_records
 
@@ -50,6 +50,7 @@ _TEST_FRACTION = option(
 _KIND = option("--kind", "random forest or boosted trees", choices=KINDS, required=True)
 _FEATURES = option("--features", "the saved feature model or vocabulary", required=True)
 _ENGINE = option("--engine", "what grows the trees", choices=ENGINES, default="auto")
+_TEXT_COL = option("--text-col", "the text column", default="book_title")
 _UPLOADS = [
     *option("input", "a folder of CSV files"),
     *option("--table", "the input is a Parquet table of uploads instead", action="store_true"),
@@ -207,15 +208,7 @@ def export_csv(spark: SparkSession, options: Namespace) -> None:
     corpus.export_csv(read_input(spark, options), options.output, options.index_col).show()
 
 
-@command(
-    option("input", "the rows to classify"),
-    OUTPUT,
-    FORMAT,
-    MODELS,
-    _KIND,
-    CLASS_NAMES,
-    option("--text-col", "the text column", default="book_title"),
-)
+@command(option("input", "the texts"), OUTPUT, FORMAT, MODELS, _KIND, CLASS_NAMES, _TEXT_COL)
 def predict(spark: SparkSession, options: Namespace) -> None:
     """Answer every row of a table with a saved model."""
     rows, catalog = read_input(spark, options), read_models(spark, options)
@@ -267,10 +260,17 @@ def publish_dumps(spark: SparkSession, options: Namespace) -> None:
 def import_mllib(spark: SparkSession, options: Namespace) -> None:
     """Save an MLlib forest or boosted ensemble as a model of this library."""
     features = model_store.load_features(spark, options.features) if options.features else None
-    classifier = model_store.load_mllib_classifier(spark, options.input, features)
+    classifier = mllib_models.load_mllib_classifier(spark, options.input, features)
     model_store.save_catalog(classifier.as_catalog(), options.output)
 
 
+@command(option("output", "a path that does not exist yet"), MODELS, _KIND, _TEXT_COL)
+def export_mllib(spark: SparkSession, options: Namespace) -> None:
+    """Save a kind's current model as a PipelineModel that plain MLlib can load."""
+    catalog = read_models(spark, options)
+    mllib_models.to_mllib(catalog, options.kind, options.text_col).save(options.output)
+
+
 @command(
     option("name", "one of %(choices)s", choices=queries_in(*MODULES), metavar="name"),
     option("tables", "the folder of the service's tables"),
@@ -298,5 +298,6 @@ COMMANDS = (
     inspect,
     publish_dumps,
     import_mllib,
+    export_mllib,
     query,
 )

@@ -16,6 +16,7 @@ from wordgrove.functions.literals import look_up
 from wordgrove.functions.text import occurrences
 from wordgrove.operators import tree_walk
 from wordgrove.operators.catalog import NODE_KEY
+from wordgrove.operators.joins import join_results
 from wordgrove.sources.scratch import RollingTable, materialize
 from wordgrove.sources.small_tables import broadcast_if_small, fetch_if_small, fetch_small
 
@@ -120,9 +121,7 @@ class JoinRouter:
             rows = rows.withColumns({"_words": question.words, "_model_id": question.model_id})
             reached = self._reach(rows.select(key).dropna().distinct().toDF("words", "model_id"))
             results = reached.select("words", "model_id", readout.from_leaves(F.col("leaves")))
-            # Joined as a written table, so that adaptive execution can split a popular text.
-            results = materialize(results.toDF(*key, name), "routed")
-            rows = rows.drop(name).join(results, key, "left").drop(*key)
+            rows = join_results(rows.drop(name), results.toDF(*key, name), key).drop(*key)
         return rows
 
     def _reach(self, asked: DataFrame) -> DataFrame:

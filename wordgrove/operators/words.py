@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wordgrove.functions.names import named
 from wordgrove.functions.text import NON_WORD, lower_case, tokens, without_words
+from wordgrove.operators.joins import join_results
 from wordgrove.settings import MAX_TERMS
-from wordgrove.sources.scratch import materialize
 from wordgrove.sources.small_tables import broadcast_if_small, fetch_if_small
 
 # A word list up to this length becomes a hash set inside the plan; a longer one is joined.
@@ -81,7 +81,6 @@ def _without_listed(rows: DataFrame, listed: DataFrame, output_col: str) -> Data
         .groupBy("words")
         .agg(F.collect_list("word").alias("_listed"))
     )
-    # Joined as a written table, so that adaptive execution can split a popular text's rows.
-    matched = rows.join(materialize(found, "listed-words"), "words", "left")
+    matched = join_results(rows, found, ["words"])
     kept = F.filter("words", lambda word: ~F.array_contains("_listed", word).eqNullSafe(True))
     return matched.withColumn(output_col, kept).drop("_listed")

@@ -9,21 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wordgrove.errors import MissingModelError
 from wordgrove.operators.catalog import ModelCatalog, newest_vocabulary
 from wordgrove.operators.features import FeatureModel
-from wordgrove.operators.training import Classifier
 from wordgrove.sources import filesystem
 from wordgrove.sources.releases import current_release, new_release, write_tables
 from wordgrove.sources.tables import read_table, table_path
 
 CATALOG_TABLES = ("saved_models", "saved_nodes", "saved_terms")
 
-_MLLIB_CLASSES = (PipelineModel, RandomForestClassificationModel, GBTClassificationModel)
-
 
 def catalog_tables(catalog: ModelCatalog) -> dict[str, DataFrame]:
     """A catalog's tables by name."""
@@ -90,28 +86,6 @@ def load_features(spark: SparkSession, location: str) -> FeatureModel:
     return FeatureModel.from_tables(newest_vocabulary(read_table(spark, folder, "saved_terms")))
 
 
-def load_mllib_classifier(
-    spark: SparkSession, path: str, features: FeatureModel | None = None
-) -> Classifier:
-    """A forest or boosted ensemble saved by MLlib.
-
-    Either it is the last stage of a ``PipelineModel`` that also counts the words, or it was saved
-    alone and ``features`` is the feature model that it was trained on.
-    """
-    if not filesystem.exists(spark, f"{path}/metadata"):
-        raise MissingModelError(f"there is no MLlib model at {path}")
-    saved_class = spark.read.json(f"{path}/metadata").first()["class"].rpartition(".")[2]
-    readers = {reader.__name__: reader for reader in _MLLIB_CLASSES}
-    model = readers[saved_class].load(path) if saved_class in readers else None
-    if isinstance(model, PipelineModel):
-        features, model = features or FeatureModel.from_stages(model), model.stages[-1]
-    if not isinstance(model, (RandomForestClassificationModel, GBTClassificationModel)):
-        raise MissingModelError(f"{path} holds neither a random forest nor boosted trees")
-    if features is None:
-        raise MissingModelError(f"the model at {path} was saved without its feature model")
-    return Classifier.from_mllib(spark, model, features)
-
-
 def _absent_tables(spark: SparkSession, folder: str) -> list[str]:
     paths = {name: table_path(folder, name) for name in CATALOG_TABLES}
     return [name for name, path in paths.items() if not filesystem.exists(spark, path)]

@@ -23,7 +23,11 @@ def read_upload_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
     file_id = F.col("_metadata.file_path").alias("file_id")
-    small = spark.read.text(folder, wholetext=True).where(is_small)
+    whole_files = spark.read.text(folder, wholetext=True).where(is_small)
+    small = split_records(whole_files.select(file_id, F.col("value").alias("csv_text")))
+    if not has_file_over(spark, folder, MAX_WHOLE_FILE_BYTES):
+        return small
+
     lines = (
         spark.read.text(folder, lineSep="\n")
         .where(~is_small)
@@ -35,8 +39,14 @@ def read_upload_records(spark: SparkSession, folder: str) -> DataFrame:
             F.regexp_count("value", F.lit('"')).alias("n_quotes"),
         )
     )
-    large = _with_headers(materialize(_join_lines(materialize(lines, "csv-lines")), "csv-records"))
-    return split_records(small.select(file_id, F.col("value").alias("csv_text"))).unionByName(large)
+    # The line numbers are written out before any shuffle, so that no retry can change them.
+    records = _join_lines(materialize(lines, "csv-lines"))
+    return small.unionByName(_with_headers(materialize(records, "csv-records")))
+
+
+def has_file_over(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether any file at the path is larger. Smaller files are not opened."""
+    return not spark.read.text(path).where(F.col("_metadata.file_size") > n_bytes).isEmpty()
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
