@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -88,9 +89,12 @@ def write_corpus(
         tally = cleaning.tally_texts(fitted_on, layout)
         vocabulary = fit_vocabulary(tally, settings.vocabulary, excluded)
         features = FeatureModel.from_tables(vocabulary, stop_words, settings.vocabulary.separator)
-        write_features(features, folder, layout.text)
         schema = describe_schema(cleaning.clean(ratings, layout))
-        return write_tables(folder, {"vocabulary": vocabulary, "schema": schema})
+        writes = [
+            partial(write_tables, folder, {"vocabulary": vocabulary, "schema": schema}),
+            partial(write_features, features, folder, layout.text),
+        ]
+        return run_together(spark, writes)[0]
 
     tables, test_sample = run_together(
         spark, [write_feature_model, lambda: _through_csv(test, f"{folder}/test_sample", index)]

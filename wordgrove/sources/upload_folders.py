@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from wordgrove.operators.uploads import split_fields, split_records
 from wordgrove.sources.scratch import materialize
+from wordgrove.sources.small_tables import broadcast_if_small
 
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
+_MAX_BROADCAST_HEADERS = 100_000
 
 
 def read_upload_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +91,9 @@ def _with_headers(records: DataFrame) -> DataFrame:
         (F.count("*") == 1).alias("is_bare"),
     )
     is_record = F.col("record_no") > F.col("header_no")
-    # Joined as a written table, so that Spark broadcasts it if small and can split a huge file.
+    headers = broadcast_if_small(materialize(headers, "csv-headers"), _MAX_BROADCAST_HEADERS)
     return (
-        records.join(materialize(headers, "csv-headers"), "file_id")
+        records.join(headers, "file_id")
         .where(is_record | F.col("is_bare"))
         .select("file_id", "header", F.when(is_record, F.col("record")).alias("record"))
         .withColumn("fields", split_fields(F.col("record")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordgrove.operators import forms
-from wordgrove.operators.catalog import ModelCatalog, model_in_force
+from wordgrove.operators.catalog import MAX_MODELS, ModelCatalog, model_in_force
 from wordgrove.operators.cleaning import clean, tally_texts
 from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.forms import TrainingOrder
@@ -24,7 +24,7 @@ from wordgrove.parallel import run_together
 from wordgrove.settings import KINDS
 from wordgrove.sources.merged_tables import MergedTables, Tables
 from wordgrove.sources.model_store import CATALOG_TABLES, catalog_tables
-from wordgrove.sources.small_tables import fetch_small, literal_table
+from wordgrove.sources.small_tables import broadcast_if_small, fetch_small, literal_table
 from wordgrove.sources.tables import SCHEMAS
 from wordgrove.streaming.sinks import start_merging
 
@@ -109,8 +109,8 @@ def read_registry(spark: SparkSession, location: str) -> Tables:
 def read_served(spark: SparkSession, location: str) -> DataFrame:
     """Each request's first answer, and the ``form_id`` behind its model if it was retrained."""
     origins = read_registry(spark, location)["fulfilled_forms"].select("model_id", "form_id")
-    answers = _answers(spark, location).read()["answers"].join(origins, "model_id", "left")
-    return answers.select(
+    answers = _answers(spark, location).read()["answers"]
+    return answers.join(broadcast_if_small(origins, MAX_MODELS), "model_id", "left").select(
         "request_id", "model_kind", "model_id", "form_id", "probability", "answer"
     )
 
