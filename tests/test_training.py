@@ -166,6 +166,7 @@ def test_a_forest_depends_on_its_seed_and_not_on_partitioning(training_set, engi
 def test_levels_too_wide_to_inline_give_the_same_trees(training_set, settings, monkeypatch):
     expected = fit_classifier(training_set, settings, "sparse").nodes.drop("impurity_stats")
     monkeypatch.setattr(tree_growth, "MAX_INLINE_SLOTS", 1)
+    monkeypatch.setattr(tree_growth, "MAX_BROADCAST_LEVEL", 2)
     monkeypatch.setattr(sparse_ensembles, "LEVELS_PER_CHECKPOINT", 1)
     monkeypatch.setattr(sparse_ensembles, "TREES_PER_PASS", 2)
     assert_rows(

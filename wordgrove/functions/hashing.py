@@ -53,9 +53,9 @@ def in_random_subset(item: Column, population: int, size: int, *keys: Column) ->
     """
     coprime = [step for step in range(1, population + 1) if math.gcd(step, population) == 1]
     strides = coprime[:: math.ceil(len(coprime) / 256)]
-    choice = F.pmod(F.xxhash64(*keys), F.lit(len(strides))).cast("int")
-    stride = F.get(literal_array(strides, "bigint"), choice)
-    offset = F.pmod(F.xxhash64(*keys, F.lit(1)), F.lit(population))
+    drawn = F.xxhash64(*keys)
+    choice = (F.shiftrightunsigned(drawn, 40) % len(strides)).cast("int")
+    stride, offset = F.get(literal_array(strides, "bigint"), choice), drawn.bitwiseAND(2**40 - 1)
     return (item * stride + offset) % population < size
 
 

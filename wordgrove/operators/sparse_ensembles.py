@@ -19,7 +19,7 @@ from wordgrove.functions.literals import literal_array
 from wordgrove.functions.vectors import mark_feature, mark_threshold
 from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.features import fit_features
-from wordgrove.operators.tree_growth import SplitRule, TreeGrower
+from wordgrove.operators.tree_growth import SplitRule, TreeGrower, as_samples
 from wordgrove.settings import BoostingSettings, ForestSettings, VocabularySettings
 from wordgrove.sources.scratch import RollingTable, materialize
 
@@ -80,7 +80,7 @@ def presence_tree(
     rule = replace(_class_rule(settings.impurity), may_use=_tests_presence)
     sums = _class_sums(F.col("n_rows"), F.col("n_positive"))
     with TreeGrower(tally.sparkSession, rule, settings.max_depth) as grower:
-        grower.grow(training.examples.withColumns({"slot": _only_root(), **sums}))
+        grower.grow(as_samples(training.examples).withColumns({"slot": _only_root(), **sums}))
     readable = grower.nodes().select(
         "path",
         _term_of_split(training).alias("term"),
@@ -144,7 +144,8 @@ def _bootstrap(training: TrainingSet, first_tree: int, n_trees: int, seed: int)
         "positives": poisson(n_positive, *draw, F.lit(1)),
     }
     samples = (
-        training.examples.withColumn("identity", F.xxhash64(F.lit(seed), "marks"))
+        as_samples(training.examples)
+        .withColumn("identity", F.xxhash64(F.lit(seed), "marks"))
         .withColumn("slot", F.explode(literal_array(range(n_trees), "bigint")))
         .withColumns(drawn)
         .withColumns(_class_sums(F.col("negatives") + F.col("positives"), F.col("positives")))
@@ -170,7 +171,7 @@ def _boost(training: TrainingSet, rule: SplitRule, settings: BoostingSettings) -
     signs = targets(F.lit(1.0), F.lit(-1.0))
     gradients = targets(4 / (1 + F.exp(2 * margin)), -4 / (1 + F.exp(-2 * margin)))
     spark, kept = training.examples.sparkSession, ["marks", "n_rows", "n_positive"]
-    examples = training.examples.select(*kept, F.lit(0.0).alias("margin"))
+    examples = as_samples(training.examples).select(*kept, F.lit(0.0).alias("margin"))
     trees_per_checkpoint = math.ceil(LEVELS_PER_CHECKPOINT / max(settings.max_depth, 1))
     with (
         RollingTable(spark, "margins") as checkpoint,

@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordgrove.functions.literals import literal_array
+from wordgrove.operators.joins import join_results
 from wordgrove.sources.scratch import RollingTable, materialize
 
 # A level with up to so many slots is fetched and inlined in the plan; a wider one is joined.
 MAX_INLINE_SLOTS = 4_096
+MAX_BROADCAST_LEVEL = 1_000_000
 
 _SUMS = ("weight", "total", "squares")
 # What a sample needs to know about its node: the split's mark and the mean target of each side.
@@ -39,7 +41,8 @@ class SplitRule:
     ``impurity`` maps a group's mean target to what is to be lowered. Splits within the two
     tolerances of the best tie, and the smallest mark wins, so the tree does not depend on the
     order in which rows were summed. A node splits only for a gain above ``min_gain``.
-    ``may_use(mark, tree_no, node)`` can restrict the splits that a node considers.
+    ``may_use(mark, tree_no, node)`` can restrict the splits that a node considers; ``node``
+    is a number that no other node of the tree has.
     """
 
     impurity: Callable[[Column], Column]
@@ -49,6 +52,11 @@ class SplitRule:
     may_use: Callable[[Column, Column, Column], Column] | None = None
 
 
+def as_samples(examples: DataFrame) -> DataFrame:
+    """Make the examples' ``marks`` ready for growing. Do this before repeating them per tree."""
+    return examples.withColumn("marks", F.concat("marks", F.array(F.lit(_EVERY_SAMPLE))))
+
+
 class TreeGrower:
     """Grows trees level by level. Use it in a ``with`` block, which owns its checkpoint."""
 
@@ -72,8 +80,8 @@ class TreeGrower:
     def grow(self, samples: DataFrame, n_trees: int = 1) -> DataFrame:
         """Grow the next trees, all in the same passes, and give each sample its leaf's ``value``.
 
-        A sample has ``marks``, the ``slot`` of its tree's root, its ``weight`` in rows, and the
-        ``total`` and ``squares`` of those rows' targets.
+        A sample has the ``marks`` of :func:`as_samples`, the ``slot`` of its tree's root, its
+        ``weight`` in rows, and the ``total`` and ``squares`` of those rows' targets.
         """
         samples, was_joined = samples.withColumn("value", F.lit(0.0)), False
         for depth in range(max(self._max_depth, 1)):
@@ -128,6 +136,7 @@ class TreeGrower:
         return self._may_use(F.col("mark"), tree_no, width + slot % width)
 
     def _inline(self, samples: DataFrame, level: DataFrame, depth: int) -> tuple[DataFrame, bool]:
+        """Fetch a narrow level, and give each sample its ``turn`` from a constant array."""
         fetched = level.toArrow()
         for name, value in {"first_tree": self._n_trees, "depth": depth}.items():
             fetched = fetched.append_column(name, pa.array([value] * len(fetched), "int32"))
@@ -141,11 +150,15 @@ class TreeGrower:
         return samples.withColumn("turn", turn), fetched["split"].null_count < len(fetched)
 
     def _join(self, samples: DataFrame, level: DataFrame, depth: int) -> tuple[DataFrame, bool]:
+        """Write a wide level out, and join each sample to its ``turn``."""
         placed = level.withColumns({"first_tree": F.lit(self._n_trees), "depth": F.lit(depth)})
         written = materialize(placed, "level")
         self._written.append(written)
-        has_splits = not written.where("split IS NOT NULL").isEmpty()
-        return samples.join(written.select("slot", "turn"), "slot", "left"), has_splits
+        n_nodes, n_splits = written.agg(F.count("*"), F.count("split")).first()
+        turns = written.select("slot", "turn")
+        if n_nodes <= MAX_BROADCAST_LEVEL:
+            return samples.join(F.broadcast(turns), "slot", "left"), n_splits > 0
+        return join_results(samples, turns, ["slot"]), n_splits > 0
 
     def _write_fetched(self) -> None:
         if self._fetched:
@@ -162,7 +175,7 @@ def _split_chooser(rule: SplitRule) -> Callable[[DataFrame, Column], DataFrame]:
     """
     mark, slot, split = F.col("mark"), F.col("slot"), F.col("split")
     weight, total, is_whole = F.col("weight"), F.col("total"), mark == _EVERY_SAMPLE
-    every_mark = F.when(slot.isNotNull(), F.concat("marks", F.array(F.lit(_EVERY_SAMPLE))))
+    every_mark = F.when(slot.isNotNull(), F.col("marks"))
     exploded = [slot, *map(F.col, _SUMS), F.explode(every_mark).alias("mark")]
     sums_with_mark = [F.sum(name).alias(f"right_{name}") for name in _SUMS]
 
