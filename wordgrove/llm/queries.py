@@ -5,11 +5,24 @@ They apply one operator to a whole table, and report digests in place of bulky o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordgrove.llm import packing, quality, sentence_pieces, sharding
-from wordgrove.llm.expressions import bytes_of
+from wordgrove.llm import (
+    chunk_dedup,
+    jaccard,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    sentence_pieces,
+    sharding,
+    suffix_dedup,
+    toxicity,
+)
+from wordgrove.llm.expressions import bytes_of, covered_size
+from wordgrove.llm.pii_candidates import CERTAIN_KINDS
+from wordgrove.llm.pii_examples import annotated_examples
 from wordgrove.llm.vocabulary_files import tokenizer_path
 from wordgrove.sources.tables import table_path
 
@@ -18,6 +31,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
 SEQUENCE_TOKENS = 2048
 N_SHARDS = 24
+TOXIC_SCORE = 0.7
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -31,6 +45,60 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.judge_quality(docs, quality.fit_references(docs)).drop("text", "lang")
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read(spark, sf_dir, "embeddings")
+    index = neighbours.build_index(embeddings)
+    return neighbours.search(index, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def chunk_deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the passages that came earlier, and how much that took away."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text", _n_bytes())
+    return chunk_dedup.drop_repeated_chunks(docs).select("doc_id", *_removal_counts(), "text")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    return pii.find_personal_data(docs, span_model(spark)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte repeats, and a digest of the rest."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text", _n_bytes())
+    kept = F.sha2(F.coalesce("text", F.lit(b"")), 256).alias("kept_sha256")
+    cut = suffix_dedup.remove_repeats(docs, min_length=400, whole_characters=False)
+    return cut.select("doc_id", *_removal_counts(), kept)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of a held-out third."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read(spark, sf_dir, "labels"))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "n_matches")
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class, where 4-word shingles with a similarity of 0.85 make a link."""
+    return jaccard.similarity_classes(read(spark, sf_dir, "documents"), width=4, threshold=0.85)
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in one of 24 shards of nearly equal bytes."""
     docs = read(spark, sf_dir, "documents").select(
@@ -66,3 +134,26 @@ def token_pieces(docs: DataFrame) -> DataFrame:
     """The documents' word-level BPE ids, cut to the length of a training sequence."""
     tokenized = packing.tokenize(docs, tokenizer_path(WORD_TOKENIZER), END_ID, by_word=True)
     return packing.cut_into_pieces(tokenized, SEQUENCE_TOKENS)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model from the labels outside the held-out third."""
+    return toxicity.fit_toxicity(docs, labels.where(~_held_out()))
+
+
+def span_model(spark: SparkSession) -> pii.SpanModel:
+    """A model from the library's own examples, since no table has annotated personal data."""
+    return pii.fit_span_model(annotated_examples(spark))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def _n_bytes() -> Column:
+    return F.length(bytes_of("text")).cast("long").alias("n_bytes")
+
+
+def _removal_counts() -> list[Column]:
+    n_removed = covered_size(F.col("removed")).alias("n_removed")
+    return [F.col("n_bytes"), n_removed, F.size("removed").cast("long").alias("n_spans")]
