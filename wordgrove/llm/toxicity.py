@@ -25,14 +25,13 @@ CLAUSE_ENDS = ".!?;\n"
 TOKEN = rf"[a-z\p{{L}}\p{{M}}]++(?:'\p{{L}}++)?+|[{CLAUSE_ENDS}]"
 TOKENS_AT_ONCE = 2**19
 
-STEM_LENGTHS = (4, 16)
+STEM_LENGTHS = (3, 16)
 MAX_CANDIDATE_WORDS = 50_000
 MAX_STEMS = 2_000
 # A stem counts as seen in so many harmless documents more than it was, which discounts rare ones.
 DOUBT = 3
 MIN_PRECISION = 0.5
 VOTES_PER_DOCUMENT = 3
-MIN_VOTES = 2
 # How strongly the fitted coefficients are drawn towards those of a model without labels.
 PRIOR_STRENGTH = 0.2
 
@@ -184,7 +183,6 @@ def _learn_stems(examples: DataFrame, harmless_weight: float, space: Workspace)
         .where(F.col("rank") <= VOTES_PER_DOCUMENT)
         .groupBy("stem", "precision")
         .count()
-        .where(F.col("count") >= MIN_VOTES)
         .orderBy(F.desc("count"), "stem")
         .limit(MAX_STEMS)
     )
