@@ -59,6 +59,7 @@ def _is_phone(value: Column) -> Column:
 _DIGIT = "[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _BRACKETED = r" ?[(\[]{}[)\]] ?"
+_DATE = r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b"
 _CAPITALIZED = r"\p{Lu}\p{Ll}++"
 
 GENERATORS = (
@@ -111,7 +112,7 @@ GENERATORS = (
     ),
     Generator(
         "birthdate",
-        r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
+        _DATE,
         _DIGIT,
         cues="born|birth|birthday|dob|geboren|naissance|nacimiento",
     ),
@@ -136,7 +137,7 @@ def candidates(text: Column) -> Column:
     """All proposals for a text that is not null, by generator and then by start.
 
     Each has the generator's number as ``kind``, its ``value``, ``start`` and ``end`` in code points,
-    its ``bytes`` as a span, and the text ``before`` and ``after`` it, up to the next of its kind.
+    its ``bytes`` as a span, and some of the text ``before`` and ``after`` it.
     """
     needs = sorted({generator.needs for generator in GENERATORS} - {None})
 
@@ -177,13 +178,15 @@ def features(candidate: Column) -> Column:
         count("[0-9]"),
         count(r"\p{L}"),
         count(r"\p{Lu}"),
-        count("[ ()-]"),
+        count("[0-9]+"),
         count("[./]"),
+        value.rlike(_DATE),
         value.rlike(r"^[0-9]{3}-[0-9]{2}-"),
         value.rlike(r"(?i)^[0-9a-f-]++\z"),
         (F.length(value) < 40) & _passes_luhn(value),
         before.rlike(r"(?:[\p{L}\p{N}_#]|[0-9][.,/-])\z"),
         after.rlike(r"^(?:[\p{L}\p{N}_]|[.,/-][0-9])"),
+        before.rlike(r"[0-9] \z") | after.rlike(r"^ [0-9]"),
         after.rlike(rf"(?i)^ ?(?:{UNITS})(?!\p{{L}})"),
         _by_kind(candidate, lambda g: g.cues and announced_by(g.cues)),
         announced_by(IMPERSONAL_CUES),
@@ -207,14 +210,16 @@ def _locate(matches: Column, kind: Column) -> Column:
     def candidate(ends: Column, value: Column, i: Column) -> Column:
         end, byte_end = ends.chars[i], ends.bytes[i]
         byte_start = byte_end - F.octet_length(value)
+        before = F.concat_ws("", F.get(gaps, i - 1), F.get(values, i - 1), gaps[i])
+        after = F.concat_ws("", gaps[i + 1], F.get(values, i + 1))
         return F.struct(
             kind.alias("kind"),
             (end - F.length(value)).alias("start"),
             end.alias("end"),
             F.struct(byte_start.alias("start"), byte_end.alias("end")).alias("bytes"),
             value.alias("value"),
-            F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
     both = F.struct(ends(F.length).alias("chars"), ends(F.octet_length).alias("bytes"))

@@ -199,11 +199,8 @@ def _repeat_words(words: Column) -> Column:
         repeats = bind(bind(F.sort_array(placed), starts_of_repeats), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
-        lambda start: F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW))),
-    )
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, count)).otherwise(0)
+    window = F.lit(rf" (?=([^ ]++{' [^ ]++' * (REPEAT_WINDOW - 1)}))")
+    return bind(F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), window, 1), count)
 
 
 def _nearest_reference(
