@@ -56,7 +56,7 @@ def test_recall_holds_beyond_the_trial_queries_with_a_crowded_cell(spark, monkey
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 150)
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(1500, 12)) * draw.uniform(0.2, 2, (1500, 1))
-    matrix[::3] = matrix[0] * 3
+    matrix[::3] = matrix[0] / np.linalg.norm(matrix[0]) * 15
     vectors = dict(enumerate(matrix.tolist()))
     rows = embeddings(spark, vectors.items())
     index = neighbours.build_index(rows, max_sample=500)

@@ -101,13 +101,20 @@ def join_pieces(ids: pa.ListArray, inner: pa.BinaryArray, opening: pa.BinaryArra
     if len(flat) and not 0 <= flat.min() <= flat.max() < len(inner):
         raise ValueError(f"ids must be from 0 to {len(inner) - 1}")
     offsets = offsets_of(ids.value_lengths().to_numpy())
-    visible = np.append(np.flatnonzero(pc.binary_length(inner).to_numpy()[flat]), len(flat))
+    is_control = (pc.binary_length(inner).to_numpy() == 0)[flat]
+    visible = np.append(np.flatnonzero(~is_control), len(flat))
     first = visible[np.searchsorted(visible, offsets[:-1])]
     flat[first[first < offsets[1:]]] += len(inner)
     pieces = pa.concat_arrays([inner, opening]).take(flat)
-    joined = pc.binary_join(lists(offsets, pieces), pa.scalar(b""))
+    # Bytes on either side of a control id do not form a character.
+    cuts = np.union1d(offsets, np.flatnonzero(is_control))
+    stretches = _as_text(pc.binary_join(lists(cuts, pieces), pa.scalar(b"")))
+    return pc.binary_join(lists(np.searchsorted(cuts, offsets), stretches), "")
+
+
+def _as_text(stretches: pa.BinaryArray) -> pa.StringArray:
     try:
-        return joined.cast(pa.string())
+        return stretches.cast(pa.string())
     except pa.ArrowInvalid:
-        escaped = (text.decode(errors="surrogateescape") for text in joined.to_pylist())
-        return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+        escaped = (text.decode(errors="surrogateescape") for text in stretches.to_pylist())
+        return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])
