@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from wordgrove.operators import routing, uploads
 from wordgrove.operators.scoring import Scorer
+from wordgrove.plans.answer_table import split_off_last_day
 from wordgrove.queries import evaluation, metrics, prediction, preparation, vocabulary
 from wordgrove.sources.small_tables import literal_table
+from wordgrove.sources.tables import read_table
 
 
 def plan_of(rows) -> str:
@@ -53,6 +55,11 @@ def test_filters_and_column_choice_reach_the_scan(spark, awkward):
     assert "ReadSchema: struct<row_id:bigint,book_title:string>" in scoring
 
 
+def test_the_days_of_the_request_log_are_filtered_in_the_scan(spark, awkward):
+    earlier, last = map(plan_of, split_off_last_day(read_table(spark, awkward, "title_requests")))
+    assert "LessThan(requested_at" in earlier and "GreaterThanOrEqual(requested_at" in last
+
+
 def test_the_costliest_titles_are_cut_down_before_the_shuffle(spark, awkward):
     plan = plan_of(evaluation.most_misclassified_titles(spark, awkward))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -140,7 +140,7 @@ def test_joins_and_broadcast_agree(catalog, ratings, monkeypatch, set_conf, meth
     monkeypatch.setattr(joins, "POPULAR_KEYS", 3)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     by_joins = Scorer(shallow, catalog.described_nodes())
-    assert not by_joins.works_on_streams
+    assert not by_joins.is_in_memory
     assert_rows(method(by_joins, rows, "book_title").select(expected.columns), expected)
 
 
@@ -192,16 +192,16 @@ def test_overlapping_repeated_and_interrupted_loads_equal_one_load(
     late, early = requests.where(F.col("requested_at") > at(20)), requests.where(
         F.col("requested_at") < at(40)
     )
-    answer_table.merge_requests(late, "late", catalog, location)
+    answer_table.merge_requests(late, catalog, location)
     before = answer_table.read_answers(spark, location).toArrow()
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(merged_tables, "add_commit", lambda *args, **kwargs: 1 / 0)
-        answer_table.merge_requests(early, "early", catalog, location)
+        answer_table.merge_requests(early, catalog, location)
     assert_rows(answer_table.read_answers(spark, location), before)
 
-    for name in ("early", "early", "early, under another name"):
-        answer_table.merge_requests(early, name, catalog, location)
+    for load in (early.where("request_id % 2 = 0"), early, early):
+        answer_table.merge_requests(load, catalog, location)
     assert_matches_sql(
         answer_table.read_answers(spark, location), awkward, prediction_sql.UPSERT_TITLE_ANSWERS
     )

@@ -2,16 +2,20 @@
 
 import random
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import HEADER, at, write_table
 from tests.comparing import assert_matches_sql, assert_rows
-from wordgrove.errors import TooLargeError
-from wordgrove.operators import routing
-from wordgrove.queries import streams, streams_sql
+from wordgrove.operators import catalog as catalogs
+from wordgrove.operators import routing, uploads
+from wordgrove.operators.scoring import Scorer
+from wordgrove.queries import streams_sql
 from wordgrove.sources import merged_tables
+from wordgrove.sources.scratch import scratch_path
 from wordgrove.sources.tables import SCHEMAS, stream_files
 from wordgrove.streaming import answers, hourly, ingest, running_metrics, service, term_counts
 
@@ -78,6 +82,10 @@ MERGING_JOBS = {
 }
 
 
+def scratch_tables(spark):
+    return set(Path(scratch_path(spark, "unused")).parent.glob("*"))
+
+
 def shuffled_parts(rows, n_parts):
     rows = random.Random(1).sample(rows, len(rows))
     return [rows[part::n_parts] for part in range(n_parts)]
@@ -132,8 +140,10 @@ def test_a_new_upload_replaces_the_records_of_the_old(spark, tmp_path):
 
 
 def test_the_service_swaps_models_while_running_and_across_restarts(
-    spark, catalog, ratings, tmp_path, stop_at_commit
+    spark, catalog, ratings, tmp_path, stop_at_commit, monkeypatch
 ):
+    monkeypatch.setattr(catalogs, "MAX_MODELS", 1)
+    scratch_before = scratch_tables(spark)
     forms, requests = Inbox(spark, tmp_path, "train_requests"), Inbox(
         spark, tmp_path, "title_requests"
     )
@@ -172,7 +182,7 @@ def test_the_service_swaps_models_while_running_and_across_restarts(
     served, registry = service.read_served(spark, location), service.read_registry(spark, location)
     assert_rows(
         served.select("request_id", "model_id", "form_id"),
-        [(1, 4, None), (2, 3, None), (3, 2, None), (4, 4, None), (5, 6, 10), (6, 6, 10)],
+        [(1, 4, None), (2, 2, None), (3, 2, None), (4, 4, None), (5, 6, 10), (6, 6, 10)],
     )
     assert_rows(
         served.where("request_id IN (3, 5, 6)").select("request_id", "answer"),
@@ -180,23 +190,47 @@ def test_the_service_swaps_models_while_running_and_across_restarts(
     )
     assert_rows(registry["fulfilled_forms"].select("form_id", "model_id"), [(10, 6)])
     assert_rows(registry["rejected_forms"].select("form_id", "problem"), [(11, "n_trees")])
+    assert scratch_tables(spark) == scratch_before
+
+
+def test_models_too_large_to_broadcast_give_the_batch_answers(
+    spark, awkward_rows, catalog, tmp_path, monkeypatch
+):
+    shallow = catalog.only([1, 3])
+    scorer = Scorer.current(shallow)
+    monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
+    inbox, location = Inbox(spark, tmp_path, "title_requests"), str(tmp_path / "out")
+    scratch_before = scratch_tables(spark)
+    for part in shuffled_parts(awkward_rows["title_requests"], 2):
+        inbox.deliver(*part)
+        answers.start_answering(inbox.stream(), shallow, location).awaitTermination()
+    streamed = answers.read_answers(spark, location)
+    asked = scorer.for_asked_kind(spark.read.parquet(str(inbox.folder)))
+    assert_rows(streamed, scorer.answer(asked, "book_title").select(streamed.columns))
+    assert all(path.name.startswith("nodes") for path in scratch_tables(spark) - scratch_before)
+
+    service.seed_registry(shallow, location)
+    service.start_serving(inbox.stream(), location).awaitTermination()
+    assert_rows(service.read_served(spark, location).select(streamed.columns), streamed.distinct())
 
 
-def test_the_service_answers_each_logged_request_once(spark, awkward, awkward_rows):
-    served = streams.stream_retrain_and_serve(spark, awkward)
-    expected = {(row[0], row[2], row[3] is None) for row in awkward_rows["title_requests"]}
-    assert_rows(served.select("request_id", "model_kind", served.answer.isNull()), expected)
-    assert not served.where("form_id IS NOT NULL").isEmpty()
+def test_hourly_counts_need_no_stream_state(spark, awkward_rows, catalog, tmp_path):
+    inbox = Inbox(spark, tmp_path, "title_requests")
+    inbox.deliver(*awkward_rows["title_requests"])
+    query = hourly.start_counting_answers(inbox.stream(), catalog, str(tmp_path / "out"))
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
 
 
-def test_models_too_large_to_broadcast_are_served_by_micro_batch(
-    spark, catalog, tmp_path, monkeypatch
+def test_the_records_of_one_huge_upload_are_joined_by_many_tasks(
+    spark, tmp_path, monkeypatch, set_conf
 ):
-    monkeypatch.setattr(routing, "MAX_BROADCAST_NODES", 0)
-    requests, location = Inbox(spark, tmp_path, "title_requests"), str(tmp_path / "out")
-    requests.deliver((1, at(20), "gbt", "Garden"))
-    with pytest.raises(TooLargeError, match="service"):
-        answers.start_answering(requests.stream(), catalog, location)
-    service.seed_registry(catalog, location)
-    service.start_serving(requests.stream(), location).awaitTermination()
-    assert service.read_served(spark, location).first().answer is not None
+    monkeypatch.setattr(uploads, "RECORDS_PER_CHUNK", 10)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    inbox, location = Inbox(spark, tmp_path, "rating_files"), str(tmp_path / "out")
+    inbox.deliver((1, "a.csv", at(1), HEADER + "\n0,Owl,1,1" * 1000))
+    ingest.start_ingesting(inbox.stream(), location).awaitTermination()
+    by_task = ingest.read_ingested(spark, location)["labelled"].groupBy(F.spark_partition_id())
+    sizes = [n for _, n in by_task.count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 300

@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HOUR_SECONDS = 3600
-_DAY_SECONDS = 24 * _HOUR_SECONDS
+DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
 def utc_day(instant: Column) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))
 
 
 def utc_hour(instant: Column) -> Column:

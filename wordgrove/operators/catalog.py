@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -17,7 +18,7 @@ from wordgrove.operators.features import FeatureModel
 from wordgrove.settings import FOREST
 from wordgrove.sources.small_tables import fetch_small
 
-# The list of models, one short row each, is fetched to choose among them.
+# Jobs that use all models at once fetch their list, one short row each.
 MAX_MODELS = 100_000
 
 TREE_KEY = ["model_id", "tree_no"]
@@ -66,23 +67,31 @@ class ModelCatalog:
     @cached_property
     def history(self) -> list[ModelInfo]:
         """All models, in the order in which each replaced its kind's earlier one."""
-        summary = self.models.select(
-            "model_id",
-            F.col("model_kind").alias("kind"),
-            F.size("tree_weights").alias("n_trees"),
-            F.unix_micros("saved_at").alias("saved_at"),
-            F.coalesce("separator", F.lit(NON_WORD)).alias("separator"),
-        )
-        fetched = fetch_small(summary, MAX_MODELS, "models")
+        fetched = fetch_small(self._summaries(), MAX_MODELS, "models")
         models = [ModelInfo(**row) for row in fetched.to_pylist()]
         return sorted(models, key=lambda model: (model.saved_at, model.model_id))
 
     def current(self, kind: str) -> ModelInfo:
-        """The model of that kind that was saved last."""
-        for model in reversed(self.history):
-            if model.kind == kind:
-                return model
-        raise MissingModelError(f"there is no saved model of kind {kind!r}")
+        """The model of that kind that was saved last, out of any number of them."""
+        of_kind = self._summaries().where(F.col("kind") == kind)
+        latest = of_kind.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+        if latest is None:
+            raise MissingModelError(f"there is no saved model of kind {kind!r}")
+        return ModelInfo(*latest)
+
+    def only(self, model_ids: Sequence[int]) -> ModelCatalog:
+        """The catalog of some of the models, with their vocabularies."""
+        is_chosen = F.col("model_id").isin(list(model_ids))
+        models = self.models.where(is_chosen)
+        terms = self.terms.join(models, "vocab_id", "left_semi")
+        return ModelCatalog(models, self.nodes.where(is_chosen), terms)
+
+    def next_id_and_time(self) -> tuple[int, int]:
+        """An id that no model or vocabulary has, and a ``saved_at`` that makes a model current."""
+        used = self.models.select("model_id", F.unix_micros("saved_at").alias("saved_at"))
+        used = used.union(self.terms.select("vocab_id", F.lit(0)))
+        model_id, saved_at = used.agg(F.max("model_id"), F.max("saved_at")).first()
+        return (model_id or 0) + 1, max((saved_at or 0) + 1, time.time_ns() // 1000)
 
     def newest_features(self) -> FeatureModel:
         """The newest vocabulary, under the token rule of the models that use it."""
@@ -107,6 +116,15 @@ class ModelCatalog:
             .withColumn("vote", vote.otherwise(F.col("tree_weight") * F.col("prediction")))
         )
 
+    def _summaries(self) -> DataFrame:
+        return self.models.select(
+            "model_id",
+            F.col("model_kind").alias("kind"),
+            F.size("tree_weights").alias("n_trees"),
+            F.unix_micros("saved_at").alias("saved_at"),
+            F.coalesce("separator", F.lit(NON_WORD)).alias("separator"),
+        )
+
 
 def trees_of(models: DataFrame) -> DataFrame:
     """One row per tree of the stored models, with ``model_kind``, ``vocab_id`` and weight."""

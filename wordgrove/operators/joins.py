@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,19 +13,22 @@ from wordgrove.sources.small_tables import fetch_small
 
 # With so many keys set apart, no other holds more than a thousandth of the rows.
 POPULAR_KEYS = 1_000
+MAX_POPULAR_BYTES = 64 * 2**20
 
 
 def join_results(rows: DataFrame, results: DataFrame, keys: list[str]) -> DataFrame:
     """Left-join ``results``, which has one row per key and may be of any size.
 
-    The results of the most popular keys are broadcast, so their rows stay where they are. Only
-    the other rows are shuffled.
+    The results of the most popular keys are broadcast, as far as they fit a bound in bytes, so
+    their rows stay where they are. Only the other rows are shuffled.
     """
-    key_hash = F.xxhash64(*keys)
+    results, key_hash = materialize(results, "results"), F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("hash")).count()
     top = fetch_small(counts.orderBy(F.desc("count")).limit(POPULAR_KEYS), POPULAR_KEYS, "keys")
-    is_popular = key_hash.isin(top["hash"].to_pylist())
+    ranked, size = top["hash"].to_pylist(), F.octet_length(F.to_json(F.struct("*")))
+    sizes = dict(results.where(key_hash.isin(ranked)).groupBy(key_hash).agg(F.sum(size)).collect())
+    n_fitting = bisect_right([*accumulate(sizes.get(key, 0) for key in ranked)], MAX_POPULAR_BYTES)
+    is_popular = key_hash.isin(ranked[:n_fitting])
 
-    results = materialize(results, "results")
     popular = rows.where(is_popular).join(F.broadcast(results.where(is_popular)), keys, "left")
     return popular.unionByName(rows.where(~is_popular).join(results, keys, "left"))

@@ -46,8 +46,8 @@ class Scorer:
         return cls(catalog.history, catalog.described_nodes())
 
     @property
-    def works_on_streams(self) -> bool:
-        """Whether the models are small enough to score a streaming DataFrame directly."""
+    def is_in_memory(self) -> bool:
+        """Whether the models are broadcast, so that the scorer outlives any scratch scope."""
         return isinstance(self._router, routing.BroadcastRouter)
 
     def for_each_model(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,9 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     """Run the jobs concurrently and return their results in order.
 
     A model fit is a long chain of short stages, so several of them use a cluster better than
-    one after another. Each job keeps the caller's job group and scheduler pool.
+    one after another. Each job keeps the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        started = [pool.submit(copy_context().run, job) for job in inheriting]
         return [job.result() for job in started]

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordgrove.functions.times import DAY_SECONDS, utc_day
 from wordgrove.operators.catalog import ModelCatalog
+from wordgrove.operators.ledger import LEDGER_SCHEMA, ledger_entries, unseen_requests
 from wordgrove.plans.prediction import answer_as_of
 from wordgrove.sources.merged_tables import MergedTables, Tables
-from wordgrove.sources.scratch import temporary
+from wordgrove.sources.scratch import materialize, scratch_scope
 
 _KEY = ["model_kind", "book_title"]
 _SCHEMAS = {
@@ -16,29 +18,21 @@ _SCHEMAS = {
         "model_kind string, book_title string, n_requests bigint, first_at timestamp, "
         "last_at timestamp, model_id bigint, answer string"
     ),
-    "counted": "request_id bigint, requested_at timestamp",
+    "counted": LEDGER_SCHEMA,
 }
 
 
-def merge_requests(
-    requests: DataFrame, load_name: str, catalog: ModelCatalog, location: str
-) -> None:
-    """Insert the load's new titles and update the known ones.
+def merge_requests(requests: DataFrame, catalog: ModelCatalog, location: str) -> None:
+    """Insert a load's new titles and update the known ones.
 
-    A request counts once, even if a later load delivers it again. A load whose name is known is
-    skipped without being read.
+    A request counts once, whichever loads deliver it. So a load may be applied again, also with
+    rows that it lacked the first time.
     """
     spark = requests.sparkSession
     stored = MergedTables(spark, location, _SCHEMAS, _fold)
-    if stored.has_applied(load_name):
-        return
-
     titled = requests.where(F.col("book_title").isNotNull())
-    # A copy has the time of its original, so older parts of the ledger need not be read.
-    earliest = titled.agg(F.min("requested_at")).scalar()
-    counted = stored.read()["counted"].where(F.col("requested_at") >= earliest)
-    unseen = titled.dropDuplicates(["request_id"]).join(counted, "request_id", "left_anti")
-    with temporary(unseen, "new-requests") as new:
+    with scratch_scope(spark):
+        new = materialize(unseen_requests(titled, stored.read()["counted"]), "new-requests")
         titles = new.groupBy(*_KEY).agg(
             F.count("*").alias("n_requests"),
             F.min("requested_at").alias("first_at"),
@@ -47,9 +41,17 @@ def merge_requests(
         answered = answer_as_of(titles, catalog, "last_at")
         changes = {
             "answers": answered.select(*titles.columns, "model_id", "answer"),
-            "counted": new.select("request_id", "requested_at"),
+            "counted": ledger_entries(new),
         }
-        stored.merge(changes, load_name)
+        stored.merge(changes)
+
+
+def split_off_last_day(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests before the last UTC day and those on it, by filters that reach the scan."""
+    at = F.col("requested_at")
+    last_day = requests.agg(F.unix_date(utc_day(F.max(at)))).first()[0] or 0
+    midnight = F.timestamp_seconds(F.lit(last_day * DAY_SECONDS))
+    return requests.where(at < midnight), requests.where(at >= midnight)
 
 
 def read_answers(spark: SparkSession, location: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordgrove.functions.times import utc_day
 from wordgrove.operators import diagnostics
 from wordgrove.plans import answer_table, prediction
 from wordgrove.queries.inputs import current_models
@@ -53,9 +52,7 @@ def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_title_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the request history into the answer table, merge the last day, and return the table."""
     requests, catalog = read_table(spark, sf_dir, "title_requests"), load_catalog(spark, sf_dir)
-    day = utc_day(F.col("requested_at"))
-    last_day = F.lit(requests.agg(F.max(day)).first()[0]).cast("date")
     location = scratch_path(spark, "title-answers")
-    answer_table.merge_requests(requests.where(day < last_day), "history", catalog, location)
-    answer_table.merge_requests(requests.where(day == last_day), "last-day", catalog, location)
+    for load in answer_table.split_off_last_day(requests):
+        answer_table.merge_requests(load, catalog, location)
     return answer_table.read_answers(spark, location)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordgrove.sources.model_store import load_catalog
 from wordgrove.sources.scratch import scratch_path
-from wordgrove.sources.tables import read_table, stream_table
-from wordgrove.streaming import answers, hourly, ingest, running_metrics, service, term_counts
+from wordgrove.sources.tables import stream_table
+from wordgrove.streaming import answers, hourly, ingest, running_metrics, term_counts
 
 
 def stream_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,20 +43,3 @@ def stream_ingest_rating_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     uploads, location = stream_table(spark, sf_dir, "rating_files"), scratch_path(spark, "ingested")
     ingest.start_ingesting(uploads, location).awaitTermination()
     return ingest.read_ingested(spark, location)["files"].drop("uploaded_at")
-
-
-def stream_retrain_and_serve(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Start the service from the saved models and let it catch up with forms, then requests.
-
-    Each request has one row. ``form_id`` is filled where a retrained model gave the answer.
-    """
-    location = scratch_path(spark, "service")
-    service.seed_registry(load_catalog(spark, sf_dir), location)
-    service.start_retraining(
-        stream_table(spark, sf_dir, "train_requests"),
-        lambda: read_table(spark, sf_dir, "book_ratings"),
-        location,
-    ).awaitTermination()
-    requests = stream_table(spark, sf_dir, "title_requests")
-    service.start_serving(requests, location).awaitTermination()
-    return service.read_served(spark, location)

@@ -59,12 +59,12 @@ class MergedTables:
         """Whether this load, or a later one from the same source, has been merged."""
         return self._applied().get(source, -1) >= position
 
-    def merge(self, changes: Tables, source: str, position: int = 0) -> None:
-        """Merge one load, unless that has been done before.
+    def merge(self, changes: Tables, source: str | None = None, position: int = 0) -> None:
+        """Merge one load. One that names its ``source`` is skipped if it has been merged before.
 
-        A stream passes its name and batch id; a one-off load passes only its name.
+        A stream passes its name and batch id.
         """
-        if self.has_applied(source, position):
+        if source and self.has_applied(source, position):
             return
         folders = [*self._folders(), self._write(changes, generation=0)]
         while _fills_a_generation(folders):
@@ -74,7 +74,7 @@ class MergedTables:
             self.location,
             self._commit,
             folders=folders,
-            applied={**self._applied(), source: position},
+            applied=self._applied() | ({source: position} if source else {}),
         )
 
     def _folders(self) -> list[_Folder]:

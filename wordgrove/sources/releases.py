@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -29,14 +30,22 @@ Commit = dict[str, Any]
 
 
 def latest_commit(spark: SparkSession, location: str, known: Commit | None = None) -> Commit | None:
-    """The commit in force, or ``None`` before the first. A ``known`` one saves the listing."""
-    if known and not filesystem.exists(spark, _commit_path(location, known["number"] + 1)):
+    """The commit in force, or ``None`` before the first.
+
+    Numbers have no gaps, so it is found by doubling and bisection from a ``known`` one or from the
+    start, without listing a history that only grows.
+    """
+
+    def is_absent(number: int) -> bool:
+        return not filesystem.exists(spark, _commit_path(location, number))
+
+    first, reach = known["number"] + 1 if known else 0, 0
+    while not is_absent(first + reach):
+        reach = 2 * reach + 1
+    if not reach:
         return known
-    names = filesystem.list_names(spark, f"{location}/commits")
-    numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-    if not numbers:
-        return None
-    return json.loads(filesystem.read_text(spark, _commit_path(location, max(numbers))))
+    latest = first + bisect_left(range(first, first + reach), True, reach // 2, key=is_absent) - 1
+    return json.loads(filesystem.read_text(spark, _commit_path(location, latest)))
 
 
 def add_commit(spark: SparkSession, location: str, after: Commit | None, **content: Any) -> Commit:

@@ -2,7 +2,7 @@
 
 A written table cuts lineage and outlives any executor, so a job that loses one repeats only the
 work since the last such table. A process keeps its tables in a folder of its own, and removes
-that folder when it ends.
+that folder when it ends. A long-running one frees them sooner with :func:`scratch_scope`.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,28 @@ from wordgrove.sources import filesystem
 _RUN_FOLDER = f"wordgrove-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
 _choosing_folder = threading.Lock()
+_paths_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, which all executors reach until this process ends."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (in_scope := _paths_in_scope.get()) is not None:
+        in_scope.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every scratch path that was handed out inside it."""
+    paths: list[str] = []
+    outer = _paths_in_scope.set(paths)
+    try:
+        yield
+    finally:
+        _paths_in_scope.reset(outer)
+        for path in paths:
+            _remove_own(spark, path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -89,9 +107,6 @@ def _run_folder(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a folder that all executors reach"
             )
         folder = f"{(shared or 'file:' + tempfile.gettempdir()).rstrip('/')}/{_RUN_FOLDER}"
-        if not context.getCheckpointDir():
-            # MLlib cuts the lineage of boosting only if the context has a checkpoint folder.
-            context.setCheckpointDir(folder)
         if folder not in _run_folders:
             _run_folders.add(folder)
             atexit.register(_remove_at_exit, spark, folder)

@@ -5,31 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wordgrove.errors import TooLargeError
 from wordgrove.operators.catalog import ModelCatalog
 from wordgrove.operators.scoring import Scorer
-from wordgrove.streaming.sinks import start
+from wordgrove.sources.merged_tables import MergedTables, Tables
+from wordgrove.streaming.sinks import start_merging
 
-_SCHEMA = "request_id bigint, model_kind string, model_id bigint, answer string"
+_SCHEMAS = {"answers": "request_id bigint, model_kind string, model_id bigint, answer string"}
 
 
 def start_answering(
     requests: DataFrame, catalog: ModelCatalog, location: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``<location>/answers`` one answer per delivery, from the current model asked.
+    """Append one answer per delivery at a location, from the current model asked.
 
-    There is no state and no shuffle, so late and repeated requests need no special care.
+    Each micro-batch is scored as a batch job would, so models may be of any size. There is no
+    state, and late and repeated requests need no special care.
     """
     scorer = Scorer.current(catalog)
-    if not scorer.works_on_streams:
-        raise TooLargeError(
-            "these models are too large to broadcast; serve them with wordgrove.streaming.service"
-        )
-    answers = scorer.answer(scorer.for_asked_kind(requests), "book_title")
-    writer = answers.select("request_id", "model_kind", "model_id", "answer").writeStream
-    return start(writer.format("parquet").option("path", f"{location}/answers"), location, every)
+
+    def answer_batch(batch: DataFrame) -> Tables:
+        answers = scorer.answer(scorer.for_asked_kind(batch), "book_title")
+        return {"answers": answers.select("request_id", "model_kind", "model_id", "answer")}
+
+    stored = MergedTables(requests.sparkSession, location, _SCHEMAS)
+    return start_merging(requests, answer_batch, stored, every)
 
 
 def read_answers(spark: SparkSession, location: str) -> DataFrame:
     """The answers of all finished micro-batches."""
-    return spark.read.schema(_SCHEMA).parquet(f"{location}/answers")
+    return MergedTables(spark, location, _SCHEMAS).read()["answers"]

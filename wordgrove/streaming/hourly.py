@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordgrove.functions.times import utc_hour
 from wordgrove.operators.catalog import ModelCatalog
+from wordgrove.operators.ledger import LEDGER_SCHEMA, ledger_entries, unseen_requests
 from wordgrove.operators.scoring import Scorer
-from wordgrove.sources.merged_tables import MergedTables, summed_table
+from wordgrove.sources.merged_tables import MergedTables, Tables
+from wordgrove.sources.scratch import materialize
 from wordgrove.streaming.sinks import start_merging
 
-_KEYS = "hour_start timestamp, model_kind string"
 _COUNTS = ("n_requests", "n_positive", "n_negative", "n_unanswered")
+_SCHEMAS = {
+    "hours": "hour_start timestamp, model_kind string, " + ", ".join(f"{n} long" for n in _COUNTS),
+    "counted": LEDGER_SCHEMA,
+}
 
 
 def start_counting_answers(
@@ -26,13 +27,13 @@ def start_counting_answers(
     """Add each request, once, to the UTC hour in which it was made.
 
     There is no watermark on purpose: it would drop requests that come days late, and forget ids
-    whose copies are yet to come. The state is one id per request, so on a cluster use the RocksDB
-    state store.
+    whose copies are yet to come. A stored ledger recognizes copies, so the stream has no state.
     """
-    scorer = Scorer.current(catalog)
+    scorer, stored = Scorer.current(catalog), _open(requests.sparkSession, location)
 
-    def count_hours(batch: DataFrame) -> dict[str, DataFrame]:
-        scored = scorer.score(scorer.for_asked_kind(batch), "book_title")
+    def count_hours(batch: DataFrame) -> Tables:
+        new = materialize(unseen_requests(batch, stored.read()["counted"]), "new-requests")
+        scored = scorer.score(scorer.for_asked_kind(new), "book_title")
         hours = scored.groupBy(utc_hour(F.col("requested_at")).alias("hour_start"), "model_kind")
         counts = hours.agg(
             F.count("*").alias("n_requests"),
@@ -40,11 +41,9 @@ def start_counting_answers(
             F.count_if(F.col("prediction") == 0).alias("n_negative"),
             F.count_if(F.col("prediction").isNull()).alias("n_unanswered"),
         )
-        return {"hours": counts}
+        return {"hours": counts, "counted": ledger_entries(new)}
 
-    stored = _open(requests.sparkSession, location)
-    unique = _thin_out_copies(requests).dropDuplicates(["request_id"])
-    return start_merging(unique, count_hours, stored, every)
+    return start_merging(requests, count_hours, stored, every)
 
 
 def read_hours(spark: SparkSession, location: str) -> DataFrame:
@@ -52,19 +51,9 @@ def read_hours(spark: SparkSession, location: str) -> DataFrame:
     return _open(spark, location).read()["hours"]
 
 
-def _thin_out_copies(requests: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch of a task.
-
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of one
-    request would otherwise travel to the same task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["request_id"].unique(), batch["request_id"]))
-
-    return requests.mapInArrow(first_of_each, requests.schema)
-
-
 def _open(spark: SparkSession, location: str) -> MergedTables:
-    return summed_table(spark, location, "hours", _KEYS, _COUNTS)
+    def add_up(tables: Tables) -> Tables:
+        sums = [F.sum(name).alias(name) for name in _COUNTS]
+        return {**tables, "hours": tables["hours"].groupBy("hour_start", "model_kind").agg(*sums)}
+
+    return MergedTables(spark, location, _SCHEMAS, add_up)

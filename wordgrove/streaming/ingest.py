@@ -9,35 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordgrove.operators.uploads import label_records, rejected_records, split_records
+from wordgrove.operators.uploads import label_records, split_records
 from wordgrove.sources.merged_tables import MergedTables, Tables
-from wordgrove.sources.scratch import RollingTable
+from wordgrove.sources.scratch import materialize
 from wordgrove.streaming.sinks import start_merging
 
+# Records are joined to their upload chunk by chunk, so a huge file is spread over many tasks.
+_CHUNK = ["file_id", "chunk_no"]
 _SCHEMAS = {
     "files": (
         "file_name string, uploaded_at timestamp, file_id bigint, n_kept bigint, "
-        "n_positive bigint, n_rejected bigint"
+        "n_positive bigint, n_rejected bigint, last_chunk int"
     ),
-    "labelled": "file_id bigint, book_title string, should_read int",
-    "rejected": "file_id bigint, record string, verdict string",
+    "labelled": "file_id bigint, chunk_no int, book_title string, should_read int",
+    "rejected": "file_id bigint, chunk_no int, record string, verdict string",
 }
 
 
 def start_ingesting(uploads: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Parse each upload and merge its records, which replace those of the upload it supersedes."""
     stored = MergedTables(uploads.sparkSession, location, _SCHEMAS, _keep_standing)
-    parsed = RollingTable(uploads.sparkSession, "records")
 
     def parse_batch(batch: DataFrame) -> Tables:
-        return _sort_out(parsed.replace(label_records(split_records(batch))))
+        records = label_records(split_records(batch, keep_chunk_no=True))
+        return _sort_out(materialize(records, "records"))
 
     return start_merging(uploads, parse_batch, stored, every)
 
 
 def read_ingested(spark: SparkSession, location: str) -> Tables:
     """The standing ``files`` with their counts, and their ``labelled`` and ``rejected`` records."""
-    return MergedTables(spark, location, _SCHEMAS, _keep_standing).read()
+    tables = MergedTables(spark, location, _SCHEMAS, _keep_standing).read()
+    return {name: rows.drop("chunk_no", "last_chunk") for name, rows in tables.items()}
 
 
 def _sort_out(records: DataFrame) -> Tables:
@@ -46,20 +49,22 @@ def _sort_out(records: DataFrame) -> Tables:
         F.count_if(is_kept).alias("n_kept"),
         F.count_if(F.col("should_read") == 1).alias("n_positive"),
         F.count_if(~is_kept).alias("n_rejected"),
+        F.max("chunk_no").alias("last_chunk"),
     )
     return {
         "files": files,
-        "labelled": records.where(is_kept).select("file_id", "book_title", "should_read"),
-        "rejected": rejected_records(records),
+        "labelled": records.where(is_kept).select(*_CHUNK, "book_title", "should_read"),
+        "rejected": records.where(~is_kept).select(*_CHUNK, "record", "verdict"),
     }
 
 
 def _keep_standing(tables: Tables) -> Tables:
-    upload = F.struct("uploaded_at", "file_id", "n_kept", "n_positive", "n_rejected")
+    upload = F.struct(*tables["files"].columns[1:])
     latest = tables["files"].groupBy("file_name").agg(F.max(upload).alias("upload"))
     files = latest.select("file_name", "upload.*")
+    chunks = files.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), "last_chunk")))
     return {
         "files": files,
-        "labelled": tables["labelled"].join(files, "file_id", "left_semi"),
-        "rejected": tables["rejected"].join(files, "file_id", "left_semi"),
+        "labelled": tables["labelled"].join(chunks, _CHUNK, "left_semi"),
+        "rejected": tables["rejected"].join(chunks, _CHUNK, "left_semi"),
     }

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordgrove.functions.literals import look_up
 from wordgrove.operators import forms
-from wordgrove.operators.catalog import MAX_MODELS, ModelCatalog, model_in_force
+from wordgrove.operators.catalog import ModelCatalog
 from wordgrove.operators.cleaning import clean, tally_texts
 from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.forms import TrainingOrder
@@ -24,7 +25,7 @@ from wordgrove.parallel import run_together
 from wordgrove.settings import KINDS
 from wordgrove.sources.merged_tables import MergedTables, Tables
 from wordgrove.sources.model_store import CATALOG_TABLES, catalog_tables
-from wordgrove.sources.small_tables import broadcast_if_small, fetch_small, literal_table
+from wordgrove.sources.small_tables import fetch_small, literal_table
 from wordgrove.sources.tables import SCHEMAS
 from wordgrove.streaming.sinks import start_merging
 
@@ -36,7 +37,7 @@ _REGISTRY_SCHEMAS = {
 _ANSWER_SCHEMAS = {
     "answers": (
         "request_id bigint, answered_at timestamp, model_kind string, model_id bigint, "
-        "probability double, answer string"
+        "form_id bigint, probability double, answer string"
     )
 }
 
@@ -54,8 +55,9 @@ def start_retraining(
 ) -> StreamingQuery:
     """Train a model whenever a valid form is its kind's newest, on the ratings as they are then.
 
-    The model counts as saved at the time of its form. Invalid forms are set aside, and a late or
-    repeated one never replaces the model of a newer form.
+    Of the forms that have piled up, only each kind's newest is trained, since its model would
+    replace the others at once. Invalid forms are set aside, and a late or repeated one never
+    replaces the model of a newer form.
     """
     registry = _registry(requests.sparkSession, location)
 
@@ -71,28 +73,31 @@ def start_retraining(
 
 
 def start_serving(requests: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Answer each request with the newest model of its kind that is not newer than the request.
+    """Answer each request with the newest committed model of its kind, whenever it was made.
 
-    Every micro-batch sees the registry afresh. A request older than all models gets the oldest.
+    Every micro-batch asks the registry for the current models, and loads them only after a swap.
     """
     spark = requests.sparkSession
     registry = _registry(spark, location)
     scorer: Scorer | None = None
+    form_ids: dict[int, int] = {}
 
     def answer_batch(batch: DataFrame) -> Tables:
-        nonlocal scorer
-        catalog = _catalog(registry.read())
-        asked = batch.withColumn("model_id", _serving_model(catalog))
-        ids = asked.select("model_id").dropna().distinct()
-        needed = set(fetch_small(ids, len(catalog.history), "models")["model_id"].to_pylist())
-        if scorer is None or not needed <= {model.model_id for model in scorer.models}:
-            models = [model for model in catalog.history if model.model_id in needed]
-            scorer = Scorer(models, catalog.described_nodes())
-        answers = scorer.answer(asked, "book_title").select(
+        nonlocal scorer, form_ids
+        tables = registry.read()
+        catalog = _catalog(tables)
+        current = [catalog.current(kind) for kind in KINDS]
+        if scorer is None or scorer.models != current or not scorer.is_in_memory:
+            scorer = Scorer(current, catalog.described_nodes())
+            is_current = F.col("model_id").isin([model.model_id for model in current])
+            origins = tables["fulfilled_forms"].where(is_current).select("model_id", "form_id")
+            form_ids = dict(origins.collect())
+        answers = scorer.answer(scorer.for_asked_kind(batch), "book_title").select(
             "request_id",
             F.current_timestamp().alias("answered_at"),
             "model_kind",
             "model_id",
+            look_up(F.col("model_id"), form_ids, "bigint").alias("form_id"),
             "probability",
             "answer",
         )
@@ -108,11 +113,7 @@ def read_registry(spark: SparkSession, location: str) -> Tables:
 
 def read_served(spark: SparkSession, location: str) -> DataFrame:
     """Each request's first answer, and the ``form_id`` behind its model if it was retrained."""
-    origins = read_registry(spark, location)["fulfilled_forms"].select("model_id", "form_id")
-    answers = _answers(spark, location).read()["answers"]
-    return answers.join(broadcast_if_small(origins, MAX_MODELS), "model_id", "left").select(
-        "request_id", "model_kind", "model_id", "form_id", "probability", "answer"
-    )
+    return _answers(spark, location).read()["answers"].drop("answered_at")
 
 
 def _registry(spark: SparkSession, location: str) -> MergedTables:
@@ -135,15 +136,6 @@ def _catalog(tables: Tables) -> ModelCatalog:
     return ModelCatalog(*[tables[name] for name in CATALOG_TABLES])
 
 
-def _serving_model(catalog: ModelCatalog) -> Column:
-    kind = F.col("model_kind")
-    oldest = {model.kind: model.model_id for model in reversed(catalog.history)}
-    return F.coalesce(
-        model_in_force(catalog.history, kind, F.col("requested_at")),
-        *[F.when(kind == name, model_id) for name, model_id in oldest.items()],
-    )
-
-
 def _unfulfilled(orders: list[TrainingOrder], fulfilled: DataFrame) -> list[TrainingOrder]:
     """The orders that are newer than the last one fulfilled for their kind."""
     form = F.array(F.unix_micros("submitted_at"), "form_id")
@@ -162,13 +154,11 @@ def _train(orders: list[TrainingOrder], ratings: DataFrame, catalog: ModelCatalo
     training = TrainingSet.with_features(tally_texts(clean(ratings)), catalog.newest_features())
     fits = [partial(fit_classifier, training, order.settings) for order in orders]
     classifiers = run_together(spark, fits)
-    training.discard()
 
-    used_ids = catalog.models.select("model_id").union(catalog.terms.select("vocab_id"))
-    first_id = used_ids.agg(F.max("model_id")).first()[0] + 1
+    first_id, saved_at = catalog.next_id_and_time()
     models, fulfilled = [], []
     for model_id, (order, classifier) in enumerate(zip(orders, classifiers), first_id):
-        models.append(classifier.as_catalog(model_id, order.submitted_at))
+        models.append(classifier.as_catalog(model_id, saved_at))
         fulfilled.append((order.form_id, order.submitted_at, classifier.kind, model_id))
     return {
         **catalog_tables(ModelCatalog.combine(models)),

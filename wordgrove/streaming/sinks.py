@@ -5,36 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from wordgrove.sources.merged_tables import MergedTables, Tables
+from wordgrove.sources.scratch import scratch_scope
 
 _SOURCE = "stream"
 
 
-def start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
-    """Start a query whose checkpoint lies with its output, so that neither outlives the other."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger).start()
-
-
 def start_merging(
     stream: DataFrame,
     to_changes: Callable[[DataFrame], Tables],
     stored: MergedTables,
     every: str | None,
 ) -> StreamingQuery:
-    """Merge what ``to_changes`` makes of each micro-batch.
+    """Merge what ``to_changes`` makes of each micro-batch, and then free its scratch tables.
 
     After a stop Spark may repeat its last batch. The tables record each batch id in the same
-    commit as the batch's rows, so the repeat is recognized.
+    commit as the batch's rows, so the repeat is recognized. The checkpoint lies with the tables, so
+    that neither outlives the other.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if stored.has_applied(_SOURCE, batch_id):
-            # Stateful operators save their state only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            stored.merge(to_changes(batch), _SOURCE, batch_id)
+        if not stored.has_applied(_SOURCE, batch_id):
+            with scratch_scope(batch.sparkSession):
+                stored.merge(to_changes(batch), _SOURCE, batch_id)
 
-    return start(stream.writeStream.foreachBatch(merge_batch), stored.location, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(merge_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{stored.location}/checkpoint").start()
