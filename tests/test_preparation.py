@@ -117,7 +117,8 @@ def test_a_prepared_corpus_is_usable_by_plain_mllib(spark, awkward, ratings, tmp
 
 def test_the_exported_sample_reads_back_intact(ratings, tmp_path):
     sample = corpus.prepare_corpus(ratings, str(tmp_path)).test_sample
-    kept = clean(ratings, Layout(numeric=()), keep_index=True).replace("", None)
+    kept = clean(ratings, Layout(numeric=()), keep_index=True)
+    assert not sample.where("book_title = ''").isEmpty()
     assert_rows(sample, [row for row in kept.collect() if brute_force.is_held_out(row.row_id)])
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import random
 import tempfile
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -10,14 +11,13 @@ from unittest.mock import patch
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.awkward_tables import CSV_FILES
 from tests.comparing import assert_rows
 from wordgrove.errors import InvalidSettingError, TooLargeError
 from wordgrove.operators.uploads import split_records
-from wordgrove.plans.corpus import export_csv
-from wordgrove.sources import csv_files, merged_tables, releases, scratch, tables, upload_folders
+from wordgrove.plans.corpus import export_csv, import_upload_folder
+from wordgrove.sources import merged_tables, releases, scratch, tables, upload_folders
 from wordgrove.sources.csv_files import read_csv
 from wordgrove.sources.small_tables import fetch_if_small, fetch_small, literal_table
 
@@ -54,27 +54,60 @@ def test_uploads_are_split_as_pythons_csv_module_wrote_them(spark, records):
     assert_rows(split.select("header", "fields"), [(["a", "b"], fields) for fields in records])
 
 
-@pytest.mark.parametrize("max_whole_bytes", [0, 100, 2**20])
-def test_a_folder_gives_the_records_of_its_files(
-    spark, tmp_path, monkeypatch, set_conf, max_whole_bytes
-):
-    texts = [*CSV_FILES[1:-1], '\n\r\n"a\nb",c\n' + '"x\n\n""y""\n",1\n' * 40]
-    for no, text in enumerate(texts):
-        (tmp_path / f"{no}.csv").write_bytes(text.encode())
-    expected = split_records(
-        literal_table(spark, "file_id int, csv_text string", list(enumerate(texts)))
-    )
+@pytest.fixture(params=[(1, "61"), (3, "300"), (5_000, "128m")], ids=str)
+def any_size(request, monkeypatch, set_conf):
+    """Makes small files be read in many blocks and chunks, as large ones are, or in one."""
+    monkeypatch.setattr(upload_folders, "LINES_PER_CHUNK", request.param[0])
+    set_conf("spark.sql.files.maxPartitionBytes", request.param[1])
+    set_conf("spark.sql.files.openCostInBytes", "0")
+
 
-    monkeypatch.setattr(upload_folders, "MAX_WHOLE_FILE_BYTES", max_whole_bytes)
-    set_conf("spark.sql.files.maxPartitionBytes", "97")
+def test_a_folder_gives_the_records_of_its_files(spark, tmp_path, any_size):
+    # Most of these files are damaged on purpose, by quotes in all the wrong places.
+    chance = random.Random(0)
+    damaged = ["".join(chance.choices([*'a,,"""\n\n', "\r\n"], k=50)) for _ in range(60)]
+    texts = [*CSV_FILES[:-1], '\n\r\n"a\nb",c\n' + '"x\n\n""y""\n",1\n' * 40, "\n\n", *damaged]
+    files = [(f"{'_.a'[no % 3]} +%{no}.csv", text) for no, text in enumerate(texts)]
+    for name, text in files:
+        (tmp_path / name).write_bytes(text.encode())
+    expected = split_records(literal_table(spark, "file_id string, csv_text string", files))
     records = upload_folders.read_upload_records(spark, str(tmp_path))
-    file_no = F.regexp_extract("file_id", r"(\d+)\.csv", 1).cast("int")
-    assert_rows(records.withColumn("file_id", file_no), expected)
+    assert_rows(records.dropna(), expected.dropna())
+    reported = records.where("record IS NULL").select("file_id", "header")
+    assert_rows(reported, expected.select("file_id", "header").distinct())
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [0, csv_files.MAX_UNSPLIT_BYTES])
-def test_csv_types_are_text_declared_or_inferred(spark, tmp_path, monkeypatch, max_unsplit_bytes):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", max_unsplit_bytes)
+def test_rows_and_types_are_the_same_at_any_size(spark, tmp_path, any_size):
+    (tmp_path / "a.csv").write_bytes(
+        b'title,n,day\r\n12" single,1,2025-03-03\r\n"never closed,2,\r\nplain,3,\r\n"a\r\nb",4,""\r\n'
+    )
+    (tmp_path / "b.csv").write_bytes(b"day,title,n\n2025-03-04,reordered,5")
+    (tmp_path / "empty.csv").touch()
+    rows = read_csv(spark, str(tmp_path), infer_types=True)
+    assert rows.dtypes == [("title", "string"), ("n", "int"), ("day", "string")]
+    titles = ['12" single', '"never closed', "plain", "a\r\nb", "reordered"]
+    assert_rows(rows, zip(titles, range(1, 6), ["2025-03-03", None, None, None, "2025-03-04"]))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_every_files_header_is_checked(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_bytes(b'a,b\r\n1,"x,y"\r\n\r\n')
+    (tmp_path / "b.csv").write_bytes(b"b,a\nz,2")
+    assert_rows(read_csv(spark, str(tmp_path), multi_line=multi_line), [("1", "x,y"), ("2", "z")])
+    (tmp_path / "c.csv").write_bytes(b"a,c\n3,w")
+    with pytest.raises(InvalidSettingError, match="c.csv has"):
+        read_csv(spark, str(tmp_path), multi_line=multi_line)
+
+
+def test_every_file_of_a_folder_is_reported(spark, tmp_path):
+    for name, text in {"ok.csv": "a,b\n1,2\n3", "empty.csv": "", "_mine.csv": "a,b\n1,2"}.items():
+        (tmp_path / name).write_text(text)
+    files = import_upload_folder(spark, str(tmp_path), f"{tmp_path}-out")["files"]
+    assert_rows(files, [("ok.csv", 1, 1), ("empty.csv", 0, 0), ("_mine.csv", 1, 0)])
+    assert_rows(read_csv(spark, str(tmp_path / "_mine.csv")), [("1", "2")])
+
+
+def test_csv_types_are_text_declared_or_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(
         b',Book-Title,Should-Read\r\n0,"Say ""hi"",\nBo",1.0\r\n1,0042,0\r\n'
     )
@@ -88,9 +121,7 @@ def test_csv_types_are_text_declared_or_inferred(spark, tmp_path, monkeypatch, m
     assert_rows(declared.drop("title"), [(0, 1.0), (1, 0.0)])
 
 
-def test_a_csv_file_read_in_blocks_gives_the_same_rows(ratings, tmp_path, monkeypatch, set_conf):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
-    monkeypatch.setattr(upload_folders, "MAX_WHOLE_FILE_BYTES", 0)
+def test_a_csv_file_read_in_blocks_gives_the_same_rows(ratings, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "20000")
     assert_rows(export_csv(ratings, str(tmp_path), "row_id"), ratings.replace("", None))
 
@@ -111,6 +142,13 @@ def test_a_release_fails_if_another_job_committed_meanwhile(spark, tmp_path):
         releases.publish_tables(str(tmp_path), {"numbers": spark.range(1)})
 
 
+def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
+    commits = [None]
+    for _ in range(18):
+        commits.append(releases.add_commit(spark, str(tmp_path), commits[-1]))
+        assert all(releases.latest_commit(spark, str(tmp_path), c) == commits[-1] for c in commits)
+
+
 def test_merged_loads_count_once_and_are_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merged_tables, "FOLD_AFTER", 3)
 
@@ -142,13 +180,10 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 
 
 def test_only_a_local_session_falls_back_to_the_temporary_folder():
-    chosen = []
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     with patch("atexit.register"):
         path = scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "test")
-    assert path.startswith(f"file:{tempfile.gettempdir()}/") and path.startswith(*chosen)
+    assert path.startswith(f"file:{tempfile.gettempdir()}/")
 
 
 def test_only_a_single_modest_file_is_spread_over_the_cores(spark, awkward, monkeypatch):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordgrove.functions.csv_text import records_of, split_fields
 from wordgrove.functions.numbers import is_numeric, to_label, to_number, to_whole_number
 from wordgrove.operators.cleaning import RATINGS_CSV
 
@@ -20,23 +21,18 @@ LABEL = RATINGS_CSV.label
 
 RECORDS_PER_CHUNK = 2_000
 
-# A record runs to the first line ending outside quotes, and a field to the first such comma.
-# The quantifiers are possessive, which keeps matching linear and off the stack for any length.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
-_FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
-
 # Column types from the narrowest on; what fits none of them is a string.
 _TYPES = ("int", "bigint", "double", "boolean")
 
 
-def split_records(uploads: DataFrame) -> DataFrame:
+def split_records(uploads: DataFrame, keep_chunk_no: bool = False) -> DataFrame:
     """One row per ``record``, with its ``fields``, its file's ``header`` and other columns.
 
     A file without records keeps one row, whose ``record`` and ``fields`` are null. Records are
     dealt to tasks in chunks before their fields are parsed, so a huge file holds up no task.
     """
     others = [name for name in uploads.columns if name != "csv_text"]
-    lines = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("lines")
+    lines = records_of(F.col("csv_text")).alias("lines")
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("lines", start, RECORDS_PER_CHUNK))
     records = F.transform(
@@ -47,23 +43,10 @@ def split_records(uploads: DataFrame) -> DataFrame:
         .withColumn("header", F.coalesce(split_fields(F.get("lines", 0)), F.array()))
         .select(*others, "header", F.posexplode(chunks).alias("chunk_no", "chunk"))
         .repartition(*others, "chunk_no")
-        .select(*others, "header", F.inline_outer(records))
+        .select(*others, *["chunk_no"] * keep_chunk_no, "header", F.inline_outer(records))
     )
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, without their quoting."""
-
-    def unquoted(text: Column) -> Column:
-        inner = F.substring(text, 2, F.length(text) - 2)
-        is_quoted = text.startswith('"') & text.endswith('"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
-
-    pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
-    has_quotes = record.contains('"')
-    return F.when(has_quotes, F.transform(pieces, unquoted)).otherwise(F.split(record, ","))
-
-
 def field(name: str) -> Column:
     """A record's field under that header name; null if it is empty or there is no such column."""
     position = F.array_position("header", name).cast("int") - 1
@@ -135,26 +118,28 @@ def infer_schemas(records: DataFrame) -> DataFrame:
         values.where(F.col("column_no").isNotNull())
         .groupBy("file_id", "column_no", "name")
         .agg(
-            F.bit_and(F.when(value != "", _fitting_types(value))).alias("types"),
+            F.bit_and(fitting_types(value)).alias("types"),
             F.count_if(value == "").alias("n_null"),
         )
     )
-    fitting = [F.when(F.col("types").bitwiseAND(_mask(name)) > 0, name) for name in _TYPES]
     unnamed = F.format_string("_c%d", "column_no")
     return columns.select(
         "file_id",
         "column_no",
         F.when(F.col("name") == INDEX, unnamed).otherwise(F.col("name")).alias("column_name"),
-        F.coalesce(*fitting, F.lit("string")).alias("column_type"),
+        narrowest_type(F.col("types")).alias("column_type"),
         "n_null",
     )
 
 
-def _mask(*types: str) -> int:
-    return sum(1 << _TYPES.index(name) for name in types)
+def narrowest_type(types: Column) -> Column:
+    """The name of the narrowest type in a bit mask of :func:`fitting_types`."""
+    fitting = [F.when(types.bitwiseAND(_mask(name)) > 0, name) for name in _TYPES]
+    return F.coalesce(*fitting, F.lit("string"))
 
 
-def _fitting_types(value: Column) -> Column:
+def fitting_types(value: Column) -> Column:
+    """A bit mask of the types that a text fits; null if it is null or empty."""
     integer = (
         F.when(value.try_cast("int").isNotNull(), _mask("int", "bigint", "double"))
         .when(value.try_cast("bigint").isNotNull(), _mask("bigint", "double"))
@@ -164,5 +149,9 @@ def _fitting_types(value: Column) -> Column:
         F.when(value.rlike(r"\A[+-]?[0-9]++\z"), integer)
         .when(is_numeric(value) | (value == "NaN"), _mask("double"))
         .when(value.rlike(r"\A(?i:true|false)\z"), _mask("boolean"))
-        .otherwise(0)
+        .when(value != "", 0)
     )
+
+
+def _mask(*types: str) -> int:
+    return sum(1 << _TYPES.index(name) for name in types)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordgrove.functions.names import named
 from wordgrove.operators import cleaning, sampling, uploads
@@ -22,6 +23,7 @@ from wordgrove.sources.releases import new_release, publish_tables, write_tables
 from wordgrove.sources.scratch import temporary
 from wordgrove.sources.small_tables import literal_table
 from wordgrove.sources.tables import describe_schema
+from wordgrove.sources.upload_folders import read_upload_records
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,13 @@ class PreparedCorpus:
     folder: str
     vocabulary: DataFrame
     schema: DataFrame
-    test_sample: DataFrame
+    sample_schema: StructType
+
+    @cached_property
+    def test_sample(self) -> DataFrame:
+        """The exported rows, empty texts included."""
+        spark = self.vocabulary.sparkSession
+        return read_csv(spark, f"{self.folder}/test_sample", self.sample_schema)
 
 
 def prepare_corpus(
@@ -96,10 +104,9 @@ def write_corpus(
         ]
         return run_together(spark, writes)[0]
 
-    tables, test_sample = run_together(
-        spark, [write_feature_model, lambda: _through_csv(test, f"{folder}/test_sample", index)]
-    )
-    return PreparedCorpus(folder, **tables, test_sample=test_sample)
+    write_sample = partial(write_csv, test, f"{folder}/test_sample", index, keep_empty=True)
+    tables, _ = run_together(spark, [write_feature_model, write_sample])
+    return PreparedCorpus(folder, **tables, sample_schema=_schema_in_file(test, index))
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
@@ -119,22 +126,35 @@ def audit_cleaning(ratings: DataFrame, output: str, layout: Layout = RATINGS) ->
 def export_csv(rows: DataFrame, output: str, index_col: str | None = None) -> DataFrame:
     """Replace the CSV files at a location by these rows, and return them as they read back."""
     with new_release(rows.sparkSession, output) as folder:
-        return _through_csv(rows, folder, index_col)
+        write_csv(rows, folder, index_col)
+    return read_csv(rows.sparkSession, folder, _schema_in_file(rows, index_col))
+
 
+def import_uploads(
+    records: DataFrame, output: str, file_col: str = "file_id"
+) -> dict[str, DataFrame]:
+    """Save the records of uploaded CSV files as typed ``ratings``, and the ``malformed`` aside.
 
-def import_uploads(records: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Save the records of uploaded CSV files as typed ``ratings``, and the ``malformed`` aside."""
+    ``files`` reports how many of either every file had.
+    """
     rating = F.when(uploads.is_well_formed(), F.struct(*uploads.typed_ratings())).alias("rating")
     malformed = F.when(~uploads.is_well_formed(), F.col("record")).alias("record")
-    with temporary(records.select("file_id", rating, malformed), "records") as parsed:
+    counts = F.count("rating").alias("n_records"), F.count("record").alias("n_malformed")
+    with temporary(records.select(file_col, rating, malformed), "records") as parsed:
         tables = {
-            "ratings": parsed.where("rating IS NOT NULL").select("file_id", "rating.*"),
-            "malformed": parsed.where("record IS NOT NULL").select("file_id", "record"),
+            "ratings": parsed.where("rating IS NOT NULL").select(file_col, "rating.*"),
+            "malformed": parsed.where("record IS NOT NULL").select(file_col, "record"),
+            "files": parsed.groupBy(file_col).agg(*counts),
         }
         return publish_tables(output, tables)
 
 
-def _through_csv(rows: DataFrame, path: str, index_col: str | None) -> DataFrame:
+def import_upload_folder(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
+    """:func:`import_uploads` for all files of a folder, each under its ``file_name``."""
+    records = read_upload_records(spark, folder).withColumnRenamed("file_id", "file_name")
+    return import_uploads(records, output, "file_name")
+
+
+def _schema_in_file(rows: DataFrame, index_col: str | None) -> StructType:
     index_first = sorted(rows.columns, key=lambda name: name != index_col)
-    write_csv(rows, path, index_col)
-    return read_csv(rows.sparkSession, path, rows.select(*map(named, index_first)).schema)
+    return rows.select(*map(named, index_first)).schema

@@ -25,12 +25,15 @@ def size_in_bytes(spark: SparkSession, file: str) -> int:
     return system.getFileStatus(target).getLen()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is absent."""
-    system, target = locate(spark, folder)
-    if not system.exists(target):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(target)]
+def hidden_files(spark: SparkSession, path: str, look_inside: bool) -> dict[str, str]:
+    """By name, the URIs of the files that start with ``_`` or ``.``: the path's own, or those in it."""
+    system, target = locate(spark, path)
+    if system.isFile(target):
+        entries = [system.getFileStatus(target)]
+    else:
+        entries = system.globStatus(locate(spark, f"{path}/[_.]*")[1]) if look_inside else []
+    files = [entry.getPath() for entry in entries or [] if entry.isFile()]
+    return {file.getName(): file.toUri().toString() for file in files if file.getName()[0] in "_."}
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,100 +1,133 @@
-"""Read a folder of CSV files, each with its own header, as the records of uploads.
+"""Read CSV files of any size, each with its own header, as records.
 
-A small file is read whole. A large one is read line by line in parallel blocks, which Spark's
-own reader cannot do once a field may hold a line feed: whether a line starts a record depends on
-the number of quotes before it in the file, and that is a running sum over the blocks.
+Spark's own reader gives a whole file to one task once a field may hold a line feed. Here every file
+is read in parallel as chunks of lines. A few flags per chunk tell whether it begins inside a record;
+if so, those lines move to the chunk where the record starts. Each chunk is then parsed on its own,
+so neither the size of a file nor its blocks have any bearing on the records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordgrove.operators.uploads import split_fields, split_records
-from wordgrove.sources.scratch import materialize
-from wordgrove.sources.small_tables import broadcast_if_small
+from wordgrove.functions.csv_text import first_record, quoting_of, records_of, split_fields
+from wordgrove.sources.scratch import materialize, temporary
+from wordgrove.sources.small_tables import broadcast_if_small, literal_table
+from wordgrove.sources.text_files import read_lines
 
-MAX_WHOLE_FILE_BYTES = 16 * 2**20
+LINES_PER_CHUNK = 5_000
 _MAX_BROADCAST_HEADERS = 100_000
+_CHUNK = ["file", "chunk"]
 
 
-def read_upload_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of :func:`wordgrove.operators.uploads.split_records`, with paths as ``file_id``.
+def read_upload_records(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`wordgrove.operators.uploads.split_records` for a folder or one file.
 
-    Spark's file sources skip files of zero bytes, so those do not appear.
+    ``file_id`` is the file's name. Every file has one row without a record besides its records, so
+    that empty ones appear too.
     """
-    is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
-    file_id = F.col("_metadata.file_path").alias("file_id")
-    whole_files = spark.read.text(folder, wholetext=True).where(is_small)
-    small = split_records(whole_files.select(file_id, F.col("value").alias("csv_text")))
-    if not has_file_over(spark, folder, MAX_WHOLE_FILE_BYTES):
-        return small
-
-    lines = (
-        spark.read.text(folder, lineSep="\n")
-        .where(~is_small)
-        .select(
-            file_id,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-            F.regexp_count("value", F.lit('"')).alias("n_quotes"),
-        )
+    lines, files = read_lines(spark, path, with_hidden=True)
+    name = F.substring_index("file", "/", -1).alias("file_id")
+    records, headers = parse_lines(lines)
+    listed = literal_table(spark, "file string", list(zip(files))).select(name)
+    announced = listed.join(headers.select(name, "header"), "file_id", "left").select(
+        "file_id", F.coalesce("header", F.array()), F.lit(None).cast("string")
     )
-    # The line numbers are written out before any shuffle, so that no retry can change them.
-    records = _join_lines(materialize(lines, "csv-lines"))
-    return small.unionByName(_with_headers(materialize(records, "csv-records")))
-
-
-def has_file_over(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    """Whether any file at the path is larger. Smaller files are not opened."""
-    return not spark.read.text(path).where(F.col("_metadata.file_size") > n_bytes).isEmpty()
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Group lines into numbered records. A line ends one if the quotes up to there are even."""
-    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    earlier_blocks = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("odd_so_far", F.sum("n_quotes").over(in_block) % 2 == 1)
-
-    quotes_before = F.zeroifnull(F.sum("n_quotes").over(earlier_blocks))
-    n_ends = F.when(F.col("starts_in_quotes"), F.col("n_odd")).otherwise(F.col("n_even"))
-    blocks = (
-        lines.groupBy("file_id", "block")
-        .agg(
-            F.sum("n_quotes").alias("n_quotes"),
-            F.count_if("odd_so_far").alias("n_odd"),
-            F.count_if(~F.col("odd_so_far")).alias("n_even"),
-        )
-        .withColumn("starts_in_quotes", quotes_before % 2 == 1)
-        .withColumn("records_before", F.zeroifnull(F.sum(n_ends).over(earlier_blocks)))
-        .select("file_id", "block", "starts_in_quotes", "records_before")
+    rows = records.select(name, "header", "record").union(announced)
+    return rows.withColumn("fields", split_fields(F.col("record")))
+
+
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``record`` with its ``file`` and ``header``, and the header of each file that has one."""
+    chunk = F.struct("block", F.expr(f"line_no div {LINES_PER_CHUNK}").alias("number"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    quotes = F.transform("lines", lambda line, i: quoting_of(line).withField("n_lines", i + 1))
+    chunks = (
+        lines.groupBy("file", chunk.alias("chunk"))
+        .agg(in_order.alias("lines"))
+        .withColumn("quotes", F.array_compact(quotes))
+        .withColumn("has_text", F.exists("lines", lambda line: ~line.isin("", "\r")))
     )
-
-    ends_record = (F.col("odd_so_far") == F.col("starts_in_quotes")).cast("int")
-    record_no = F.col("records_before") + F.sum(ends_record).over(in_block) - ends_record
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
+    with temporary(chunks, "csv-lines") as stored:
+        texts = materialize(_whole_records(stored), "csv-texts")
+    is_first, found = F.col("is_first"), F.col("found")
+    own = F.when(is_first, F.slice(found, 2, F.size(found))).otherwise(found)
+    records = texts.withColumn("found", records_of(F.col("text")))
     return (
-        lines.join(blocks, ["file_id", "block"])
-        .withColumn("record_no", record_no)
-        .groupBy("file_id", "record_no")
-        .agg(F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
+        records.select("file", "header", F.explode(own).alias("record")),
+        texts.where(is_first).select("file", "header"),
     )
 
 
-def _with_headers(records: DataFrame) -> DataFrame:
-    headers = records.groupBy("file_id").agg(
-        F.min("record_no").alias("header_no"),
-        split_fields(F.min_by("record", "record_no")).alias("header"),
-        (F.count("*") == 1).alias("is_bare"),
+def parse_single_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`parse_lines` without moving any line, for files in which no field has a line feed."""
+    records = lines.withColumn("record", F.regexp_replace("line", r"\r\z", "")).where("record != ''")
+    first = F.min(F.struct("block", "line_no", "record"))["record"]
+    headers = materialize(records.groupBy("file").agg(first.alias("first")), "csv-headers")
+    headers = headers.withColumn("header", split_fields(F.col("first")))
+    headed = records.join(broadcast_if_small(headers, _MAX_BROADCAST_HEADERS), "file")
+    return headed.where("record != first").select("file", "header", "record"), headers.drop("first")
+
+
+def _whole_records(chunks: DataFrame) -> DataFrame:
+    """Each chunk's ``text`` from one record boundary to another, and its file's ``header``."""
+    plan = _find_boundaries(chunks)
+    lines = F.col("lines")
+    n_moved = F.coalesce("n_moved", F.size(lines))
+    placed = chunks.select(*_CHUNK, lines).join(plan, _CHUNK)
+    part = F.struct("chunk", F.slice(lines, 1, n_moved).alias("lines"))
+    arrivals = (
+        placed.where(n_moved > 0)
+        .select("file", F.col("owner").alias("chunk"), part.alias("part"))
+        .groupBy(*_CHUNK)
+        .agg(F.flatten(F.sort_array(F.collect_list("part"))["lines"]).alias("arrivals"))
     )
-    is_record = F.col("record_no") > F.col("header_no")
-    headers = broadcast_if_small(materialize(headers, "csv-headers"), _MAX_BROADCAST_HEADERS)
-    return (
-        records.join(headers, "file_id")
-        .where(is_record | F.col("is_bare"))
-        .select("file_id", "header", F.when(is_record, F.col("record")).alias("record"))
-        .withColumn("fields", split_fields(F.col("record")))
+    whole = F.concat_ws("\n", F.slice(lines, n_moved + 1, F.size(lines)), "arrivals", F.lit(""))
+    texts = placed.join(arrivals, _CHUNK, "left").select(*_CHUNK, "is_first", whole.alias("text"))
+    header = split_fields(first_record(F.col("text"))).alias("header")
+    # Headers reach the texts by way of the narrow plan, so that no task gets a whole file.
+    headers = plan.select(*_CHUNK).join(texts.where("is_first").select("file", header), "file")
+    return texts.join(headers, _CHUNK)
+
+
+def _find_boundaries(chunks: DataFrame) -> DataFrame:
+    """Per chunk: ``n_moved`` lines (null: all) end a record that starts in the chunk ``owner``."""
+    quotes = F.col("quotes")
+
+    def ends_open(starts_open: bool) -> Column:
+        def after(is_open: Column, line: Column) -> Column:
+            return F.when(is_open & line.closes, line.reopens).otherwise(line.opens)
+
+        return F.aggregate(quotes, F.lit(starts_open), after)
+
+    def end_of_record(closed_later: bool) -> Column:
+        def ends(line: Column, i: Column) -> Column:
+            return ~(line.reopens & F.coalesce(F.get(quotes, i + 1).closes, F.lit(closed_later)))
+
+        return F.get(F.filter(quotes, ends), 0).n_lines
+
+    flags = chunks.select(
+        *_CHUNK,
+        "has_text",
+        ends_open(False).alias("opens"),
+        ends_open(True).alias("stays_open"),
+        F.get(quotes, 0).closes.alias("closes"),
+        end_of_record(False).alias("end_if_unclosed"),
+        end_of_record(True).alias("end_if_closed"),
     )
+    forwards = Window.partitionBy("file").orderBy("chunk")
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("chunk"))
+    # A chunk keeps, flips or fixes whether a field is open: count the flips since the last fix.
+    opens, flipped = F.col("opens"), F.col("flipped")
+    fixed = F.last(F.when(opens == F.col("stays_open"), opens != flipped), True).over(earlier)
+    closed_later = F.coalesce(F.last("closes", True).over(later), F.lit(False))
+    continues = (F.coalesce(fixed, F.lit(False)) != flipped) & F.coalesce("closes", closed_later)
+    end = F.when(closed_later, F.col("end_if_closed")).otherwise(F.col("end_if_unclosed"))
+    flips = F.count_if(opens & ~F.col("stays_open")).over(earlier)
+    return flags.withColumn("flipped", flips % 2 == 1).select(
+        *_CHUNK,
+        F.when(continues, end).otherwise(0).alias("n_moved"),
+        (F.col("has_text") & (F.count_if("has_text").over(earlier) == 0)).alias("is_first"),
+    ).withColumn("owner", F.last(F.when(F.isnotnull("n_moved"), F.col("chunk")), True).over(earlier))
