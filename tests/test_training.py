@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_rows, sorted_rows
 from wordgrove.errors import EmptyVocabularyError, InvalidSettingError, NothingToLearnError
-from wordgrove.operators import sparse_ensembles, training, tree_growth
+from wordgrove.operators import sparse_ensembles, tree_growth
 from wordgrove.operators.cleaning import clean, tally_texts
 from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.features import FeatureModel
@@ -163,11 +163,14 @@ def test_a_forest_depends_on_its_seed_and_not_on_partitioning(training_set, engi
 
 
 @pytest.mark.parametrize("settings", [ForestSettings(3, 3), BoostingSettings(3, 2)], ids=str)
-def test_levels_too_wide_to_inline_give_the_same_trees(training_set, settings, monkeypatch):
+@pytest.mark.parametrize("fetched_cells", [0, 10**6])
+def test_no_size_bound_changes_the_trees(training_set, settings, fetched_cells, monkeypatch):
     expected = fit_classifier(training_set, settings, "sparse").nodes.drop("impurity_stats")
     monkeypatch.setattr(tree_growth, "MAX_INLINE_SLOTS", 1)
     monkeypatch.setattr(tree_growth, "MAX_BROADCAST_LEVEL", 2)
-    monkeypatch.setattr(sparse_ensembles, "LEVELS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(tree_growth, "MAX_FETCHED_CELLS", fetched_cells)
+    monkeypatch.setattr(sparse_ensembles, "TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(sparse_ensembles, "MARKS_PER_PARTITION", 10)
     monkeypatch.setattr(sparse_ensembles, "TREES_PER_PASS", 2)
     assert_rows(
         fit_classifier(training_set, settings, "sparse").nodes.drop("impurity_stats"), expected
@@ -192,13 +195,15 @@ def test_a_forest_learns_from_a_single_row(spark, engine, label):
     assert probability == label
 
 
-def test_wide_or_long_training_sets_leave_mllib(training_set, monkeypatch):
-    settings = ForestSettings(2, 1)
-    monkeypatch.setitem(training.MAX_MLLIB_CELLS, settings.kind, 1000)
-    assert_rows(
-        fit_classifier(training_set, settings).nodes,
-        fit_classifier(training_set, settings, "sparse").nodes,
-    )
+@pytest.mark.parametrize("engine", ENGINES)
+def test_no_split_of_a_forest_has_two_leaves_that_agree(training_set, engine):
+    fitted = fit_classifier(training_set, ForestSettings(8, 4), engine)
+    nodes = {(node.tree_no, node.node_no): node for node in fitted.nodes.collect()}
+    splits = [node for node in nodes.values() if node.left_child >= 0]
+    assert len(nodes) == 2 * len(splits) + 8 > 20
+    for split in splits:
+        left, right = (nodes[split.tree_no, no] for no in (split.left_child, split.right_child))
+        assert max(left.left_child, right.left_child) >= 0 or left.prediction != right.prediction
 
 
 def test_training_fails_clearly_without_terms_or_rows(spark):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from wordgrove.errors import NothingToLearnError
 from wordgrove.functions.vectors import marks
 from wordgrove.operators.features import FeatureModel, fit_features
 from wordgrove.settings import VocabularySettings
-from wordgrove.sources.scratch import RollingTable, materialize
+from wordgrove.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,8 +19,8 @@ class TrainingSet:
     """A written table of ``features``, their ``marks``, ``n_rows`` and ``n_positive``.
 
     Texts that differ only in unknown words share a vector, so there are far fewer examples than
-    rows. No information that a tree could use is lost. A long-running process calls ``discard``
-    after its last fit, which removes the table.
+    rows. No information that a tree could use is lost. The examples hold ``n_tokens`` marks in all,
+    ``n_marks`` different ones.
     """
 
     features: FeatureModel
@@ -29,7 +28,8 @@ class TrainingSet:
     n_examples: int
     n_rows: int
     n_positive: int
-    discard: Callable[[], None]
+    n_tokens: int
+    n_marks: int
 
     @classmethod
     def with_features(cls, tally: DataFrame, features: FeatureModel) -> TrainingSet:
@@ -39,12 +39,13 @@ class TrainingSet:
             .groupBy("features")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
         )
-        table = RollingTable(tally.sparkSession, "examples")
-        examples = table.replace(vectors.withColumn("marks", marks(F.col("features"))))
-        sizes = examples.agg(F.count("*"), F.sum("n_rows"), F.sum("n_positive")).first()
+        examples = materialize(vectors.withColumn("marks", marks(F.col("features"))), "examples")
+        totals = map(F.sum, ("n_rows", "n_positive", F.size("marks")))
+        n_marks = examples.select(F.explode("marks").alias("mark")).agg(F.count_distinct("mark"))
+        sizes = examples.agg(F.count("*"), *totals).select("*", n_marks.scalar()).first()
         if not sizes[0]:
             raise NothingToLearnError("there are no clean rows to train on")
-        return cls(features, examples, *sizes, discard=table.close)
+        return cls(features, examples, *sizes)
 
     @classmethod
     def with_own_vocabulary(

@@ -7,6 +7,7 @@ data, so a model is the same on any cluster and after any task retry.
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,20 +20,26 @@ from wordgrove.functions.literals import literal_array
 from wordgrove.functions.vectors import mark_feature, mark_threshold
 from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.features import fit_features
-from wordgrove.operators.tree_growth import SplitRule, TreeGrower, as_samples
+from wordgrove.operators.split_choice import SplitRule
+from wordgrove.operators.tree_growth import TreeGrower, as_samples
 from wordgrove.settings import BoostingSettings, ForestSettings, VocabularySettings
 from wordgrove.sources.scratch import RollingTable, materialize
 
 # So many trees of a forest share their passes over the examples.
 TREES_PER_PASS = 50
-# Boosting writes its margins out after so many tree levels, which bounds plan and lineage.
-LEVELS_PER_CHECKPOINT = 5
+# Boosting caches its margins after each tree, and after so many writes them out to cut the lineage.
+TREES_PER_CHECKPOINT = 5
+# Boosting makes many short passes, so its examples lie in no more partitions than they need.
+MARKS_PER_PARTITION = 250_000
 
-_LEAST_SQUARES = SplitRule(lambda mean: -mean * mean, relative_tolerance=1e-9)
+_LEAST_SQUARES = SplitRule("variance", relative_tolerance=1e-9)
 
 
 def grow_forest(training: TrainingSet, settings: ForestSettings) -> DataFrame:
-    """The forest's nodes, in the layout of ``saved_nodes`` but without a model id."""
+    """The forest's nodes, in the layout of ``saved_nodes`` but without a model id.
+
+    As in MLlib, a subtree whose leaves all predict the same class becomes one leaf.
+    """
     n_features = len(training.features.terms)
     subset_size = math.ceil(math.sqrt(n_features)) if settings.num_trees > 1 else n_features
 
@@ -40,15 +47,15 @@ def grow_forest(training: TrainingSet, settings: ForestSettings) -> DataFrame:
         feature = mark_feature(mark)
         return in_random_subset(feature, n_features, subset_size, F.lit(settings.seed), *node)
 
-    rule = replace(_class_rule(settings.impurity), may_use=may_use)
-    with TreeGrower(training.examples.sparkSession, rule, settings.max_depth) as grower:
+    spark, rule = training.examples.sparkSession, _class_rule(settings.impurity)
+    with TreeGrower(spark, rule, settings.max_depth, training.n_marks, may_use) as grower:
         for first in range(0, settings.num_trees, TREES_PER_PASS):
             n_trees = min(TREES_PER_PASS, settings.num_trees - first)
             grower.grow(_bootstrap(training, first, n_trees, settings.seed), n_trees)
     return _stored_nodes(
-        grower.nodes(),
+        _collapse_unanimous(grower.nodes()),
         prediction=(_mean() > 0.5).cast("double"),
-        impurity=rule.impurity(_mean()),
+        impurity=IMPURITIES[settings.impurity](_mean()),
         statistics=F.array(F.col("weight") - F.col("total"), "total"),
     )
 
@@ -76,19 +83,18 @@ def presence_tree(
     good terms the smallest wins, and a subtree that predicts only one class becomes a leaf.
     """
     settings = ForestSettings(1, max_depth, impurity)
-    training = _in_term_order(tally, vocabulary)
-    rule = replace(_class_rule(settings.impurity), may_use=_tests_presence)
+    training = _presence_set(tally, vocabulary)
+    rule = _class_rule(settings.impurity)
     sums = _class_sums(F.col("n_rows"), F.col("n_positive"))
-    with TreeGrower(tally.sparkSession, rule, settings.max_depth) as grower:
+    with TreeGrower(tally.sparkSession, rule, settings.max_depth, training.n_marks) as grower:
         grower.grow(as_samples(training.examples).withColumns({"slot": _only_root(), **sums}))
-    readable = grower.nodes().select(
+    return _collapse_unanimous(grower.nodes()).select(
         "path",
         _term_of_split(training).alias("term"),
         F.col("weight").cast("bigint").alias("n_rows"),
         F.col("total").cast("bigint").alias("n_positive"),
         (_mean() > 0.5).cast("int").alias("prediction"),
     )
-    return _collapse_unanimous(readable)
 
 
 def presence_stumps(
@@ -99,8 +105,8 @@ def presence_stumps(
 ) -> DataFrame:
     """Boosted one-split trees on word presence: each one's term and the value of either side."""
     settings = BoostingSettings(n_stumps, 1, step_size)
-    training = _in_term_order(tally, vocabulary)
-    rule = replace(_LEAST_SQUARES, min_gain=-math.inf, may_use=_tests_presence)
+    training = _presence_set(tally, vocabulary)
+    rule = replace(_LEAST_SQUARES, min_gain=-math.inf)
     nodes = _boost(training, rule, settings)
     if nodes.where("mark IS NOT NULL").isEmpty():
         raise NothingToLearnError("no term splits the rows: every candidate is in all of them")
@@ -121,12 +127,8 @@ def _only_root() -> Column:
     return F.lit(0).cast("bigint")
 
 
-def _tests_presence(mark: Column, *_: Column) -> Column:
-    return mark_threshold(mark) < 1
-
-
 def _class_rule(impurity: str) -> SplitRule:
-    return SplitRule(IMPURITIES[impurity], tolerance=1e-12)
+    return SplitRule(impurity, tolerance=1e-12)
 
 
 def _class_sums(n_rows: Column, n_positive: Column) -> dict[str, Column]:
@@ -172,16 +174,23 @@ def _boost(training: TrainingSet, rule: SplitRule, settings: BoostingSettings) -
     gradients = targets(4 / (1 + F.exp(2 * margin)), -4 / (1 + F.exp(-2 * margin)))
     spark, kept = training.examples.sparkSession, ["marks", "n_rows", "n_positive"]
     examples = as_samples(training.examples).select(*kept, F.lit(0.0).alias("margin"))
-    trees_per_checkpoint = math.ceil(LEVELS_PER_CHECKPOINT / max(settings.max_depth, 1))
+    n_partitions = (training.n_tokens + training.n_examples) // MARKS_PER_PARTITION + 1
+    cached: list[DataFrame] = []
     with (
         RollingTable(spark, "margins") as checkpoint,
-        TreeGrower(spark, rule, settings.max_depth) as grower,
+        TreeGrower(spark, rule, settings.max_depth, training.n_marks) as grower,
+        ExitStack() as caches,
     ):
+        caches.callback(lambda: [rows.unpersist() for rows in cached])
         for tree_no, weight in enumerate(settings.tree_weights):
-            if tree_no and tree_no % trees_per_checkpoint == 0:
+            # The first checkpoint also keeps concurrent fits from sharing a cache entry.
+            if tree_no % TREES_PER_CHECKPOINT == 0:
                 examples = checkpoint.replace(examples)
-            in_leaves = grower.grow(examples.withColumns(gradients if tree_no else signs))
+            cached.append(examples.coalesce(n_partitions).persist())
+            in_leaves = grower.grow(cached[-1].withColumns(gradients if tree_no else signs))
             examples = in_leaves.select(*kept, (margin + weight * F.col("value")).alias("margin"))
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
     return grower.nodes()
 
 
@@ -212,11 +221,13 @@ def _stored_nodes(
     return materialize(stored, "nodes")
 
 
-def _in_term_order(tally: DataFrame, vocabulary: VocabularySettings) -> TrainingSet:
-    """A training set with features sorted by term, so the smallest mark is the smallest term."""
+def _presence_set(tally: DataFrame, vocabulary: VocabularySettings) -> TrainingSet:
+    """A training set that marks only the presence of terms, the smallest term by the smallest mark."""
     tally = materialize(tally, "tally")
-    features = fit_features(tally, vocabulary)
-    return TrainingSet.with_features(tally, replace(features, terms=tuple(sorted(features.terms))))
+    fitted = fit_features(tally, vocabulary)
+    training = TrainingSet.with_features(tally, replace(fitted, terms=tuple(sorted(fitted.terms))))
+    present = F.filter("marks", lambda mark: mark_threshold(mark) < 1)
+    return replace(training, examples=training.examples.withColumn("marks", present))
 
 
 def _term_of_split(training: TrainingSet) -> Column:
@@ -225,21 +236,22 @@ def _term_of_split(training: TrainingSet) -> Column:
 
 def _collapse_unanimous(nodes: DataFrame) -> DataFrame:
     """Keep a split, and its children, only if the leaves below it predict both classes."""
-    path = F.col("path")
+    path, is_leaf = F.col("path"), F.col("mark").isNull()
     above = F.transform(F.sequence(F.lit(0), F.length(path)), lambda n: F.left(path, n))
-    disputed = (
-        nodes.where("term IS NULL")
-        .select(F.explode(above).alias("path"), "prediction")
-        .groupBy("path")
-        .agg((F.min("prediction") < F.max("prediction")).alias("is_disputed"))
-        .where("is_disputed")
+    # A leaf reports its class to every node on its path, and each node brings its own columns.
+    reports = nodes.select(
+        "tree_no",
+        F.struct(*nodes.columns).alias("node"),
+        F.when(is_leaf, _mean() > 0.5).alias("is_positive"),
+        F.explode(F.when(is_leaf, above).otherwise(F.array(path))).alias("path"),
     )
-    children = F.array(F.concat(path, F.lit("L")), F.concat(path, F.lit("R")))
-    below_disputed = disputed.select(F.explode(children).alias("path"), F.lit(True).alias("stays"))
-    return (
-        nodes.join(below_disputed, "path", "left")
-        .where((path == "") | F.col("stays"))
-        .join(disputed, "path", "left")
-        .withColumn("term", F.when(F.col("is_disputed"), F.col("term")))
-        .select(nodes.columns)
+    below = reports.groupBy("tree_no", "path").agg(
+        F.any_value(F.when(F.col("node.path") == path, F.col("node")), True).alias("node"),
+        F.min("is_positive").alias("least"),
+        F.max("is_positive").alias("most"),
     )
+    siblings = Window.partitionBy("tree_no", F.length(path), F.left(path, F.length(path) - 1))
+    stays = (path == "") | (F.min("least").over(siblings) < F.max("most").over(siblings))
+    kept = below.withColumn("stays", stays).where("stays")
+    split = {name: F.when(F.expr("least < most"), F.col(name)) for name in ("mark", "gain")}
+    return kept.select("node.*", "least", "most").withColumns(split).drop("least", "most")

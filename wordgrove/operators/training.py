@@ -1,9 +1,8 @@
 """Fit a random forest or boosted trees on a training set.
 
-MLlib does the fitting where it can. It stores one bin for every row and feature, zero or not, so
-a 40-byte title under a vocabulary of 10,000 terms takes 40 kB. Beyond a fixed number of such
-cells, the same kinds of model are grown by :mod:`wordgrove.operators.sparse_ensembles`, whose
-cost follows the number of tokens.
+Trees are grown by :mod:`wordgrove.operators.sparse_ensembles`, in the same way at every size and
+at a cost that follows the number of tokens. MLlib fits them only on request. It stores one bin for
+every row and feature, so a 40-byte title under a vocabulary of 10,000 terms takes 40 kB there.
 """
 
 from __future__ import annotations
@@ -32,11 +31,9 @@ from wordgrove.sources.scratch import scratch_path
 from wordgrove.sources.small_tables import literal_table
 from wordgrove.sources.tables import SCHEMAS
 
-Engine = Literal["auto", "mllib", "sparse"]
-ENGINES = ("auto", "mllib", "sparse")
+Engine = Literal["sparse", "mllib"]
+ENGINES = ("sparse", "mllib")
 
-# Boosting takes many short passes, each of which MLlib starts faster, so it stays there longer.
-MAX_MLLIB_CELLS = {FOREST: 100_000_000, BOOSTED: 500_000_000}
 # What MLlib spends on a row besides its bins, counted in cells.
 _ROW_OVERHEAD = 50
 # Partitions are small until there are a few of them, and then grow up to the larger size.
@@ -95,7 +92,7 @@ class Classifier:
         return cls(FOREST if is_forest else BOOSTED, list(model.treeWeights), nodes, features)
 
     def first_trees(self, count: int) -> Classifier:
-        """The ensemble of the first trees alone: no tree depends on those after it."""
+        """The ensemble of the first trees alone."""
         nodes = self.nodes.where(F.col("tree_no") < count)
         return Classifier(self.kind, self.tree_weights[:count], nodes, self.features)
 
@@ -117,14 +114,11 @@ class Classifier:
 
 
 def fit_classifier(
-    training: TrainingSet, settings: ModelSettings, engine: Engine = "auto"
+    training: TrainingSet, settings: ModelSettings, engine: Engine = "sparse"
 ) -> Classifier:
     """Fit the ensemble that the settings describe on all rows of the training set."""
     if engine not in ENGINES:
         raise InvalidSettingError(f"engine must be one of {ENGINES}, got {engine!r}")
-    if engine == "auto":
-        fits_mllib = _mllib_cells(training, settings) <= MAX_MLLIB_CELLS[settings.kind]
-        engine = "mllib" if fits_mllib else "sparse"
     if engine == "mllib":
         nodes = _fit_with_mllib(training, settings).nodes
     elif settings.kind == FOREST:

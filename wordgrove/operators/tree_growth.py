@@ -11,61 +11,62 @@ children of slot ``s`` have ``2s`` and ``2s + 1``.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordgrove.functions.literals import literal_array
 from wordgrove.operators.joins import join_results
+from wordgrove.operators.split_choice import (
+    EVERY_SAMPLE,
+    LEVEL_SCHEMA,
+    SUMS,
+    SplitRule,
+    with_left_children,
+)
 from wordgrove.sources.scratch import RollingTable, materialize
 
-# A level with up to so many slots is fetched and inlined in the plan; a wider one is joined.
+# These bounds decide only where a step runs. The trees are the same on either side of each.
+# A histogram that can have no more rows than this is fetched; a larger one is judged in tasks.
+MAX_FETCHED_CELLS = 1_000_000
+# A level with up to so many slots is inlined in the plan; a wider one is joined.
 MAX_INLINE_SLOTS = 4_096
 MAX_BROADCAST_LEVEL = 1_000_000
 
-_SUMS = ("weight", "total", "squares")
 # What a sample needs to know about its node: the split's mark and the mean target of each side.
-_TURN = "struct<mark: bigint, left: double, right: double>"
-# Every sample is given this mark, so its sums are those of the whole node.
-_EVERY_SAMPLE = -1
-
-
-@dataclass(frozen=True, eq=False)
-class SplitRule:
-    """How a node picks its split.
-
-    ``impurity`` maps a group's mean target to what is to be lowered. Splits within the two
-    tolerances of the best tie, and the smallest mark wins, so the tree does not depend on the
-    order in which rows were summed. A node splits only for a gain above ``min_gain``.
-    ``may_use(mark, tree_no, node)`` can restrict the splits that a node considers; ``node``
-    is a number that no other node of the tree has.
-    """
-
-    impurity: Callable[[Column], Column]
-    tolerance: float = 0.0
-    relative_tolerance: float = 0.0
-    min_gain: float = 1e-12
-    may_use: Callable[[Column, Column, Column], Column] | None = None
+_TURN = ["mark", "left_mean", "right_mean"]
+_TURNS = "array<struct<mark: bigint, left_mean: double, right_mean: double>>"
 
 
 def as_samples(examples: DataFrame) -> DataFrame:
     """Make the examples' ``marks`` ready for growing. Do this before repeating them per tree."""
-    return examples.withColumn("marks", F.concat("marks", F.array(F.lit(_EVERY_SAMPLE))))
+    return examples.withColumn("marks", F.concat("marks", F.array(F.lit(EVERY_SAMPLE))))
 
 
 class TreeGrower:
-    """Grows trees level by level. Use it in a ``with`` block, which owns its checkpoint."""
+    """Grows trees level by level. Use it in a ``with`` block, which owns its checkpoint.
 
-    def __init__(self, spark: SparkSession, rule: SplitRule, max_depth: int) -> None:
+    ``n_marks`` is how many different marks the samples have. ``may_use(mark, tree_no, node)`` can
+    restrict the splits that a node considers; no other node of the tree has the number ``node``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        rule: SplitRule,
+        max_depth: int,
+        n_marks: int,
+        may_use: Callable[[Column, Column, Column], Column] | None = None,
+    ) -> None:
         self._spark = spark
-        self._may_use = rule.may_use
+        self._rule = rule
         self._max_depth = max_depth
-        self._choose_splits = _split_chooser(rule)
-        self._descend = _descender()
+        self._nodes_at_once = MAX_FETCHED_CELLS // (n_marks + 1)
+        self._may_use = may_use
+        self._sums = [F.sum(name).alias(name) for name in SUMS]
         self._checkpoint = RollingTable(spark, "growing")
         self._n_trees = 0
         self._fetched: list[pa.Table] = []
@@ -83,17 +84,26 @@ class TreeGrower:
         A sample has the ``marks`` of :func:`as_samples`, the ``slot`` of its tree's root, its
         ``weight`` in rows, and the ``total`` and ``squares`` of those rows' targets.
         """
-        samples, was_joined = samples.withColumn("value", F.lit(0.0)), False
+        carried = [name for name in samples.columns if name != "slot"]
+        samples = samples.selectExpr("*", "0D AS value")
+        n_nodes, parents, was_joined = n_trees, None, False
         for depth in range(max(self._max_depth, 1)):
             # Inlined levels are cheap to repeat in every pass, but a join is done only once.
             if was_joined:
                 samples = self._checkpoint.replace(samples)
-            level = self._choose_splits(samples, self._is_candidate(depth))
+            level, parents = self._choose_splits(samples, depth, n_nodes, parents)
             was_joined = n_trees << depth > MAX_INLINE_SLOTS
-            attach_turns = self._join if was_joined else self._inline
-            samples, has_splits = attach_turns(samples, level, depth)
-            samples = self._descend(samples)
-            if not has_splits:
+            samples, turn, n_splits = (self._join if was_joined else self._inline)(
+                samples, level, depth
+            )
+            # At a leaf the slot ends.
+            samples = samples.selectExpr(f"{turn} AS turn", "slot", "value", *carried).selectExpr(
+                "2 * slot + int(array_contains(marks, turn.mark)) AS slot",
+                "if(array_contains(marks, turn.mark), turn.right_mean,"
+                " coalesce(turn.left_mean, value)) AS value",
+                *carried,
+            )
+            if not (n_nodes := 2 * n_splits):
                 break
         self._n_trees += n_trees
         return samples
@@ -104,61 +114,89 @@ class TreeGrower:
         A path spells the steps from the root as ``L`` and ``R``. Leaves have no mark.
         """
         self._write_fetched()
-        depth, slot, split = F.col("depth"), F.col("slot"), F.col("split")
+        depth, slot, mark = F.col("depth"), F.col("slot"), F.col("mark")
+        whole, right = ([F.col(side + name) for name in SUMS] for side in ("", "right_"))
 
         def child(side: int, sums: list[Column]) -> Column:
             return F.when(
-                split.isNotNull() & (depth == self._max_depth - 1),
+                mark.isNotNull() & (depth == self._max_depth - 1),
                 _node(depth + 1, 2 * slot + side, sums, F.lit(None), F.lit(None)),
             )
 
         # The leaves below the last level have no pass of their own; their parents know their sums.
         family = F.array(
-            _node(depth, slot, [F.col(name) for name in _SUMS], split["mark"], split["gain"]),
-            child(0, [F.col(name) - split[name] for name in _SUMS]),
-            child(1, [split[name] for name in _SUMS]),
+            _node(depth, slot, whole, mark, F.col("gain")),
+            child(0, [own - of_right for own, of_right in zip(whole, right)]),
+            child(1, right),
         )
         nodes = reduce(DataFrame.unionByName, self._written).select("first_tree", F.inline(family))
         steps = F.right(F.lpad(F.bin(slot), 64, "0"), depth)
         return nodes.where(slot.isNotNull()).select(
             (F.col("first_tree") + F.expr("shiftright(slot, depth)")).cast("int").alias("tree_no"),
             F.translate(steps, "01", "LR").alias("path"),
-            *_SUMS,
+            *SUMS,
             "mark",
             "gain",
         )
 
-    def _is_candidate(self, depth: int) -> Column:
-        if not self._may_use or not self._max_depth:
-            return F.lit(self._max_depth > 0)
-        slot, width = F.col("slot"), 1 << depth
-        tree_no = F.shiftright(slot, depth) + self._n_trees
-        return self._may_use(F.col("mark"), tree_no, width + slot % width)
+    def _choose_splits(
+        self, samples: DataFrame, depth: int, n_nodes: int, parents: pa.Table | None
+    ) -> tuple[pa.Table | DataFrame, pa.Table | None]:
+        """A level's nodes, and its histogram if the next level can subtract from it.
 
-    def _inline(self, samples: DataFrame, level: DataFrame, depth: int) -> tuple[DataFrame, bool]:
-        """Fetch a narrow level, and give each sample its ``turn`` from a constant array."""
-        fetched = level.toArrow()
+        With its parents' histogram, a level counts only its right children. Those are the samples
+        that hold a split's term, and so a small share of all.
+        """
+        if n_nodes > self._nodes_at_once:
+            rule, n_groups = self._rule, n_nodes // max(self._nodes_at_once, 1) + 1
+            groups = self._count(samples, depth).withColumn("group", F.pmod(F.hash("slot"), n_groups))
+            return groups.groupBy("group").applyInArrow(lambda h: rule.choose(h), LEVEL_SCHEMA), None
+        histogram = self._count(samples, depth, only_right=parents is not None).toArrow()
+        if parents is not None:
+            histogram = with_left_children(histogram, parents)
+        return self._rule.choose(histogram), None if self._may_use else histogram
+
+    def _count(self, samples: DataFrame, depth: int, only_right: bool = False) -> DataFrame:
+        counted = "slot % 2 = 1" if only_right else "slot IS NOT NULL"
+        marked = samples.selectExpr("slot", *SUMS, f"explode(if({counted}, marks, NULL)) AS mark")
+        if not self._max_depth:
+            marked = marked.where(F.col("mark") == EVERY_SAMPLE)
+        elif self._may_use:
+            slot, mark, width = F.col("slot"), F.col("mark"), 1 << depth
+            tree_no = F.shiftright(slot, depth) + self._n_trees
+            is_candidate = self._may_use(mark, tree_no, width + slot % width)
+            marked = marked.where((mark == EVERY_SAMPLE) | is_candidate)
+        return marked.groupBy("slot", "mark").agg(*self._sums)
+
+    def _inline(
+        self, samples: DataFrame, level: pa.Table | DataFrame, depth: int
+    ) -> tuple[DataFrame, str, int]:
+        """Keep a narrow level here. A sample's turn is then an element of a constant array."""
+        level = level.toArrow() if isinstance(level, DataFrame) else level
         for name, value in {"first_tree": self._n_trees, "depth": depth}.items():
-            fetched = fetched.append_column(name, pa.array([value] * len(fetched), "int32"))
-        self._fetched.append(fetched)
+            level = level.append_column(name, pa.array([value] * len(level), "int32"))
+        self._fetched.append(level)
         if sum(map(len, self._fetched)) > MAX_INLINE_SLOTS:
             self._write_fetched()
 
-        turns = dict(zip(fetched["slot"].to_pylist(), fetched["turn"].to_pylist()))
-        by_slot = literal_array(map(turns.get, range(max(turns, default=0) + 1)), _TURN)
-        turn = F.get(by_slot, F.col("slot").cast("int"))
-        return samples.withColumn("turn", turn), fetched["split"].null_count < len(fetched)
+        turns = dict(zip(level["slot"].to_pylist(), level.select(_TURN).to_pylist()))
+        by_slot = json.dumps([turns.get(slot) for slot in range(max(turns, default=0) + 1)])
+        turn = f"get(from_json('{by_slot}', '{_TURNS}'), int(slot))"
+        return samples, turn, len(level) - level["mark"].null_count
 
-    def _join(self, samples: DataFrame, level: DataFrame, depth: int) -> tuple[DataFrame, bool]:
-        """Write a wide level out, and join each sample to its ``turn``."""
+    def _join(
+        self, samples: DataFrame, level: pa.Table | DataFrame, depth: int
+    ) -> tuple[DataFrame, str, int]:
+        """Write a wide level out, and join each sample to its turn."""
+        level = level if isinstance(level, DataFrame) else self._spark.createDataFrame(level)
         placed = level.withColumns({"first_tree": F.lit(self._n_trees), "depth": F.lit(depth)})
         written = materialize(placed, "level")
         self._written.append(written)
-        n_nodes, n_splits = written.agg(F.count("*"), F.count("split")).first()
-        turns = written.select("slot", "turn")
+        n_nodes, n_splits = written.agg(F.count("*"), F.count("mark")).first()
+        turns = written.select("slot", F.struct(*_TURN).alias("turn"))
         if n_nodes <= MAX_BROADCAST_LEVEL:
-            return samples.join(F.broadcast(turns), "slot", "left"), n_splits > 0
-        return join_results(samples, turns, ["slot"]), n_splits > 0
+            return samples.join(F.broadcast(turns), "slot", "left"), "turn", n_splits
+        return join_results(samples, turns, ["slot"]), "turn", n_splits
 
     def _write_fetched(self) -> None:
         if self._fetched:
@@ -168,59 +206,6 @@ class TreeGrower:
             self._fetched = []
 
 
-def _split_chooser(rule: SplitRule) -> Callable[[DataFrame, Column], DataFrame]:
-    """A function from samples to one row per node: its sums, its best ``split`` and its ``turn``.
-
-    Boosting calls it for every level of every tree, so the expressions are built only once.
-    """
-    mark, slot, split = F.col("mark"), F.col("slot"), F.col("split")
-    weight, total, is_whole = F.col("weight"), F.col("total"), mark == _EVERY_SAMPLE
-    every_mark = F.when(slot.isNotNull(), F.col("marks"))
-    exploded = [slot, *map(F.col, _SUMS), F.explode(every_mark).alias("mark")]
-    sums_with_mark = [F.sum(name).alias(f"right_{name}") for name in _SUMS]
-
-    # A node's window has one row per candidate split, however many samples the node holds.
-    node = Window.partitionBy(slot)
-    node_sums = {name: F.max(F.when(is_whole, F.col(f"right_{name}"))).over(node) for name in _SUMS}
-    right_weight, right_total = F.col("right_weight"), F.col("right_total")
-    left_weight, left_total = weight - right_weight, total - right_total
-    left = left_weight * rule.impurity(left_total / left_weight)
-    right = right_weight * rule.impurity(right_total / right_weight)
-    impurity_after = F.when(left_weight > 0, (left + right) / weight)
-    judged = {"after": impurity_after, "least": F.min(impurity_after).over(node)}
-
-    before, after, least = rule.impurity(total / weight), F.col("after"), F.col("least")
-    ties = after <= least + rule.tolerance + rule.relative_tolerance * F.abs(least)
-    right_sums = [F.col(f"right_{name}").alias(name) for name in _SUMS]
-    candidate = F.struct(mark, (before - after).alias("gain"), *right_sums)
-    winner = F.min(F.when(ties & (before - least > rule.min_gain), candidate)).alias("split")
-    left_mean = F.coalesce((total - split["total"]) / (weight - split["weight"]), total / weight)
-    turn = F.struct(split["mark"], left_mean, split["total"] / split["weight"]).cast(_TURN)
-
-    def choose(samples: DataFrame, is_candidate: Column) -> DataFrame:
-        return (
-            samples.select(exploded)
-            .where(is_whole | is_candidate)
-            .groupBy(slot, mark)
-            .agg(*sums_with_mark)
-            .withColumns(node_sums)
-            .withColumns(judged)
-            .groupBy(slot, *_SUMS)
-            .agg(winner)
-            .withColumn("turn", turn)
-        )
-
-    return choose
-
-
-def _descender() -> Callable[[DataFrame], DataFrame]:
-    """A function that moves samples with a ``turn`` one level down. At a leaf the slot ends."""
-    goes_right = F.array_contains("marks", F.col("turn.mark"))
-    value = F.when(goes_right, F.col("turn.right")).otherwise(F.coalesce("turn.left", "value"))
-    moved = {"slot": 2 * F.col("slot") + goes_right.cast("int"), "value": value}
-    return lambda samples: samples.withColumns(moved).drop("turn")
-
-
 def _node(depth: Column, slot: Column, sums: list[Column], mark: Column, gain: Column) -> Column:
-    names = ("depth", "slot", *_SUMS, "mark", "gain")
+    names = ("depth", "slot", *SUMS, "mark", "gain")
     return F.struct(*[v.alias(name) for name, v in zip(names, (depth, slot, *sums, mark, gain))])

@@ -35,7 +35,7 @@ def train_classifier(
     settings: ModelSettings,
     output: str,
     layout: Layout = RATINGS,
-    engine: Engine = "auto",
+    engine: Engine = "sparse",
 ) -> DataFrame:
     """Train on all clean ratings and replace the model at ``output``, vocabulary included.
 
@@ -53,7 +53,7 @@ def run_train_requests(
     features: FeatureModel,
     output: str,
     layout: Layout = RATINGS,
-    engine: Engine = "auto",
+    engine: Engine = "sparse",
 ) -> DataFrame:
     """Leave at ``<output>/<kind>`` the model that each kind's latest valid form asks for.
 

@@ -69,10 +69,6 @@ class ForestSettings:
         """All trees count the same."""
         return [1.0] * self.num_trees
 
-    def with_trees(self, count: int) -> ForestSettings:
-        """The same settings for another number of trees."""
-        return replace(self, num_trees=count)
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -101,10 +97,6 @@ class BoostingSettings:
         """The first tree counts in full, and each correction by the step size."""
         return [1.0] + [float(self.step_size)] * (self.max_iter - 1)
 
-    def with_trees(self, count: int) -> BoostingSettings:
-        """The same settings for another number of trees."""
-        return replace(self, max_iter=count)
-
 
 ModelSettings = ForestSettings | BoostingSettings
 
