@@ -8,8 +8,10 @@ import pytest
 from wordgrove.cli import main
 from wordgrove.operators.cleaning import clean
 from wordgrove.operators.sampling import split
+from wordgrove.sources.csv_files import write_csv
 from wordgrove.sources.model_store import load_catalog
 from wordgrove.sources.releases import current_release, read_published
+from wordgrove.sources.small_tables import literal_table
 
 
 @pytest.fixture(scope="module")
@@ -57,8 +59,18 @@ def test_ask(workspace, capsys):
     assert "Should Read" in garden and "Shouldn't Read" in tax
 
 
-def test_models_from_two_locations_evaluate_a_folder(spark, workspace, tmp_path):
-    run(f"evaluate-uploads {workspace}/uploads {tmp_path} --models {workspace}/rf {workspace}/gbt")
+@pytest.mark.parametrize("kind, n", [("rf", 3), ("gbt", 2)])
+def test_only_boosted_trees_need_a_numeric_rating(spark, awkward, tmp_path, kind, n):
+    rows = [("Owl", "7", "1"), ("", "3", "0"), ("Tax", "poor", "0"), (None, "1", "1")]
+    table = literal_table(spark, "book_title string, book_rating string, should_read string", rows)
+    write_csv(table, f"{tmp_path}/sample", keep_empty=True)
+    run(f"evaluate {tmp_path}/sample {tmp_path}/out --format csv --kind {kind} --models {awkward}")
+    assert read_published(spark, f"{tmp_path}/out", "metrics").first().n == n
+
+
+@pytest.mark.parametrize("command", ["evaluate-uploads", "evaluate-folder --file ratings.csv"])
+def test_models_from_two_locations_evaluate_a_folder(spark, workspace, tmp_path, command):
+    run(f"{command} {workspace}/uploads {tmp_path} --models {workspace}/rf {workspace}/gbt")
     results = read_published(spark, str(tmp_path), "metrics").collect()
     assert sorted(result.model_kind for result in results) == ["gbt", "rf"]
     assert all(result.status == "ok" and result.accuracy > 0.6 for result in results)
@@ -78,7 +90,7 @@ def test_other_column_names_and_a_catalog_table(spark, ratings, tmp_path):
         "predict {tables}/documents.parquet {out} --text-col text --kind rf --models {tables}",
         "train-requests {tables}/book_ratings.parquet {out} --features {tables}"
         " --forms {tables}/train_requests.parquet",
-        "merge-answers {tables}/title_requests.parquet {out} --load first --models {tables}",
+        "merge-answers {tables}/title_requests.parquet {out} --models {tables}",
         "audit {tables}/book_ratings.parquet {out}",
         "import-uploads {tables}/rating_files.parquet {out} --table",
         "export-csv {tables}/book_ratings.parquet {out} --index-col row_id",

@@ -10,15 +10,17 @@ from tests.awkward_tables import DUMP, at
 from tests.comparing import assert_rows, sorted_rows
 from wordgrove.functions.scores import ClassNames
 from wordgrove.operators import metrics, sampling
+from wordgrove.operators.cleaning import RATINGS
 from wordgrove.operators.dumps import dump_nodes
 from wordgrove.operators.features import FeatureModel
 from wordgrove.operators.uploads import split_records
-from wordgrove.plans import evaluation, publishing, training
+from wordgrove.plans import evaluation, promotion, publishing, training
 from wordgrove.plans.experiments import Experiment
 from wordgrove.queries.evaluation import approx_score_quantiles
 from wordgrove.queries.inputs import current_models, usable_test_rows
 from wordgrove.settings import BoostingSettings, ForestSettings
-from wordgrove.sources.model_store import load_catalog
+from wordgrove.sources import releases
+from wordgrove.sources.model_store import load_catalog, save_catalog
 from wordgrove.sources.releases import current_release, read_published
 from wordgrove.sources.small_tables import literal_table
 from wordgrove.sources.tables import SCHEMAS, read_table
@@ -95,6 +97,35 @@ def test_tuning_saves_the_model_that_it_calls_best(spark, ratings, tmp_path):
     assert_rows(shared_fit, metrics.outcome_counts(alone, "should_read"))
 
 
+def test_each_forest_of_a_grid_equals_a_fit_of_its_own(ratings, tmp_path):
+    grid = [ForestSettings(n_trees, 2) for n_trees in (1, 3)]
+    results = Experiment(ratings).tune(grid, str(tmp_path))
+    for settings in grid:
+        alone = metrics.outcome_counts(Experiment(ratings).score_holdout(settings), "should_read")
+        assert_rows(results.where(F.col("num_trees") == settings.num_trees).select(*metrics.CELLS), alone)
+
+
+def test_only_a_better_model_is_promoted_and_a_stop_changes_nothing(
+    spark, ratings, catalog, tmp_path, monkeypatch
+):
+    def promote(*models):
+        report = promotion.retrain_and_promote(
+            ratings, ratings, str(tmp_path), models, test_layout=RATINGS
+        )
+        return {row.model_kind: row for row in report.collect()}
+
+    save_catalog(catalog, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(releases, "add_commit", lambda *args, **kwargs: 1 / 0)
+        promote(BoostingSettings(2, 2))
+    first = promote(BoostingSettings(2, 2))["gbt"]
+    assert first.current_id == catalog.current("gbt").model_id
+    assert first.promoted and first.served_correct == first.candidate_correct
+    second = promote(BoostingSettings(1, 0))["gbt"]
+    assert not second.promoted and second.served_correct == first.served_correct
+    assert load_catalog(spark, str(tmp_path)).current("rf") == catalog.current("rf")
+
+
 def test_empty_titles_in_the_exported_sample_are_tested(ratings, tmp_path):
     rows = ratings.withColumn(
         "book_title", F.when(F.col("row_id") % 5 == 0, "").otherwise(F.col("book_title"))

@@ -1,14 +1,12 @@
 """The training queries count the right rows, and their models learn something."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.comparing import assert_rows, sorted_rows
+from tests.row_by_row import RowByRow
 from wordgrove.queries import training
-from wordgrove.queries.index import queries_in
 
 
 @pytest.fixture(scope="module")
@@ -18,12 +16,8 @@ def folder(data_dir):
 
 @pytest.fixture(scope="module")
 def result_of(spark, folder):
-    """Starts the training queries side by side, and gives each one's result by its name."""
-    pool = ThreadPoolExecutor(3)
-    queries = queries_in(training)
-    started = {name: pool.submit(query, spark, folder) for name, query in queries.items()}
-    yield lambda name: started[name].result()
-    pool.shutdown(cancel_futures=True)
+    """Runs a training query by its name."""
+    return lambda name: getattr(training, name)(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +82,17 @@ def test_prepare_train_test(result_of, rows, held_out):
     assert (forest.n_train, forest.n_features) == (len(rows), n_features(rows))
 
 
+def test_retrain_and_promote(result_of, folder, rows):
+    boosted, forest = result_of("retrain_and_promote").orderBy("model_kind").collect()
+    saved = {row[0]: row for row in RowByRow(folder).rank_saved_models()}
+    for result, least in ((boosted, 0.63), (forest, 0.57)):
+        _, kind, n, tn, _, _, tp, *_ = saved[result.current_id]
+        assert (result.model_kind, result.n_test, result.current_correct) == (kind, n, tn + tp)
+        assert (result.n_train, result.n_features) == (len(rows), n_features(rows))
+        assert result.candidate_correct >= least * n
+        assert result.served_correct == max(result.current_correct, result.candidate_correct)
+
+
 @pytest.mark.parametrize(
     "query, min_area", [("holdout_forest", 0.65), ("holdout_boosted", 0.71)]
 )
@@ -139,7 +144,9 @@ def test_compare_holdout_keys(result_of, rows, held_out):
 
 def test_compare_training_engines(result_of, held_out):
     results = result_of("compare_training_engines").collect()
-    assert len({(result.engine, result.model_kind) for result in results}) == 4
+    kinds = [(engine, kind) for engine in ("mllib", "sparse") for kind in ("gbt", "rf")]
+    assert sorted((result.engine, result.model_kind) for result in results) == kinds
+    assert len({result[1:] for result in results if result.model_kind == "rf"}) == 2
     for result in results:
         assert_tested_on(result, held_out, 0.62)
 

@@ -1,11 +1,12 @@
-"""Every query that has a statement in DuckDB's SQL gives the same result as that statement."""
+"""The queries give the same results as their DuckDB SQL, and as plain Python over their rows."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.row_by_row import RowByRow
 from wordgrove.errors import EmptyVocabularyError
 from wordgrove.queries import metrics, metrics_sql, training
 from wordgrove.queries.index import MODULES, queries_in
@@ -56,6 +57,18 @@ def test_a_query_matches_its_sql(comparisons, name, tables):
         comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("name", [name for name in vars(RowByRow) if not name.startswith("_")])
+def test_a_query_matches_plain_python(spark, awkward, name):
+    expected = list(getattr(RowByRow(awkward), name)())
+    assert expected
+    assert_rows(queries_in(*MODULES)[name](spark, awkward), expected)
+
+
+def test_ranking_quality_is_null_without_rows(spark, empty):
+    result = queries_in(*MODULES)["ranking_quality"](spark, empty)
+    assert_rows(result, [(kind, 0, 0, None, None) for kind in ("rf", "gbt")])
+
+
 @pytest.mark.parametrize(
     "spoil",
     [

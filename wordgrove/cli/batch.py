@@ -23,11 +23,20 @@ from wordgrove.cli.options import (
     vocabulary_settings,
 )
 from wordgrove.functions.scores import ClassNames
-from wordgrove.operators.cleaning import TEST_ROWS
+from wordgrove.operators.cleaning import RATED_TEST_ROWS
 from wordgrove.operators.sampling import split
 from wordgrove.operators.training import ENGINES
 from wordgrove.operators.uploads import split_records
-from wordgrove.plans import answer_table, corpus, evaluation, prediction, publishing, training
+from wordgrove.plans import (
+    answer_table,
+    corpus,
+    csv_flow,
+    evaluation,
+    prediction,
+    promotion,
+    publishing,
+    training,
+)
 from wordgrove.plans.experiments import Experiment
 from wordgrove.queries.index import MODULES, queries_in
 from wordgrove.settings import (
@@ -43,13 +52,15 @@ from wordgrove.sources import mllib_models, model_store
 from wordgrove.sources.releases import publish_tables
 from wordgrove.sources.upload_folders import read_upload_records
 
+_BOTH_KINDS = (ForestSettings(), BoostingSettings())
+
 _SEED = option("--seed", "the seed of all random choices", type=int, default=SEED)
 _TEST_FRACTION = option(
     "--test-fraction", "the share of test rows", type=float, default=TEST_FRACTION
 )
 _KIND = option("--kind", "random forest or boosted trees", choices=KINDS, required=True)
 _FEATURES = option("--features", "the saved feature model or vocabulary", required=True)
-_ENGINE = option("--engine", "what grows the trees", choices=ENGINES, default="auto")
+_ENGINE = option("--engine", "what grows the trees", choices=ENGINES, default="sparse")
 _TEXT_COL = option("--text-col", "the text column", default="book_title")
 _UPLOADS = [
     *option("input", "a folder of CSV files"),
@@ -149,6 +160,32 @@ def train_requests(spark: SparkSession, options: Namespace) -> None:
     models.show()
 
 
+@command(option("input", "a CSV file of ratings"), OUTPUT, VOCABULARY)
+def train_test_csv(spark: SparkSession, options: Namespace) -> None:
+    """Prepare a CSV file with inferred types, train both kinds, and test them on its sample."""
+    settings = corpus.CorpusSettings(vocabulary_settings(options))
+    report = csv_flow.train_test_from_csv(
+        spark, options.input, options.output, _BOTH_KINDS, settings=settings
+    )
+    report.show()
+
+
+@command(
+    LABELLED,
+    option("models", "the location of the models in service"),
+    option("--tests", "a Parquet table of test rows", required=True),
+    VOCABULARY,
+)
+def promote(spark: SparkSession, options: Namespace) -> None:
+    """Retrain both kinds, and replace each model in service only by a better one."""
+    rows, layout = read_labelled(spark, options)
+    tests, vocabulary = spark.read.parquet(options.tests), vocabulary_settings(options)
+    report = promotion.retrain_and_promote(
+        rows, tests, options.models, _BOTH_KINDS, vocabulary, layout
+    )
+    report.show()
+
+
 @command(LABELLED, OUTPUT, VOCABULARY, _TEST_FRACTION, _model_options(nargs="+"))
 def tune(spark: SparkSession, options: Namespace) -> None:
     """Test every combination of the settings on held-out rows, and save the best model."""
@@ -173,7 +210,8 @@ def tune(spark: SparkSession, options: Namespace) -> None:
 )
 def evaluate(spark: SparkSession, options: Namespace) -> None:
     """Report a saved model's metrics, confusion matrix and per-class rates on labelled rows."""
-    rows, layout = read_labelled(spark, options, TEST_ROWS)
+    usual = evaluation.layout_for_testing(RATED_TEST_ROWS, options.kind)
+    rows, layout = read_labelled(spark, options, usual)
     catalog, names = read_models(spark, options), ClassNames(*options.class_names)
     tables = evaluation.evaluate_model(
         rows, catalog, options.kind, options.output, layout, options.by, names
@@ -189,6 +227,19 @@ def evaluate_uploads(spark: SparkSession, options: Namespace) -> None:
     evaluation.evaluate_uploads(records, catalog, options.output)["metrics"].show()
 
 
+@command(
+    option("input", "a folder of CSV files"),
+    OUTPUT,
+    MODELS,
+    option("--file", "the name of the one file to evaluate, if not all"),
+)
+def evaluate_folder(spark: SparkSession, options: Namespace) -> None:
+    """Count both kinds' outcomes on each file of a folder; boosted trees need numeric ratings."""
+    catalog = read_models(spark, options)
+    tables = evaluation.evaluate_folder(options.input, catalog, options.output, options.file)
+    tables["metrics"].show()
+
+
 @command(_UPLOADS, OUTPUT)
 def import_uploads(spark: SparkSession, options: Namespace) -> None:
     """Read CSV files with differing headers into one typed table."""
@@ -226,16 +277,11 @@ def ask(spark: SparkSession, options: Namespace) -> None:
     shown.show(len(options.titles), truncate=False)
 
 
-@command(
-    option("input", "a Parquet table of requests"),
-    OUTPUT,
-    MODELS,
-    option("--load", "the load's name, such as its date", required=True),
-)
+@command(option("input", "a Parquet table of requests"), OUTPUT, MODELS)
 def merge_answers(spark: SparkSession, options: Namespace) -> None:
     """Merge a load of requests into the table of each title's latest answer."""
     requests, catalog = spark.read.parquet(options.input), read_models(spark, options)
-    answer_table.merge_requests(requests, options.load, catalog, options.output)
+    answer_table.merge_requests(requests, catalog, options.output)
     answer_table.read_answers(spark, options.output).show()
 
 
@@ -256,12 +302,19 @@ def publish_dumps(spark: SparkSession, options: Namespace) -> None:
     option("input", "a classifier or a PipelineModel saved by MLlib"),
     OUTPUT,
     option("--features", "the feature model, if it was saved apart"),
+    option("--titles", "a Parquet table to answer with the model, saved under answers/"),
+    _TEXT_COL,
 )
 def import_mllib(spark: SparkSession, options: Namespace) -> None:
     """Save an MLlib forest or boosted ensemble as a model of this library."""
     features = model_store.load_features(spark, options.features) if options.features else None
     classifier = mllib_models.load_mllib_classifier(spark, options.input, features)
     model_store.save_catalog(classifier.as_catalog(), options.output)
+    if options.titles:
+        titles = spark.read.parquet(options.titles)
+        catalog = model_store.load_catalog(spark, options.output)
+        answers = prediction.classify_table(titles, options.text_col, catalog, [classifier.kind])
+        publish_tables(f"{options.output}/answers", {"answers": answers})["answers"].show()
 
 
 @command(option("output", "a path that does not exist yet"), MODELS, _KIND, _TEXT_COL)
@@ -286,9 +339,12 @@ COMMANDS = (
     prepare,
     train,
     train_requests,
+    train_test_csv,
+    promote,
     tune,
     evaluate,
     evaluate_uploads,
+    evaluate_folder,
     predict,
     ask,
     merge_answers,

@@ -58,7 +58,7 @@ FORMAT = [
     *option("--schema", "the CSV columns as DDL; without it they are read as text"),
     *option("--infer-types", "infer the CSV column types", action="store_true"),
     *option(
-        "--single-line", "no CSV field has a line feed, so files can be split", action="store_true"
+        "--single-line", "no CSV field has a line feed, which is faster", action="store_true"
     ),
 ]
 LABELLED = [
@@ -92,7 +92,9 @@ def read_input(spark: SparkSession, options: Namespace) -> DataFrame:
         return spark.read.table(options.input)
     path = current_release(spark, options.input)
     if options.format == "csv":
-        return read_csv(spark, path, options.schema, options.infer_types, not options.single_line)
+        texts = [getattr(options, "text_col", None), RATINGS.text, RATINGS_CSV.text]
+        multi_line = not options.single_line
+        return read_csv(spark, path, options.schema, options.infer_types, multi_line, texts)
     return spark.read.format(options.format).load(path)
 
 

@@ -43,6 +43,7 @@ class Layout:
 
 
 RATINGS = Layout()
+RATED_TEST_ROWS = Layout(index="row_no")
 TEST_ROWS = Layout(index="row_no", numeric=())
 # The header names of a ratings CSV file; ``_c0`` is what Spark calls a blank first name.
 RATINGS_CSV = Layout(text="Book-Title", label="Should-Read", index="_c0", numeric=("Book-Rating",))

@@ -30,6 +30,8 @@ KIND_PREFIXES = {FOREST: "forest_", BOOSTED: "boosted_"}
 
 # The rank of a reported quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
+# Scores are ranked within so many ranges, so no task sorts more than its share of the possible ones.
+_SCORE_RANGES = 4096
 
 
 def outcomes_per_model(tally: DataFrame, scorer: Scorer) -> DataFrame:
@@ -79,6 +81,40 @@ def sweep_thresholds(
     return metrics.binary_metrics(counts)
 
 
+def ranking_quality(tally: DataFrame, scorer: Scorer, decimals: int = 9) -> DataFrame:
+    """Each kind's exact ``roc_area`` and ``average_precision``; scores equal when rounded tie.
+
+    The area is null if a class is absent, and the precision without positive rows.
+    """
+    score = F.round("probability", decimals).alias("score")
+    by_score = (
+        scorer.score_each(never_empty(tally), "text")
+        .groupBy("model_kind", score)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
+    )
+    by_score = materialize(by_score, "scores")
+    by_score = by_score.withColumn("range", F.floor(F.col("score") * _SCORE_RANGES))
+    counts = ("n_rows", "n_positive")
+    across = Window.partitionBy("model_kind").orderBy(F.desc("range"))
+    higher_ranges = by_score.groupBy("model_kind", "range").agg(
+        *[(F.sum(F.sum(n)).over(across) - F.sum(n)).alias(f"higher_{n}") for n in counts]
+    )
+    within = Window.partitionBy("model_kind", "range").orderBy(F.desc("score"))
+    ranked = by_score.join(higher_ranges, ["model_kind", "range"]).withColumns(
+        {f"{n}_so_far": F.col(f"higher_{n}") + F.sum(n).over(within) for n in counts}
+    )
+    positives, negatives = F.col("n_positive"), F.col("n_rows") - F.col("n_positive")
+    ordered_pairs = F.sum(negatives * (F.col("n_positive_so_far") - positives / 2))
+    precisions = F.sum(positives * F.try_divide("n_positive_so_far", "n_rows_so_far"))
+    all_pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    return ranked.groupBy("model_kind").agg(
+        F.sum(positives).alias("n_positive"),
+        F.sum(negatives).alias("n_negative"),
+        F.try_divide(ordered_pairs, all_pairs).alias("roc_area"),
+        F.try_divide(precisions, F.sum(positives)).alias("average_precision"),
+    )
+
+
 def costliest_texts(tally: DataFrame, scorer: Scorer, count: int = 100) -> DataFrame:
     """Per kind, the ``count`` texts with the most wrongly predicted rows.
 

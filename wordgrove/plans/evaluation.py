@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordgrove.functions.numbers import is_numeric
 from wordgrove.functions.scores import READING_ADVICE, ClassNames
 from wordgrove.operators import metrics, sampling, uploads
 from wordgrove.operators.catalog import ModelCatalog
@@ -20,9 +22,15 @@ from wordgrove.operators.cleaning import (
 )
 from wordgrove.operators.diagnostics import outcomes_per_model
 from wordgrove.operators.scoring import Scorer
-from wordgrove.settings import SEED, TEST_FRACTION
+from wordgrove.settings import BOOSTED, SEED, TEST_FRACTION
 from wordgrove.sources.releases import publish_tables
 from wordgrove.sources.scratch import temporary
+from wordgrove.sources.upload_folders import read_upload_records
+
+
+def layout_for_testing(layout: Layout, kind: str) -> Layout:
+    """Boosted trees are tested on rows with numbers where they belong; a forest needs no numbers."""
+    return layout if kind == BOOSTED else replace(layout, numeric=())
 
 
 def evaluate_model(
@@ -69,6 +77,38 @@ def evaluate_uploads(
         return publish_tables(output, tables)
 
 
+def evaluate_folder(
+    folder: str, catalog: ModelCatalog, output: str, file_name: str | None = None
+) -> dict[str, DataFrame]:
+    """Evaluate both current models on every CSV file of a folder, or on the one named.
+
+    Like :func:`evaluate_uploads`, but with the outcome counts, and boosted trees count only the
+    records with a numeric rating. For them a file without that column is ``missing_column`` too.
+    """
+    scorer = Scorer.current(catalog)
+    records = read_upload_records(catalog.models.sparkSession, f"{folder}/{file_name or ''}")
+    rated = {
+        "has_ratings": F.array_contains("header", uploads.RATING),
+        "is_rated": is_numeric(uploads.field(uploads.RATING)),
+    }
+    with temporary(uploads.label_records(records.withColumns(rated)), "records") as labelled:
+        is_lenient = F.col("model_kind") != BOOSTED
+        status = F.when(is_lenient | F.col("has_ratings"), F.col("status"))
+        judged = scorer.score_each(labelled, "book_title").select(
+            F.col("file_id").alias("file_name"),
+            "model_kind",
+            status.otherwise("missing_column").alias("status"),
+            F.when(is_lenient | F.col("is_rated"), F.col("should_read")).alias("label"),
+            "prediction",
+        )
+        counts = metrics.outcome_counts(judged, "label", by=judged.columns[:3])
+        tables = {
+            "metrics": metrics.binary_metrics(counts),
+            "rejected": uploads.rejected_records(labelled).withColumnRenamed("file_id", "file_name"),
+        }
+        return publish_tables(output, tables)
+
+
 def evaluate_sample(
     ratings: DataFrame,
     catalog: ModelCatalog,

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordgrove.functions.literals import look_up
 from wordgrove.functions.scores import READING_ADVICE, ClassNames
 from wordgrove.operators.catalog import ModelCatalog, model_in_force
 from wordgrove.operators.scoring import Scorer
 from wordgrove.settings import KINDS
+from wordgrove.sources.mllib_models import load_mllib_classifier
+from wordgrove.sources.model_store import load_catalog, load_features, save_catalog
 from wordgrove.sources.small_tables import literal_table
 
 
@@ -49,6 +52,35 @@ def answer_requests(requests: DataFrame, catalog: ModelCatalog, kind: str) -> Da
     return answers.select("request_id", "probability", "prediction", "answer").distinct()
 
 
+def import_and_answer(
+    requests: DataFrame, saved_apart: Sequence[tuple[str, str]], output: str
+) -> DataFrame:
+    """Take over models that plain MLlib saved, and answer each request once with the kind asked.
+
+    ``saved_apart`` has the paths of each classifier and its feature model, which are only read. The
+    pairs replace the models at ``output``, from where all other jobs can load them.
+    """
+    spark = requests.sparkSession
+    imported = {
+        model_id: load_mllib_classifier(spark, classifier, load_features(spark, features))
+        for model_id, (classifier, features) in enumerate(saved_apart, 1)
+    }
+    save_catalog(ModelCatalog.combine([c.as_catalog(i) for i, c in imported.items()]), output)
+    scorer = Scorer.every_model(load_catalog(spark, output))
+    n_trees = {model_id: len(each.tree_weights) for model_id, each in imported.items()}
+    n_features = {model_id: len(each.features.terms) for model_id, each in imported.items()}
+    answers = scorer.answer(scorer.for_asked_kind(requests), "book_title").select(
+        "request_id",
+        "model_kind",
+        look_up(F.col("model_id"), n_trees, "int").alias("n_trees"),
+        look_up(F.col("model_id"), n_features, "int").alias("n_features"),
+        "probability",
+        "prediction",
+        "answer",
+    )
+    return answers.distinct()
+
+
 def answer_as_of(rows: DataFrame, catalog: ModelCatalog, time_col: str) -> DataFrame:
     """Answer each ``book_title`` with the model that its ``model_kind`` had at that time."""
     model_id = model_in_force(catalog.history, F.col("model_kind"), F.col(time_col))

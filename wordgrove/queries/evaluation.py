@@ -1,11 +1,9 @@
 """Queries that measure and compare the saved models on labelled data."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wordgrove.operators import curves, diagnostics
-from wordgrove.operators.cleaning import TEST_ROWS, Layout, blank_unclean
+from wordgrove.operators.cleaning import RATED_TEST_ROWS, TEST_ROWS, blank_unclean
 from wordgrove.operators.scoring import Scorer
 from wordgrove.plans import evaluation
 from wordgrove.queries.inputs import (
@@ -22,13 +20,12 @@ from wordgrove.sources.tables import read_table
 
 def evaluate_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current forest's metrics on each test file."""
-    return _evaluate_test_files(spark, sf_dir, FOREST, TEST_ROWS)
+    return _evaluate_test_files(spark, sf_dir, FOREST)
 
 
 def evaluate_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current boosted trees' metrics on each test file's rows with a numeric rating."""
-    layout = replace(TEST_ROWS, numeric=("book_rating",))
-    return _evaluate_test_files(spark, sf_dir, BOOSTED, layout)
+    return _evaluate_test_files(spark, sf_dir, BOOSTED)
 
 
 def evaluate_rating_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,6 +58,12 @@ def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diagnostics.sweep_thresholds(tally, current_models(spark, sf_dir))
 
 
+def ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each current model ranks the test rows: ROC area and average precision."""
+    tally = tally_of_test_rows(spark, sf_dir)
+    return diagnostics.ranking_quality(tally, current_models(spark, sf_dir))
+
+
 def most_misclassified_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 100 test titles that cost each current model the most errors."""
     tally = tally_of_test_rows(spark, sf_dir)
@@ -99,7 +102,8 @@ def boosted_loss_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curves.boosting_curve(tally_of_test_rows(spark, sf_dir), load_catalog(spark, sf_dir))
 
 
-def _evaluate_test_files(spark: SparkSession, folder: str, kind: str, layout: Layout) -> DataFrame:
+def _evaluate_test_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     rows, catalog = read_table(spark, folder, "test_rows"), load_catalog(spark, folder)
+    layout = evaluation.layout_for_testing(RATED_TEST_ROWS, kind)
     output = scratch_path(spark, "evaluation")
     return evaluation.evaluate_model(rows, catalog, kind, output, layout, ["test_id"])["metrics"]

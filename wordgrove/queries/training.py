@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordgrove.operators import sparse_ensembles
 from wordgrove.operators.cleaning import Layout
-from wordgrove.plans import training
+from wordgrove.operators.training import ENGINES
+from wordgrove.plans import promotion, training
 from wordgrove.plans.experiments import Experiment
 from wordgrove.queries.inputs import ratings_tally
 from wordgrove.settings import BoostingSettings, ForestSettings, ModelSettings, VocabularySettings
-from wordgrove.sources.model_store import load_features
+from wordgrove.sources.model_store import load_catalog, load_features, save_catalog
 from wordgrove.sources.scratch import scratch_path
 from wordgrove.sources.tables import read_table
 
@@ -48,6 +49,15 @@ def train_save_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _on_ratings(spark, sf_dir).train_save_predict(models, requests, output)
 
 
+def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Retrain both kinds, and keep whichever of old and new gets more test rows right."""
+    store = scratch_path(spark, "models")
+    save_catalog(load_catalog(spark, sf_dir), store)
+    ratings, tests = (read_table(spark, sf_dir, name) for name in ("book_ratings", "test_rows"))
+    models = [ForestSettings(), BoostingSettings()]
+    return promotion.retrain_and_promote(ratings, tests, store, models)
+
+
 def holdout_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score 30% of the ratings with an entropy forest trained on the rest."""
     return _on_ratings(spark, sf_dir).score_holdout(ForestSettings(impurity="entropy"))
@@ -90,9 +100,9 @@ def compare_holdout_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compare_training_engines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether the sparse engine does as well as the default, which on a small corpus is MLlib."""
+    """Whether the library's own trainer does as well on held-out ratings as MLlib's."""
     models = [ForestSettings(num_trees=10), BoostingSettings(max_iter=4, max_depth=3)]
-    engines = {name: {"engine": name} for name in ("auto", "sparse")}
+    engines = {name: {"engine": name} for name in ENGINES}
     return _on_ratings(spark, sf_dir).compare(models, "engine", engines)
 
 
