@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordgrove.sources.small_tables import literal_table
-
 # A key that is not among so many hot ones holds less than a 20,000th of the rows.
 MAX_HOT_KEYS = 20_000
 # Hot keys are spotted in a sample. It decides where rows are joined, never what they join.
@@ -29,23 +28,22 @@ def salted_join(
     The rows of a hot key are dealt out by the columns ``spread_by``, into more shares the hotter
     it is, and the table's rows of that key are repeated for each share. ``rows`` is read twice.
     """
-    key = F.xxhash64(*keys).alias("hot_key")
-    sightings = rows.sample(PROBED_SHARE, seed=0).select(key).rollup("hot_key").count()
+    key = f"xxhash64({', '.join(keys)})"
+    sightings = rows.sample(PROBED_SHARE, seed=0).selectExpr(f"{key} AS key").rollup("key").count()
     frequent = sightings.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count"))
     seen = dict(frequent.limit(MAX_HOT_KEYS + 1).collect())
     per_share = seen.pop(None, 0) / (2 * shuffle_partitions(rows))
-    hot = [(value, math.ceil(n / per_share)) for value, n in seen.items() if n > per_share]
-    if not hot:
+    by_shares = defaultdict(list)
+    for value, n in seen.items():
+        if n > per_share:
+            by_shares[2 ** math.ceil(math.log2(n / per_share))].append(f"{value}L")
+    if not by_shares:
         return rows.join(table, keys, how)
-    shares = F.broadcast(literal_table(rows.sparkSession, "hot_key long, n_shares int", hot))
-    n_shares = F.coalesce("n_shares", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key).join(shares, "hot_key", "left")
-        return marked.withColumn("salt", salt).drop("hot_key", "n_shares")
-
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), n_shares).cast("int"))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    # As sets in one expression, the hot keys cost neither a join nor a broadcast.
+    cases = (f"WHEN {key} IN ({', '.join(values)}) THEN {n}" for n, values in by_shares.items())
+    n_shares = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), n_shares).cast("int"))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_shares - 1)))
     return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
