@@ -49,7 +49,8 @@ class Model:
     def all_paths(self, tree_no, node_no=0):
         node = self.nodes[tree_no, node_no]
         children = (node.left_child, node.right_child) if node.left_child >= 0 else ()
-        return [[node, *p] for child in children for p in self.all_paths(tree_no, child)] or [[node]]
+        below = [path for child in children for path in self.all_paths(tree_no, child)]
+        return [[node, *path] for path in below] or [[node]]
 
     def margin(self, title, n_trees=None):
         leaves = [path[-1].prediction for path in self.paths(title)][:n_trees]
@@ -262,7 +263,7 @@ class RowByRow:
         return sorted((self._index[term], counts[term]) for term in counts.keys() & self._index)
 
     def preview_test_features(self):
-        ordered = sorted(self._usable, key=lambda r: (r[0], r[1] is None, r[1], r[2].encode(), r[3]))
+        ordered = sorted(self._usable, key=lambda r: (r[0], r[1] is None, *r[1:]))
         for place, row in enumerate(ordered[:20], 1):
             words = " ".join(re.findall("[a-z0-9_]+", row[2].lower()))
             yield place, *row, words, " ".join(f"{index}:{n}" for index, n in self._vector(row[2]))

@@ -102,7 +102,8 @@ def test_each_forest_of_a_grid_equals_a_fit_of_its_own(ratings, tmp_path):
     results = Experiment(ratings).tune(grid, str(tmp_path))
     for settings in grid:
         alone = metrics.outcome_counts(Experiment(ratings).score_holdout(settings), "should_read")
-        assert_rows(results.where(F.col("num_trees") == settings.num_trees).select(*metrics.CELLS), alone)
+        in_grid = results.where(F.col("num_trees") == settings.num_trees)
+        assert_rows(in_grid.select(*metrics.CELLS), alone)
 
 
 def test_only_a_better_model_is_promoted_and_a_stop_changes_nothing(

@@ -79,7 +79,8 @@ def test_a_folder_gives_the_records_of_its_files(spark, tmp_path, any_size):
 
 def test_rows_and_types_are_the_same_at_any_size(spark, tmp_path, any_size):
     (tmp_path / "a.csv").write_bytes(
-        b'title,n,day\r\n12" single,1,2025-03-03\r\n"never closed,2,\r\nplain,3,\r\n"a\r\nb",4,""\r\n'
+        b'title,n,day\r\n12" single,1,2025-03-03\r\n"never closed,2,\r\n'
+        b'plain,3,\r\n"a\r\nb",4,""\r\n'
     )
     (tmp_path / "b.csv").write_bytes(b"day,title,n\n2025-03-04,reordered,5")
     (tmp_path / "empty.csv").touch()

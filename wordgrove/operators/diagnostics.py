@@ -30,7 +30,7 @@ KIND_PREFIXES = {FOREST: "forest_", BOOSTED: "boosted_"}
 
 # The rank of a reported quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
-# Scores are ranked within so many ranges, so no task sorts more than its share of the possible ones.
+# Scores are ranked within so many ranges, which bounds the different scores that a task sorts.
 _SCORE_RANGES = 4096
 
 

@@ -22,6 +22,7 @@ from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.features import fit_features
 from wordgrove.operators.split_choice import SplitRule
 from wordgrove.operators.tree_growth import TreeGrower, as_samples
+from wordgrove.session import session_for_passes
 from wordgrove.settings import BoostingSettings, ForestSettings, VocabularySettings
 from wordgrove.sources.scratch import RollingTable, materialize
 
@@ -172,12 +173,13 @@ def _boost(training: TrainingSet, rule: SplitRule, settings: BoostingSettings) -
 
     signs = targets(F.lit(1.0), F.lit(-1.0))
     gradients = targets(4 / (1 + F.exp(2 * margin)), -4 / (1 + F.exp(-2 * margin)))
-    spark, kept = training.examples.sparkSession, ["marks", "n_rows", "n_positive"]
+    kept = ["marks", "n_rows", "n_positive"]
     examples = as_samples(training.examples).select(*kept, F.lit(0.0).alias("margin"))
     n_partitions = (training.n_tokens + training.n_examples) // MARKS_PER_PARTITION + 1
+    spark = examples.sparkSession
     cached: list[DataFrame] = []
     with (
-        RollingTable(spark, "margins") as checkpoint,
+        RollingTable(session_for_passes(spark, n_partitions), "margins") as checkpoint,
         TreeGrower(spark, rule, settings.max_depth, training.n_marks) as grower,
         ExitStack() as caches,
     ):
@@ -222,7 +224,7 @@ def _stored_nodes(
 
 
 def _presence_set(tally: DataFrame, vocabulary: VocabularySettings) -> TrainingSet:
-    """A training set that marks only the presence of terms, the smallest term by the smallest mark."""
+    """A training set that marks only presence, and the smallest term by the smallest mark."""
     tally = materialize(tally, "tally")
     fitted = fit_features(tally, vocabulary)
     training = TrainingSet.with_features(tally, replace(fitted, terms=tuple(sorted(fitted.terms))))

@@ -149,8 +149,8 @@ class TreeGrower:
         """
         if n_nodes > self._nodes_at_once:
             rule, n_groups = self._rule, n_nodes // max(self._nodes_at_once, 1) + 1
-            groups = self._count(samples, depth).withColumn("group", F.pmod(F.hash("slot"), n_groups))
-            return groups.groupBy("group").applyInArrow(lambda h: rule.choose(h), LEVEL_SCHEMA), None
+            groups = self._count(samples, depth).groupBy(F.pmod(F.hash("slot"), n_groups))
+            return groups.applyInArrow(lambda part: rule.choose(part), LEVEL_SCHEMA), None
         histogram = self._count(samples, depth, only_right=parents is not None).toArrow()
         if parents is not None:
             histogram = with_left_children(histogram, parents)
@@ -190,7 +190,7 @@ class TreeGrower:
         """Write a wide level out, and join each sample to its turn."""
         level = level if isinstance(level, DataFrame) else self._spark.createDataFrame(level)
         placed = level.withColumns({"first_tree": F.lit(self._n_trees), "depth": F.lit(depth)})
-        written = materialize(placed, "level")
+        written = RollingTable(self._spark, "level").replace(placed)
         self._written.append(written)
         n_nodes, n_splits = written.agg(F.count("*"), F.count("mark")).first()
         turns = written.select("slot", F.struct(*_TURN).alias("turn"))

@@ -36,9 +36,9 @@ def train_test_from_csv(
 ) -> DataFrame:
     """Prepare the corpus, train the models, and test them on the exported sample.
 
-    Types are inferred from the file, and again from the sample; the text stays text. Each step works
-    from the files of the one before, and a rerun replaces them all together. The sample is not held
-    out. Saves and returns a ``report`` with one row per model.
+    Types are inferred from the file, and again from the sample; the text stays text. Each step
+    works from the files of the one before, and a rerun replaces them all together. The sample is
+    not held out. Saves and returns a ``report`` with one row per model.
     """
 
     def read(source: str) -> DataFrame:

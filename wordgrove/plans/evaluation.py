@@ -29,7 +29,7 @@ from wordgrove.sources.upload_folders import read_upload_records
 
 
 def layout_for_testing(layout: Layout, kind: str) -> Layout:
-    """Boosted trees are tested on rows with numbers where they belong; a forest needs no numbers."""
+    """Boosted trees are tested on rows with numbers where they belong; a forest needs none."""
     return layout if kind == BOOSTED else replace(layout, numeric=())
 
 
@@ -102,10 +102,8 @@ def evaluate_folder(
             "prediction",
         )
         counts = metrics.outcome_counts(judged, "label", by=judged.columns[:3])
-        tables = {
-            "metrics": metrics.binary_metrics(counts),
-            "rejected": uploads.rejected_records(labelled).withColumnRenamed("file_id", "file_name"),
-        }
+        rejected = uploads.rejected_records(labelled).withColumnRenamed("file_id", "file_name")
+        tables = {"metrics": metrics.binary_metrics(counts), "rejected": rejected}
         return publish_tables(output, tables)
 
 

@@ -1,4 +1,4 @@
-"""A session for the command line. The library itself works with any session that it is given."""
+"""Sessions with fitting settings. The library itself works with any session that it is given."""
 
 from pyspark.sql import SparkSession
 
@@ -14,3 +14,16 @@ def session_builder() -> SparkSession.Builder:
         # Boosting repeats the plans of one tree, which need more classes than the default holds.
         .config("spark.sql.codegen.cache.maxEntries", "1000")
     )
+
+
+def session_for_passes(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A session on the same cluster for hundreds of alike passes whose partitioning is known.
+
+    Replanning and describing each pass would take longer than running it.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    own.conf.set("spark.sql.shuffle.partitions", str(n_partitions))
+    own.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    own.conf.set("spark.sql.ui.explainMode", "simple")
+    return own

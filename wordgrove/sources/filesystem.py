@@ -26,7 +26,7 @@ def size_in_bytes(spark: SparkSession, file: str) -> int:
 
 
 def hidden_files(spark: SparkSession, path: str, look_inside: bool) -> dict[str, str]:
-    """By name, the URIs of the files that start with ``_`` or ``.``: the path's own, or those in it."""
+    """The URIs of files whose names start with ``_`` or ``.``: the path itself, or those in it."""
     system, target = locate(spark, path)
     if system.isFile(target):
         entries = [system.getFileStatus(target)]

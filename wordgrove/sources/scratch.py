@@ -50,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them from there."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+    return RollingTable(rows.sparkSession, purpose).replace(rows)
 
 
 @contextmanager
@@ -77,10 +77,10 @@ class RollingTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write the rows, which may be derived from the previous state, and read them back."""
         path = scratch_path(self._spark, self._purpose)
-        written = _write_and_read(rows, path)
+        rows.write.parquet(path)
         self.close()
         self._path = path
-        return written
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:
         """Remove the table written last."""
@@ -89,11 +89,6 @@ class RollingTable:
             self._path = None
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _run_folder(spark: SparkSession) -> str:
     """This process's own folder inside the one that ``spark.checkpoint.dir`` names.
 

@@ -55,12 +55,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for costly work on each row.
+    """Read a table for costly work on each row."""
+    return spread_single_file(read_table(spark, folder, name), table_path(folder, name))
 
-    One Parquet file of modest size is often a single row group and so a single task; its rows are
-    dealt to all cores. Any other table is read as it lies, without a shuffle.
+
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows to all cores if they are from one Parquet file of modest size.
+
+    Such a file is often a single row group and so a single task. Any other table is not shuffled.
     """
-    rows, path = read_table(spark, folder, name), table_path(folder, name)
+    spark = rows.sparkSession
     size = filesystem.size_in_bytes(spark, path) if filesystem.is_file(spark, path) else 0
     if MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES:
         return rows.repartition(spark.sparkContext.defaultParallelism)

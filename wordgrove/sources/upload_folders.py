@@ -1,9 +1,9 @@
 """Read CSV files of any size, each with its own header, as records.
 
 Spark's own reader gives a whole file to one task once a field may hold a line feed. Here every file
-is read in parallel as chunks of lines. A few flags per chunk tell whether it begins inside a record;
-if so, those lines move to the chunk where the record starts. Each chunk is then parsed on its own,
-so neither the size of a file nor its blocks have any bearing on the records.
+is read in parallel as chunks of lines. A few flags per chunk tell whether it begins inside a
+record; if so, those lines move to the chunk where the record starts. Each chunk is then parsed on
+its own, so neither the size of a file nor its blocks have any bearing on the records.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def read_upload_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``record`` with its ``file`` and ``header``, and the header of each file that has one."""
+    """Each ``record`` with its ``file`` and ``header``, and each file that has a header."""
     chunk = F.struct("block", F.expr(f"line_no div {LINES_PER_CHUNK}").alias("number"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     quotes = F.transform("lines", lambda line, i: quoting_of(line).withField("n_lines", i + 1))
@@ -62,7 +62,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_single_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`parse_lines` without moving any line, for files in which no field has a line feed."""
-    records = lines.withColumn("record", F.regexp_replace("line", r"\r\z", "")).where("record != ''")
+    records = lines.withColumn("record", F.regexp_replace("line", r"\r\z", ""))
+    records = records.where(F.col("record") != "")
     first = F.min(F.struct("block", "line_no", "record"))["record"]
     headers = materialize(records.groupBy("file").agg(first.alias("first")), "csv-headers")
     headers = headers.withColumn("header", split_fields(F.col("first")))
@@ -126,8 +127,10 @@ def _find_boundaries(chunks: DataFrame) -> DataFrame:
     continues = (F.coalesce(fixed, F.lit(False)) != flipped) & F.coalesce("closes", closed_later)
     end = F.when(closed_later, F.col("end_if_closed")).otherwise(F.col("end_if_unclosed"))
     flips = F.count_if(opens & ~F.col("stays_open")).over(earlier)
-    return flags.withColumn("flipped", flips % 2 == 1).select(
+    moves = flags.withColumn("flipped", flips % 2 == 1).select(
         *_CHUNK,
         F.when(continues, end).otherwise(0).alias("n_moved"),
         (F.col("has_text") & (F.count_if("has_text").over(earlier) == 0)).alias("is_first"),
-    ).withColumn("owner", F.last(F.when(F.isnotnull("n_moved"), F.col("chunk")), True).over(earlier))
+    )
+    owner = F.last(F.when(F.isnotnull("n_moved"), F.col("chunk")), True).over(earlier)
+    return moves.withColumn("owner", owner)
