@@ -30,13 +30,13 @@ def assert_equals_brute_force(spark, rows, window, clashing=False):
     return result
 
 
-@pytest.mark.parametrize("modulus", [MODULUS, 307])
+@pytest.mark.parametrize("modulus", [MODULUS, 1009])
 def test_the_order_is_right_even_if_hashes_collide(modulus):
     sorter, draw = SuffixSorter(modulus), np.random.default_rng(0)
     for _ in range(20):
-        data, buckets = draw.integers(0, 2, 60, np.uint8), np.sort(draw.integers(0, 3, 40))
+        data, buckets = draw.integers(0, 2, 140, np.uint8), np.sort(draw.integers(0, 3, 40))
         starts = draw.integers(0, 40, 40)
-        ends = starts + draw.integers(0, 21, 40)
+        ends = starts + draw.integers(0, 101, 40)
         suffixes = [(b, data[i:j].tobytes()) for b, i, j in zip(buckets, starts, ends)]
         order, common = sorter.sort(data, starts, ends, buckets)
         assert [suffixes[i] for i in order] == (ordered := sorted(suffixes))
@@ -71,6 +71,18 @@ def test_odd_rows_and_edge_cases(spark):
     assert suffix_dedup.remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_a_row_that_is_repeated_many_times_is_sorted_once(spark, monkeypatch):
+    text, sort, sorted_rows = prose(200, 1), suffix_dedup._sort_buckets, []
+
+    def counting(segments, window):
+        sorted_rows.append(segments.count())
+        return sort(segments, window)
+
+    monkeypatch.setattr(suffix_dedup, "_sort_buckets", counting)
+    assert_equals_brute_force(spark, [(None, text)] * 300 + [(1, f"<{text[:700]}>")], 400)
+    assert sum(sorted_rows) < 30
+
+
 def test_characters_that_are_partly_covered_stay(spark):
     # The two-byte letters agree in their last byte before the passage, and in their first after it.
     rows = [(1, "äsame wordsé"), (2, "Ĥsame wordsè")]

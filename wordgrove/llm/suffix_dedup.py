@@ -37,7 +37,7 @@ from wordgrove.llm.workspace import Workspace, keep
 MAX_BUCKET = 256
 # A crowded bucket is split into bands of so many windows, and then into single windows.
 BAND_WIDTHS = (16, 1)
-SORT_BYTES = 2 * 2**20
+BYTES_AT_ONCE = 2 * 2**20
 
 _ANCHORED = (
     "segments array<struct<bucket: long, first: int, stop: int, anchor: int, settled: boolean>>,"
@@ -95,7 +95,7 @@ def find_repeats(
 
         unsettled = F.filter("segments", lambda segment: ~segment.settled)
         sorted_ = shared.select("doc", F.explode(F.concat(unsettled["first"], unsettled.stop)))
-        echoes = anchored.select("doc", F.explode("echoes")).distinct()
+        echoes = anchored.select("doc", F.explode("echoes"))
         bounds = unique.union(sorted_).union(echoes).groupBy("doc")
         spans = _covered_bytes(F.sort_array(F.collect_list("bound")), min_length)
         return keep(bounds.agg(spans.alias("removed")), "repeats").where(F.size("removed") > 0)
@@ -110,10 +110,9 @@ def _anchor(texts: DataFrame, window: int, space: Workspace) -> DataFrame:
 
     @F.arrow_udf(_ANCHORED)
     def anchor(data: pa.Array) -> pa.Array:
-        few_at_a_time = (data[start : start + 256].to_pylist() for start in range(0, len(data), 256))
-        return pa.concat_arrays(
-            [pa.array([anchor_text(t, window) for t in few], anchored_type) for few in few_at_a_time]
-        )
+        parts = slices_by_weight(pc.binary_length(data).to_numpy(), BYTES_AT_ONCE)
+        found = ([anchor_text(text, window) for text in data[part].to_pylist()] for part in parts)
+        return pa.concat_arrays([pa.array(part, anchored_type) for part in found])
 
     found = texts.select(
         "doc",
@@ -128,9 +127,8 @@ def _anchor(texts: DataFrame, window: int, space: Workspace) -> DataFrame:
     segments = F.when(~is_copy, F.col("found.segments")).when(F.expr("doc = witness"), lent)
     echoes = F.when(is_copy, F.array(F.lit(0), "n_windows")).otherwise(F.col("found.echoes"))
     marked = salted_join(found, copies.where("n > 1"), ["digest"], ["doc"])
-    return space.table(
-        marked.select("doc", segments.alias("segments"), echoes.alias("echoes")), "segments"
-    )
+    marked = marked.select("doc", segments.alias("segments"), echoes.alias("echoes"))
+    return space.table(marked.dropDuplicates(["doc"]), "segments")
 
 
 def _shared_segments(anchored: DataFrame, texts: DataFrame, space: Workspace) -> DataFrame:
@@ -141,7 +139,8 @@ def _shared_segments(anchored: DataFrame, texts: DataFrame, space: Workspace) ->
     shared = salted_join(segments, crowding, ["bucket"], ["doc", "first"], "inner")
     segment = F.struct("bucket", "first", "stop", "anchor", "settled", "crowded")
     by_text = shared.groupBy("doc").agg(F.collect_list(segment).alias("segments"))
-    return space.table(space.table(by_text, "shared").join(texts, "doc"), "shared-texts")
+    with_texts = space.table(by_text, "shared").join(texts.dropDuplicates(["doc"]), "doc")
+    return space.table(with_texts, "shared-texts")
 
 
 def _excerpts(window: int) -> Column:
@@ -209,7 +208,7 @@ def _sort_buckets(segments: DataFrame, window: int) -> DataFrame:
         for groups in whole_groups(batches, "bucket"):
             runs = run_offsets(groups["bucket"].to_numpy())
             sizes = np.add.reduceat(pc.binary_length(groups["data"]).to_numpy(), runs[:-1])
-            for part in slices_by_weight(sizes, SORT_BYTES):
+            for part in slices_by_weight(sizes, BYTES_AT_ONCE):
                 batch = groups[runs[part.start] : runs[part.stop]]
                 offsets = offsets_of(pc.binary_length(batch["data"]).to_numpy())
                 data = np.frombuffer(b"".join(batch["data"].to_pylist()), np.uint8)

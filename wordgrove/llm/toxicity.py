@@ -59,7 +59,8 @@ def fit_toxicity(
     """Learn from at most ``max_per_class`` toxic and as many harmless documents, chosen by hash.
 
     Labels other than 0 and 1, and those without a document or an id, are ignored; an id with both
-    labels is toxic. Near copies count once. Unless both classes occur, the model is the default.
+    labels is toxic. Near copies count once, and so do texts that share an id. Unless both classes
+    occur, the model is the default.
     """
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
     label = named(label_col).try_cast("double")
@@ -78,6 +79,7 @@ def fit_toxicity(
             for is_of_class in ("toxic", "NOT toxic")
         )
         sample = texts.join(F.broadcast(toxic.union(harmless)), "id")
+        sample = sample.groupBy("id", "toxic").agg(F.min("text").alias("text"))
         examples = space.table(_without_near_copies(sample), "examples")
         model = ToxicityModel(_learn_stems(examples, harmless_weight, space))
         matched = examples.select("toxic", _match(F.col("text"), model).alias("match"))
