@@ -94,7 +94,8 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(100), 100)
-    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 2000)), (7, 7), (5000, 5001)]
+    spokes = [(2000, leaf) for leaf in range(1000, 2000)]
+    edges = [*zip(chain, chain[1:]), *spokes, (7, 7), (5000, 5001)]
     links = defaultdict(set)
     for a, b in edges:
         links[a].add(b)

@@ -40,7 +40,8 @@ def test_cells_are_visited_once_each_by_summed_distance():
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {5: [1.0, 0.0], 3: [1.0, 0.0], 4: [1.0, 0.0], 1: [0.0, 2.0], 2: [-1.0, 1.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
-    rows = embeddings(spark, [*usable.items(), (3, usable[3]), (None, [9.0, 9.0]), *enumerate(odd, 6)])
+    ids_amiss = [(3, usable[3]), (None, [9.0, 9.0])]
+    rows = embeddings(spark, [*usable.items(), *ids_amiss, *enumerate(odd, 6)])
     found = neighbours.search(neighbours.build_index(rows), rows, k=20)
     assert_rows(found, exhaustive(usable, usable, 20))
 

@@ -54,7 +54,9 @@ def test_two_for_one_saves_a_bin_and_counts_cost_nothing():
     assert len(list(packing.best_two_fit(dict.fromkeys(range(1, 200), 10**12), 256))) < 600
 
 
-@pytest.mark.parametrize("name, by_word", [(queries.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [(queries.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_are_tokenized_packed_and_assembled(spark, name, by_word):
     texts = ["It's ΟΔΟΣ İ 12 é ́x", "a<|endoftext|>b <|startoftext|>", "a\x1cb c"]
     rows = [*odd_rows(), *enumerate([*texts, "a " * 63, "a " * 64], 200)]

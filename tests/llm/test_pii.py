@@ -23,8 +23,9 @@ def test_certain_spans_equal_the_plain_patterns(spark, model):
     draw = random.Random(0)
     parts = [*"0123456789" * 2, *"....  -+@()a😀é\n", "255", "256", "007", "a@b.c", "4111 1111 " * 2]
     texts = ["".join(draw.choices(parts, k=80)) + " 4111 1111 1111 1111" for _ in range(300)]
-    texts += ["a@b.c_d@e.f", "1.2.3.999.1.2.3.4", "0" * 400 + "1.2.3.4", "+1 (555) 010-0199.", "1 " * 30_000]
-    texts += ["x@" + "a." * 20_000, " ".join(f"é 10.0.{i % 300}.1" for i in range(5_000))]
+    texts += ["a@b.c_d@e.f", "1.2.3.999.1.2.3.4", "0" * 400 + "1.2.3.4", "+1 (555) 010-0199."]
+    texts += ["1 " * 30_000, "x@" + "a." * 20_000]
+    texts += [" ".join(f"é 10.0.{i % 300}.1" for i in range(5_000))]
     rows = [*odd_rows(), *enumerate(texts)]
     found = pii.find_personal_data(documents(spark, rows, clashing=True), model).collect()
     assert len(found) == len(rows)

@@ -30,7 +30,8 @@ def references(spark):
 
 
 def test_references_hold_each_languages_common_words(references):
-    assert {r.lang: set(r.words) for r in references} == {k: set(v) for k, v in COMMON_WORDS.items()}
+    found = {reference.lang: set(reference.words) for reference in references}
+    assert found == {lang: set(words) for lang, words in COMMON_WORDS.items()}
     for reference in references:
         assert sum(reference.char_shares) == pytest.approx(1) == sum(reference.word_shares)
         assert reference.word_shares[-1] == pytest.approx(0.6, abs=0.05)
@@ -38,9 +39,11 @@ def test_references_hold_each_languages_common_words(references):
 
 def test_counts_equal_brute_force_on_odd_rows(spark, references):
     draw = random.Random(0)
-    repetitive = ["".join(draw.choices(["a ", "b ", "\n", "#|\t"], [9, 2, 2, 1], k=n)) for n in range(80)]
+    parts = ["a ", "b ", "\n", "#|\t"]
+    repetitive = ["".join(draw.choices(parts, [9, 2, 2, 1], k=n)) for n in range(80)]
     rows = [*odd_rows(), *enumerate(repetitive), (0, "x " * 8), (0, "x " * 9), (0, "x " * 20_000)]
-    docs = documents(spark, rows, clashing=True).withColumns({"lang": F.lit(None), "kept": F.lit(7)})
+    docs = documents(spark, rows, clashing=True)
+    docs = docs.withColumns({"lang": F.lit(None), "kept": F.lit(7)})
     judged = quality.judge_quality(docs, references).collect()
     assert len(judged) == len(rows)
     assert_clashing_columns_kept(judged)

@@ -38,7 +38,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, model, library, monkeyp
     draw, pieces = random.Random(0), list(model.ids)
     texts = ["".join(draw.choices(pieces, k=12)) for _ in range(1500)]
     texts += ["".join(draw.choices("  ▁ab-=.\n\t\0é😀𐍈", k=30)) for _ in range(1500)]
-    texts += [lead + " " * n + end for n in range(70) for lead in ("", "a") for end in ("", "the", "7")]
+    texts += [a + " " * n + b for n in range(70) for a in ("", "a") for b in ("", "the", "7")]
     texts += ["<s><unk><0x41></s>", "﻿x�", "=" * 333, "ab" * 50_000]
     rows = [*odd_rows(), *enumerate(texts)]
     result = decode(encode(documents(spark, rows, clashing=True), model), model)
@@ -50,7 +50,8 @@ def test_any_ids_decode_as_in_the_library(spark, model, library):
     draw = random.Random(1)
     choices = [0, 1, 2, 35, 259, 272, 28705, *range(120, 259, 9), 229, 133, 175, 1000]
     lists = [draw.choices(choices, k=draw.randrange(7)) for _ in range(2000)]
-    decoded = decode(literal_table(spark, "ids array<int>", [*zip(lists), (None,)]), model).collect()
+    rows = literal_table(spark, "ids array<int>", [*zip(lists), (None,)])
+    decoded = decode(rows, model).collect()
     assert [row.text for row in decoded] == [library.decode(row.ids or []) for row in decoded]
     with pytest.raises(PythonException, match="ids must be from 0 to 31999"):
         decode(literal_table(spark, "ids array<int>", [([32_000],)]), model).collect()

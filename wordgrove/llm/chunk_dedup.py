@@ -23,7 +23,7 @@ MAX_CHARACTER_BYTES = 4
 def content_chunks(
     docs: DataFrame, chunker: Chunker = Chunker(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per chunk: the key ``doc``, the byte offsets ``start`` and ``end``, and the digest."""
+    """One row per chunk: the key ``doc``, ``start`` and ``end`` in bytes, and the digest."""
     if not 1 <= chunker.min_size <= chunker.max_size - MAX_CHARACTER_BYTES:
         raise InvalidSettingError("min_size must be 1 or more, and a character below max_size")
 

@@ -101,7 +101,8 @@ def negation() -> Transducer:
 def threat() -> Transducer:
     """Violence matches only with a target, just before it ("te mataré") or soon after it."""
     target_first = _within(1, Symbol.TARGET, {Symbol.VIOLENCE: (Symbol.MATCH, THREAT)})
-    return target_first.compose(_within(3, Symbol.VIOLENCE, {Symbol.TARGET: (Symbol.MATCH, THREAT)}))
+    verb_first = _within(3, Symbol.VIOLENCE, {Symbol.TARGET: (Symbol.MATCH, THREAT)})
+    return target_first.compose(verb_first)
 
 
 def target() -> Transducer:
@@ -125,7 +126,9 @@ def abuse_grammar() -> Transducer:
     return reduce(Transducer.compose, [reported_speech(), negation(), threat(), target(), insult()])
 
 
-def _within(reach: int, trigger: Symbol, rewrites: dict[Symbol, tuple[Symbol, float]]) -> Transducer:
+def _within(
+    reach: int, trigger: Symbol, rewrites: dict[Symbol, tuple[Symbol, float]]
+) -> Transducer:
     """Rewrite and weigh some symbols if they are at most ``reach`` words after the trigger."""
 
     def step(left: int, symbol: Symbol) -> Arc:

@@ -149,9 +149,8 @@ def _incidence_matrix(texts: DataFrame, width: int, bound: Fraction, space: Work
     answers = numbered.mapInArrow(ask, message).groupBy("target")
     with Workspace() as passing:
         answers = passing.table(answers.applyInArrow(incidence.answer, message), "shared-grams")
-        rows = answers.groupBy("block").applyInArrow(
-            incidence.assemble, f"node long, doc {key_type}, size long, grams array<long>, label long"
-        )
+        row = f"node long, doc {key_type}, size long, grams array<long>, label long"
+        rows = answers.groupBy("block").applyInArrow(incidence.assemble, row)
         n_shared, size = F.size("grams"), F.col("size")
         columns = {
             "grams": F.when((size > 0) & (n_shared >= _least_overlap(size, bound)), F.col("grams")),
@@ -269,7 +268,7 @@ def _multiply(tiles: DataFrame, rows: DataFrame, bound: Fraction) -> DataFrame:
 
 
 def _least_overlap(size: Column, bound: Fraction) -> Column:
-    """How much a set of this size shares with any that it links with, which is as large at least."""
+    """The least overlap, and so the least size, of any set that links with one of this size."""
     least, whole = bound.as_integer_ratio()
     return F.call_function("div", size * least + (whole - 1), F.lit(whole))
 

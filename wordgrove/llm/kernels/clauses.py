@@ -58,7 +58,8 @@ class ClauseScorer:
         distinct = coded.dictionary
         listed = pc.is_in(distinct, pa.array(self.words, distinct.type))
         if self.stems:
-            listed = pc.or_(listed, pc.match_substring_regex(distinct, f"^({'|'.join(self.stems)})"))
+            has_stem = pc.match_substring_regex(distinct, f"^({'|'.join(self.stems)})")
+            listed = pc.or_(listed, has_stem)
         symbols, weights = np.zeros(len(distinct), np.int8), np.ones(len(distinct))
         for place, word in zip(np.flatnonzero(listed), distinct.filter(listed).to_pylist()):
             by_stem = (self.stems.get(word[: end + 1], (0, 1.0)) for end in range(len(word)))

@@ -20,7 +20,7 @@ class Chunker:
     """Cuts at the start of one in ``words_per_cut`` words, as the bytes before it decide.
 
     Chunks have ``min_size`` to ``max_size`` bytes, but a text's last may be shorter. Where no word
-    offers a cut in time, it goes to the character with the least hash, so even then content decides.
+    offers a cut in time, it goes to the character with the least hash, so content still decides.
     """
 
     min_size: int = 24
@@ -48,7 +48,7 @@ class Chunker:
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The value of ``hash = (hash << 1) + GEAR[byte]`` after each byte.
 
-    A byte is shifted out after ``HASH_BITS`` steps, so doubling the reach gives all of them at once.
+    A byte is shifted out after ``HASH_BITS`` steps, so doubling the reach gives all at once.
     """
     hashes, reach = GEAR[data], 1
     while reach < HASH_BITS:

@@ -45,7 +45,7 @@ class Codebooks:
         return -(self.first @ first), -(self.second @ second)
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells, nearest first, by the multi-sequence algorithm (Babenko and Lempitsky, 2012)."""
+        """All cells, nearest first: the multi-sequence walk (Babenko and Lempitsky, 2012)."""
         distances = self.distances(query)
         rows, columns = (np.argsort(half, kind="stable").tolist() for half in distances)
         first, second = (np.sort(half).tolist() for half in distances)

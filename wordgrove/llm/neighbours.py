@@ -191,7 +191,7 @@ def _nearest(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _best(rows: DataFrame, group: str, k: int, *order) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank``; Spark trims before the shuffle too."""
+    """The first ``k`` rows of each group with their ``rank``, trimmed before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 

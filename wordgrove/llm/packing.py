@@ -162,7 +162,7 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
 
 
 def _tightest_pair(unpacked: np.ndarray, more_than: int, at_most: int) -> Counter:
-    """The two lengths with the largest sum in these bounds, the most even of such pairs; or none."""
+    """The most even of the pairs of lengths with the largest sum in these bounds; or none."""
     lengths = np.flatnonzero(unpacked[:at_most])
     smaller = lengths[lengths <= at_most // 2]
     larger = lengths[np.searchsorted(lengths, at_most - smaller, "right") - 1]

@@ -136,8 +136,8 @@ UNITS = "%|€|km|kg|ms|bytes|usd|eur|dollars|euros|people|items|views"
 def candidates(text: Column) -> Column:
     """All proposals for a text that is not null, by generator and then by start.
 
-    Each has the generator's number as ``kind``, its ``value``, ``start`` and ``end`` in code points,
-    its ``bytes`` as a span, and some of the text ``before`` and ``after`` it.
+    Each has the generator's number as ``kind``, its ``value``, ``start`` and ``end`` in code
+    points, its ``bytes`` as a span, and some of the text ``before`` and ``after`` it.
     """
     needs = sorted({generator.needs for generator in GENERATORS} - {None})
 
@@ -149,9 +149,8 @@ def candidates(text: Column) -> Column:
         found = bind(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
         return F.when(has[needs.index(generator.needs)], found) if generator.needs else found
 
-    by_generator = bind(
-        F.array(*map(text.rlike, needs)), lambda has: F.array(*(matches(g, has) for g in GENERATORS))
-    )
+    needs_met = F.array(*map(text.rlike, needs))
+    by_generator = bind(needs_met, lambda has: F.array(*(matches(g, has) for g in GENERATORS)))
     located = F.transform(by_generator, lambda m, kind: F.when(m.isNotNull(), _locate(m, kind)))
     return F.flatten(F.array_compact(located))
 

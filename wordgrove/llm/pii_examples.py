@@ -26,6 +26,7 @@ _PHONES = ("(###) ###-####", "###-###-####", "0# ## ## ## ##", "0## #### ####")
 _PLAIN_NUMBERS = ("#######", "#########", "##########", "###########")
 _HEX_KEYS = ("#" + "%" * 31, "#" + "%" * 39, "#" + "%" * 63)
 _KEYS = ("~~_#" + "*" * 31, "^^^^#" + "*" * 35, "#" + "*" * 42 + "=")
+_HOSTS = ("#%%%:%%%%:%%%:%%%%:%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%:%%", "#%:%%:%%:%%:%%:%%")
 _DATES = ("19##-0#-1#", "1#.0#.19##", "#/1#/19##")
 _NAMES = tuple(" ".join(["^" + "~" * size] * n) for size in range(1, 16, 2) for n in (2, 3))
 
@@ -43,7 +44,7 @@ PERSONAL = (
     (_DATES, "born |born on |date of birth: |DOB |geboren am "),
     (_NAMES, "Mr. |Mrs. |Dr. |my name is |Patient: |regards, |signed by "),
     (("~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~~.~~"), "|mail: |write to "),
-    (("#%%%:%%%%:%%%:%%%%:%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%:%%", "#%:%%:%%:%%:%%:%%"), "|IP |host "),
+    (_HOSTS, "|IP |host "),
 )
 # Masks, and the lead-ins after which they are not.
 LOOK_ALIKES = (
@@ -71,8 +72,8 @@ def annotated_examples(spark: SparkSession, per_family: int = 200, seed: int = 0
             text = head + value + draw.choice(_CLOSINGS)
             spans = [{"start": len(head), "end": len(head + value)}] * is_personal
             rows.append({"text": text.upper() if draw.random() < 0.1 else text, "spans": spans})
-    examples = literal_array(rows, "struct<text: string, spans: array<struct<start: int, end: int>>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(examples))
+    example = "struct<text: string, spans: array<struct<start: int, end: int>>>"
+    return spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, example)))
 
 
 def _fill(mask: str, draw: random.Random) -> str:

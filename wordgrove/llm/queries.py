@@ -24,7 +24,7 @@ from wordgrove.llm.expressions import bytes_of, covered_size
 from wordgrove.llm.pii_candidates import CERTAIN_KINDS
 from wordgrove.llm.pii_examples import annotated_examples
 from wordgrove.llm.vocabulary_files import tokenizer_path
-from wordgrove.sources.tables import table_path
+from wordgrove.sources.tables import spread_single_file, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -36,11 +36,12 @@ TOXIC_SCORE = 0.7
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A table of the folder, with all the columns that it has."""
-    return spark.read.parquet(table_path(sf_dir, name))
+    path = table_path(sf_dir, name)
+    return spread_single_file(spark.read.parquet(path), path)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's word and repetition counts, its distances to its language, and the verdict."""
+    """Each document's word and repeat counts, its distances to its language, and the verdict."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     return quality.judge_quality(docs, quality.fit_references(docs)).drop("text", "lang")
 

@@ -22,7 +22,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
-    """A file of the submitting machine, or one at a URL that Spark reads. Tasks get it from here."""
+    """A file of the submitting machine, or one at a URL that Spark reads. Tasks need neither."""
     if not urlparse(path).scheme:
         return Path(path).read_bytes()
     system, target = filesystem.locate(spark, path)
