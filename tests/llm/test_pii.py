@@ -64,7 +64,7 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
 def test_new_examples_are_found_with_few_false_alarms(spark, model):
     examples = annotated_examples(spark, 40, seed=1).withColumnRenamed("spans", "true")
     found = pii.find_personal_data(examples, model).collect()
-    true = {(i, *span) for i, row in enumerate(found) for span in row.true}
+    true = {(i, span.start, span.end) for i, row in enumerate(found) for span in row.true}
     chosen = {(i, span.start, span.end) for i, row in enumerate(found) for span in row.spans}
     assert len(true & chosen) >= 0.95 * max(len(true), len(chosen))
 

@@ -50,7 +50,7 @@ def fit_span_model(
     depth: int = 6,
     miss_cost: float = 2.0,
 ) -> SpanModel:
-    """Learn from ``text`` with the ``spans`` (``start``, ``end``) of all its personal data.
+    """Learn from ``text`` with the ``spans`` (``kind``, ``start``, ``end``) of its personal data.
 
     A candidate is right if it is exactly such a span. At most ``max_candidates`` are used, chosen
     by hash. A quarter of the texts is held out, and each kind gets the threshold with the least
@@ -63,7 +63,8 @@ def fit_span_model(
         "spans",
         F.explode_outer(E.bind(E.text_of("text"), candidates)).alias("candidate"),
     )
-    is_right = F.exists("spans", lambda s: (s.start == candidate.start) & (s.end == candidate.end))
+    claim = F.struct(literal_array(KINDS, "string")[candidate.kind], candidate.start, candidate.end)
+    is_right = F.exists("spans", lambda span: F.struct(span.kind, span.start, span.end) == claim)
     examples = proposed.where(candidate.isNotNull() & certainty(candidate).isNull()).select(
         F.xxhash64("text_hash", candidate.kind, candidate.start).alias("key"),
         (F.pmod("text_hash", F.lit(4)) == 0).alias("held_out"),

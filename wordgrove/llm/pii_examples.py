@@ -30,21 +30,21 @@ _HOSTS = ("#%%%:%%%%:%%%:%%%%:%%:%%%%:%%%:%%%%", "2%%%:%%%::%%%%:%%", "#%:%%:%%:
 _DATES = ("19##-0#-1#", "1#.0#.19##", "#/1#/19##")
 _NAMES = tuple(" ".join(["^" + "~" * size] * n) for size in range(1, 16, 2) for n in (2, 3))
 
-# Masks, and the lead-ins (between bars) after which they are personal data.
+# Masks, the lead-ins (between bars) after which they are personal data, and its kind.
 PERSONAL = (
-    (_CARDS, "|||card |Visa: |card number is |Karte |carte |tarjeta "),
-    (("3### ###### ####!", "3#############!"), "|Amex |card no. "),
-    (("^^## #### #### #### #### ##", "^^" + "#" * 20), "|IBAN |account: "),
-    (_PHONES, "||phone: |call me on |Tel. |mobile "),
-    ((*_PLAIN_NUMBERS, "###.###.####", "0###/######"), "phone: |call |Telefon |fax "),
-    (("###-##-####",), "|SSN |social security number "),
-    (("^########", "#########", "^^######^"), "passport |passport no. |SSN: |DNI "),
-    (_HEX_KEYS + _KEYS, 'token = "|api_key: |password=|Bearer |secret \''),
-    (_KEYS, ""),
-    (_DATES, "born |born on |date of birth: |DOB |geboren am "),
-    (_NAMES, "Mr. |Mrs. |Dr. |my name is |Patient: |regards, |signed by "),
-    (("~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~~.~~"), "|mail: |write to "),
-    (_HOSTS, "|IP |host "),
+    (_CARDS, "|||card |Visa: |card number is |Karte |carte |tarjeta ", "account"),
+    (("3### ###### ####!", "3#############!"), "|Amex |card no. ", "account"),
+    (("^^## #### #### #### #### ##", "^^" + "#" * 20), "|IBAN |account: ", "account"),
+    (_PHONES, "||phone: |call me on |Tel. |mobile ", "telephone"),
+    ((*_PLAIN_NUMBERS, "###.###.####", "0###/######"), "phone: |call |Telefon |fax ", "telephone"),
+    (("###-##-####",), "|SSN |social security number ", "identity"),
+    (("^########", "#########", "^^######^"), "passport |passport no. |SSN: |DNI ", "identity"),
+    (_HEX_KEYS + _KEYS, 'token = "|api_key: |password=|Bearer |secret \'', "secret"),
+    (_KEYS, "", "secret"),
+    (_DATES, "born |born on |date of birth: |DOB |geboren am ", "birthdate"),
+    (_NAMES, "Mr. |Mrs. |Dr. |my name is |Patient: |regards, |signed by ", "person"),
+    (("~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~~.~~"), "|mail: |write to ", "mailbox"),
+    (_HOSTS, "|IP |host ", "host"),
 )
 # Masks, and the lead-ins after which they are not.
 LOOK_ALIKES = (
@@ -65,14 +65,13 @@ _CLOSINGS = ("", ".", ", as before.", " and more", "\nNext", '"', ") too", "!")
 def annotated_examples(spark: SparkSession, per_family: int = 200, seed: int = 0) -> DataFrame:
     """Short texts as ``text``, with the ``spans`` of their personal data."""
     draw, rows = random.Random(seed), []
-    for families, is_personal in ((PERSONAL, True), (LOOK_ALIKES, False)):
-        for masks, lead_ins in families * per_family:
-            head = draw.choice(_OPENINGS) + draw.choice(lead_ins.split("|"))
-            value = _fill(draw.choice(masks), draw)
-            text = head + value + draw.choice(_CLOSINGS)
-            spans = [{"start": len(head), "end": len(head + value)}] * is_personal
-            rows.append({"text": text.upper() if draw.random() < 0.1 else text, "spans": spans})
-    example = "struct<text: string, spans: array<struct<start: int, end: int>>>"
+    for masks, lead_ins, *kinds in (PERSONAL + LOOK_ALIKES) * per_family:
+        head = draw.choice(_OPENINGS) + draw.choice(lead_ins.split("|"))
+        value = _fill(draw.choice(masks), draw)
+        text = head + value + draw.choice(_CLOSINGS)
+        spans = [{"kind": kind, "start": len(head), "end": len(head + value)} for kind in kinds]
+        rows.append({"text": text.upper() if draw.random() < 0.1 else text, "spans": spans})
+    example = "struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>"
     return spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, example)))
 
 
