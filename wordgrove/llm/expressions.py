@@ -27,7 +27,10 @@ def bytes_of(text_col: str) -> Column:
 
 def document_key(id_col: str, text_col: str) -> Column:
     """What identifies a document even where ids are null or shared: the id and a text hash."""
-    return F.struct(named(id_col).alias("id"), F.xxhash64(named(text_col)).alias("text_hash"))
+    text = named(text_col)
+    # Nullable as in a written table, or joins with one would cast the key and shuffle it again.
+    text_hash = F.when(text.isNotNull(), F.xxhash64(text))
+    return F.struct(named(id_col).alias("id"), text_hash.alias("text_hash"))
 
 
 def carried(rows: DataFrame) -> Column:
