@@ -61,14 +61,17 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_single_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`parse_lines` without moving any line, for files in which no field has a line feed."""
+    """:func:`parse_lines` by one join and no copy, for files in which no field has a line feed."""
     records = lines.withColumn("record", F.regexp_replace("line", r"\r\z", ""))
     records = records.where(F.col("record") != "")
-    first = F.min(F.struct("block", "line_no", "record"))["record"]
-    headers = materialize(records.groupBy("file").agg(first.alias("first")), "csv-headers")
-    headers = headers.withColumn("header", split_fields(F.col("first")))
-    headed = records.join(broadcast_if_small(headers, _MAX_BROADCAST_HEADERS), "file")
-    return headed.where("record != first").select("file", "header", "record"), headers.drop("first")
+    first = F.first(F.min_by("record", "line_no")).over(Window.partitionBy("file").orderBy("block"))
+    blocks = materialize(records.groupBy("file", "block").agg(first.alias("first")), "csv-headers")
+    blocks = blocks.withColumn("header", split_fields(F.col("first")))
+    headed = records.join(broadcast_if_small(blocks, _MAX_BROADCAST_HEADERS), ["file", "block"])
+    return (
+        headed.where("record != first").select("file", "header", "record"),
+        blocks.select("file", "header").distinct(),
+    )
 
 
 def _whole_records(chunks: DataFrame) -> DataFrame:
