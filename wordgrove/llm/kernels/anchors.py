@@ -7,7 +7,6 @@ offsets. The consecutive windows that share an anchor are a *segment*.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,19 +29,19 @@ def anchor_text(text: bytes, window: int) -> tuple[list[tuple], list[int]]:
     A segment is its seed's hash, its first window, the window after its last, its anchor, and
     whether it is *settled*: known to occur twice. A periodic text so shrinks to a few segments.
     """
-    found = list(_segments(text, window))
-    view = memoryview(text)
-    contents = [view[first : stop + window - 1] for first, stop, _ in found]
-    copies = Counter(contents)
-    segments, echoes = [], []
-    for (first, stop, anchor), content in zip(found, contents):
-        count = copies.pop(content, 0)
-        if count:
-            seed = xxh3_64_intdigest(view[anchor : anchor + seed_length(window)]) - 2**63
-            segments.append((seed, first, stop, anchor, count > 1))
-        if count != 1:
+    view, distinct, repeated, echoes = memoryview(text), {}, set(), []
+    for segment in _segments(text, window):
+        first, stop, _ = segment
+        original = distinct.setdefault(view[first : stop + window - 1], segment)
+        if original is not segment:
+            repeated.add(original)
             echoes[-1:] = [stop] if echoes[-1:] == [first] else [*echoes[-1:], first, stop]
-    return segments, echoes
+    width = seed_length(window)
+    segments = [
+        (xxh3_64_intdigest(view[own[-1] : own[-1] + width]) - 2**63, *own, own in repeated)
+        for own in distinct.values()
+    ]
+    return segments, echoes + [bound for own in sorted(repeated) for bound in own[:2]]
 
 
 def _segments(text: bytes, window: int) -> Iterator[tuple[int, int, int]]:

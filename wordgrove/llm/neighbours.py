@@ -22,7 +22,7 @@ from wordgrove.functions.literals import literal_array
 from wordgrove.functions.names import named
 from wordgrove.llm.kernels.multi_index import Codebooks, as_matrix, best_matches, scores_in_cells
 from wordgrove.llm.spreading import bounded_sample
-from wordgrove.llm.workspace import keep
+from wordgrove.llm.workspace import Workspace, keep
 
 ENTRIES_PER_CELL = 16
 MAX_CENTROIDS = 1024
@@ -49,23 +49,8 @@ def build_index(
     A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite
     component, or is not of the most common length. Of rows with one id, the least vector counts.
     """
-    vectors = keep(_usable(rows, id_col, vector_col), "vectors")
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    dimensions, n = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors = vectors.where(F.size("vector") == dimensions)
-    sample = bounded_sample(vectors, "id", max_sample).toArrow()["vector"]
-    n_centroids = min(math.isqrt(n // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
-    codebooks = Codebooks.fit(as_matrix(sample) if n else np.zeros((1, 1)), n_centroids)
-
-    @F.arrow_udf("int")
-    def cell(batch: pa.Array) -> pa.Array:
-        return pa.array(codebooks.cells_of(as_matrix(batch)))
-
-    entries = keep(vectors.withColumn("cell", cell("vector")), "multi-index")
-    counts = entries.groupBy("cell").count().toArrow()
-    sizes = np.zeros(len(codebooks.first) ** 2, np.int64)
-    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return MultiIndex(entries, codebooks, sizes, dimensions)
+    with Workspace() as space:
+        return _index(space.table(_usable(rows, id_col, vector_col), "vectors"), max_sample)
 
 
 def search(
@@ -130,6 +115,25 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.groupBy(named(id_col).alias("id")).agg(F.min(vector).alias("vector"))
 
 
+def _index(vectors: DataFrame, max_sample: int) -> MultiIndex:
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
+    dimensions, n = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    vectors = vectors.where(F.size("vector") == dimensions)
+    sample = bounded_sample(vectors, "id", max_sample).toArrow()["vector"]
+    n_centroids = min(math.isqrt(n // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
+    codebooks = Codebooks.fit(as_matrix(sample) if n else np.zeros((1, 1)), n_centroids)
+
+    @F.arrow_udf("int")
+    def cell(batch: pa.Array) -> pa.Array:
+        return pa.array(codebooks.cells_of(as_matrix(batch)))
+
+    entries = keep(vectors.withColumn("cell", cell("vector")), "multi-index")
+    counts = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(len(codebooks.first) ** 2, np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return MultiIndex(entries, codebooks, sizes, dimensions)
+
+
 def _entries_needed(index: MultiIndex, trials: pa.Table, k: int, recall: float) -> int:
     """How many entries the trial queries pass on their way to that share of true neighbours."""
     if not len(trials):
