@@ -1,5 +1,7 @@
 """The training queries count the right rows, and their models learn something."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,9 +17,18 @@ def folder(data_dir):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, folder):
-    """Runs a training query by its name."""
-    return lambda name: getattr(training, name)(spark, folder)
+def result_of(request, spark, folder):
+    """Starts the queries of the selected tests side by side, and gives each result by name."""
+    selected = [item for item in request.session.items if "result_of" in item.fixturenames]
+    names = [item.callspec.params["query"] for item in selected]
+    pool = ThreadPoolExecutor(3)
+    started = {name: pool.submit(getattr(training, name), spark, folder) for name in names}
+    yield lambda name: started[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
+def about(query):
+    return pytest.mark.parametrize("query", [query])
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +51,9 @@ def assert_tested_on(result, rows, min_accuracy):
     assert result.accuracy == (result.tp + result.tn) / len(rows) >= min_accuracy
 
 
-def test_train_forest(result_of, rows):
-    trees = result_of("train_forest").orderBy("tree_no").collect()
+@about("train_forest")
+def test_train_forest(result_of, query, rows):
+    trees = result_of(query).orderBy("tree_no").collect()
     assert [(tree.tree_no, tree.tree_weight) for tree in trees] == [(no, 1.0) for no in range(20)]
     assert len({tree.rules for tree in trees}) > 10
     for tree in trees:
@@ -50,10 +62,11 @@ def test_train_forest(result_of, rows):
     assert trees[0].accuracy >= 0.58
 
 
-def test_the_rules_of_train_boosted_give_its_accuracy(result_of, folder, rows):
+@about("train_boosted")
+def test_the_rules_of_train_boosted_give_its_accuracy(result_of, query, folder, rows):
     saved = sorted_rows(pq.read_table(f"{folder}/saved_terms.parquet"))
     terms = [term for vocab_id, _, term in saved if vocab_id == saved[-1][0]]
-    trees = result_of("train_boosted").orderBy("tree_no").collect()
+    trees = result_of(query).orderBy("tree_no").collect()
     parsed = [(tree.tree_weight, brute_force.parse_rules(tree.rules)) for tree in trees]
 
     def predict(title):
@@ -67,23 +80,26 @@ def test_the_rules_of_train_boosted_give_its_accuracy(result_of, folder, rows):
     assert accuracy >= 0.65
 
 
-def test_run_train_requests(result_of, rows):
-    models = result_of("run_train_requests").collect()
+@about("run_train_requests")
+def test_run_train_requests(result_of, query, rows):
+    models = result_of(query).collect()
     assert sorted(model.model_kind for model in models) == ["gbt", "rf"]
     for model in models:
         assert model.depth <= model.max_depth and model.n_rows == len(rows)
         assert model.accuracy >= 0.57
 
 
-def test_prepare_train_test(result_of, rows, held_out):
-    boosted, forest = result_of("prepare_train_test").orderBy("model_kind").collect()
+@about("prepare_train_test")
+def test_prepare_train_test(result_of, query, rows, held_out):
+    boosted, forest = result_of(query).orderBy("model_kind").collect()
     assert_tested_on(boosted, held_out, 0.64)
     assert_tested_on(forest, held_out, 0.58)
     assert (forest.n_train, forest.n_features) == (len(rows), n_features(rows))
 
 
-def test_retrain_and_promote(result_of, folder, rows):
-    boosted, forest = result_of("retrain_and_promote").orderBy("model_kind").collect()
+@about("retrain_and_promote")
+def test_retrain_and_promote(result_of, query, folder, rows):
+    boosted, forest = result_of(query).orderBy("model_kind").collect()
     saved = {row[0]: row for row in RowByRow(folder).rank_saved_models()}
     for result, least in ((boosted, 0.63), (forest, 0.57)):
         _, kind, n, tn, _, _, tp, *_ = saved[result.current_id]
@@ -114,8 +130,9 @@ def test_tuning(result_of, held_out, query, min_best):
         assert_tested_on(result, held_out, min_best if result.is_best else 0.5)
 
 
-def test_cross_validation_tests_each_row_once(result_of, rows):
-    results = result_of("cross_validate_models").collect()
+@about("cross_validate_models")
+def test_cross_validation_tests_each_row_once(result_of, query, rows):
+    results = result_of(query).collect()
     assert_rows(
         [r[:2] for r in results], [(kind, fold) for kind in ("rf", "gbt") for fold in range(3)]
     )
@@ -125,8 +142,9 @@ def test_cross_validation_tests_each_row_once(result_of, rows):
         assert result.n_features == n_features(set(rows) - tested)
 
 
-def test_compare_stop_word_models(result_of, folder, rows, held_out):
-    kept, removed = result_of("compare_stop_word_models").orderBy("stop_mode").collect()
+@about("compare_stop_word_models")
+def test_compare_stop_word_models(result_of, query, folder, rows, held_out):
+    kept, removed = result_of(query).orderBy("stop_mode").collect()
     terms = set(brute_force.frequent_terms(title for _, title, _ in set(rows) - set(held_out)))
     stop_words = {
         word.lower() for word, in sorted_rows(pq.read_table(f"{folder}/stop_words.parquet"))
@@ -136,14 +154,16 @@ def test_compare_stop_word_models(result_of, folder, rows, held_out):
     assert_tested_on(removed, held_out, 0.61)
 
 
-def test_compare_holdout_keys(result_of, rows, held_out):
-    by_row, by_title = result_of("compare_holdout_keys").orderBy("held_out_by").collect()
+@about("compare_holdout_keys")
+def test_compare_holdout_keys(result_of, query, rows, held_out):
+    by_row, by_title = result_of(query).orderBy("held_out_by").collect()
     assert_tested_on(by_row, held_out, 0.6)
     assert_tested_on(by_title, [row for row in rows if brute_force.is_held_out(row[1])], 0.55)
 
 
-def test_compare_training_engines(result_of, held_out):
-    results = result_of("compare_training_engines").collect()
+@about("compare_training_engines")
+def test_compare_training_engines(result_of, query, held_out):
+    results = result_of(query).collect()
     kinds = [(engine, kind) for engine in ("mllib", "sparse") for kind in ("gbt", "rf")]
     assert sorted((result.engine, result.model_kind) for result in results) == kinds
     assert len({result[1:] for result in results if result.model_kind == "rf"}) == 2
@@ -151,9 +171,10 @@ def test_compare_training_engines(result_of, held_out):
         assert_tested_on(result, held_out, 0.62)
 
 
-def test_saving_and_loading_changes_no_answer(result_of, folder, rows):
+@about("train_save_predict")
+def test_saving_and_loading_changes_no_answer(result_of, query, folder, rows):
     requests = set(sorted_rows(pq.read_table(f"{folder}/title_requests.parquet")))
-    answers = result_of("train_save_predict").collect()
+    answers = result_of(query).collect()
     assert len(answers) == len(requests)
     assert all(answer.fitted_probability == answer.loaded_probability for answer in answers)
     by_id = {answer.request_id: answer.loaded_probability for answer in answers}
@@ -172,10 +193,14 @@ def test_classify_documents(spark, data_dir):
     assert 2 * hits / sum(row.toxic + row.prediction for row in scored) >= 0.45
 
 
-def test_repeatable_models_equal_brute_force(result_of, rows):
+@pytest.mark.parametrize(
+    "query, fit",
+    [
+        ("fit_single_tree", brute_force.gini_tree),
+        ("fit_boosted_stumps", brute_force.boosted_stumps),
+    ],
+)
+def test_repeatable_models_equal_brute_force(result_of, rows, query, fit):
     terms = brute_force.frequent_terms(title for _, title, _ in rows)
     counted = [(brute_force.word_counts(title), label) for _, title, label in rows]
-    assert_rows(result_of("fit_single_tree"), brute_force.gini_tree(counted, terms))
-    assert_rows(
-        result_of("fit_boosted_stumps"), brute_force.boosted_stumps(counted, terms)
-    )
+    assert_rows(result_of(query), fit(counted, terms))
