@@ -71,6 +71,14 @@ def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark, references)
     assert judged.where("name = 'unknown language'").first().reference_lang == "de"
 
 
+def test_every_character_is_in_one_class(spark):
+    text = "aé \n\tÉ日本語7,.«»#😀"
+    docs = literal_table(spark, "lang string, text string", [("xx", text)])
+    (reference,) = quality.fit_references(docs, min_documents=1)
+    expected = [n / len(text) for n in (2, 3, 1, 3, 1, 4, 2)]
+    assert reference.char_shares == pytest.approx(expected, abs=0.002)
+
+
 def test_worked_distances(spark):
     pairs = [([1.0, 0.0], [0.0, 1.0]), ([0.3, 0.7], [0.3, 0.7]), ([1.0, 0.0], [0.5, 0.5])]
     distances = [quality.jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs]

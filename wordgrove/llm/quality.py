@@ -8,6 +8,7 @@ judging needs no shuffle.
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,10 +19,12 @@ from wordgrove.functions.literals import literal_array
 from wordgrove.functions.names import named
 from wordgrove.llm.expressions import bind, carried, restored, text_of
 
-WORD = r"[^\x20\x09-\x0D]+"
-WHITE_SPACE = " \t\n\v\f\r"
+# In Java's patterns, white space is the space and U+0009 to U+000D.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
+# The words that mark a language, such as its articles and prepositions, are short.
+COMMON_WORD_LETTERS = 5
 # Character classes besides lower case, white space and the rest: capitals, letters without case,
 # digits, and the punctuation of prose.
 RARER_CLASSES = (
@@ -71,7 +74,7 @@ def fit_references(
     """References for the most frequent languages, each from all its documents that have words.
 
     Character shares are medians over documents, which junk does not move. Common words are the
-    most frequent ones that consist of letters. Documents without a language get a reference only
+    most frequent of up to five letters. Documents without a language get a reference only
     if no named language has ``min_documents``.
     """
     lang, text = named(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
@@ -199,7 +202,7 @@ def _repeat_words(words: Column) -> Column:
         repeats = bind(bind(F.sort_array(placed), starts_of_repeats), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
 
-    window = F.lit(rf" (?=([^ ]++{' [^ ]++' * (REPEAT_WINDOW - 1)}))")
+    window = F.lit(f" (?=({' '.join([WORD] * REPEAT_WINDOW)}))")
     return bind(F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), window, 1), count)
 
 
@@ -237,20 +240,16 @@ def _nearest_reference(
 
 def _common_word_counts(texts: DataFrame, n_common_words: int) -> dict[str | None, dict[str, int]]:
     """Per language the counts of its most frequent words, and under ``""`` that of all words."""
-
-    def entry(word: Column, n: Column) -> Column:
-        return F.struct(word.alias("word"), n.cast("long").alias("n"))
-
-    def entries(words: Column) -> Column:
-        singles = F.transform(words, lambda word: entry(word, F.lit(1)))
-        return F.array_append(singles, entry(F.lit(""), F.size(words)))
-
+    word = F.col("word")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top = (
-        texts.select("lang", F.inline(bind(_words(F.col("text")), entries)))
+        texts.select("lang", F.explode_outer(_words(F.col("text"))).alias("word"))
+        .groupBy("lang", F.when(F.length(word) <= COMMON_WORD_LETTERS, word).alias("word"))
+        .count()
+        .withColumn("word", F.explode(F.array(word, F.lit(""))))
+        .where(word.rlike(r"^[\p{L}\p{M}]*\z"))
         .groupBy("lang", "word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("word").rlike(r"^[\p{L}\p{M}]*\z"))
+        .agg(F.sum("count").alias("n"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= n_common_words + 1)
     )
@@ -261,19 +260,18 @@ def _common_word_counts(texts: DataFrame, n_common_words: int) -> dict[str | Non
 
 
 def _class_counts(text: Column) -> Column:
-    """The characters of each class. Only the first pattern runs over the whole text."""
-    spaces = sum(
-        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(space)))
-        for space in WHITE_SPACE
-    )
-
-    def count(rest: Column, n_spaces: Column) -> Column:
-        rarer = F.array(*(F.regexp_count(rest, F.lit(pattern)) for pattern in RARER_CLASSES))
-        frequent = F.array(F.length(text) - F.length(rest) - n_spaces, n_spaces)
-        return bind(rarer, lambda n: F.concat(frequent, n, F.array(F.length(rest) - _total(n))))
-
-    rest = F.regexp_replace(text, r"[a-z\x20\x09-\x0D\p{Ll}]+", "")
-    return bind(rest, lambda rest: bind(spaces, lambda n_spaces: count(rest, n_spaces)))
+    """The characters of each class. Spaces and a-z go first, which leaves little to search."""
+
+    def count(rest: Column) -> Column:
+        n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        patterns = (*RARER_CLASSES, rf"[^\s{''.join(RARER_CLASSES)}]")
+        spaces = n_blanks + F.regexp_count(rest, F.lit(r"\s"))
+        others = F.array(spaces, *(F.regexp_count(rest, F.lit(each)) for each in patterns))
+        return bind(others, lambda n: F.concat(F.array(F.length(text) - _total(n)), n))
+
+    # Listed one by one, characters are matched by a table; a range would be tested in turn.
+    rest = F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", "")
+    return bind(F.regexp_replace(rest, r"\p{Ll}+", ""), count)
 
 
 def _words(text: Column) -> Column:
