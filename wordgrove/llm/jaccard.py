@@ -36,7 +36,7 @@ from wordgrove.llm.spreading import salted_join, shuffle_partitions
 from wordgrove.llm.workspace import Workspace, keep
 
 # The text that a block of rows, and a range of columns, stands for while the matrix is built.
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 3 * 2**20
 # The average size of a block in the product.
 BLOCK_ROWS = 192
 BLOCK_ENTRIES = 400_000

@@ -43,9 +43,11 @@ def small_batches(
     batches: Iterable[pa.RecordBatch], text: str, max_bytes: int, row_bytes: int = 1
 ) -> Iterator[pa.RecordBatch]:
     """Batches with about ``max_bytes`` of text, in which a row counts ``row_bytes`` at least."""
+    _return_free_memory()
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch[text]).to_numpy(), row_bytes)
         yield from (batch[part] for part in slices_by_weight(sizes, max_bytes))
+    _return_free_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -64,3 +66,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             pending = [batch[tail:]]
     if pending:
         yield pa.concat_batches(pending)
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its tasks, and its allocators would keep what each of them once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
