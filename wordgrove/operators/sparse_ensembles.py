@@ -188,8 +188,11 @@ def _boost(training: TrainingSet, rule: SplitRule, settings: BoostingSettings) -
             # The first checkpoint also keeps concurrent fits from sharing a cache entry.
             if tree_no % TREES_PER_CHECKPOINT == 0:
                 examples = checkpoint.replace(examples)
-            cached.append(examples.coalesce(n_partitions).persist())
-            in_leaves = grower.grow(cached[-1].withColumns(gradients if tree_no else signs))
+            # Cached, the targets are computed once per tree. The root's slot is then no constant
+            # either, which would fold each tree's first split into code that is compiled anew.
+            samples = examples.withColumns(gradients if tree_no else signs)
+            cached.append(samples.coalesce(n_partitions).persist())
+            in_leaves = grower.grow(cached[-1])
             examples = in_leaves.select(*kept, (margin + weight * F.col("value")).alias("margin"))
             if len(cached) > 1:
                 cached.pop(0).unpersist()
@@ -201,10 +204,12 @@ def _stored_nodes(
 ) -> DataFrame:
     """Number each tree's nodes in pre-order, which is the order of their paths as text."""
     in_pre_order = Window.partitionBy("tree_no").orderBy("path")
-    numbered = nodes.withColumn("node_no", F.row_number().over(in_pre_order) - 1)
-    children = numbered.select("tree_no", "path", "node_no").toDF("tree_no", "right", "right_no")
-    linked = numbered.withColumn("right", F.concat("path", F.lit("R"))).join(
-        children, ["tree_no", "right"], "left"
+    by_level = Window.partitionBy("tree_no").orderBy(F.length("path"), "path")
+    # A split is followed by its left child, and that, within its level, by the right child.
+    linked = (
+        nodes.withColumn("node_no", F.row_number().over(in_pre_order) - 1)
+        .withColumn("next_in_level", F.lead("node_no").over(by_level))
+        .withColumn("right_no", F.lead("next_in_level").over(in_pre_order))
     )
     mark = F.col("mark")
     stored = linked.select(
@@ -216,7 +221,7 @@ def _stored_nodes(
         F.col("weight").cast("bigint").alias("raw_count"),
         F.coalesce("gain", F.lit(-1.0)).alias("gain"),
         F.when(mark.isNotNull(), F.col("node_no") + 1).otherwise(-1).alias("left_child"),
-        F.coalesce("right_no", F.lit(-1)).alias("right_child"),
+        F.when(mark.isNotNull(), F.col("right_no")).otherwise(-1).alias("right_child"),
         F.coalesce(mark_feature(mark), F.lit(-1)).alias("feature_index"),
         F.array_compact(F.array(mark_threshold(mark))).alias("thresholds"),
     )
