@@ -177,6 +177,26 @@ def test_no_size_bound_changes_the_trees(training_set, settings, fetched_cells,
     )
 
 
+def test_boosting_survives_the_loss_of_its_cached_blocks(spark, training_set, monkeypatch):
+    monkeypatch.setattr(sparse_ensembles, "TREES_PER_CHECKPOINT", 2)
+    expected = fit_classifier(training_set, BoostingSettings(4, 2)).nodes
+    context, grow, lost = spark.sparkContext._jsc, tree_growth.TreeGrower.grow, set()
+    cached_before = set(context.getPersistentRDDs())
+
+    def grow_and_lose_blocks(grower, samples):
+        in_leaves = grow(grower, samples)
+        for rdd_id in set(context.getPersistentRDDs()) - cached_before:
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            lost.add(rdd_id)
+        return in_leaves
+
+    monkeypatch.setattr(tree_growth.TreeGrower, "grow", grow_and_lose_blocks)
+    survived = fit_classifier(training_set, BoostingSettings(4, 2)).nodes
+    assert_rows(survived.drop("impurity_stats"), expected.drop("impurity_stats"))
+    assert len(lost) >= 4
+    assert lost.isdisjoint(context.getPersistentRDDs())
+
+
 @pytest.mark.parametrize("engine", ENGINES)
 @pytest.mark.parametrize("settings", [ForestSettings(3, 0), BoostingSettings(3, 0)], ids=str)
 def test_depth_zero_gives_single_leaves(training_set, settings, engine):
