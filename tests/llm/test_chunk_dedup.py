@@ -1,6 +1,7 @@
 """Content-defined chunks, and their deduplication against brute force."""
 
-from itertools import pairwise
+import re
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -18,6 +19,32 @@ def chunks_of(data, chunker=Chunker()):
     return [data[start:end] for start, end in pairwise([0, *chunker.cut_points(data)])]
 
 
+def later_passages(texts):
+    """Each id, its bytes and the spans to cut, comparing byte by byte without a limit."""
+    seen = {}
+    for doc_id, text in sorted(texts.items()):
+        data, runs, at = text.encode(), [], 0
+        for chunk in chunks_of(data):
+            if chunk in seen:
+                earlier = runs.pop() if runs and runs[-1][-1][1] == at else []
+                runs.append([*earlier, (at, at + len(chunk), *seen[chunk])])
+            seen.setdefault(chunk, (data, at))
+            at += len(chunk)
+        marks = bytearray(len(data))
+        cuts = {0, len(data), *(m.start() for m in re.finditer(rb"(?<=\s)|(?=[\xe0-\xff])", data))}
+        for run in runs:
+            start, end = run[0][0], run[-1][1]
+            marks[start:end] = b"x" * (end - start)
+            cuts |= {start, end}
+            for (i, _, source, j), step in product((run[0], run[-1]), (-1, 1)):
+                while 0 <= i < len(data) and 0 <= j < len(source) and data[i] == source[j]:
+                    marks[i] = ord("x")
+                    i, j = i + step, j + step
+        grown = [m.span() for m in re.finditer(rb"x{100,}|\Ax+\Z", marks)]
+        within = [cuts.intersection(range(start, end + 1)) for start, end in grown]
+        yield doc_id, data, [(min(own), max(own)) for own in within]
+
+
 @given(st.binary(max_size=100))
 def test_the_hashes_are_those_of_the_rolling_rule(data):
     value, expected = 0, []
@@ -53,6 +80,31 @@ def test_the_first_occurrence_of_a_passage_stays(spark):
             assert result[doc_id].text.startswith(prose(20 + doc_id, doc_id))
 
 
+def test_later_copies_of_a_short_text_go(spark):
+    short = ["ok", "é日😀", prose(12, "short")]
+    rows = list(enumerate(short * 40))
+    result = drop_repeated_chunks(documents(spark, rows)).select("doc_id", "text").collect()
+    assert dict(result) == {i: text if i < len(short) else "" for i, text in rows}
+
+
+def test_passages_of_51_words_go_with_their_edges(spark):
+    texts, expected = {}, {}
+    for i in range(300):
+        passage, head, tail = prose(51, f"passage {i}"), prose(20, f"h{i}"), prose(20, f"t{i}")
+        texts[i] = expected[i] = f"{prose(20, f'a{i}')}. {passage} A{prose(20, f'b{i}')}"
+        texts[1000 + i], expected[1000 + i] = f"{head} {passage} {tail}", f"{head} {tail}"
+    result = drop_repeated_chunks(documents(spark, texts.items())).select("doc_id", "text")
+    assert dict(result.collect()) == expected
+
+
+def test_a_passage_is_measured_with_its_edges(spark):
+    passage = prose(30, "measured")
+    docs = documents(spark, [(1, f"first {passage} one"), (2, f"second {passage} two")])
+    size = len(f" {passage} ".encode())
+    for min_run, rest in ((size, "second two"), (size + 1, f"second {passage} two")):
+        assert drop_repeated_chunks(docs, min_run=min_run).where("doc_id = 2").first().text == rest
+
+
 def test_odd_rows_come_back_unchanged_and_a_repeated_one_once(spark):
     result = drop_repeated_chunks(documents(spark, odd_rows(), clashing=True)).collect()
     assert len(result) == len(set(odd_rows())) and {row[:2] for row in result} == set(odd_rows())
@@ -61,15 +113,8 @@ def test_odd_rows_come_back_unchanged_and_a_repeated_one_once(spark):
 
 
 def test_the_query_equals_one_pass_in_order_of_ids(spark, sample, sample_texts):
-    seen, expected = set(), []
-    for doc_id, text in sorted(sample_texts.items()):
-        data, runs, at = text.encode(), [], 0
-        for chunk in chunks_of(data):
-            if chunk in seen:
-                runs.append((runs.pop()[0] if runs and runs[-1][1] == at else at, at + len(chunk)))
-            seen.add(chunk)
-            at += len(chunk)
-        runs = [(start, end) for start, end in runs if end - start >= 100]
+    expected = []
+    for doc_id, data, runs in later_passages(sample_texts):
         rest = brute_force.without_spans(data, runs)
         expected.append((doc_id, len(data), len(data) - len(rest), len(runs), rest.decode()))
     assert sorted(map(tuple, queries.chunk_deduplicated_texts(spark, sample).collect())) == expected

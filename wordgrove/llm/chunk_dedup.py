@@ -3,7 +3,10 @@
 Cut points depend on the few bytes before them (``kernels.gear``), so a passage is cut alike
 wherever it stands, and an insertion changes only the chunks around it. Chunks are grouped by a
 128-bit digest. Each group reports just its first occurrence, so a chunk that a third of all
-documents hold is folded before the shuffle and is never joined back to them.
+documents hold is folded before the shuffle.
+
+A passage seldom starts or ends at a cut point. So the two outer chunks of each run of repeated ones
+fetch the bytes around their first occurrence, and the run grows as far as those agree with its own.
 """
 
 from __future__ import annotations
@@ -15,10 +18,16 @@ from pyspark.sql import functions as F
 from wordgrove.errors import InvalidSettingError
 from wordgrove.llm import expressions as E
 from wordgrove.llm.kernels.gear import Chunker
-from wordgrove.llm.workspace import keep
+from wordgrove.llm.kernels.run_edges import edge_chunks, repeated_passages
+from wordgrove.llm.spreading import salted_join
+from wordgrove.llm.workspace import Workspace, keep
 
 MAX_CHARACTER_BYTES = 4
 
+_DIGEST = ["digest_high", "digest_low"]
+_SPANS = "array<struct<start: int, end: int>>"
+_SPANS_IN_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
 
 def content_chunks(
     docs: DataFrame, chunker: Chunker = Chunker(), id_col: str = "doc_id", text_col: str = "text"
@@ -33,14 +42,7 @@ def content_chunks(
 
     def chunks(text: Column) -> Column:
         def chunk(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(text.ends, i - 1), F.lit(0))
-            content = F.substring(text.data, start + 1, end - start)
-            return F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                F.xxhash64(content).alias("digest_high"),
-                F.xxhash64(end - start, content).alias("digest_low"),
-            )
+            return _chunk(text.data, F.coalesce(F.get(text.ends, i - 1), F.lit(0)), end)
 
         return F.transform(text.ends, chunk)
 
@@ -60,25 +62,101 @@ def drop_repeated_chunks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Cut each run of ``min_run`` bytes or more whose chunks all occur earlier.
+    """Cut each run of chunks that occur earlier, if it has ``min_run`` bytes or is the whole text.
 
     Earlier means under a smaller id (null first, ties by a hash of the text), or before it in the
-    same text. Shorter runs are ordinary phrases, and stay. The text column is replaced, and
-    ``removed`` is added or replaced: the runs as byte offsets. No character is split.
+    same text. A run is measured and cut together with the bytes on either side that equal those at
+    the first occurrence, though a word that agrees only in part stays. Shorter runs within a text
+    are ordinary phrases, and stay. The text column is replaced, and ``removed`` is added or
+    replaced: the runs as byte offsets. No character is split.
 
     A null text stays null and an empty one empty. Rows equal in id and text come back once. No rows
     give no rows.
     """
-    first = F.min(F.struct("doc", E.span(F.col("start"), F.col("end")).alias("span")))
-    firsts = content_chunks(docs, chunker, id_col, text_col).groupBy("digest_high", "digest_low")
-    by_text = firsts.agg(first.alias("first")).select("first.*").groupBy("doc")
-    novel = E.merge_spans(F.sort_array(F.collect_list("span"))).alias("novel")
-    novel = keep(by_text.agg(novel), "first-chunks")
-
-    keyed = docs.select(E.document_key(id_col, text_col).alias("doc"), E.carried(docs))
+    key = E.document_key(id_col, text_col).alias("doc")
+    texts = docs.select(key, E.bytes_of(text_col).alias("data"))
+    # Cut points can take more than one chunk to fall into step. A match that fills the reach has
+    # ``min_run`` bytes, so the reach never decides whether a run is cut.
+    reach = max(min_run, 2 * chunker.max_size)
+    with Workspace() as space:
+        chunks = content_chunks(docs, chunker, id_col, text_col)
+        firsts = space.table(_first_occurrences(chunks), "first-chunks")
+        edges = space.table(_edges_of_runs(texts, firsts, chunker), "run-edges")
+        around = space.table(_surroundings(texts, firsts, edges, reach), "surroundings")
+        compared = salted_join(edges, around, _DIGEST, ["doc", "start"], "inner").groupBy("doc")
+        edge = F.struct("start", "end", "before", "after")
+        by_text = compared.agg(F.collect_list(edge).alias("edges"))
+        found = keep(firsts.select("doc", "novel").join(by_text, "doc", "left"), "runs")
+
+    @F.arrow_udf(_SPANS)
+    def passages(data: pa.Array, novel: pa.Array, edges: pa.Array) -> pa.Array:
+        spans = (
+            repeated_passages(text.as_py() or b"", _tuples(own), _tuples(outer), min_run)
+            for text, own, outer in zip(data, novel, edges)
+        )
+        return pa.array(spans, _SPANS_IN_ARROW)
+
+    marked = docs.select(key, E.carried(docs)).dropDuplicates(["doc"]).join(found, "doc", "left")
     data = F.col("row")[text_col].cast("string").cast("binary")
-    repeats = E.gaps_between(F.coalesce("novel", E.no_spans()), F.length(data))
-    removed = F.filter(repeats, lambda run: run.end - run.start >= max(min_run, 1))
-    marked = keyed.dropDuplicates(["doc"]).join(novel, "doc", "left").withColumn("removed", removed)
+    marked = marked.withColumn("removed", passages(data, "novel", "edges"))
     rest = F.when(data.isNotNull(), F.array_join(E.outside_spans(data, F.col("removed")), ""))
     return E.restored(marked, {text_col: rest, "removed": F.col("removed")})
+
+
+def _chunk(data: Column, start: Column, end: Column) -> Column:
+    content = F.substring(data, start + 1, end - start)
+    return F.struct(
+        start.alias("start"),
+        end.alias("end"),
+        F.xxhash64(content).alias("digest_high"),
+        F.xxhash64(end - start, content).alias("digest_low"),
+    )
+
+
+def _first_occurrences(chunks: DataFrame) -> DataFrame:
+    """Per text, the ``novel`` spans of the chunks it has first, and those ``shared`` later on."""
+    first = F.min(F.struct("doc", E.span(F.col("start"), F.col("end")).alias("span")))
+    firsts = chunks.groupBy(*_DIGEST).agg(first.alias("first"), F.count("*").alias("n"))
+    shared = F.when(F.col("n") > 1, F.struct("first.span.start", "first.span.end", *_DIGEST))
+    by_text = firsts.select("first.*", shared.alias("shared")).groupBy("doc")
+    novel = E.merge_spans(F.sort_array(F.collect_list("span")))
+    return by_text.agg(novel.alias("novel"), F.collect_list("shared").alias("shared"))
+
+
+def _edges_of_runs(texts: DataFrame, firsts: DataFrame, chunker: Chunker) -> DataFrame:
+    """The rows of :func:`content_chunks` that start or end a run, unless it is a whole text."""
+
+    @F.arrow_udf(_SPANS)
+    def edges(data: pa.Array, novel: pa.Array) -> pa.Array:
+        cuts = (chunker.cut_points(text.as_py()) for text in data)
+        return pa.array(map(edge_chunks, cuts, map(_tuples, novel)), _SPANS_IN_ARROW)
+
+    def chunks(text: Column) -> Column:
+        return F.transform(text.edges, lambda edge: _chunk(text.data, edge.start, edge.end))
+
+    has_runs = E.covered_size(F.col("novel")) < F.length("data")
+    mixed = texts.join(firsts.select("doc", "novel"), "doc").where(has_runs)
+    mixed = mixed.dropDuplicates(["doc"]).withColumn("edges", edges("data", "novel"))
+    return mixed.select("doc", F.inline(E.bind(F.struct("data", "edges"), chunks)))
+
+
+def _surroundings(texts: DataFrame, firsts: DataFrame, edges: DataFrame, reach: int) -> DataFrame:
+    """Per digest of an edge, ``reach`` bytes ``before`` and ``after`` its first occurrence."""
+
+    def around(data: Column, chunk: Column) -> Column:
+        n_before = F.least(chunk.start, F.lit(reach))
+        return F.struct(
+            *(chunk[half].alias(half) for half in _DIGEST),
+            F.substring(data, chunk.start - n_before + 1, n_before).alias("before"),
+            F.substring(data, chunk.end + 1, F.lit(reach)).alias("after"),
+        )
+
+    shared = firsts.select("doc", F.inline("shared"))
+    wanted = shared.join(edges.select(*_DIGEST).distinct(), _DIGEST).groupBy("doc")
+    by_text = wanted.agg(F.collect_list(F.struct("start", "end", *_DIGEST)).alias("chunks"))
+    excerpts = E.bind(F.col("data"), lambda data: F.transform("chunks", lambda c: around(data, c)))
+    return texts.join(by_text, "doc").dropDuplicates(["doc"]).select(F.inline(excerpts))
+
+
+def _tuples(structs: pa.ListScalar) -> list[tuple]:
+    return [tuple(fields.values()) for fields in structs.as_py() or ()]

@@ -45,6 +45,11 @@ class Chunker:
         return cuts
 
 
+def is_word_start(text: bytes, at: int) -> bool:
+    """Whether a word starts at a position inside the text."""
+    return bool(_IS_SPACE[text[at - 1]]) or text[at] >= _FIRST_WIDE_LEAD
+
+
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The value of ``hash = (hash << 1) + GEAR[byte]`` after each byte.
 
