@@ -73,7 +73,12 @@ def test_the_first_occurrence_of_a_passage_stays(spark):
     rows += [(200 + i, f"{prose(50, 500 + i)} {phrase}") for i in range(3)]
     result = {row.doc_id: row for row in drop_repeated_chunks(documents(spark, rows)).collect()}
     for doc_id, text in rows:
-        if doc_id == 1 or doc_id >= 200:
+        if doc_id == 1:
+            # The seeds 1 and -1 draw the same words, so this text's tail repeats its own head.
+            head = f"{prose(21, 1)} "
+            assert result[1].text == f"{head}{passage} {prose(30, -1).removeprefix(head)}"
+            assert [end - start for start, end in result[1].removed] == [len(head.encode())]
+        elif doc_id >= 200:
             assert (result[doc_id].text, result[doc_id].removed) == (text, [])
         else:
             assert passage[150:250] not in result[doc_id].text
