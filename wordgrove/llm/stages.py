@@ -18,7 +18,7 @@ from wordgrove.sources.scratch import RollingTable
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# Fifty words have at least about so many bytes.
+# Over fifty words of prose have more bytes than this. Shorter repeats stay, whatever their words.
 MIN_PASSAGE_BYTES = 200
 
 
