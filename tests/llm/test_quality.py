@@ -37,6 +37,14 @@ def test_references_hold_each_languages_common_words(references):
         assert reference.word_shares[-1] == pytest.approx(0.6, abs=0.05)
 
 
+def test_common_words_may_have_any_length(spark):
+    text = "kuitenkin " * 5 + "esimerkiksi " * 3 + "1234567 " * 6 + "ja on"
+    docs = literal_table(spark, "lang string, text string", [("fi", text)])
+    (reference,) = quality.fit_references(docs, n_common_words=2, min_documents=1)
+    assert reference.words == ["kuitenkin", "esimerkiksi"]
+    assert reference.word_shares == pytest.approx([n / 17.5 for n in (5.5, 3.5, 8.5)])
+
+
 def test_counts_equal_brute_force_on_odd_rows(spark, references):
     draw = random.Random(0)
     parts = ["a ", "b ", "\n", "#|\t"]
