@@ -7,6 +7,7 @@ this package.
 import re
 import sys
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Tokens take many times the room of their text, so only so many bytes or words are taken at once.
+_TEXT_PER_SLICE = 1 << 20
 # Rows are walked in chunks, so that their counts and their places in the trees stay in cache.
 _COUNTS_PER_CHUNK = 1 << 21
 _WALKS_PER_CHUNK = 1 << 15
@@ -63,8 +66,21 @@ def walk_batch(
     """Apply ``read_out`` to each row's leaves in its own model; null without a text or a model.
 
     ``texts`` holds token lists, or lower-cased strings that are split by the default rule. Equal
-    strings are walked only once.
+    strings within a slice of the batch are walked only once.
     """
+    size_of = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    slice_no = size_of(texts).fill_null(0).to_numpy().cumsum() // _TEXT_PER_SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(slice_no)) + 1).tolist(), len(texts)]
+    walked = [
+        _walk_slice(models, read_out, result_type, texts[start:stop], model_ids[start:stop])
+        for start, stop in pairwise(cuts)
+    ]
+    return pa.concat_arrays(walked)
+
+
+def _walk_slice(
+    models: dict, read_out: Callable, result_type: pa.DataType, texts: pa.Array, model_ids: pa.Array
+) -> pa.Array:
     pieces = [pa.array([], result_type)]
     place, n_done = np.full(len(texts), -1), 0
     for model_id in models.keys() & model_ids.unique().to_pylist():
