@@ -90,6 +90,35 @@ def test_rows_and_types_are_the_same_at_any_size(spark, tmp_path, any_size):
     assert_rows(rows, zip(titles, range(1, 6), ["2025-03-03", None, None, None, "2025-03-04"]))
 
 
+def test_lines_are_not_shuffled_and_fields_are_parsed_once(spark, tmp_path, monkeypatch):
+    write, plans = scratch.RollingTable.replace, []
+
+    def record_plan(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(table, rows)
+
+    monkeypatch.setattr(scratch.RollingTable, "replace", record_plan)
+    (tmp_path / "a.csv").write_bytes(b'n,title\n1,"a\nb"\n2,c\n')
+    rows = scratch.materialize(read_csv(spark, str(tmp_path), infer_types=True), "rows")
+    assert_rows(rows, [(1, "a\nb"), (2, "c")])
+    assert "FileScan text" in plans[0] and "Exchange" not in plans[0]
+    assert "regexp_extract_all" not in plans[-1]
+
+
+def test_whole_numbers_get_the_narrowest_type_up_to_its_bounds(spark, tmp_path):
+    texts = {
+        "int": ["0", "9", "999999999", "2147483647", "-2147483648", "+" + "0" * 30],
+        "bigint": ["2147483648", "-2147483649", "9223372036854775807"],
+        "double": ["9223372036854775808", "1."],
+        "string": ["/", ":", "-", "1a", "٣"],
+    }
+    values = [text for own in texts.values() for text in own]
+    header = [f"c{no}" for no in range(len(values))]
+    (tmp_path / "a.csv").write_bytes(f"{','.join(header)}\n{','.join(values)}\n".encode())
+    inferred = [name for _, name in read_csv(spark, str(tmp_path), infer_types=True).dtypes]
+    assert inferred == [name for name, own in texts.items() for _ in own]
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_every_files_header_is_checked(spark, tmp_path, multi_line):
     (tmp_path / "a.csv").write_bytes(b'a,b\r\n1,"x,y"\r\n\r\n')

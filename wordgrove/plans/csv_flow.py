@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordgrove.operators.catalog import ModelCatalog
-from wordgrove.operators.cleaning import RATINGS_CSV, Layout, clean, tally_texts
+from wordgrove.operators.cleaning import RATINGS_CSV, Layout, clean, is_clean, tally_texts
 from wordgrove.operators.diagnostics import outcomes_per_model
 from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.metrics import CELLS, binary_metrics
@@ -42,22 +42,24 @@ def train_test_from_csv(
     """
 
     def read(source: str) -> DataFrame:
-        typed = read_csv(spark, source, infer_types=True, text_columns=[layout.text])
-        return materialize(typed, "csv-rows")
+        return read_csv(spark, source, infer_types=True, text_columns=[layout.text])
 
     preparing = replace(layout, numeric=())
     with new_release(spark, output) as folder, scratch_scope(spark):
         rows = read(path)
-        write_corpus(rows, folder, None, preparing, settings)
+        prepared = clean(rows, preparing)
+        flagged = prepared.withColumn("_trainable", is_clean(prepared, layout))
+        tally = materialize(tally_texts(flagged, layout, by=["_trainable"]), "tally")
+        write_corpus(rows, folder, None, preparing, settings, tally)
         features = load_features(spark, folder)
-        training = TrainingSet.with_features(tally_texts(clean(rows, layout), layout), features)
+        training = TrainingSet.with_features(tally.where("_trainable"), features)
         fits = [partial(fit_classifier, training, each) for each in models]
         *fitted, sample = run_together(spark, [*fits, partial(read, f"{folder}/test_sample")])
         catalog = ModelCatalog.combine([each.as_catalog(i) for i, each in enumerate(fitted)])
         saved = write_catalog(catalog, folder)
         sizes = [
             F.lit(rows.count()).cast("bigint").alias("n_read"),
-            F.lit(clean(rows, preparing).count()).cast("bigint").alias("n_prepared"),
+            F.lit(tally.agg(F.sum("n_rows")).first()[0]).cast("bigint").alias("n_prepared"),
             F.lit(len(features.terms)).alias("n_features"),
             F.lit(training.n_rows).cast("bigint").alias("n_train"),
         ]
