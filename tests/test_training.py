@@ -1,15 +1,17 @@
 """Both training engines, against brute force and against each other."""
 
 import math
+import re
 from collections import defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from tests import brute_force
 from tests.comparing import assert_rows, sorted_rows
 from wordgrove.errors import EmptyVocabularyError, InvalidSettingError, NothingToLearnError
-from wordgrove.operators import sparse_ensembles, tree_growth
+from wordgrove.operators import sparse_ensembles, training, tree_growth
 from wordgrove.operators.cleaning import clean, tally_texts
 from wordgrove.operators.examples import TrainingSet
 from wordgrove.operators.features import FeatureModel
@@ -162,6 +164,20 @@ def test_a_forest_depends_on_its_seed_and_not_on_partitioning(training_set, engi
     assert sorted_rows(reseeded) != sorted_rows(first)
 
 
+def test_rows_are_dealt_to_mllibs_many_partitions_only_once(training_set, monkeypatch):
+    fit, plans = RandomForestClassifier.fit, []
+
+    def record_plan(estimator, rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        assert rows.count() == training_set.n_rows
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", record_plan)
+    monkeypatch.setattr(training, "_partition_count", lambda n_cells: 23)
+    fit_classifier(training_set, ForestSettings(2, 1), "mllib")
+    assert re.findall(r"RepartitionByExpression .*, (\d+)\n", plans[0]).count("23") == 1
+
+
 @pytest.mark.parametrize("settings", [ForestSettings(3, 3), BoostingSettings(3, 2)], ids=str)
 @pytest.mark.parametrize("fetched_cells", [0, 10**6])
 def test_no_size_bound_changes_the_trees(training_set, settings, fetched_cells, monkeypatch):
