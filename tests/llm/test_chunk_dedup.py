@@ -8,11 +8,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_clashing_columns_kept, documents, odd_rows, prose
 from wordgrove.llm import queries
 from wordgrove.llm.chunk_dedup import drop_repeated_chunks
 from wordgrove.llm.kernels.gear import GEAR, Chunker, gear_hashes
+from wordgrove.sources import scratch
 
 
 def chunks_of(data, chunker=Chunker()):
@@ -117,6 +119,43 @@ def test_odd_rows_come_back_unchanged_and_a_repeated_one_once(spark):
     assert drop_repeated_chunks(documents(spark, [])).collect() == []
 
 
+def test_passages_are_cut_under_null_and_shared_ids_and_in_repeated_rows(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    passage = prose(70, "passage")
+    first, second, third = (f"{word} {passage} {word}" for word in ("first", "second", "many"))
+    rows = [(None, first), (1, second), (1, third), (1, None), (None, None), (2, ""), (3, first)]
+    result = drop_repeated_chunks(documents(spark, rows * 3)).select("doc_id", "text")
+    cut = [(1, "second second"), (1, "many many"), (3, "")]
+    assert_rows(result, [(None, first), (1, None), (None, None), (2, ""), *cut])
+
+
+def test_no_join_shuffles_the_texts_again(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    write, steps = scratch.RollingTable.replace, []
+
+    def record_step(table, rows):
+        steps.append(rows)
+        return write(table, rows)
+
+    monkeypatch.setattr(scratch.RollingTable, "replace", record_step)
+    steps.append(drop_repeated_chunks(documents(spark, [(1, prose(70, 1)), (2, prose(90, 1))])))
+    *_, edges, around, cut = (rows._jdf.queryExecution().simpleString() for rows in steps)
+    assert "Exchange" not in edges + cut
+    assert re.search(r"FileScan .*row#.* Bucketed: true", around)
+
+
+def test_the_session_keeps_its_tables_and_settings(spark):
+    names = [
+        "spark.sql.maxConcurrentOutputFileWriters",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    ]
+    tables, settings = spark.catalog.listTables(), [spark.conf.get(name) for name in names]
+    result = drop_repeated_chunks(documents(spark, [(1, "one")]))
+    assert spark.catalog.listTables() == tables
+    assert [spark.conf.get(name) for name in names] == settings
+    assert_rows(result, [(1, "one", [])])
+
+
 def test_the_query_equals_one_pass_in_order_of_ids(spark, sample, sample_texts):
     expected = []
     for doc_id, data, runs in later_passages(sample_texts):

Shuffle each text once when cutting repeats (op3_chunk_dedup)

Symptom: Chunk deduplication shuffled 7.20 times the size of its input.
Evidence: On 0.51 GB it wrote and read 3,669 MB of shuffle. Three joins each moved all texts by document (566, 566 and 572 MB), and the excerpts, already grouped by document, were moved again (203 MB).
Fix: Write the texts and the grouped excerpts to scratch tables bucketed by document, which the later steps read in place. Each is an external table of the current database for a moment, so the session must be allowed to create one.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 848 -> 893 s, shuffle 5.07 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.83 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5875 -> 5177 s, shuffle 55.90 -> 34.97 GB, spill 0.00 -> 0.00 GB, read 33.61 -> 40.00 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 524 -> 552 s, shuffle 1.29 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.07 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -7,6 +7,8 @@ documents hold is folded before the shuffle.
 
 A passage seldom starts or ends at a cut point. So the two outer chunks of each run of repeated ones
 fetch the bytes around their first occurrence, and the run grows as far as those agree with its own.
+
+Three steps need the texts by document. They are shuffled once, into buckets that all three read.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wordgrove.errors import InvalidSettingError
 from wordgrove.llm import expressions as E
+from wordgrove.llm.buckets import keep_bucketed
 from wordgrove.llm.kernels.gear import Chunker
 from wordgrove.llm.kernels.run_edges import edge_chunks, repeated_passages
 from wordgrove.llm.spreading import salted_join
@@ -73,20 +76,22 @@ def drop_repeated_chunks(
     A null text stays null and an empty one empty. Rows equal in id and text come back once. No rows
     give no rows.
     """
-    key = E.document_key(id_col, text_col).alias("doc")
-    texts = docs.select(key, E.bytes_of(text_col).alias("data"))
+    chunks = content_chunks(docs, chunker, id_col, text_col)
+    firsts = keep(_first_occurrences(chunks), "first-chunks")
+    keyed = docs.select(E.document_key(id_col, text_col).alias("doc"), E.carried(docs))
+    keyed = keyed.dropDuplicates(["doc"]).join(firsts.select("doc", "novel"), "doc", "left")
+    stored = keep_bucketed(keyed, "doc", "documents")
+    data = F.col("row")[text_col].cast("string").cast("binary")
+    texts = stored.select("doc", data.alias("data"), "novel")
     # Cut points can take more than one chunk to fall into step. A match that fills the reach has
     # ``min_run`` bytes, so the reach never decides whether a run is cut.
     reach = max(min_run, 2 * chunker.max_size)
     with Workspace() as space:
-        chunks = content_chunks(docs, chunker, id_col, text_col)
-        firsts = space.table(_first_occurrences(chunks), "first-chunks")
-        edges = space.table(_edges_of_runs(texts, firsts, chunker), "run-edges")
+        edges = space.table(_edges_of_runs(texts, chunker), "run-edges")
         around = space.table(_surroundings(texts, firsts, edges, reach), "surroundings")
         compared = salted_join(edges, around, _DIGEST, ["doc", "start"], "inner").groupBy("doc")
         edge = F.struct("start", "end", "before", "after")
-        by_text = compared.agg(F.collect_list(edge).alias("edges"))
-        found = keep(firsts.select("doc", "novel").join(by_text, "doc", "left"), "runs")
+        by_text = keep_bucketed(compared.agg(F.collect_list(edge).alias("edges")), "doc", "runs")
 
     @F.arrow_udf(_SPANS)
     def passages(data: pa.Array, novel: pa.Array, edges: pa.Array) -> pa.Array:
@@ -96,8 +101,7 @@ def drop_repeated_chunks(
         )
         return pa.array(spans, _SPANS_IN_ARROW)
 
-    marked = docs.select(key, E.carried(docs)).dropDuplicates(["doc"]).join(found, "doc", "left")
-    data = F.col("row")[text_col].cast("string").cast("binary")
+    marked = stored.join(by_text, "doc", "left")
     marked = marked.withColumn("removed", passages(data, "novel", "edges"))
     rest = F.when(data.isNotNull(), F.array_join(E.outside_spans(data, F.col("removed")), ""))
     return E.restored(marked, {text_col: rest, "removed": F.col("removed")})
@@ -123,7 +127,7 @@ def _first_occurrences(chunks: DataFrame) -> DataFrame:
     return by_text.agg(novel.alias("novel"), F.collect_list("shared").alias("shared"))
 
 
-def _edges_of_runs(texts: DataFrame, firsts: DataFrame, chunker: Chunker) -> DataFrame:
+def _edges_of_runs(texts: DataFrame, chunker: Chunker) -> DataFrame:
     """The rows of :func:`content_chunks` that start or end a run, unless it is a whole text."""
 
     @F.arrow_udf(_SPANS)
@@ -135,8 +139,7 @@ def _edges_of_runs(texts: DataFrame, firsts: DataFrame, chunker: Chunker) -> Dat
         return F.transform(text.edges, lambda edge: _chunk(text.data, edge.start, edge.end))
 
     has_runs = E.covered_size(F.col("novel")) < F.length("data")
-    mixed = texts.join(firsts.select("doc", "novel"), "doc").where(has_runs)
-    mixed = mixed.dropDuplicates(["doc"]).withColumn("edges", edges("data", "novel"))
+    mixed = texts.where(has_runs).withColumn("edges", edges("data", "novel"))
     return mixed.select("doc", F.inline(E.bind(F.struct("data", "edges"), chunks)))
 
 
@@ -155,7 +158,7 @@ def _surroundings(texts: DataFrame, firsts: DataFrame, edges: DataFrame, reach:
     wanted = shared.join(edges.select(*_DIGEST).distinct(), _DIGEST).groupBy("doc")
     by_text = wanted.agg(F.collect_list(F.struct("start", "end", *_DIGEST)).alias("chunks"))
     excerpts = E.bind(F.col("data"), lambda data: F.transform("chunks", lambda c: around(data, c)))
-    return texts.join(by_text, "doc").dropDuplicates(["doc"]).select(F.inline(excerpts))
+    return texts.join(by_text, "doc").select(F.inline(excerpts))
 
 
 def _tuples(structs: pa.ListScalar) -> list[tuple]:
