@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,30 @@ def test_common_words_may_have_any_length(spark):
     assert reference.word_shares == pytest.approx([n / 17.5 for n in (5.5, 3.5, 8.5)])
 
 
+@pytest.mark.parametrize("lang", ["en", None])
+def test_word_shares_count_repeated_rows_and_words_without_letters(spark, lang):
+    texts = ["b a 12", "b a 12", "c c x,y", "# 7", None, "", " \n"]
+    docs = literal_table(spark, "lang string, text string", [(lang, text) for text in texts])
+    (reference,) = quality.fit_references(docs, n_common_words=2, min_documents=1)
+    assert (reference.lang, reference.words) == (lang, ["a", "b"])
+    assert reference.word_shares == pytest.approx([n / 12.5 for n in (2.5, 2.5, 7.5)])
+
+
+def test_words_are_filtered_and_then_shuffled_once(spark, monkeypatch):
+    docs = literal_table(spark, "lang string, text string", [("en", "a b 12")]).repartition(2)
+    collect, plans = type(docs).collect, []
+
+    def record_plan(rows):
+        plans.append(rows._jdf.queryExecution().simpleString())
+        return collect(rows)
+
+    monkeypatch.setattr(type(docs), "collect", record_plan)
+    quality.fit_references(docs, min_documents=1)
+    _, *below = re.split(r"Exchange hashpartitioning\(lang#\d+, word#", plans[-1])
+    assert len(below) == 1 and "RLIKE(word#" in below[0]
+    assert below[0].count("regexp_extract_all") == 1
+
+
 def test_counts_equal_brute_force_on_odd_rows(spark, references):
     draw = random.Random(0)
     parts = ["a ", "b ", "\n", "#|\t"]

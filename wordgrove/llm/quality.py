Count common words in one shuffle (op1_quality_divergence)

Symptom: Finding each language's 16 common words shuffled nearly as much as the whole input.
Evidence: On 0.10 GB it wrote and read 87 MB. 68 MB were counts of all tokens, also of those that can never be a common word, and the rest was a second aggregation that only added up each language's total.
Fix: Each text reports its own word total, so tokens that are not all letters are dropped before the shuffle and one aggregation is enough.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 885 -> 890 s, shuffle 0.31 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 7016 -> 6648 s, shuffle 2.05 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 18.12 -> 18.12 GB, longest task 116 -> 99 s, peak JVM execution memory of a task 235 -> 185 MB; with hot keys, at 0.6 GB of input CPU 449 -> 442 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 84 -> 75 MB.

@@ -240,14 +240,14 @@ def _common_word_counts(texts: DataFrame, n_common_words: int) -> dict[str | Non
     """Per language the counts of its most frequent words, and under ``""`` that of all words."""
     word = F.col("word")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    # Each text reports its total under the empty word, so only words of letters are shuffled.
     top = (
-        texts.select("lang", F.explode_outer(_words(F.col("text"))).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-        .withColumn("word", F.explode(F.array(word, F.lit(""))))
+        texts.select("lang", _words(F.col("text")).alias("words"))
+        .withColumn("n_words", F.size("words"))
+        .select("lang", "n_words", F.explode(F.array_append("words", "")).alias("word"))
         .where(word.rlike(r"^[\p{L}\p{M}]*\z"))
         .groupBy("lang", "word")
-        .agg(F.sum("count").alias("n"))
+        .agg(F.sum(F.when(word == "", F.col("n_words")).otherwise(1)).alias("n"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= n_common_words + 1)
     )
