@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import random
+import re
 import tempfile
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -11,11 +12,13 @@ from unittest.mock import patch
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_tables import CSV_FILES
 from tests.comparing import assert_rows
 from wordgrove.errors import InvalidSettingError, TooLargeError
 from wordgrove.operators.uploads import split_records
+from wordgrove.plans import corpus
 from wordgrove.plans.corpus import export_csv, import_upload_folder
 from wordgrove.sources import merged_tables, releases, scratch, tables, upload_folders
 from wordgrove.sources.csv_files import read_csv
@@ -77,6 +80,37 @@ def test_a_folder_gives_the_records_of_its_files(spark, tmp_path, any_size):
     assert_rows(reported, expected.select("file_id", "header").distinct())
 
 
+def test_files_with_one_line_headers_are_read_and_counted(spark, tmp_path, any_size):
+    # Made up for the test: stray quotes, blank lines, and repeated and incomplete records.
+    body = '1,"x\n\n""y""\n",1\n' * 9 + '2,,\r\n2,,\r\n\n3\n4,"never closed,0'
+    headers = [",Book-Title,Should-Read\n", '\n\r\n"","Book-Title","a,""b"\r\n', 'a"b,""c,"d"e\n']
+    texts = ["", "\n\r\n", "only,header", "\r\r\n1", *(header + body for header in headers * 2)]
+    files = [(f"{no}.csv", text) for no, text in enumerate(texts)]
+    for name, text in files:
+        (tmp_path / name).write_bytes(text.encode())
+    cells = split_records(literal_table(spark, "file_name string, csv_text string", files))
+    expected = corpus.import_uploads(cells, f"{tmp_path}-cells", "file_name")
+    for name, table in import_upload_folder(spark, str(tmp_path), f"{tmp_path}-out").items():
+        assert_rows(table, expected[name])
+
+
+def test_headers_and_counts_take_no_pass_of_their_own(spark, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def record_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().simpleString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_plan)
+    for day in ("day=1", "day=2"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "a.csv").write_bytes(b'n,title\n1,"a\nb"\n2,c\n3\n')
+    files = import_upload_folder(spark, str(tmp_path), f"{tmp_path}-out")["files"]
+    assert_rows(files, [("a.csv", 4, 2)])
+    scanned = "".join(re.findall(r"FileScan parquet \[.*?]", "".join(plans)))
+    assert (scanned.count("lines#"), scanned.count("rating#")) == (2, 1)
+
+
 def test_rows_and_types_are_the_same_at_any_size(spark, tmp_path, any_size):
     (tmp_path / "a.csv").write_bytes(
         b'title,n,day\r\n12" single,1,2025-03-03\r\n"never closed,2,\r\n'

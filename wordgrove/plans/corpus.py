@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -140,24 +141,32 @@ def import_uploads(
 ) -> dict[str, DataFrame]:
     """Save the records of uploaded CSV files as typed ``ratings``, and the ``malformed`` aside.
 
-    ``files`` reports how many of either every file had.
+    ``files`` reports how many of either every file had. If the records come with their number
+    ``n_in_file``, the well-formed ones are not read again to be counted.
     """
     rating = F.when(uploads.is_well_formed(), F.struct(*uploads.typed_ratings())).alias("rating")
     malformed = F.when(~uploads.is_well_formed(), F.col("record")).alias("record")
-    counts = F.count("rating").alias("n_records"), F.count("record").alias("n_malformed")
-    with temporary(records.select(file_col, rating, malformed), "records") as parsed:
+    totals = [name for name in records.columns if name == "n_in_file"]
+    judged = records.select(file_col, rating, malformed, *totals)
+    with temporary(judged, "records") as parsed, ExitStack() as stack:
+        reported, n_records = parsed, F.count("rating")
+        if totals:
+            others = parsed.where("record IS NOT NULL OR n_in_file IS NOT NULL").drop("rating")
+            reported = stack.enter_context(temporary(others, "report"))
+            n_records = F.sum("n_in_file") - F.count("record")
+        counts = n_records.alias("n_records"), F.count("record").alias("n_malformed")
         tables = {
             "ratings": parsed.where("rating IS NOT NULL").select(file_col, "rating.*"),
-            "malformed": parsed.where("record IS NOT NULL").select(file_col, "record"),
-            "files": parsed.groupBy(file_col).agg(*counts),
+            "malformed": reported.where("record IS NOT NULL").select(file_col, "record"),
+            "files": reported.groupBy(file_col).agg(*counts),
         }
         return publish_tables(output, tables)
 
 
 def import_upload_folder(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
     """:func:`import_uploads` for all files of a folder, each under its ``file_name``."""
-    records = read_upload_records(spark, folder).withColumnRenamed("file_id", "file_name")
-    return import_uploads(records, output, "file_name")
+    records = read_upload_records(spark, folder, with_counts=True)
+    return import_uploads(records.withColumnRenamed("file_id", "file_name"), output, "file_name")
 
 
 def _schema_in_file(rows: DataFrame, index_col: str | None) -> StructType:

@@ -24,42 +24,55 @@ _MAX_BROADCAST_HEADERS = 100_000
 _CHUNK = ["file", "chunk"]
 
 
-def read_upload_records(spark: SparkSession, path: str) -> DataFrame:
+def read_upload_records(spark: SparkSession, path: str, with_counts: bool = False) -> DataFrame:
     """The rows of :func:`wordgrove.operators.uploads.split_records` for a folder or one file.
 
     ``file_id`` is the file's name. Every file has one row without a record besides its records, so
-    that empty ones appear too.
+    that empty ones appear too. ``with_counts`` adds ``n_in_file``, which is the number of the
+    file's records in that row and null in all others.
     """
     lines, files = read_lines(spark, path, with_hidden=True)
     name = F.substring_index("file", "/", -1).alias("file_id")
     records, headers = parse_lines(lines)
     listed = literal_table(spark, "file string", list(zip(files))).select(name)
-    announced = listed.join(headers.select(name, "header"), "file_id", "left").select(
-        "file_id", F.coalesce("header", F.array()), F.lit(None).cast("string")
-    )
-    rows = records.select(name, "header", "record").union(announced)
-    return rows.withColumn("fields", split_fields(F.col("record")))
+    headers = headers.select(name, "header", "n_in_file")
+    announced = listed.distinct().join(headers, "file_id", "left").fillna({"n_in_file": 0})
+    announced = announced.withColumn("header", F.coalesce("header", F.array()))
+    rows = records.select(name, "header", "record").unionByName(announced, allowMissingColumns=True)
+    rows = rows.withColumn("fields", split_fields(F.col("record")))
+    return rows if with_counts else rows.drop("n_in_file")
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``record`` with its ``file`` and ``header``, and each file that has a header."""
+    """Each ``record`` with its ``file`` and ``header``, and each file that has a header.
+
+    A file comes with ``n_in_file``, the number of its records.
+    """
+
+    def is_text(line: Column) -> Column:
+        return ~line.isin("", "\r")
+
     quotes = F.transform("lines", lambda line, i: quoting_of(line, (i + 1).alias("n_lines")))
+    first_line = F.when(F.col("chunk.block") == 0, F.get(F.filter("lines", is_text), 0))
     chunks = (
         _chunks_of(lines)
         .withColumn("quotes", F.array_compact(quotes))
-        .withColumn("has_text", F.exists("lines", lambda line: ~line.isin("", "\r")))
+        .withColumn("has_text", F.exists("lines", is_text))
+        .withColumn("first_line", first_line)
     )
     with (
         temporary(chunks, "csv-lines") as stored,
         temporary(_find_boundaries(stored), "csv-boundaries") as plan,
     ):
-        texts = materialize(_whole_records(stored, plan), "csv-texts")
-    is_first, found = F.col("is_first"), F.col("found")
-    own = F.when(is_first, F.slice(found, 2, F.size(found))).otherwise(found)
-    records = texts.withColumn("found", records_of(F.col("text")))
+        found = F.col("found")
+        own = F.when(F.col("is_first"), F.slice(found, 2, F.size(found))).otherwise(found)
+        texts = _whole_records(stored, plan).withColumn("found", records_of(F.col("text")))
+        split = texts.select("file", "header", own.alias("records"))
+        split = materialize(split.withColumn("n_records", F.size("records")), "csv-records")
+    split = split.where("header IS NOT NULL")
     return (
-        records.select("file", "header", F.explode(own).alias("record")),
-        texts.where(is_first).select("file", "header"),
+        split.select("file", "header", F.explode("records").alias("record")),
+        split.groupBy("file", "header").agg(F.sum("n_records").alias("n_in_file")),
     )
 
 
@@ -99,24 +112,32 @@ def _whole_records(chunks: DataFrame, plan: DataFrame) -> DataFrame:
     """Each chunk's ``text`` from one record boundary to another, and its file's ``header``."""
     lines = F.col("lines")
     n_moved = F.coalesce("n_moved", F.size(lines))
-    placed = chunks.select(*_CHUNK, lines).join(plan, _CHUNK)
+    chunks = chunks.select(*_CHUNK, lines)
     part = F.struct("chunk", F.slice(lines, 1, n_moved).alias("lines"))
     arrivals = (
-        placed.where(n_moved > 0)
+        chunks.join(plan.drop("header"), _CHUNK)
+        .where(n_moved > 0)
         .select("file", F.col("owner").alias("chunk"), part.alias("part"))
         .groupBy(*_CHUNK)
         .agg(F.flatten(F.sort_array(F.collect_list("part"))["lines"]).alias("arrivals"))
     )
     whole = F.concat_ws("\n", F.slice(lines, n_moved + 1, F.size(lines)), "arrivals", F.lit(""))
-    texts = placed.join(arrivals, _CHUNK, "left").select(*_CHUNK, "is_first", whole.alias("text"))
+    # A merge join deals a large file's chunks to all tasks, and broadcasts no header per chunk.
+    texts = chunks.join(plan.hint("merge"), _CHUNK).join(arrivals, _CHUNK, "left")
+    texts = texts.select(*_CHUNK, "is_first", "header", whole.alias("text"))
+    if plan.where("is_first AND header IS NULL").isEmpty():
+        return texts
     header = split_fields(first_record(F.col("text"))).alias("header")
     # Headers reach the texts by way of the narrow plan, so that no task gets a whole file.
     headers = plan.select(*_CHUNK).join(texts.where("is_first").select("file", header), "file")
-    return texts.join(headers, _CHUNK)
+    return texts.drop("header").join(headers, _CHUNK)
 
 
 def _find_boundaries(chunks: DataFrame) -> DataFrame:
-    """Per chunk: ``n_moved`` lines (null: all) end a record that starts in the chunk ``owner``."""
+    """Per chunk: ``n_moved`` lines (null: all) end a record that starts in the chunk ``owner``.
+
+    From a file's first text on, ``header`` is the file's if that is one line of its first block.
+    """
     quotes = F.col("quotes")
 
     def ends_open(starts_open: bool) -> Column:
@@ -134,6 +155,7 @@ def _find_boundaries(chunks: DataFrame) -> DataFrame:
     flags = chunks.select(
         *_CHUNK,
         "has_text",
+        "first_line",
         ends_open(False).alias("opens"),
         ends_open(True).alias("stays_open"),
         F.get(quotes, 0).closes.alias("closes"),
@@ -152,8 +174,11 @@ def _find_boundaries(chunks: DataFrame) -> DataFrame:
     flips = F.count_if(opens & ~F.col("stays_open")).over(earlier)
     moves = flags.withColumn("flipped", flips % 2 == 1).select(
         *_CHUNK,
+        F.coalesce(F.first("first_line", True).over(earlier), "first_line").alias("top"),
         F.when(continues, end).otherwise(0).alias("n_moved"),
         (F.col("has_text") & (F.count_if("has_text").over(earlier) == 0)).alias("is_first"),
     )
     owner = F.last(F.when(F.isnotnull("n_moved"), F.col("chunk")), True).over(earlier)
-    return moves.withColumn("owner", owner)
+    is_whole = ~quoting_of(F.col("top")).opens.eqNullSafe(True)
+    header = F.when(is_whole, split_fields(first_record(F.concat("top", F.lit("\n")))))
+    return moves.withColumns({"owner": owner, "header": header}).drop("top")
